@@ -2,6 +2,8 @@
 
 import hashlib
 from collections.abc import Iterator
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +48,13 @@ def _digest_streams(files: DataFrame) -> DataFrame:
 
         for batch in batches:
             for file in batch.to_pylist():
-                storage, path = FileSystem.from_uri(file["uri"].replace("s3a://", "s3://", 1))
+                uri = quote(file["uri"], safe=punctuation).replace("s3a://", "s3://", 1)
+                storage, path = FileSystem.from_uri(uri)
                 state = hashlib.sha256()
                 with storage.open_input_stream(path, compression=None) as stream:
                     while chunk := stream.read(2**22):
                         state.update(chunk)
-                yield pa.record_batch({"file_path": [file["file_path"]], "sha256": [state.hexdigest()]})
+                row = {"file_path": file["file_path"], "sha256": state.hexdigest()}
+                yield pa.RecordBatch.from_pylist([row])
 
     return files.mapInArrow(digest, "file_path STRING, sha256 STRING")
