@@ -37,7 +37,7 @@ def literal_rows(
 def computed(metrics: DataFrame) -> DataFrame:
     """Compute a frame now and hold its rows in the plan, so that using them again costs nothing.
 
-    Only for results with a row per table, column or check.
+    Only for results whose size is fixed by configuration, such as a row per column or check.
     """
     return literal_rows(metrics.sparkSession, metrics.collect(), metrics.schema)
 

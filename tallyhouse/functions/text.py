@@ -66,15 +66,17 @@ def trimmed(column: str) -> Column:
 def folded(column: str) -> Column:
     """A name without padding, case or accents, for comparing spellings.
 
-    Spark has no Unicode normalisation function, so the ICU library that it ships is called.
+    Spark has no Unicode normalisation function, so text that is not plain ASCII goes to the ICU
+    library that Spark ships.
     """
-    decomposed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"),
-        F.lit("decompose"),
-        F.lower(trimmed(column)),
-        F.lit(False),
+    text = quoted(column)
+    lowered = f"lower({trim_sql(text)})"
+    decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {lowered}, false)"
+    return F.expr(
+        rf"""CASE WHEN NOT {populated_sql(text)} THEN NULL
+            WHEN length({text}) = octet_length({text}) THEN {lowered}
+            ELSE regexp_replace({decomposed}, r'\p{{M}}+', '') END"""
     )
-    return F.when(is_populated(column), F.regexp_replace(decomposed, r"\p{M}+", ""))
 
 
 def shape(column: str) -> Column:

@@ -79,6 +79,7 @@ def build_model(
     seen = Observation()
     counts = ["count(*)", f"count({REASON})", *(f"count_if({field.is_bad_sql})" for field in typed)]
     rows = model.cast(raw).observe(seen, F.expr(f"array({', '.join(counts)}) AS counts"))
+    rows = rows.withColumn(RAW_ROW, F.expr(f"IF({REASON} IS NULL, NULL, {RAW_ROW})"))
     route = F.expr(f"IF({REASON} IS NULL, '{model.name}', '{_REJECTS}')")
     with warehouse.staged(model.name).publishing() as draft:
         draft.write_split(rows, route, {model.name: model.columns, _REJECTS: [RAW_ROW, REASON]})

@@ -45,6 +45,11 @@ class DataTest(ABC):
     def measure(self) -> Measure:
         """The number of violations, as `failures`."""
 
+    @property
+    def raw_symptom(self) -> str | None:
+        """A cheap condition that the raw text of some tested column meets in every violation."""
+        return None
+
     def _any(self, condition: str) -> str:
         return " OR ".join(f"{quoted(name)} {condition}" for name in self.columns)
 
@@ -69,6 +74,7 @@ class NotNull(_RowTest):
 
     kind = "not_null"
     fault = "IS NULL"
+    raw_symptom = "IS NULL"
 
 
 class NonNegative(_RowTest):
@@ -76,6 +82,7 @@ class NonNegative(_RowTest):
 
     kind = "non_negative"
     fault = "< 0"
+    raw_symptom = "LIKE '%-%'"
 
 
 class Unique(DataTest):
@@ -114,6 +121,10 @@ class AcceptedValues(DataTest):
     kind = "accepted_values"
     values: tuple[str | int, ...]
 
+    @property
+    def raw_symptom(self) -> str:
+        return f"NOT IN ({', '.join(literal(str(value)) for value in self.values)})"
+
     @property
     def _unlisted(self) -> str:
         return self._any(f"NOT IN ({', '.join(map(literal, self.values))})")

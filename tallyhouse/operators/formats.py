@@ -49,16 +49,17 @@ def suggest_types(tables: Tables, min_percent: int = MIN_FITTING_PERCENT) -> Dat
     lost: no digit to rounding, no time of day to a date, and no leading zero to a number.
     """
     cells = Cells(tables, all_columns(tables))
+    numbers = [INTEGER, DECIMAL, DOUBLE]
     # In order of preference.
     fits = {
-        BOOLEAN.name: f"{BOOLEAN.sql('text')} IS NOT NULL",
-        INTEGER.name: f"IF(places <= 0, {INTEGER.sql('text')} IS NOT NULL, false)",
-        DECIMAL.name: f"IF(places <= 2, {DECIMAL.sql('text')} IS NOT NULL, false)",
-        DOUBLE.name: "places IS NOT NULL",
+        BOOLEAN.name: "is_boolean",
+        **{target.name: f"number_width <= {width}" for width, target in enumerate(numbers)},
         DATE.name: "moment = CAST(CAST(moment AS DATE) AS TIMESTAMP_NTZ)",
         TIMESTAMP.name: "moment IS NOT NULL",
     }
-    is_number = f"{DOUBLE.sql('text')} IS NOT NULL AND NOT text RLIKE '^0[0-9]'"
+    # Cheap tests that spare most values the patterns that they cannot match.
+    maybe_boolean = "octet_length(text) <= 5 OR text < '!' OR right(text, 1) < '!'"
+    maybe_time = "substr(text, 5, 1) IN ('-', '/') OR text < '!'"
     # One empty cell per column keeps the columns of empty tables in the result.
     placeholders = cells.frame.sparkSession.range(0, len(cells.columns), numPartitions=1)
     counts = (
@@ -67,8 +68,9 @@ def suggest_types(tables: Tables, min_percent: int = MIN_FITTING_PERCENT) -> Dat
         )
         .selectExpr(
             "*",
-            f"IF({is_number}, {decimal_places_sql('text')}, NULL) AS places",
-            f"{TIMESTAMP.sql('text')} AS moment",
+            f"({maybe_boolean}) AND {BOOLEAN.sql('text')} IS NOT NULL AS is_boolean",
+            f"{_number_width_sql('text')} AS number_width",
+            f"IF({maybe_time}, {TIMESTAMP.sql('text')}, NULL) AS moment",
         )
         .unionByName(placeholders.selectExpr("INT(id) AS column_id"), allowMissingColumns=True)
         .groupBy("column_id")
@@ -91,3 +93,16 @@ def suggest_types(tables: Tables, min_percent: int = MIN_FITTING_PERCENT) -> Dat
             "coalesce(best.fitting, populated_count) AS fitting_count",
         )
     )
+
+
+def _number_width_sql(text: str) -> str:
+    """The narrowest type that holds a number: 0 for INTEGER, 1 for DECIMAL and 2 for DOUBLE."""
+    places = decimal_places_sql(text)
+    return rf"""CASE WHEN {text} >= ':' OR NOT {text} RLIKE r'\A(?!0\d)\s*+[\d.eE+-]++\s*+\z' THEN NULL
+        WHEN {text} RLIKE r'\A-?\d{{1,9}}\.\d\d0*+[1-9]\d*+\z' THEN 2
+        WHEN {text} RLIKE r'\A-?\d{{1,9}}(?:\.0*+)?\z' THEN 0
+        WHEN {text} RLIKE r'\A-?\d{{1,9}}\.\d*+\z' THEN 1
+        WHEN {DOUBLE.sql(text)} IS NULL THEN NULL
+        WHEN {places} > 2 OR {DECIMAL.sql(text)} IS NULL THEN 2
+        WHEN {INTEGER.sql(text)} = {DECIMAL.sql(text)} THEN 0
+        ELSE 1 END"""

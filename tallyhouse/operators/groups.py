@@ -17,8 +17,9 @@ def split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in a task's memory, and those of the others if there are any.
 
-    The group column must not be null.
+    The rows are computed once and stored. The group column must not be null.
     """
+    rows = materialize(rows)
     large = rows.groupBy(group).count().where(f"count > {max_rows}").select(group)
     if large.isEmpty():
         return rows, None
@@ -63,12 +64,13 @@ def distinct_medians(
 
     Neither the group nor the columns may be null.
     """
-    small, large = split_by_group_size(rows.select(group, *columns), group, max_group_rows)
+    distinct = rows.select(group, *columns).distinct()
+    small, large = split_by_group_size(distinct, group, max_group_rows)
     medians = [F.median(name).alias(name) for name in columns]
-    results = [small.distinct().groupBy(group).agg(F.expr("count(*) AS distinct_rows"), *medians)]
+    results = [small.groupBy(group).agg(F.expr("count(*) AS distinct_rows"), *medians)]
     if large is not None:
         # The hash orders equal values, which lets a long run of them be cut into slices.
-        values = large.distinct().select(
+        values = large.select(
             group, F.xxhash64(*columns).alias("tie"), F.posexplode(F.array(*columns))
         )
         middles = ranked(values, ["col", "tie"], [group, "pos"]).where(

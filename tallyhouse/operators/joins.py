@@ -2,27 +2,83 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import computed
 from tallyhouse.functions.text import quoted
 
+# With more partitions than this, Spark reports average block sizes, in which a hot key is lost.
+_MAX_MEASURED_PARTITIONS = 2_000
+_BUCKETS_PER_PARTITION = 16
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a `dimension` that has at most one row per key. Keys in `rows` may be hot.
+    """Join `rows` to a `dimension` with at most one row per key, splitting hot keys over tasks.
 
     Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution splits
-    each oversized partition of `rows` over many tasks, but only when both inputs come straight
-    from a shuffle. A dimension has usually just been aggregated by its key; Spark would reuse that
-    partitioning, skip the split and send a hot key to one task. Joining on the key's hash as well
-    changes no result, and gives the join shuffles of its own that can be split.
+    each oversized partition of `rows`, but only when both inputs come straight from a shuffle. A
+    dimension has usually just been aggregated by its key; Spark would reuse that partitioning,
+    skip the split and send a hot key to one task. Joining on the key's hash as well changes no
+    result, and gives the join shuffles of its own that can be split.
+
+    Where adaptive execution is off or cannot see skew, hot keys are counted and salted instead,
+    at the price of one more pass over the keys of `rows`.
     """
     key = [on] if isinstance(on, str) else list(on)
-    aliases = [f"_lookup_{index}" for index in range(len(key))]
     own = [quoted(name) for name in key]
-    matches = [f"hash({', '.join(own)}) = hash({', '.join(aliases)})"]
-    matches += [f"{name} = {alias}" for name, alias in zip(own, aliases, strict=True)]
-    renamed = dimension.withColumnsRenamed(dict(zip(key, aliases, strict=True)))
-    return rows.join(renamed, F.expr(" AND ".join(matches)), how).drop(*aliases)
+    theirs = [f"_lookup_{index}" for index in range(len(key))]
+    dimension = dimension.withColumnsRenamed(dict(zip(key, theirs, strict=True)))
+    own_hash, their_hash = f"hash({', '.join(own)})", f"hash({', '.join(theirs)})"
+    if _splits_skew_adaptively(rows.sparkSession):
+        matches = [f"{own_hash} = {their_hash}"]
+    else:
+        rows, dimension = _salted(rows, own_hash, dimension, their_hash)
+        matches = ["_row_salt = _dimension_salt"]
+    matches += [f"{left} = {right}" for left, right in zip(own, theirs, strict=True)]
+    joined = rows.join(dimension, F.expr(" AND ".join(matches)), how)
+    return joined.drop(*theirs, "_row_salt", "_dimension_salt")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _splits_skew_adaptively(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    switched_on = all(spark.conf.get(switch).lower() == "true" for switch in switches)
+    return switched_on and _shuffle_partitions(spark) <= _MAX_MEASURED_PARTITIONS
+
+
+def _salted(
+    rows: DataFrame, row_hash: str, dimension: DataFrame, dimension_hash: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each bucket of keys one salt per partition's worth of rows that it holds.
+
+    A row takes its salt from the partition that it is in, so identical rows spread out too, and a
+    task that runs again makes the same choice. Dimension rows are repeated for every salt.
+    """
+    partitions = _shuffle_partitions(rows.sparkSession)
+    buckets = partitions * _BUCKETS_PER_PARTITION
+    shares = f"INT(ceil(count / sum(count) OVER (PARTITION BY 0) * {partitions}))"
+    # Each of these buckets overfills a partition, so there are fewer of them than partitions.
+    hot = computed(
+        rows.groupBy(F.expr(f"pmod({row_hash}, {buckets}) AS _bucket"))
+        .count()
+        .selectExpr("_bucket", f"{shares} AS _salts")
+        .where("_salts > 1")
+    )
+
+    def with_salt(side: DataFrame, key_hash: str, salt: str) -> DataFrame:
+        sized = side.join(F.broadcast(hot), F.expr(f"pmod({key_hash}, {buckets}) = _bucket"), "left")
+        return sized.selectExpr("* EXCEPT (_bucket, _salts)", salt)
+
+    return (
+        with_salt(rows, row_hash, "spark_partition_id() % nvl(_salts, 1) AS _row_salt"),
+        with_salt(
+            dimension, dimension_hash, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _dimension_salt"
+        ),
+    )

@@ -43,23 +43,27 @@ def profile_duplicates(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Dat
     """Per table, how many rows are exact copies and how many keys carry conflicting content.
 
     Lineage is ignored. Key figures count populated keys, and are null for a table without a key.
-    Copies collapse before the first shuffle, and the second one moves only keys.
+    Rows are compared by their key and a 128-bit hash of the rest, so free text is never shuffled,
+    and copies collapse in each task first.
     """
 
     def pack(table_id: int, name: str) -> DataFrame:
         key = keys.get(name, ())
         key_texts = [as_text_sql(column) for column in key]
         others = [as_text_sql(c) for c in source_columns(tables[name]) if c not in key]
+        # The hash function passes over nulls, so their places are hashed too.
+        content = "".join(f", {text}, {text} IS NULL" for text in others)
         return tables[name].selectExpr(
             f"{table_id} AS table_id",
             f"{populated_sql(*key_texts) if key else 'false'} AS keyed",
             f"array({', '.join(key_texts)}) AS key",
-            f"array({', '.join(others)}) AS content",
+            f"xxhash64(1{content}) AS high",
+            f"xxhash64(2{content}) AS low",
         )
 
     totals = (
         union_all(pack(table_id, name) for table_id, name in enumerate(tables))
-        .groupBy("table_id", "keyed", "key", "content")
+        .groupBy("table_id", "keyed", "key", "high", "low")
         .count()
         .groupBy("table_id", "keyed", "key")
         .agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS variants"))

@@ -4,28 +4,26 @@ Each is fitted from sums that Spark aggregates in one pass, so training neither
 data nor samples it. Results are rounded so that the order of summation cannot show in them.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import literal
 from tallyhouse.sources.scratch import materialize
 
-MAX_CLASSES_PER_PASS = 2_000
+MAX_CLASSES_PER_PASS = 500
 WORD_BUCKETS = 2**20
 
 _DIGITS = 6
 _MIN_VARIANCE = 1e-6
 _RIDGE = 1e-4
-_CLASS_SCHEMA = (
-    "ARRAY<STRUCT<label: STRING, log_prior: DOUBLE, "
-    "bells: ARRAY<STRUCT<mean: DOUBLE, variance: DOUBLE, log_variance: DOUBLE>>>>"
-)
 
 
 def classify_by_measures(
@@ -41,33 +39,15 @@ def classify_by_measures(
     Rows are scored against a bounded number of classes at a time, and further passes continue from
     the running best, so there may be any number of classes.
     """
-    classes = _fit_classes(training, label, features)
-    evidence = " + ".join(
-        f"nvl(pow({name} - c.bells[{index}].mean, 2) / c.bells[{index}].variance "
-        f"+ c.bells[{index}].log_variance, 0)"
-        for index, name in enumerate(features)
-    )
-    # `mass` is the summed likelihood of the classes so far, relative to that of the best.
-    keep_best = """(best, next) -> IF(next.score > best.score,
-        struct(next.label AS label, next.score AS score,
-            1 + best.mass * exp(best.score - next.score) AS mass),
-        struct(best.label AS label, best.score AS score,
-            best.mass + exp(next.score - best.score) AS mass))"""
+    classes = _fit_classes(training, label, features).toLocalIterator()
+    # `_mass` is the summed likelihood of the classes so far, relative to that of the best.
     scored = rows.selectExpr(
-        "*", "struct(STRING(NULL) AS label, DOUBLE('-inf') AS score, 0D AS mass) AS _best"
-    )
-    for number, block in enumerate(batched(classes.toLocalIterator(), classes_per_pass)):
-        model = literal(json.dumps([row.asDict(recursive=True) for row in block]))
-        scores = f"""transform(from_json({model}, '{_CLASS_SCHEMA}'),
-            c -> struct(c.label AS label, c.log_prior - ({evidence}) / 2 AS score))"""
-        scored = (materialize(scored) if number else scored).withColumn(
-            "_best", F.expr(f"aggregate({scores}, _best, {keep_best})")
-        )
-    return scored.selectExpr(
-        "* EXCEPT (_best)",
-        "_best.label AS prediction",
-        f"round(try_divide(1, _best.mass), {_DIGITS}) AS confidence",
+        "*", "STRING(NULL) AS prediction", "DOUBLE('-inf') AS _score", "0D AS _mass"
     )
+    for number, block in enumerate(batched(classes, classes_per_pass)):
+        scored = _score_classes(materialize(scored) if number else scored, block, features)
+    confidence = f"round(try_divide(1, _mass), {_DIGITS}) AS confidence"
+    return scored.selectExpr("* EXCEPT (_score, _mass)", confidence)
 
 
 def _fit_classes(training: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
@@ -75,23 +55,48 @@ def _fit_classes(training: DataFrame, label: str, features: Sequence[str]) -> Da
     overall = training.selectExpr(
         *(f"struct(nvl(avg({name}), 0), nvl(var_pop({name}), 0))" for name in features)
     ).first()
-    bells = []
+    means, variances = [], []
     for name, (overall_mean, overall_variance) in zip(features, overall, strict=True):
         weight = f"(count({name}) + 1)"
-        mean = f"(nvl(sum({name}), 0) + {overall_mean}D) / {weight}"
         scatter = f"nvl(var_pop({name}), 0) * count({name}) + {overall_variance}D"
-        variance = f"round(({scatter}) / {weight}, {_DIGITS}) + {_MIN_VARIANCE}D"
-        bells.append(
-            f"struct(round({mean}, {_DIGITS}) AS mean, {variance} AS variance, "
-            f"ln({variance}) AS log_variance)"
-        )
+        means.append(f"round((nvl(sum({name}), 0) + {overall_mean}D) / {weight}, {_DIGITS})")
+        variances.append(f"round(({scatter}) / {weight}, {_DIGITS}) + {_MIN_VARIANCE}D")
     return (
         training.groupBy(F.col(label).alias("label"))
-        .agg(F.expr("ln(count(*)) AS log_prior"), F.expr(f"array({', '.join(bells)}) AS bells"))
+        .agg(
+            F.expr("ln(count(*)) AS log_prior"),
+            F.expr(f"array({', '.join(means)}) AS means"),
+            F.expr(f"array({', '.join(variances)}) AS variances"),
+        )
         .orderBy("label")
     )
 
 
+def _score_classes(rows: DataFrame, classes: Sequence[Row], features: Sequence[str]) -> DataFrame:
+    """Update each row's `prediction`, `_score` and `_mass` with some more classes."""
+    labels, *parameters = zip(*classes, strict=True)
+    log_priors, means, variances = map(np.array, parameters)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.tile(log_priors, (len(batch), 1))
+            for name, mean, variance in zip(features, means.T, variances.T, strict=True):
+                values = batch[name].to_numpy(zero_copy_only=False)[:, np.newaxis]
+                scores -= np.nan_to_num((values - mean) ** 2 / variance + np.log(variance)) / 2
+            earlier = batch["_score"].to_numpy()
+            best = np.maximum(earlier, scores.max(axis=1))
+            leaders = pa.array(labels).take(scores.argmax(axis=1))
+            earlier_mass = batch["_mass"].to_numpy() * np.exp(earlier - best)
+            updated = {
+                "prediction": pc.if_else(best > earlier, leaders, batch["prediction"]),
+                "_score": best,
+                "_mass": earlier_mass + np.exp(scores - best[:, np.newaxis]).sum(axis=1),
+            }
+            yield pa.record_batch({name: batch[name] for name in batch.column_names} | updated)
+
+    return rows.mapInArrow(score, rows.schema.toNullable())
+
+
 def predict_amount(
     training: DataFrame, rows: DataFrame, amount: str, features: Sequence[str]
 ) -> DataFrame:

@@ -6,6 +6,8 @@ nothing. Groups that fit in a task take all their steps there, in a single pass.
 spread over the cluster and take one pass per step.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 SPREAD_FACTOR = 9
-# Among n points none is further than n - 1 mean squared distances out, so so few lose nothing.
+# No point of n lies more than n - 1 mean squared distances out, so groups this small lose nothing.
 _ALWAYS_KEPT = SPREAD_FACTOR + 1
 
 
@@ -26,75 +28,57 @@ def trimmed_centres(
 
     None of the three columns may be null.
     """
-    plain = points.select(group, x, y).toDF("id", "x", "y")
-    small, large = split_by_group_size(plain, "id", max_group_rows)
-    settled = [_settle_in_tasks(small.distinct())]
+    distinct = points.select(group, x, y).toDF("id", "x", "y").distinct()
+    small, large = split_by_group_size(distinct, "id", max_group_rows)
+    settled = [_settle_in_tasks(small)]
     if large is not None:
-        settled.append(_settle_in_passes(large.distinct()))
+        settled.append(_settle_in_passes(large))
     return union_all(settled).toDF(group, "point_count", "kept_count", x, y)
 
 
-def _squared_distance_sql(point: str, centre: str) -> str:
-    dx, dy = f"({point}x - {centre}x)", f"({point}y - {centre}y)"
-    return f"{dx} * {dx} + {dy} * {dy}"
-
-
-def _mean_sql(points: str, term: str) -> str:
-    return f"aggregate({points}, 0D, (total, p) -> total + {term}) / size({points})"
-
-
-def _let_sql(name: str, value: str, body: str) -> str:
-    """`body` with `value` computed once and available as `name`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _settle_in_tasks(points: DataFrame) -> DataFrame:
-    distance = _squared_distance_sql("p.", "centre.")
-    centre = f"struct({_mean_sql('s.kept', 'p.x')} AS x, {_mean_sql('s.kept', 'p.y')} AS y)"
-    reach = f"{SPREAD_FACTOR} * ({_mean_sql('s.kept', f'({distance})')})"
-    near = _let_sql("centre", centre, _let_sql("reach", reach, f"filter(s.kept, p -> {distance} <= reach)"))
-    step = _let_sql("near", near, "struct(near AS kept, size(near) = size(s.kept) AS settled)")
-    # Every step but the last drops a point, so one step per point is always enough.
-    kept = f"""aggregate(points, struct(points AS kept, false AS settled),
-        (s, unused) -> IF(s.settled OR size(s.kept) <= {_ALWAYS_KEPT}, s, {step}), s -> s.kept)"""
-    return (
-        points.groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(x, y))) AS points"))
-        .selectExpr("id", "BIGINT(size(points)) AS point_count", f"{kept} AS kept")
-        .selectExpr(
-            "id",
-            "point_count",
-            "BIGINT(size(kept)) AS kept_count",
-            f"{_mean_sql('kept', 'p.x')} AS x",
-            f"{_mean_sql('kept', 'p.y')} AS y",
-        )
-    )
+    def settle(group: pa.Table) -> pa.Table:
+        x, y = group["x"].to_numpy(), group["y"].to_numpy()
+        # Sorted, the sums do not depend on the order in which the rows arrived.
+        kept = np.column_stack([x, y])[np.lexsort([x, y])]
+        while len(kept) > _ALWAYS_KEPT:
+            distances = np.square(kept - kept.mean(axis=0)).sum(axis=1)
+            near = distances <= SPREAD_FACTOR * distances.mean()
+            if near.all():
+                break
+            kept = kept[near]
+        mean_x, mean_y = kept.mean(axis=0)
+        counts = {"point_count": [len(group)], "kept_count": [len(kept)]}
+        return pa.table({"id": group["id"][:1], **counts, "x": [mean_x], "y": [mean_y]})
+
+    id_type = points.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, point_count BIGINT, kept_count BIGINT, x DOUBLE, y DOUBLE"
+    return points.groupBy("id").applyInArrow(settle, schema)
 
 
 def _settle_in_passes(points: DataFrame) -> DataFrame:
-    """Store the points once, and between passes only the circles that a group's points must be in."""
+    """Store the points once, and after each pass only the circles that a group's points lie in."""
     points = materialize(points)
+    reach = f"{SPREAD_FACTOR} * (var_pop(x) + var_pop(y))"
     summary = [
         F.expr("count(*) AS kept_count"),
-        F.expr(
-            f"struct(avg(x) AS x, avg(y) AS y, {SPREAD_FACTOR} * (var_pop(x) + var_pop(y)) AS reach)"
-        ).alias("circle"),
+        F.expr(f"struct(avg(x) AS x, avg(y) AS y, {reach} AS reach) AS circle"),
     ]
-    inside = f"forall(circles, c -> {_squared_distance_sql('', 'c.')} <= c.reach)"
     groups = (
         points.groupBy("id")
         .agg(*summary)
         .selectExpr("*", "kept_count AS point_count", "array(circle) AS circles", "true AS shrank")
     )
     unsettled = f"shrank AND kept_count > {_ALWAYS_KEPT}"
-    results = []
+    settled = []
     while True:
         groups = materialize(groups)
-        results.append(groups.where(f"NOT ({unsettled})"))
+        settled.append(groups.where(f"NOT ({unsettled})"))
         active = groups.where(unsettled)
         if active.isEmpty():
-            return union_all(results).select("id", "point_count", "kept_count", "circle.x", "circle.y")
-        remaining = lookup(points, active.select("id", "circles"), "id", "inner").where(inside)
+            break
+        inside_all = " AND ".join(_inside_sql(f"circles[{step}]") for step in range(len(settled)))
+        remaining = lookup(points, active.select("id", "circles"), "id", "inner").where(inside_all)
         groups = (
             active.selectExpr("id", "point_count", "circles", "kept_count AS before")
             .join(remaining.groupBy("id").agg(*summary), "id")
@@ -107,3 +91,8 @@ def _settle_in_passes(points: DataFrame) -> DataFrame:
                 "kept_count < before AS shrank",
             )
         )
+    return union_all(settled).select("id", "point_count", "kept_count", "circle.x", "circle.y")
+
+
+def _inside_sql(circle: str) -> str:
+    return f"pow(x - {circle}.x, 2) + pow(y - {circle}.y, 2) <= {circle}.reach"

@@ -62,7 +62,7 @@ class Model:
         return [field for field in self.fields if field.target]
 
     def cast(self, raw: DataFrame) -> DataFrame:
-        """Every row with its staged columns, `_raw_row` and `_reject_reason` (null if it is good)."""
+        """Every row with its staged columns, `_raw_row`, and `_reject_reason` if it has one."""
         complaints = [
             f"IF({field.is_bad_sql}, {literal(f'{field.source} is not {field.target.name}')}, NULL)"
             for field in self.typed_fields

@@ -9,16 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.frames import Tables, union_all
 from tallyhouse.functions.lineage import LINEAGE, source_columns
-from tallyhouse.functions.text import as_text_sql, literal
+from tallyhouse.functions.text import as_text_sql, literal, quoted
 from tallyhouse.marketplace import models
 from tallyhouse.operators.data_tests import DataTest, trace_nulls, trace_orphans
+from tallyhouse.operators.staging import Model
 from tallyhouse.sources.warehouse import read_raw
 
 
 def _staged(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> Tables:
     needed = {models.MODELS[name] for test in tests for name, _ in test.measure.needs}
     tables = read_raw(spark, data_dir, *(model.source for model in needed))
-    return {model.name: model.accepted(tables[model.source]) for model in needed}
+    return {
+        model.name: model.accepted(tables[model.source].where(_suspects_sql(model, tests)))
+        for model in needed
+    }
+
+
+def _suspects_sql(model: Model, tests: Sequence[DataTest]) -> str:
+    """Which raw rows can matter to the tests. The others need not be parsed."""
+    if not all(test.raw_symptom for test in tests):
+        return "true"
+    return " OR ".join(
+        f"{quoted(field.source)} {test.raw_symptom}"
+        for test in tests
+        for field in model.fields
+        if test.model == model.name and field.name in test.columns
+    )
 
 
 def _listed(

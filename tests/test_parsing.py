@@ -30,7 +30,8 @@ EXAMPLES = {
     INTEGER: {
         **{"007": 7, "12.0": 12, "1e3": 1000, "2.5": 3, "-2.5": -3, "+.5": 1, "5.": 5, "\t9\r\n": 9},
         **{"2147483647.4": 2**31 - 1, "-2147483648": -(2**31), "0e99": 0, "1e-999999999": 0},
-        **dict.fromkeys(["2147483647.5", "1e999999999999", "1_000", "0x1F", "٣", "\u00a04", ".", ""]),
+        **dict.fromkeys(["2147483647.5", "1e999999999", "1e2147483647", "1e999999999999"]),
+        **dict.fromkeys(["1_000", "0x1F", "٣", "\u00a04", ".", ""]),
     },
     DECIMAL: {
         **{"1.005": Decimal("1.01"), "-0.004": 0, "-0.005": Decimal("-0.01"), "15e-1": 1.5},

@@ -24,8 +24,10 @@ def scanned_tables(formatted_plan: str) -> Counter:
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_a_lookup_splits_a_hot_key_over_many_tasks(spark, how):
+@pytest.mark.parametrize("adaptive", ["true", "false"], ids=["adaptive", "salted"])
+def test_a_lookup_splits_a_hot_key_over_many_tasks(spark, how, adaptive):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
