@@ -26,9 +26,12 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _fixed_point(text: str, decimal_type: str) -> str:
-    # Tiny values are settled as doubles, as rescaling 1e-999999999 exactly would never end.
-    number = f"IF(abs(try_cast({text} AS DOUBLE)) < 1e-3, '0', {text})"
-    return f"try_cast(IF({_matches(text, _NUMBER)}, {number}, NULL) AS {decimal_type})"
+    # Extreme exponents are settled as doubles, as rescaling them exactly overflows or never ends.
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return (
+        f"try_cast(CASE WHEN NOT {_matches(text, _NUMBER)} THEN NULL WHEN {size} < 1e-3 THEN '0' "
+        f"WHEN {size} < 1e17 THEN {text} END AS {decimal_type})"
+    )
 
 
 def _integer(text: str) -> str:
