@@ -16,6 +16,7 @@ from tallyhouse.jobs.load import Load, LoadError, load_sources
 from tallyhouse.jobs.manifest import manifest_folder, write_manifest
 from tallyhouse.jobs.profile import NoRawTablesError, ProfileResult, profile_warehouse
 from tallyhouse.jobs.refresh import refresh_warehouse
+from tallyhouse.jobs.views import register_views
 from tallyhouse.marketplace.models import MODELS
 from tallyhouse.operators.profiling import NotTextError
 from tallyhouse.operators.staging import Model
@@ -63,6 +64,7 @@ def _parser() -> ArgumentParser:
         "warehouse": {"help": "the warehouse folder"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "data": {"help": "a loaded warehouse or a folder of tables"},
+        "statement": {"help": "a query over the raw_*, stg_* and audit_* views"},
         "--warehouse": {"help": "where a query that stores tables should keep them"},
         "--report": {"help": "where to write the Markdown report"},
         "--model": {"choices": list(MODELS), "help": "only this model"},
@@ -77,6 +79,7 @@ def _parser() -> ArgumentParser:
         "refresh": (_refresh, ["sources", "warehouse", "--report"]),
         "manifest": (_manifest, ["sources", "warehouse"]),
         "runs": (_runs, ["warehouse"]),
+        "sql": (_sql, ["warehouse", "statement", "--output"]),
         "query": (_query, ["name", "data", "--warehouse", "--output"]),
     }
     parser = ArgumentParser("tallyhouse", description=__doc__)
@@ -132,7 +135,16 @@ def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write it out."""
     query = named_queries()[options.name]
     stores = "warehouse_dir" in inspect.signature(query).parameters
-    result = query(warehouse.spark, options.data, *([warehouse.root] if stores else []))
+    _deliver(query(warehouse.spark, options.data, *([warehouse.root] if stores else [])), options)
+
+
+def _sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables, and show its first rows or write it out."""
+    register_views(warehouse)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -157,7 +169,8 @@ def _print_profile(result: ProfileResult) -> None:
 
 def _print_staging(result: stage.StagingResult) -> bool:
     for model in result.models:
-        print(f"Staged {model.staged_rows:>15,} rows as {model.name} ({model.rejected_rows:,} rejected)")
+        rejected = f" and rejected {model.rejected_rows:,}" if model.rejected_rows else ""
+        print(f"Staged {model.staged_rows:>15,} rows as {model.name}{rejected}")
     return _print_tests(result.tests)
 
 

@@ -198,7 +198,7 @@ def stage_warehouse(
     """
     names = {model.name for model in models}
     needed = {name for test in DATA_TESTS if test.model in names for name, _ in test.measure.needs}
-    absent = [name for name in sorted(needed - names) if not warehouse.staged(name).latest()]
-    wanted = [*models, *(MODELS[name] for name in absent)]
+    absent = needed.difference(names, warehouse.staged_models())
+    wanted = [*models, *(MODELS[name] for name in sorted(absent))]
     built = build_models(warehouse, wanted, tables=tables, strict=strict)
     return StagingResult(built, run_model_tests(warehouse, models).collect())

@@ -143,6 +143,21 @@ def measure_drift(tables: Tables, columns: Sequence[ColumnRef], cutoff: datetime
     )
 
 
+def trace_origins(tables: Tables) -> DataFrame:
+    """Per table and `source_folder`: how many rows came from it, and in how many loads."""
+    lineage = union_all(
+        table.selectExpr(f"{literal(name)} AS table_name", SOURCE_FILE, LOADED_AT)
+        for name, table in tables.items()
+    )
+    folder = F.regexp_replace(SOURCE_FILE, r"/?[^/]*\z", "").alias("source_folder")
+    return (
+        lineage.groupBy(lineage.columns)
+        .count()
+        .groupBy("table_name", folder)
+        .agg(F.sum("count").alias("row_count"), F.count_distinct(LOADED_AT).alias("load_count"))
+    )
+
+
 def trace_defects(
     tables: Tables, keys: Mapping[str, Sequence[str]], candidates: Candidates
 ) -> DataFrame:

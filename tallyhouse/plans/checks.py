@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.marketplace import checks as marketplace
+from tallyhouse.marketplace.schema import KEYS
 from tallyhouse.operators import checks
 from tallyhouse.operators.checks import Check, ForeignKey, run_checks
 from tallyhouse.sources.warehouse import read_raw, read_tables
@@ -30,6 +31,18 @@ def check_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_suite(spark, data_dir, marketplace.KEY_CHECKS).drop("description")
 
 
+def check_populated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each keyed table, reviews included, lack part of their key. No shuffle."""
+    suite = [checks.populated(table, *key) for table, key in KEYS.items()]
+    return check_suite(spark, data_dir, suite).drop("description")
+
+
+def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each keyed table, reviews included, repeat the key of another."""
+    suite = [checks.unique(table, *key) for table, key in KEYS.items()]
+    return check_suite(spark, data_dir, suite).drop("description")
+
+
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many child rows name a parent that does not exist, per foreign key."""
     return check_suite(spark, data_dir, marketplace.ORPHAN_CHECKS).drop("description")

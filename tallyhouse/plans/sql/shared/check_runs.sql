@@ -1,10 +1,6 @@
 -- The standard checks, for the baseline run and for the full run.
 WITH key_names AS (
-    SELECT table_name, table_name || '_' || string_agg(column_name, '_and_' ORDER BY place) AS stem,
-        unnest([1, 2]) AS run_number
-    FROM $raw_columns JOIN $raw_tables USING (table_name)
-    WHERE place <= key_width AND table_name <> 'order_reviews'
-    GROUP BY table_name
+    SELECT *, unnest([1, 2]) AS run_number FROM $key_names WHERE table_name <> 'order_reviews'
 ), key_counts AS (
     SELECT run_number, stem, count(key) AS total, count(*) FILTER (NOT has_key) AS missing,
         count(key) - count(DISTINCT key) AS surplus

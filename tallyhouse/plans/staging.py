@@ -137,7 +137,8 @@ def staging_test_suite(
 ) -> DataFrame:
     """The result of each of the 44 data tests. Only models that the warehouse lacks are built."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    absent = [model for model in MODELS.values() if warehouse.staged(model.name).latest() is None]
+    published = warehouse.staged_models()
+    absent = [model for model in MODELS.values() if model.name not in published]
     if absent:
         tables = read_raw(spark, data_dir, *(model.source for model in absent))
         stage.build_models(warehouse, absent, tables=tables)

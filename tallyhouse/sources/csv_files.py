@@ -73,7 +73,7 @@ def fingerprint(spark: SparkSession, folder: str, patterns: Sequence[str]) -> st
 def relative_path_sql(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
     """SQL for the path below `folder` of a file that Spark names by its URI."""
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
-    decoded = f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B'))"
+    decoded = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
     return f"substr({decoded}, {len(prefix) + 1})"
 
 
@@ -235,7 +235,8 @@ def write_csv(table: DataFrame, folder: str, dialect: Dialect = COMMA) -> None:
         sep=dialect.delimiter,
         escape='"',
         header=True,
-        quoteAll=True,
+        # Unquoted, a lone null would be an empty line, and those are skipped.
+        quoteAll=len(table.columns) == 1,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

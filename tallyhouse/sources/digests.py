@@ -34,7 +34,8 @@ def digest_folder(
         _digest_streams(large.selectExpr(file_path, "_metadata.file_path AS uri"))
     )
     # A scan skips files of zero bytes, but the listing behind it has them.
-    listing = literal_rows(spark, [(uri,) for uri in files.inputFiles()], "uri STRING")
+    uris = [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    listing = literal_rows(spark, uris, "uri STRING")
     return (
         listing.selectExpr(f"{relative_path_sql(spark, folder, 'uri')} AS file_path")
         .join(digests, "file_path", "left")

@@ -12,7 +12,7 @@ from tallyhouse.functions.lineage import loaded_before
 from tallyhouse.session import concurrently
 from tallyhouse.sources.filesystem import escape_glob, list_names
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.snapshots import SnapshotStore
+from tallyhouse.sources.snapshots import NotPublishedError, SnapshotStore
 
 RAW_PREFIX = "raw_"
 TABLE_SUFFIX = ".parquet"
@@ -39,6 +39,11 @@ class Warehouse:
         """One staging model and its rejected rows."""
         return self.store(f"staging/{model}")
 
+    def staged_models(self) -> list[str]:
+        """The names of the models that have been published."""
+        names = list_names(self.spark, f"{self.root}/staging")
+        return [name for name in names if self.staged(name).latest()]
+
     def store(self, name: str) -> SnapshotStore:
         """A named set of tables that are published together."""
         return SnapshotStore(self.spark, f"{self.root}/{name}")
@@ -48,6 +53,11 @@ class Warehouse:
         return self.store(name).publish(name, frame)
 
 
+class _RawTables(dict[str, DataFrame]):
+    def __missing__(self, name: str) -> DataFrame:
+        raise NotPublishedError(f"There is no raw table {name} at that location")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` of a folder of tables."""
     return spark.read.parquet(escape_glob(f"{folder}/{name}{TABLE_SUFFIX}"))
@@ -75,7 +85,7 @@ def read_raw(spark: SparkSession, location: str, *names: str) -> Tables:
         return load.read(name) if load else read_table(spark, location, RAW_PREFIX + name)
 
     wanted = [name for name in (load.tables if load else found) if not names or name in names]
-    return dict(zip(wanted, concurrently(spark, read, wanted), strict=True))
+    return _RawTables(zip(wanted, concurrently(spark, read, wanted), strict=True))
 
 
 def read_raw_with(spark: SparkSession, location: str, columns: Iterable[tuple[str, str]]) -> Tables:

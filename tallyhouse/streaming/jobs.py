@@ -218,7 +218,8 @@ class OrphanItems(StreamJob):
             F.expr("count_if(is_item) AS items"), F.expr("count_if(NOT is_item) AS orders")
         )
         self._arrivals.write(draft, arrived)
-        touched = batch.select("order_id").distinct()
+        older_folders = len(draft.paths(self._arrivals.name)) - 1
+        touched = draft.read(self._arrivals.name, skip_folders=older_folders)
         # An order has one arrival per load and batch, however many rows it has.
         first_order = f"min(IF(orders > 0, {LOADED_AT}, NULL)) OVER (PARTITION BY order_id)"
         hours_waited = f"(unix_micros(first_order) - unix_micros({LOADED_AT})) / 3600e6"

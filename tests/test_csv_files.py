@@ -46,9 +46,10 @@ def test_other_delimiters(spark, tmp_path, delimiter):
     assert rows_of(table) == [("1,5", f"x{delimiter}\ny")]
 
 
-@pytest.mark.parametrize("alphabet", ['a", \\\t#é😀', 'a",\\\r\n\n é'], ids=["plain", "line-breaks"])
-def test_written_files_read_back_unchanged(spark, tmp_path, alphabet):
-    table = text_table(spark, a=random_texts(alphabet, 2000, 1), b=random_texts(alphabet, 2000, 2))
+@pytest.mark.parametrize("columns", ["a", "ab"])
+@pytest.mark.parametrize("alphabet", ['a", \\\t#é😀', 'a",\\\r\n\n é\0'], ids=["plain", "breaks"])
+def test_written_files_read_back_unchanged(spark, tmp_path, alphabet, columns):
+    table = text_table(spark, **{name: random_texts(alphabet, 2000, ord(name)) for name in columns})
     write_csv(table.coalesce(3), tmp_path / "table")
     assert_same_rows(read_csv(spark, str(tmp_path), ["table/*.csv"]).drop("_source_file"), table)
 

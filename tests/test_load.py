@@ -124,9 +124,13 @@ def test_the_command_line_reports_failures_in_its_exit_code(warehouse, tmp_path,
     assert run("stage", warehouse.root, "--model", "stg_orders", "--strict") == 0
     assert run("stage", warehouse.root, "--model", "stg_sellers") == 1
     assert run("query", "violations_unique", warehouse.root, "--output", str(tmp_path / "out")) == 0
+    counts = "SELECT 'kept ' || count(*) FROM stg_sellers JOIN raw_sellers USING (seller_id)"
+    assert run("sql", warehouse.root, counts) == 0
+    assert run("runs", warehouse.root) == 0
 
     printed = capsys.readouterr()
     assert "load the sources first" in printed.err
+    assert "kept 4" in printed.out
     assert "FAIL stg_sellers unique(seller_id): 1" in printed.out
     assert warehouse.spark.read.parquet(str(tmp_path / "out")).first().occurrences == 2
 
