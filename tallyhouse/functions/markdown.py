@@ -24,7 +24,7 @@ def code_sql(text: str) -> str:
 
 
 def table_row_sql(*cells: str) -> str:
-    """One table row. Pipes and line breaks in the cells cannot break it, and null shows as a dash."""
+    """One table row. Pipes and line breaks in cells cannot break it, and null shows as a dash."""
     escaped = [
         rf"coalesce(regexp_replace(replace({cell}, '|', r'\|'), r'\r\n|[\r\n]', ' '), '{NO_VALUE}')"
         for cell in cells

@@ -74,11 +74,10 @@ class TargetType:
     any_form: Callable[[str], str]
 
     def sql(self, text: str, *, trim: bool = False) -> str:
-        """SQL that parses `text`, null if it does not parse. `trim` first strips space separators."""
-        return (
-            rf"IF({text} RLIKE r'\A(?:{self.clean_form})\z', try_cast({text} AS {self.spark_type}), "
-            f"{self.any_form(trim_sql(text) if trim else text)})"
-        )
+        """SQL that parses `text`, or gives null. `trim` first strips space separators."""
+        is_clean = rf"{text} RLIKE r'\A(?:{self.clean_form})\z'"
+        otherwise = self.any_form(trim_sql(text) if trim else text)
+        return f"IF({is_clean}, try_cast({text} AS {self.spark_type}), {otherwise})"
 
     def parse(self, column: str) -> Column:
         """The named text column as this type, null where it does not parse."""
@@ -96,7 +95,7 @@ TIMESTAMP = TargetType(
 
 
 def money_sql(text: str) -> str:
-    """`text` as a two-place amount, widened so that its sum is a DECIMAL(38,2) that cannot overflow."""
+    """`text` as a two-place amount, widened so that its sum is a DECIMAL(38,2)."""
     return f"CAST({DECIMAL.sql(text)} AS DECIMAL(28,2))"
 
 

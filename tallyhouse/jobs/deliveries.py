@@ -37,9 +37,7 @@ def load_drops(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     and the `loaded_rows` now in the tables.
     """
     with warehouse.store(DELIVERIES).publishing(append=True) as draft:
-        earlier_folders = 0
         if LOADED_DROPS in draft.tables:
-            earlier_folders = len(draft.paths(LOADED_DROPS))
             files = lookup(files, draft.read(LOADED_DROPS), "drop_id", "left_anti")
         # Refused drops are judged afresh each time, as their missing files may have come since.
         draft.tables.pop(REFUSED_DROPS, None)
@@ -49,8 +47,7 @@ def load_drops(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             F.expr(f"IF(status = 'loaded', '{LOADED_DROPS}', '{REFUSED_DROPS}')"),
             dict.fromkeys([LOADED_DROPS, REFUSED_DROPS], verdicts.columns),
         )
-        accepted = draft.read(LOADED_DROPS, skip_folders=earlier_folders)
-        _append_records(draft, lookup(files, accepted, "drop_id", "left_semi"))
+        _append_records(draft, lookup(files, draft.read(REFUSED_DROPS), "drop_id", "left_anti"))
     stored_rows = (
         union_all(draft.read(name).selectExpr(f"{DROP_ID} AS drop_id") for name in DELIVERY_SOURCES)
         .groupBy("drop_id")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import Tables, count_rows
+from tallyhouse.frames import Tables, union_all
+from tallyhouse.functions.text import literal
 from tallyhouse.marketplace.models import DATA_TESTS, MODELS
 from tallyhouse.operators.data_tests import DataTest, run_tests
 from tallyhouse.operators.staging import RAW_ROW, REASON, MissingColumnsError, Model
@@ -156,19 +157,22 @@ def read_rejects(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.staged(name).current().read(_REJECTS).selectExpr(f"{RAW_ROW}.*", REASON)
 
 
-def count_written_rows(warehouse: Warehouse, names: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """The staged and the rejected rows that a reader finds for each published model."""
-    stored = concurrently(
-        warehouse.spark, lambda name: warehouse.staged(name).current().read_all(), names
-    )
-    counts = count_rows(
-        {
-            (name, table): rows
-            for name, tables in zip(names, stored, strict=True)
-            for table, rows in tables.items()
-        }
-    )
-    return {name: (counts[name, name], counts[name, _REJECTS]) for name in names}
+def count_written_rows(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """The `staged_rows` and `rejected_rows` that a reader finds in each published `model`."""
+
+    def written(name: str) -> DataFrame:
+        snapshot = warehouse.staged(name).current()
+        rows = [
+            snapshot.read(table).selectExpr(f"{table == name} AS staged")
+            for table in (name, _REJECTS)
+        ]
+        return union_all(rows).selectExpr(
+            f"{literal(name)} AS model",
+            "count_if(staged) AS staged_rows",
+            "count_if(NOT staged) AS rejected_rows",
+        )
+
+    return union_all(concurrently(warehouse.spark, written, names))
 
 
 def run_model_tests(

@@ -257,7 +257,8 @@ def any_negative_sql(*columns: str) -> str:
 def non_negative(name: str, table: str, *columns: str) -> Check:
     """Rows with an amount below zero at two places, of all rows. Unparseable text passes."""
     description = f"In {table}, {' and '.join(columns)} must be zero or more."
-    return row_rule(name, Category.VALIDITY, description, table, columns, any_negative_sql(*columns))
+    fault = any_negative_sql(*columns)
+    return row_rule(name, Category.VALIDITY, description, table, columns, fault)
 
 
 def reconciliation(

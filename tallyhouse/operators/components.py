@@ -90,7 +90,7 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _collapse_batches(links: DataFrame, batch_edges: int) -> DataFrame:
-    """Replace each batch of edges by one edge from every node to the least that it reaches in it."""
+    """Within each batch of edges, point every node straight at the least one that it reaches."""
 
     def collapse(batch: pa.Table) -> pa.RecordBatch:
         ends = pa.chunked_array(batch["node"].chunks + batch["root"].chunks)

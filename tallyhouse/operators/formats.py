@@ -96,13 +96,17 @@ def suggest_types(tables: Tables, min_percent: int = MIN_FITTING_PERCENT) -> Dat
 
 
 def _number_width_sql(text: str) -> str:
-    """The narrowest type that holds a number: 0 for INTEGER, 1 for DECIMAL and 2 for DOUBLE."""
-    places = decimal_places_sql(text)
-    return rf"""CASE WHEN {text} >= ':' OR NOT {text} RLIKE r'\A(?!0\d)\s*+[\d.eE+-]++\s*+\z' THEN NULL
-        WHEN {text} RLIKE r'\A-?\d{{1,9}}\.\d\d0*+[1-9]\d*+\z' THEN 2
-        WHEN {text} RLIKE r'\A-?\d{{1,9}}(?:\.0*+)?\z' THEN 0
-        WHEN {text} RLIKE r'\A-?\d{{1,9}}\.\d*+\z' THEN 1
+    """The narrowest type that holds a number: 0 for INTEGER, 1 for DECIMAL and 2 for DOUBLE.
+
+    Short plain numbers are told apart by their shape. Only the rest have to be parsed.
+    """
+    whole = r"\A-?\d{1,9}"
+    return rf"""CASE WHEN {text} >= ':' THEN NULL
+        WHEN NOT {text} RLIKE r'\A(?!0\d)\s*+[\d.eE+-]++\s*+\z' THEN NULL
+        WHEN {text} RLIKE r'{whole}\.\d\d0*+[1-9]\d*+\z' THEN 2
+        WHEN {text} RLIKE r'{whole}(?:\.0*+)?\z' THEN 0
+        WHEN {text} RLIKE r'{whole}\.\d*+\z' THEN 1
         WHEN {DOUBLE.sql(text)} IS NULL THEN NULL
-        WHEN {places} > 2 OR {DECIMAL.sql(text)} IS NULL THEN 2
+        WHEN {decimal_places_sql(text)} > 2 OR {DECIMAL.sql(text)} IS NULL THEN 2
         WHEN {INTEGER.sql(text)} = {DECIMAL.sql(text)} THEN 0
         ELSE 1 END"""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -43,12 +42,13 @@ def ranked(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     )
     whole_group = Window.partitionBy(*group_by or [F.lit(0)])
+    up_to_slice = whole_group.orderBy("_slice")
     slices = (
         in_order.groupBy(*slice_key)
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last_row"))
         .select(
             *slice_key,
-            (F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_last_row")).alias("_shift"),
+            (F.sum("_rows").over(up_to_slice) - F.col("_last_row")).alias("_shift"),
             F.sum("_rows").over(whole_group).alias("group_size"),
         )
     )
@@ -67,25 +67,29 @@ def distinct_medians(
     distinct = rows.select(group, *columns).distinct()
     small, large = split_by_group_size(distinct, group, max_group_rows)
     medians = [F.median(name).alias(name) for name in columns]
-    results = [small.groupBy(group).agg(F.expr("count(*) AS distinct_rows"), *medians)]
-    if large is not None:
-        # The hash orders equal values, which lets a long run of them be cut into slices.
-        values = large.select(
-            group, F.xxhash64(*columns).alias("tie"), F.posexplode(F.array(*columns))
-        )
-        middles = ranked(values, ["col", "tie"], [group, "pos"]).where(
-            "2 * position BETWEEN group_size AND group_size + 2"
-        )
-        means = [
-            F.expr(f"avg(col) FILTER (WHERE pos = {index})").alias(name)
-            for index, name in enumerate(columns)
-        ]
-        results.append(middles.groupBy(group).agg(F.expr("max(group_size) AS distinct_rows"), *means))
-    return union_all(results)
+    in_tasks = small.groupBy(group).agg(F.expr("count(*) AS distinct_rows"), *medians)
+    if large is None:
+        return in_tasks
+    return in_tasks.unionByName(_medians_by_rank(large, group, columns))
+
+
+def _medians_by_rank(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    # The hash orders equal values, which lets a long run of them be cut into slices.
+    values = rows.select(group, F.xxhash64(*columns).alias("tie"), F.posexplode(F.array(*columns)))
+    means = [
+        F.expr(f"avg(col) FILTER (WHERE pos = {index})").alias(name)
+        for index, name in enumerate(columns)
+    ]
+    return (
+        ranked(values, ["col", "tie"], [group, "pos"])
+        .where("2 * position BETWEEN group_size AND group_size + 2")
+        .groupBy(group)
+        .agg(F.expr("max(group_size) AS distinct_rows"), *means)
+    )
 
 
 def commonest_sql(value: str, count: str, where: str = "true") -> str:
-    """An aggregate over counted values that picks the commonest non-null one, the least on a tie."""
+    """An aggregate that picks the commonest of counted non-null values, the least on a tie."""
     ranking = f"struct(-{count} AS rarity, {value} AS value)"
     return f"min(IF({value} IS NOT NULL AND {where}, {ranking}, NULL)).value"
 

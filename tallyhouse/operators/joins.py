@@ -73,7 +73,8 @@ def _salted(
     )
 
     def with_salt(side: DataFrame, key_hash: str, salt: str) -> DataFrame:
-        sized = side.join(F.broadcast(hot), F.expr(f"pmod({key_hash}, {buckets}) = _bucket"), "left")
+        in_bucket = F.expr(f"pmod({key_hash}, {buckets}) = _bucket")
+        sized = side.join(F.broadcast(hot), in_bucket, "left")
         return sized.selectExpr("* EXCEPT (_bucket, _salts)", salt)
 
     return (

@@ -15,7 +15,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import literal
 from tallyhouse.sources.scratch import materialize
 
 MAX_CLASSES_PER_PASS = 500
@@ -24,6 +23,7 @@ WORD_BUCKETS = 2**20
 _DIGITS = 6
 _MIN_VARIANCE = 1e-6
 _RIDGE = 1e-4
+_WORD_OR_EMOJI = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
 def classify_by_measures(
@@ -129,16 +129,14 @@ def predict_amount(
 def classify_by_words(
     training: DataFrame, rows: DataFrame, label: str, text: str, buckets: int = WORD_BUCKETS
 ) -> DataFrame:
-    """Replace `text` by the `probability` that a boolean label is true, by naive Bayes on its words.
+    """Replace `text` by the `probability` of a true label, by naive Bayes on its words.
 
     The other columns of `rows` must identify a row. Case is ignored, a word counts once per text
     and unseen words are no evidence. The probability is null unless training has both labels.
     Words are hashed into `buckets`, which bounds the broadcast model whatever the vocabulary.
     """
-    words = (
-        rf"array_distinct(transform(regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+|\p{{So}}', 0), "
-        f"word -> pmod(hash(word), {buckets})))"
-    )
+    tokens = f"regexp_extract_all(lower({text}), r'{_WORD_OR_EMOJI}', 0)"
+    words = f"array_distinct(transform({tokens}, word -> pmod(hash(word), {buckets})))"
     # Bucket -1 is in every text, so its counts are the numbers of texts.
     counts = materialize(
         training.selectExpr(label, f"explode(array_append({words}, -1)) AS bucket")

@@ -6,7 +6,7 @@ union, so a query per measure would read a table once for each. Here instead:
 - The row measures of a table become one ungrouped aggregate, which shuffles no data.
 - Key measures that share a key become one *ledger*: the keys of all tables involved are stacked
   and summed in a single aggregation. Uniqueness, references and reconciliations are then read off
-  the ledger without any join, and a key that holds a third of the rows collapses before the shuffle.
+  the ledger without any join, and the rows of a hot key collapse before the shuffle.
 """
 
 from collections import defaultdict
@@ -47,7 +47,7 @@ class RowMeasure:
 
 @dataclass(frozen=True)
 class Tally:
-    """The sum of `amount` per key of a table, by default the number of rows; null for absent keys."""
+    """The sum of `amount` per key of a table, by default its rows; null for absent keys."""
 
     table: str
     key: tuple[str, ...]
@@ -123,12 +123,9 @@ def evaluate(tables: Tables, measures: Iterable[Labelled[Measure]]) -> DataFrame
 def scan(
     table: DataFrame, measures: Sequence[Labelled[RowMeasure]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Row measures in one pass over a table: a row per measure, or per measure and group of `by`."""
+    """Row measures in one pass over a table: a row for each measure and group of `by`."""
     aliases = _aliases("input", (sql for _, measure in measures for sql in measure.inputs.values()))
-    results = [
-        _result(labels, measure.figures, {name: aliases[sql] for name, sql in measure.inputs.items()})
-        for labels, measure in measures
-    ]
+    results = [_result(labels, each.figures, each.inputs, aliases) for labels, each in measures]
     inputs = table.selectExpr(*by, *(f"{sql} AS {alias}" for sql, alias in aliases.items()))
     return _aggregate(inputs, results, by)
 
@@ -158,10 +155,7 @@ def _ledger(tables: Tables, measures: Sequence[Labelled[KeyMeasure]]) -> DataFra
             *(F.expr(f"sum({alias}) AS {alias}") for alias in aliases.values()),
         )
     )
-    results = [
-        _result(labels, measure.figures, {name: aliases[t] for name, t in measure.tallies.items()})
-        for labels, measure in measures
-    ]
+    results = [_result(labels, each.figures, each.tallies, aliases) for labels, each in measures]
     return _aggregate(ledger, results)
 
 
@@ -190,9 +184,13 @@ def _label_columns(labels: Labels) -> list[str]:
     return [f"{literal(value)} AS {name}" for name, value in labels.items()]
 
 
-def _result(labels: Labels, figures: Mapping[str, str], aliases: Mapping[str, str]) -> str:
-    computed = [f"{sql.format_map(aliases)} AS {name}" for name, sql in figures.items()]
-    return f"struct({', '.join(_label_columns(labels) + computed)})"
+def _result[T](
+    labels: Labels, figures: Mapping[str, str], operands: Mapping[str, T], aliases: Mapping[T, str]
+) -> str:
+    """One measure's row as a struct, with its operands replaced by the columns that hold them."""
+    columns = {name: aliases[operand] for name, operand in operands.items()}
+    aggregates = [f"{sql.format_map(columns)} AS {name}" for name, sql in figures.items()]
+    return f"struct({', '.join(_label_columns(labels) + aggregates)})"
 
 
 def _aggregate(frame: DataFrame, results: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -85,7 +85,9 @@ def measure_lateness(
     def events(name: str) -> DataFrame:
         times = ", ".join(TIMESTAMP.sql(quoted(column)) for column in event_times[name])
         return tables[name].selectExpr(
-            f"{literal(name)} AS table_name", f"DATE(greatest({times}, NULL)) AS event_date", LOADED_AT
+            f"{literal(name)} AS table_name",
+            f"DATE(greatest({times}, NULL)) AS event_date",
+            LOADED_AT,
         )
 
     month = Window.partitionBy("table_name", "load_month")
@@ -137,7 +139,9 @@ def measure_drift(tables: Tables, columns: Sequence[ColumnRef], cutoff: datetime
             F.expr(f"IF(sum({gap}) > 2, 1, sum({gap}) / 2) AS distance"),
         )
     )
-    listed = literal_rows(session_of(tables), cells.columns, "table_name STRING, column_name STRING")
+    listed = literal_rows(
+        session_of(tables), cells.columns, "table_name STRING, column_name STRING"
+    )
     return listed.join(cells.named(drift), listed.columns, "left").fillna(
         0, ["earlier_rows", "later_rows", "new_values", "lost_values"]
     )
@@ -161,7 +165,7 @@ def trace_origins(tables: Tables) -> DataFrame:
 def trace_defects(
     tables: Tables, keys: Mapping[str, Sequence[str]], candidates: Candidates
 ) -> DataFrame:
-    """Per keyed table and source file, the rows that lack a key or hold text that does not parse."""
+    """Per keyed table and source file, the rows that lack a key or hold unparseable text."""
 
     def flags(name: str) -> DataFrame:
         invalid = [

@@ -85,7 +85,7 @@ def as_text(table: DataFrame) -> DataFrame:
 
 
 def hashed_sql(text: str) -> str:
-    """What a distinct-count sketch is fed for a value. Given the text, it would skip empty strings."""
+    """What to feed a distinct-count sketch. Given the text itself, it skips empty strings."""
     return f"IF({text} IS NULL, NULL, xxhash64({text}))"
 
 
@@ -251,11 +251,8 @@ def _top_values(cells: Cells, max_distinct: int, top: int) -> DataFrame:
         )
         .where(f"value IS NOT NULL AND distinct_count <= {max_distinct} AND position <= {top}")
     )
-    return cells.named(
-        ranked.selectExpr(
-            "column_id", "value", "count AS value_count", "count / row_count AS value_rate", "position"
-        )
-    )
+    figures = ["count AS value_count", "count / row_count AS value_rate"]
+    return cells.named(ranked.selectExpr("column_id", "value", *figures, "position"))
 
 
 def rank_type_risks(type_profile: DataFrame) -> DataFrame:

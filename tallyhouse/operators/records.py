@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lineage import LOADED_AT, loaded_before, source_columns
 from tallyhouse.functions.text import is_populated, literal, quoted
+from tallyhouse.operators.groups import MAX_GROUP_ROWS, ranked
 
 
 def version_sql(table: DataFrame, key: Sequence[str], columns: Sequence[str]) -> str:
@@ -47,9 +48,9 @@ def changes_since(table: DataFrame, key: str, instant: datetime) -> DataFrame:
     """
     columns = [name for name in source_columns(table) if name != key]
     version = F.expr(version_sql(table, [key], columns))
-    differing = [
+    differing = ", ".join(
         f"IF(old.{quoted(name)} <=> new.{quoted(name)}, NULL, {literal(name)})" for name in columns
-    ]
+    )
     return (
         table.where(is_populated(key))
         .groupBy(F.expr(f"{quoted(key)} AS record_id"))
@@ -60,35 +61,46 @@ def changes_since(table: DataFrame, key: str, instant: datetime) -> DataFrame:
         .selectExpr(
             "record_id",
             "IF(old IS NULL, 'added', 'changed') AS change",
-            f"IF(old IS NULL, NULL, concat_ws(',', array({', '.join(differing)}))) AS changed_columns",
+            f"IF(old IS NULL, NULL, concat_ws(',', array({differing}))) AS changed_columns",
         )
         .where("changed_columns IS DISTINCT FROM ''")
     )
 
 
-def value_periods(table: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+def value_periods(
+    table: DataFrame, key: Sequence[str], column: str, max_loads: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """The periods during which each record kept one value of a column.
 
     Gives the key, `version`, the column, `valid_from` and `valid_to` (null while it lasts). Rows
-    are first reduced to one per record and load, so a record's window is no longer than the number
-    of loads however many copies were sent.
+    are first reduced to one per record and load, so a record's history is no longer than the
+    number of load times. Beyond `max_loads` of those it may not fit a task, and is spread out.
     """
-    key_sql = [quoted(name) for name in key]
-    in_load_order = Window.partitionBy(*key_sql).orderBy("valid_from")
+    # Wrapped in a struct, a null value differs from there being no earlier row.
+    state = f"struct(max({version_sql(table, key, [column])}).{quoted(column)}) AS state"
     per_load = (
         table.where(is_populated(*key))
-        .groupBy(*key_sql, F.expr(f"{LOADED_AT} AS valid_from"))
-        .agg(F.expr(f"struct(max({version_sql(table, key, [column])}).{quoted(column)}) AS state"))
+        .groupBy(*key, F.expr(f"{LOADED_AT} AS valid_from"))
+        .agg(F.expr(state))
     )
-    # Wrapped in a struct, a null value differs from there being no earlier row.
-    return (
-        per_load.withColumn("previous", F.lag("state").over(in_load_order))
-        .where("previous IS DISTINCT FROM state")
-        .select(
-            *key_sql,
-            F.row_number().over(in_load_order).alias("version"),
-            "state.*",
-            "valid_from",
-            F.lead("valid_from").over(in_load_order).alias("valid_to"),
-        )
+    loads = table.selectExpr(f"hll_sketch_estimate(hll_sketch_agg(unix_micros({LOADED_AT})))")
+    in_turn = _in_turn_by_window if loads.first()[0] <= max_loads else _in_turn_by_join
+    starts = in_turn(per_load, key, "state", -1).where("neighbour IS DISTINCT FROM state")
+    return in_turn(starts.select(per_load.columns), key, "valid_from", 1).selectExpr(
+        *key, "INT(position) AS version", "state.*", "valid_from", "neighbour AS valid_to"
+    )
+
+
+def _in_turn_by_window(rows: DataFrame, key: Sequence[str], column: str, step: int) -> DataFrame:
+    """Add each row's `position` in its record's history, and a column of the `neighbour` row."""
+    history = Window.partitionBy(*key).orderBy("valid_from")
+    return rows.withColumns(
+        {"position": F.row_number().over(history), "neighbour": F.lead(column, step).over(history)}
     )
+
+
+def _in_turn_by_join(rows: DataFrame, key: Sequence[str], column: str, step: int) -> DataFrame:
+    """The same as `_in_turn_by_window`, without bringing a record's rows into one task."""
+    placed = ranked(rows, ["valid_from"], key)
+    neighbours = placed.selectExpr(*key, f"position - {step} AS position", f"{column} AS neighbour")
+    return placed.join(neighbours, [*key, "position"], "left")

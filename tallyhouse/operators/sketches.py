@@ -26,11 +26,11 @@ _MERGE_GROUPS = 256
 def estimate_quantiles(
     tables: Tables, candidates: Candidates, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Per numeric column and `percent`: the exact `valid_count` and an estimated quantile `value`."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    """Per numeric column and `percent`: the exact `valid_count` and an estimated `value`."""
+    fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
     figures = {
         "valid_count": "count({parsed})",
-        "quantiles": f"percentile_approx(DOUBLE({{parsed}}), array({fractions}), {_QUANTILE_ACCURACY})",
+        "quantiles": f"percentile_approx(DOUBLE({{parsed}}), {fractions}, {_QUANTILE_ACCURACY})",
     }
     measures = [column_measure(ref, figures, target) for ref, target in candidates.items()]
     return (
@@ -74,7 +74,7 @@ def find_heavy_values(
 
 
 def sketch_months(tables: Tables, columns: Sequence[ColumnRef]) -> DataFrame:
-    """Per column and `load_month`: the `row_count` and a `sketch` of the distinct non-null values."""
+    """Per column and `load_month`: the `row_count` and a `sketch` of the distinct values."""
     cells = Cells(tables, columns, carried=[LOADED_AT])
     return cells.named(
         cells.frame.groupBy("column_id", load_month().alias("load_month")).agg(

@@ -77,7 +77,8 @@ class Model:
             f"({quoted(field.source)} IS NULL OR {field.value_sql} IS NOT NULL)"
             for field in self.typed_fields
         ]
-        return self._checked(raw).where(" AND ".join(parses) or "true").selectExpr(*self._projection)
+        sound_rows = self._checked(raw).where(" AND ".join(parses) or "true")
+        return sound_rows.selectExpr(*self._projection)
 
     def bad_cells(self, raw: DataFrame) -> DataFrame:
         """One row per cell that does not parse.

@@ -4,9 +4,8 @@ Each `stg_` query publishes its model with the rejected rows beside it, and retu
 stored. With `strict`, a single rejected row fails the model and nothing is published.
 """
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import count_rows, literal_rows, union_all
 from tallyhouse.jobs import stage
@@ -98,17 +97,19 @@ def staging_build(
 ) -> DataFrame:
     """Build and test all models, and give each one's row counts as written and test counts."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    result = stage.stage_warehouse(warehouse, tables=read_raw(spark, data_dir, *_SOURCES))
-    read = {model.name: model.source_rows for model in result.models}
-    written = stage.count_written_rows(warehouse, list(MODELS))
-    tests = Counter(test.model for test in result.tests)
-    failed = Counter(test.model for test in result.failed_tests)
-    return literal_rows(
-        spark,
-        [(name, read[name], *written[name], tests[name], failed[name]) for name in MODELS],
-        "model STRING, source_rows BIGINT, staged_rows BIGINT, rejected_rows BIGINT, "
-        "test_count INT, failed_tests INT",
+    stage.build_models(warehouse, tables=read_raw(spark, data_dir, *_SOURCES))
+    tests = (
+        stage.run_model_tests(warehouse)
+        .groupBy("model")
+        .agg(
+            F.expr("INT(count(*)) AS test_count"),
+            F.expr("INT(count_if(status = 'fail')) AS failed_tests"),
+        )
+    )
+    written = stage.count_written_rows(warehouse, list(MODELS)).selectExpr(
+        "model", "staged_rows + rejected_rows AS source_rows", "staged_rows", "rejected_rows"
     )
+    return written.join(tests, "model")
 
 
 def staging_build_strict(

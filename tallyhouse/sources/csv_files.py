@@ -64,7 +64,7 @@ def locate(spark: SparkSession, folder: str, sources: Sequence[CsvSource]) -> di
 
 
 def fingerprint(spark: SparkSession, folder: str, patterns: Sequence[str]) -> str:
-    """A value that changes when a matching file is added, removed or rewritten. Reads no content."""
+    """A value, from the listing alone, that changes when a file is added, removed or rewritten."""
     files = spark.read.load(_globs(folder, patterns), format="binaryFile")
     total = "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(20)))"
     return str(files.selectExpr(total).collect()[0][0])
@@ -170,7 +170,7 @@ def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
         .selectExpr(
             "file",
             "block",
-            f"IF(in_file % 2 = 0, nvl(before, 0), {_fail_sql('a quote is never closed')}) AS before",
+            f"IF(in_file % 2 = 0, nvl(before, 0), {_fail_sql('an unclosed quote')}) AS before",
             "IF(started = 0, first_number, NULL) AS header_number",
         )
     )

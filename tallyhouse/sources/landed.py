@@ -57,11 +57,9 @@ def parse_files(files: DataFrame) -> DataFrame:
         IF(fault IS NULL, names, NULL) AS header,
         IF(fault IS NULL, slice(rows, 2, size(rows)), NULL) AS records
     )"""
+    text = f"IF(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)"
     return (
-        files.selectExpr(
-            *kept,
-            f"IF(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text) AS text",
-        )
+        files.selectExpr(*kept, f"{text} AS text")
         .selectExpr(*kept, f"IF({COMMA.well_quoted_sql('text')}, {rows}, NULL) AS rows")
         .selectExpr(
             "*",

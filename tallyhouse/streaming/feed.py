@@ -11,6 +11,9 @@ from tallyhouse.marketplace.schema import raw_schema
 from tallyhouse.sources.filesystem import escape_glob
 from tallyhouse.sources.warehouse import RAW_PREFIX, TABLE_SUFFIX
 
+# By default Spark ignores a new file whose modification time is a week behind the newest.
+_ANY_AGE = "36500d"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State grows with the number of keys, so it belongs on disk and is checkpointed as changes.
 _STATE_SETTINGS = {
@@ -26,20 +29,24 @@ _STATE_SETTINGS = {
 class Feed:
     """A folder of tables whose Parquet files are read as they appear.
 
-    `files_per_batch` limits how many new files of a table one batch takes. With an `interval`, such
-    as `"1 minute"`, a stream keeps polling; without one it stops once it has caught up.
+    A batch takes up to `bytes_per_batch` of a table's new files, or `files_per_batch` if given, so
+    a stop in a long backlog loses little work. With an `interval`, such as `"1 minute"`, a stream
+    keeps polling; without one it stops once it has caught up.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    bytes_per_batch: int = 256 * 2**30
     interval: str | None = None
 
     def table(self, name: str, schema: str) -> DataFrame:
         """The stream of a table's rows, with a declared schema."""
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # Only as a glob may the path of a file stream name a single file as well as a folder.
         return reader.parquet(f"{escape_glob(self.folder)}/{{{name}{TABLE_SUFFIX}}}")
 

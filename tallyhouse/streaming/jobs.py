@@ -18,6 +18,7 @@ from tallyhouse.functions.text import is_populated, populated_sql
 from tallyhouse.marketplace.balances import order_balances
 from tallyhouse.marketplace.models import MODELS
 from tallyhouse.marketplace.schema import COLUMNS, KEYS, ORDER_LIFECYCLE
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.records import current_rows, version_sql
 from tallyhouse.operators.staging import RAW_ROW, REASON
 from tallyhouse.session import concurrently
@@ -220,13 +221,22 @@ class OrphanItems(StreamJob):
         self._arrivals.write(draft, arrived)
         older_folders = len(draft.paths(self._arrivals.name)) - 1
         touched = draft.read(self._arrivals.name, skip_folders=older_folders)
-        # An order has one arrival per load and batch, however many rows it has.
-        first_order = f"min(IF(orders > 0, {LOADED_AT}, NULL)) OVER (PARTITION BY order_id)"
+        arrivals = lookup(
+            self._arrivals.read(draft), touched.select("order_id").distinct(), "order_id", "inner"
+        )
+        self._findings.write(draft, self._judge(arrivals if older_folders else touched))
+
+    @staticmethod
+    def _judge(arrivals: DataFrame) -> DataFrame:
+        """A row for every order that has items. One without overdue rows withdraws a finding."""
+        first_loads = (
+            arrivals.where("orders > 0")
+            .groupBy("order_id")
+            .agg(F.min(LOADED_AT).alias("first_order"))
+        )
         hours_waited = f"(unix_micros(first_order) - unix_micros({LOADED_AT})) / 3600e6"
-        findings = (
-            self._arrivals.read(draft)
-            .join(touched, "order_id", "left_semi")
-            .selectExpr("*", f"{first_order} AS first_order")
+        return (
+            lookup(arrivals.where("items > 0"), first_loads, "order_id")
             .selectExpr("*", f"IF({hours_waited} <= {GRACE_HOURS}, 0, items) AS overdue")
             .groupBy("order_id")
             .agg(
@@ -235,4 +245,3 @@ class OrphanItems(StreamJob):
                 F.expr("min(first_order) AS first_order_loaded_at"),
             )
         )
-        self._findings.write(draft, findings)

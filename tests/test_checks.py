@@ -109,12 +109,11 @@ def test_own_checks_join_a_suite(spark):
         ["zip.code"],
         fault="NOT `zip.code` RLIKE '^[0-9]{5}$'",
     )
-    nothing = CustomMeasure(
-        [("t", ["zip.code"])],
-        lambda tables: tables["t"].selectExpr("sum(NULL) AS affected_rows", "count(*) AS total_rows"),
-    )
+    figures = ["sum(NULL) AS affected_rows", "count(*) AS total_rows"]
+    query = CustomMeasure([("t", ["zip.code"])], lambda tables: tables["t"].selectExpr(*figures))
+    nothing = Check("nothing", Category.GRAIN, "Finds nothing.", query)
     assert outcome(rule, t=table) == ("failed", 1, 3)
-    assert outcome(Check("none", Category.GRAIN, "Finds nothing.", nothing), t=table) == ("passed", 0, 3)
+    assert outcome(nothing, t=table) == ("passed", 0, 3)
 
 
 def test_check_names_must_differ(spark):

@@ -1,4 +1,4 @@
-"""Reading CSV files from a folder. All file contents, broken ones too, are made up for the tests."""
+"""Reading CSV files from a folder. All files, broken ones too, are made up for the tests."""
 
 import gzip
 from random import Random
@@ -82,7 +82,15 @@ def test_bad_headers_are_refused(spark, tmp_path, content):
 
 @pytest.mark.parametrize(
     "records",
-    [b"1,2,3", b"1", b'"x\ny",2,3', b'1,"open\n2,3\n', b'1,5" disk\n2,3" disk', b'1,"x"y', b"1,\xff"],
+    [
+        b"1,2,3",
+        b"1",
+        b'"x\ny",2,3',
+        b'1,"open\n2,3\n',
+        b'1,5" disk\n2,3" disk',
+        b'1,"x"y',
+        b"1,\xff",
+    ],
 )
 def test_bad_records_fail_the_read_and_name_the_file(spark, tmp_path, records):
     with pytest.raises(Exception, match=r"file\.csv"):

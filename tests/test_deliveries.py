@@ -110,7 +110,8 @@ def test_a_merge_takes_the_last_delivery_and_reports_what_it_skips(spark, wareho
         ("c", "c", "created", "kept"),
         ("d", None, "new", "inserted"),
     ]
-    assert rows_of(result.read(deliveries.SKIPPED_FILES), "_source_file") == [("empty",), ("narrow",)]
+    skipped = result.read(deliveries.SKIPPED_FILES)
+    assert rows_of(skipped, "_source_file") == [("empty",), ("narrow",)]
     assert rows_of(result.read(deliveries.RECORDS_WITHOUT_ID), "order_status") == [("blank",)]
     again = deliveries.merge_order_files(warehouse, merged, files).read(deliveries.MERGED_ORDERS)
     assert_same_rows(again.drop("action"), merged.drop("action"))

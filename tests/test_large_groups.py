@@ -11,9 +11,11 @@ from tallyhouse.frames import literal_rows
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import distinct_medians, ranked
 from tallyhouse.operators.outliers import trimmed_centres
+from tallyhouse.operators.records import value_periods
 from tallyhouse.plans import sql
 from tallyhouse.plans.locations import geolocation_outlier_trimming
-from tests.support import duckdb_over, rows_of
+from tallyhouse.sources.warehouse import read_raw
+from tests.support import assert_same_rows, duckdb_over, rows_of
 
 POINT_SCHEMA = "zip STRING, x DOUBLE, y DOUBLE"
 
@@ -98,3 +100,9 @@ def test_components_follow_long_chains_and_large_hubs(unusual_spark):
     assert rows_of(roots) == sorted(
         (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
     )
+
+
+def test_long_histories_give_the_same_periods_when_spread_out(unusual_spark, dirty_dir):
+    orders = read_raw(unusual_spark, dirty_dir)["orders"]
+    expected = duckdb_over(dirty_dir).sql(sql.definition("order_status_history")).to_arrow_table()
+    assert_same_rows(value_periods(orders, ["order_id"], "order_status", max_loads=2), expected)

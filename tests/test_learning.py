@@ -75,7 +75,9 @@ def test_without_training_rows_the_answers_are_null(spark, tmp_path, model):
         tmp_path,
         products=[late | {"product_id": "p"}],
         order_items=[late | {"order_item_id": "1", "freight_value": "5"}],
-        order_reviews=[late | {"review_id": "r", "review_score": "1", "review_comment_message": "?"}],
+        order_reviews=[
+            late | {"review_id": "r", "review_score": "1", "review_comment_message": "?"}
+        ],
     )
     assert [row[-2:] for row in rows_of(model(spark, folder))] == [(None, None)]
 
@@ -86,7 +88,8 @@ def test_classes_can_be_scored_a_few_at_a_time(spark):
     rows = literal_rows(spark, [(1.0,), (31.0,), (None,)], "size DOUBLE")
 
     at_once = classify_by_measures(training, rows, "kind", ["size"])
-    assert rows_of(at_once, "size", "prediction") == [(None, "it's 4"), (1, "it's 0"), (31, "it's 3")]
+    predicted = rows_of(at_once, "size", "prediction")
+    assert predicted == [(None, "it's 4"), (1, "it's 0"), (31, "it's 3")]
     assert_same_rows(classify_by_measures(training, rows, "kind", ["size"], 2), at_once)
 
 

@@ -1,4 +1,4 @@
-"""Parsing agrees with a plain Python reading of the rules. The odd text is made up for the tests."""
+"""Parsing agrees with plain Python. The odd text is made up for the tests."""
 
 import math
 import re
@@ -26,39 +26,56 @@ from tests.support import text_table
 
 PADDING = " \t\r\n"
 
-EXAMPLES = {
+PARSED = {
     INTEGER: {
-        **{"007": 7, "12.0": 12, "1e3": 1000, "2.5": 3, "-2.5": -3, "+.5": 1, "5.": 5, "\t9\r\n": 9},
-        **{"2147483647.4": 2**31 - 1, "-2147483648": -(2**31), "0e99": 0, "1e-999999999": 0},
-        **dict.fromkeys(["2147483647.5", "1e999999999", "1e2147483647", "1e999999999999"]),
-        **dict.fromkeys(["1_000", "0x1F", "٣", "\u00a04", ".", ""]),
+        "007": 7,
+        "12.0": 12,
+        "1e3": 1000,
+        "2.5": 3,
+        "-2.5": -3,
+        "+.5": 1,
+        "5.": 5,
+        "\t9\r\n": 9,
+        "2147483647.4": 2**31 - 1,
+        "-2147483648": -(2**31),
+        "0e99": 0,
+        "1e-999999999": 0,
     },
     DECIMAL: {
-        **{"1.005": Decimal("1.01"), "-0.004": 0, "-0.005": Decimal("-0.01"), "15e-1": 1.5},
+        "1.005": Decimal("1.01"),
+        "-0.004": Decimal("0.00"),
+        "-0.005": Decimal("-0.01"),
+        "15e-1": Decimal("1.50"),
         "9999999999999999.994": Decimal("9999999999999999.99"),
-        **dict.fromkeys(["9999999999999999.995", "1,50", "$ 1", "nan", "1e", "- 1", " "]),
-    },
-    DOUBLE: {
-        **{"-1.25e+01": -12.5, " 3 ": 3.0, "1e-400": 0.0},
-        **dict.fromkeys(["1e400", "inf", "NaN", "1.5d", "1.5f", "0x1p3"]),
-    },
-    BOOLEAN: {
-        **{"TRUE": True, " y ": True, "1": True, "No": False, "f": False, "0": False},
-        **dict.fromkeys(["1.0", "on", "yeſ", "2"]),
-    },
-    DATE: {
-        **{"2024/2/9": date(2024, 2, 9), "2024-02-29T23:59:59-11:00": date(2024, 2, 29)},
-        **dict.fromkeys(["2024", "2024-02", "2023-02-29", "2024-01-02 junk", "2024-01-02 25:00"]),
     },
+    DOUBLE: {"-1.25e+01": -12.5, " 3 ": 3.0, "1e-400": 0.0},
+    BOOLEAN: {"TRUE": True, " y ": True, "1": True, "No": False, "f": False, "0": False},
+    DATE: {"2024/2/9": date(2024, 2, 9), "2024-02-29T23:59:59-11:00": date(2024, 2, 29)},
     TIMESTAMP: {
         "2024-1-2 3:4": datetime(2024, 1, 2, 3, 4),
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
         "2024-01-02T03:04:05.1234569+99:00": datetime(2024, 1, 2, 3, 4, 5, 123456),
         "0001-01-01": datetime(1, 1, 1),
-        **dict.fromkeys(["0000-01-01", "02/01/2024", "2024-01/02", "2024-01-02 03", "epoch"]),
-        **dict.fromkeys(["2024-01-02 24:00:00", "2024-01-02 03:04:60", "2024-01-02 03:04Z"]),
     },
 }
+OVERFLOWING = ["9999999999999999.995", "1e999999999", "1e2147483647", "1e999999999999"]
+REFUSED = {
+    INTEGER: [*OVERFLOWING, "2147483647.5", "1_000", "0x1F", "٣", " 4", ".", ""],
+    DECIMAL: [*OVERFLOWING, "1,50", "$ 1", "nan", "1e", "- 1", " "],
+    DOUBLE: ["1e400", "inf", "NaN", "1.5d", "1.5f", "0x1p3"],
+    BOOLEAN: ["1.0", "on", "yeſ", "2"],
+    DATE: ["2024", "2024-02", "2023-02-29", "2024-01-02 junk", "2024-01-02 25:00"],
+    TIMESTAMP: [
+        "0000-01-01",
+        "02/01/2024",
+        "2024-01/02",
+        "2024-01-02 03",
+        "2024-01-02 24:00:00",
+        "2024-01-02 03:04:60",
+        "2024-01-02 03:04Z",
+        "epoch",
+    ],
+}
 
 
 def evaluate(spark, texts, expression):
@@ -92,9 +109,9 @@ def plain_timestamp(text: str) -> datetime | None:
 
 
 @pytest.mark.parametrize("session", ["spark", "unusual_spark"])
-@pytest.mark.parametrize("target", EXAMPLES, ids=lambda target: target.name)
+@pytest.mark.parametrize("target", PARSED, ids=lambda target: target.name)
 def test_examples(request, session, target):
-    examples = EXAMPLES[target] | {None: None}
+    examples = PARSED[target] | dict.fromkeys([None, *REFUSED[target]])
     parsed = evaluate(request.getfixturevalue(session), list(examples), target.parse("text"))
     assert dict(zip(examples, parsed, strict=True)) == examples
 
@@ -121,7 +138,8 @@ def test_numbers_parse_as_exact_arithmetic_says(spark, texts):
         plain_rounded(text, "0.01", -widest, widest) for text in texts
     ]
     assert evaluate(spark, texts, DOUBLE.parse("text")) == [
-        float(number) if number is not None and math.isfinite(number) else None for number in numbers
+        float(number) if number is not None and math.isfinite(number) else None
+        for number in numbers
     ]
 
 
@@ -133,7 +151,8 @@ def test_times_parse_as_the_calendar_says(spark, texts):
 
 def test_trimming_first_also_strips_unicode_spaces(spark):
     table = text_table(spark, text=["\u00a040\u3000"])
-    assert table.selectExpr(INTEGER.sql("text"), INTEGER.sql("text", trim=True)).first() == (None, 40)
+    parsed = table.selectExpr(INTEGER.sql("text"), INTEGER.sql("text", trim=True))
+    assert parsed.first() == (None, 40)
 
 
 def test_decimal_places_are_exact_beyond_any_precision(spark):

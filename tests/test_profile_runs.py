@@ -1,4 +1,4 @@
-"""Whole profiling runs, their history and their report. The dirty rows are made up for the tests."""
+"""Profiling runs, their history and their report. The dirty rows are made up for the tests."""
 
 from pathlib import Path
 
@@ -123,7 +123,8 @@ def test_drift_skips_failed_and_stopped_runs(spark, warehouse, tmp_path):
             raise ending
     result = profile_warehouse(warehouse, report, tables=tables(kept=1235, new=1, filled=2))
 
-    assert rows_of(history.overview(), "run_number", "status", "profiled_rows", "stored_checks") == [
+    runs = history.overview()
+    assert rows_of(runs, "run_number", "status", "profiled_rows", "stored_checks") == [
         (1, "completed", 2, 36),
         (2, "failed", 0, 0),
         (3, "running", 0, 0),

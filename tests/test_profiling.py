@@ -86,7 +86,8 @@ def test_a_suggested_type_loses_nothing(spark):
         "VARCHAR": ["01000"] * 2 + ["20000"] * 18,
     }
     suggestions = formats.suggest_types({"t": text_table(spark, **columns)})
-    assert rows_of(suggestions, "column_name", "suggested_type") == [(t, t) for t in sorted(columns)]
+    suggested = rows_of(suggestions, "column_name", "suggested_type")
+    assert suggested == [(name, name) for name in sorted(columns)]
 
 
 def test_containment_among_more_columns_than_a_word_has_bits(spark):
@@ -166,7 +167,9 @@ def test_summaries_count_a_batch_once_wherever_batches_are_split(spark, dirty_di
     tables = read_raw(spark, dirty_dir)
     batches = {"one": as_of(tables, night(1.5)), "two": since(tables, night(1.5))}
     for name in ("two", "one", "two"):
-        profiled = {table: batches[name][table] for table in ("orders", "order_items", "geolocation")}
+        profiled = {
+            table: batches[name][table] for table in ("orders", "order_items", "geolocation")
+        }
         profile = update_column_profile(warehouse, name, profiled)
         counts = update_distinct_counts(warehouse, name, batches[name], monitoring.TRACKED_KEYS)
     assert_same_rows(profile, monitoring.incremental_column_profile(spark, dirty_dir))

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, their order and the restarts between them."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -24,8 +25,11 @@ JOBS = {
 
 
 def deliver(feed_folder: Path, table_name: str, part: int, rows) -> None:
-    (feed_folder / table_name).mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, feed_folder / table_name / f"part-{part}.parquet")
+    """Add a file to a table. Each part looks a month older than the one before it."""
+    path = feed_folder / table_name / f"part-{part}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, path)
+    os.utime(path, (night(-30 * part).timestamp(),) * 2)
 
 
 def deliver_third(tables_folder: str, feed_folder: Path, part: int) -> None:
@@ -99,7 +103,9 @@ def test_what_cannot_be_used_is_kept_with_the_reason(spark, warehouse, tmp_path)
         ("soon", "order_approved_at is not TIMESTAMP"),
     ]
     assert ingest.catch_up(Feed(spark, folder)).isEmpty()
-    assert rows_of(ingest.quarantined_files()) == [("f", "a record has more fields than the header")]
+    assert rows_of(ingest.quarantined_files()) == [
+        ("f", "a record has more fields than the header")
+    ]
 
 
 def test_merging_folders_keeps_the_latest_row_of_each_key(spark, warehouse):
