@@ -13,7 +13,7 @@ from tallyhouse import plans
 from tallyhouse.jobs import stage
 from tallyhouse.jobs.history import History
 from tallyhouse.jobs.load import Load, LoadError, load_sources
-from tallyhouse.jobs.manifest import manifest_folder, write_manifest
+from tallyhouse.jobs.manifest import manifest_folder, verify_manifest, write_manifest
 from tallyhouse.jobs.profile import NoRawTablesError, ProfileResult, profile_warehouse
 from tallyhouse.jobs.refresh import refresh_warehouse
 from tallyhouse.jobs.views import register_views
@@ -22,6 +22,7 @@ from tallyhouse.operators.profiling import NotTextError
 from tallyhouse.operators.staging import Model
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import MissingSourcesError
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import NotPublishedError
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -78,6 +79,7 @@ def _parser() -> ArgumentParser:
         "test": (_test, ["warehouse", "--model"]),
         "refresh": (_refresh, ["sources", "warehouse", "--report"]),
         "manifest": (_manifest, ["sources", "warehouse"]),
+        "verify": (_verify, ["sources", "warehouse"]),
         "runs": (_runs, ["warehouse"]),
         "sql": (_sql, ["warehouse", "statement", "--output"]),
         "query": (_query, ["name", "data", "--warehouse", "--output"]),
@@ -126,6 +128,16 @@ def _manifest(warehouse: Warehouse, options: Namespace) -> None:
     print(f"Wrote the manifest to {manifest_folder(warehouse)}")
 
 
+def _verify(warehouse: Warehouse, options: Namespace) -> bool:
+    """Show the source files that no longer match the manifest, and fail if there are any."""
+    changes = materialize(verify_manifest(warehouse, options.sources))
+    if changes.isEmpty():
+        print("All files match the manifest")
+        return False
+    changes.orderBy("file_path").show(100, truncate=False)
+    return True
+
+
 def _runs(warehouse: Warehouse, options: Namespace) -> None:
     """Show the latest profiling runs."""
     History(warehouse).overview().orderBy("run_number", ascending=False).show(truncate=60)

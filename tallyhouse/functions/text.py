@@ -1,6 +1,7 @@
 """What counts as blank, and how names and values are put into expressions."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def literal(value: str | int | bool) -> str:
     return str(value)
 
 
+def choice_sql(index: str, names: Iterable[str]) -> str:
+    """The name at `index`, from 0. Rows can go through a shuffle by number and be named after."""
+    return f"array({', '.join(map(literal, names))})[{index}]"
+
+
 def as_text_sql(name: str) -> str:
     """The named column as text, so that rules for raw text also apply to typed tables."""
     return f"CAST({quoted(name)} AS STRING)"

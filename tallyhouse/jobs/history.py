@@ -21,6 +21,7 @@ from tallyhouse.functions.text import literal
 from tallyhouse.operators.checks import RESULT_SCHEMA
 from tallyhouse.operators.groups import numbered
 from tallyhouse.operators.profiling import TYPE_PROFILE_SCHEMA, VALUE_PROFILE_SCHEMA
+from tallyhouse.session import error_summary
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -101,7 +102,7 @@ class History:
         try:
             yield run
         except Exception as error:
-            run.mark("failed", str(error) or type(error).__name__)
+            run.mark("failed", error_summary(error))
             raise
         run.mark("completed")
 
@@ -199,7 +200,7 @@ class History:
     def findings(self, run_id: str) -> DataFrame:
         """A run's failed and observed checks, numbered by category and then name."""
         results = self.read("check_results", run_id).where("status IN ('failed', 'observed')")
-        return numbered(results, ["category", "check_name"])
+        return numbered(results, "category", "check_name")
 
     def status_counts(self, *run_ids: str) -> DataFrame:
         """Per completed run, the `check_count` of each status that occurs."""

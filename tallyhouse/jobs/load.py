@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lineage import LOADED_AT
 from tallyhouse.marketplace.schema import SOURCES
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, error_summary
 from tallyhouse.sources.csv_files import CsvSource, fingerprint, locate, read_csv
 from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
@@ -66,7 +66,7 @@ def load_sources(
                 stamped = rows.withColumn(LOADED_AT, loaded_at)
                 draft.write(source.table, stamped.observe(written, F.expr("count(*) AS rows")))
             except Exception as error:
-                raise LoadError(f"Could not load {source.table}: {error}") from error
+                raise LoadError(f"Could not load {source.table}: {error_summary(error)}") from error
             return source.table, written.get["rows"]
 
         row_counts = dict(concurrently(spark, load_table, sources))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.groups import ranked
 from tallyhouse.sources.digests import digest_folder
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 MANIFEST = "manifest"
@@ -16,11 +17,8 @@ def write_manifest(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
     in byte order of path. The text is written in parallel, as parts that follow each other in the
     order of their names.
     """
-    if isinstance(files, DataFrame):
-        csv_files = files.where("endswith(file_path, '.csv')")
-        digests = csv_files.selectExpr("file_path", "sha2(file_text, 256) AS sha256")
-    else:
-        digests = digest_folder(warehouse.spark, files, "*.csv")
+    # Sorting samples its input first, which would hash every file twice.
+    digests = materialize(_digests(warehouse, files))
     entries = ranked(digests, ["file_path"]).select("position", "file_path", "sha256")
     with warehouse.store(MANIFEST).publishing() as draft:
         lines = entries.orderBy("position").selectExpr("sha256 || '  ' || file_path AS value")
@@ -32,3 +30,25 @@ def manifest_folder(warehouse: Warehouse) -> str:
     """The folder that holds the parts of the current manifest."""
     (folder,) = warehouse.store(MANIFEST).current().paths(MANIFEST)
     return folder
+
+
+def verify_manifest(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
+    """Each `file_path` whose `change` since the manifest is `added`, `removed` or `changed`."""
+    lines = warehouse.store(MANIFEST).current().read(MANIFEST)
+    listed = lines.selectExpr("split(value, '  ', 2) AS parts").selectExpr(
+        "parts[1] AS file_path", "parts[0] AS listed"
+    )
+    change = """CASE WHEN listed IS NULL THEN 'added' WHEN sha256 IS NULL THEN 'removed'
+        ELSE 'changed' END"""
+    return (
+        listed.join(_digests(warehouse, files), "file_path", "full")
+        .where("listed IS DISTINCT FROM sha256")
+        .selectExpr("file_path", f"{change} AS change")
+    )
+
+
+def _digests(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
+    if not isinstance(files, DataFrame):
+        return digest_folder(warehouse.spark, files, "*.csv")
+    csv_files = files.where("endswith(file_path, '.csv')")
+    return csv_files.selectExpr("file_path", "sha2(file_text, 256) AS sha256")

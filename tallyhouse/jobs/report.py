@@ -139,7 +139,7 @@ def _lines(
 
 
 def _inventory_lines(history: History, run_id: str) -> DataFrame:
-    tables = numbered(history.row_count_drift(run_id), ["table_name"])
+    tables = numbered(history.row_count_drift(run_id), "table_name")
     counts = map(count_sql, ["row_count", "column_count", "previous_row_count"])
     cells = [*counts, change_sql("row_change")]
     return _lines(tables, "'inventory'", "table_name", "row_count", "DOUBLE(NULL)", cells)

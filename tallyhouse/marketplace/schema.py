@@ -146,6 +146,7 @@ OPTIONAL_LINKS = [
     ForeignKey("products", "product_category_name", "product_category_name_translation"),
     ForeignKey("closed_deals", "seller_id", "sellers"),
 ]
+LINKS = [*REQUIRED_LINKS, *OPTIONAL_LINKS]
 
 # The times that an order passes through, earliest first.
 ORDER_LIFECYCLE = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.frames import Tables, union_all
 from tallyhouse.functions.lineage import source_columns
-from tallyhouse.functions.text import literal, quoted
+from tallyhouse.functions.text import choice_sql, quoted
 
 type ColumnRef = tuple[str, str]
 
@@ -48,10 +48,9 @@ class Cells:
 
     def named(self, summary: DataFrame) -> DataFrame:
         """Replace `column_id` by `table_name` and `column_name`, in front."""
-        tables = ", ".join(literal(table) for table, _ in self.columns)
-        names = ", ".join(literal(name) for _, name in self.columns)
+        tables, names = zip(*self.columns, strict=True)
         return summary.selectExpr(
-            f"array({tables})[column_id] AS table_name",
-            f"array({names})[column_id] AS column_name",
+            f"{choice_sql('column_id', tables)} AS table_name",
+            f"{choice_sql('column_id', names)} AS column_name",
             "* EXCEPT (column_id)",
         )

@@ -72,12 +72,17 @@ class ForeignKey:
     parent: str
     parent_column: str | None = None
 
+    @property
+    def parent_key(self) -> str:
+        """The parent's column, which by default has the name of the child's."""
+        return self.parent_column or self.column
+
     @property
     def tallies(self) -> dict[str, Tally]:
         """How many `children` and `parents` hold each value."""
         return {
             "children": Tally(self.child, (self.column,)),
-            "parents": Tally(self.parent, (self.parent_column or self.column,)),
+            "parents": Tally(self.parent, (self.parent_key,)),
         }
 
 
@@ -223,7 +228,7 @@ def not_before_parent(
 
     With `parent_type` DATE, the parent's time counts from midnight.
     """
-    parent_key = link.parent_column or link.column
+    parent_key = link.parent_key
 
     def compute(tables: Tables) -> DataFrame:
         parents = current_rows(tables[link.parent], [parent_key], [parent_time]).selectExpr(

@@ -6,7 +6,7 @@ scans and shuffles. Unlike the checks on raw text, tests treat blank text as a v
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import Tables, union_all
 from tallyhouse.functions.lineage import SOURCE_FILE
-from tallyhouse.functions.text import as_text_sql, literal, quoted
+from tallyhouse.functions.text import as_text_sql, choice_sql, literal, quoted
 from tallyhouse.operators.checks import ForeignKey
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.measures import (
@@ -211,9 +211,6 @@ def trace_orphans(models: Tables, tests: Sequence[Relationship]) -> DataFrame:
             f"{as_text_sql(*test.columns)} AS value)"
         )
 
-    def label(name: str, values: Iterable[str]) -> str:
-        return f"array({', '.join(map(literal, values))})[test] AS {name}"
-
     children = union_all(
         models[model].selectExpr(
             f"inline(array({', '.join(map(link, members))}))", *_origin(models[model])
@@ -221,9 +218,9 @@ def trace_orphans(models: Tables, tests: Sequence[Relationship]) -> DataFrame:
         for model, members in _by_model(tests).items()
     ).where("value IS NOT NULL")
     return lookup(children, parents.distinct(), ["target", "value"], "left_anti").selectExpr(
-        label("model", (test.model for test in tests)),
-        label("column_name", (test.columns[0] for test in tests)),
-        label("parent_model", (test.parent for test in tests)),
+        f"{choice_sql('test', (test.model for test in tests))} AS model",
+        f"{choice_sql('test', (test.columns[0] for test in tests))} AS column_name",
+        f"{choice_sql('test', (test.parent for test in tests))} AS parent_model",
         "value",
         "record_id",
         SOURCE_FILE,

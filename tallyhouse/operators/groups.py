@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -94,10 +94,10 @@ def commonest_sql(value: str, count: str, where: str = "true") -> str:
     return f"min(IF({value} IS NOT NULL AND {where}, {ranking}, NULL)).value"
 
 
-def numbered(metrics: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Put `position` from 1 in front of a table of metrics, and sort by it.
+def numbered(metrics: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Sort a table of metrics, and put each row's `position` from 1 in front.
 
     This sorts in one task, so it is only for tables with a row per table, column or check.
     """
-    position = f"row_number() OVER (PARTITION BY 0 ORDER BY {', '.join(order_by)}) AS position"
-    return metrics.selectExpr(position, "*").orderBy("position")
+    in_order = metrics.repartition(1).sortWithinPartitions(*order_by)
+    return in_order.selectExpr("INT(monotonically_increasing_id() + 1) AS position", "*")

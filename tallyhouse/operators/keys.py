@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import Tables, literal_rows, session_of, union_all
 from tallyhouse.functions.lineage import source_columns
-from tallyhouse.functions.text import as_text_sql, populated_sql
+from tallyhouse.functions.text import (
+    as_text_sql,
+    choice_sql,
+    is_populated,
+    populated_sql,
+    quoted,
+    trimmed,
+)
 from tallyhouse.operators.cells import Cells, ColumnRef
 from tallyhouse.operators.checks import ForeignKey
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.measures import KeyMeasure, evaluate, total_sql
 
 _BITS = 64
@@ -80,7 +88,8 @@ def profile_duplicates(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Dat
         [(table_id, name, bool(keys.get(name))) for table_id, name in enumerate(tables)],
         "table_id INT, table_name STRING, has_key BOOLEAN",
     )
-    return listed.join(totals, "table_id", "left").fillna(0).selectExpr(
+    every_table = listed.join(totals, "table_id", "left").fillna(0)
+    return every_table.selectExpr(
         "table_name",
         "row_count",
         "distinct_rows",
@@ -90,6 +99,79 @@ def profile_duplicates(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Dat
     )
 
 
+def suggest_repairs(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
+    """The orphaned values of foreign keys that match just one parent if case and padding go.
+
+    Gives the link's names, the `value`, the `parent_value` that was probably meant, and the
+    `child_rows` that the repair would reconnect. All links share one join, of distinct values.
+    """
+    targets = list(dict.fromkeys((link.parent, link.parent_key) for link in links))
+    tidied = F.lower(trimmed("value")).alias("tidied")
+    parents = (
+        union_all(
+            tables[table].selectExpr(f"{target} AS target", f"{quoted(column)} AS value")
+            for target, (table, column) in enumerate(targets)
+        )
+        .groupBy("target", tidied)
+        .agg(F.min("value").alias("parent_value"), F.max("value").alias("last_spelling"))
+        .where("parent_value = last_spelling")
+    )
+    children = union_all(
+        tables[link.child].selectExpr(
+            f"{number} AS link",
+            f"{targets.index((link.parent, link.parent_key))} AS target",
+            f"{quoted(link.column)} AS value",
+        )
+        for number, link in enumerate(links)
+    )
+    values = children.where(is_populated("value")).groupBy(children.columns).count()
+    return (
+        lookup(values.select("*", tidied), parents, ["target", "tidied"], "inner")
+        .where("value <> parent_value")
+        .selectExpr(
+            f"{choice_sql('link', (link.child for link in links))} AS child_table",
+            f"{choice_sql('link', (link.column for link in links))} AS column_name",
+            f"{choice_sql('link', (link.parent for link in links))} AS parent_table",
+            "value",
+            "parent_value",
+            "count AS child_rows",
+        )
+    )
+
+
+def measure_dependencies(tables: Tables, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """For each (table, determinant, dependent), how nearly one column determines the other.
+
+    Over the rows where both are populated, gives `row_count`, the determinant's `value_count`, its
+    `ambiguous_values` (seen with several dependent values) and the `dissenting_rows` that differ
+    from their value's commonest, which is the fewest rows to correct for the rule to hold.
+    """
+    pairs = union_all(
+        tables[table].selectExpr(f"{rule} AS rule", f"{quoted(one)} AS a", f"{quoted(other)} AS b")
+        for rule, (table, one, other) in enumerate(rules)
+    )
+    totals = (
+        pairs.where(is_populated("a", "b"))
+        .groupBy("rule", "a", "b")
+        .count()
+        .groupBy("rule", "a")
+        .agg(F.sum("count").alias("seen"), F.max("count").alias("agreeing"))
+        .groupBy("rule")
+        .agg(
+            F.expr("sum(seen) AS row_count"),
+            F.expr("count(*) AS value_count"),
+            F.expr("count_if(agreeing < seen) AS ambiguous_values"),
+            F.expr("sum(seen - agreeing) AS dissenting_rows"),
+        )
+    )
+    listed = literal_rows(
+        session_of(tables),
+        [(number, *rule) for number, rule in enumerate(rules)],
+        "rule INT, table_name STRING, determinant STRING, dependent STRING",
+    )
+    return listed.join(totals, "rule", "left").fillna(0).drop("rule")
+
+
 def measure_containment(tables: Tables, columns: Sequence[ColumnRef]) -> DataFrame:
     """For each two columns of different tables, the share of one's values that the other has.
 

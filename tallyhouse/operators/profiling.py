@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyhouse.frames import Tables, has_columns, literal_rows, session_of
+from tallyhouse.frames import Tables, has_columns, literal_rows, session_of, union_all
 from tallyhouse.functions.lineage import LINEAGE, source_columns
 from tallyhouse.functions.parsing import TargetType
-from tallyhouse.functions.text import as_text_sql, blank_sql, literal, quoted
+from tallyhouse.functions.text import as_text_sql, blank_sql, literal, populated_sql, quoted
 from tallyhouse.operators.cells import Cells, ColumnRef, all_columns
 from tallyhouse.operators.groups import numbered
 from tallyhouse.operators.measures import Labelled, RowMeasure, evaluate, total_sql
@@ -258,7 +258,7 @@ def _top_values(cells: Cells, max_distinct: int, top: int) -> DataFrame:
 def rank_type_risks(type_profile: DataFrame) -> DataFrame:
     """A type profile with `position` and `valid_rate`, the casts that fail most often first."""
     rated = type_profile.selectExpr("*", "try_divide(valid_count, populated_count) AS valid_rate")
-    return numbered(rated, ["invalid_count DESC", "table_name", "column_name"])
+    return numbered(rated, F.desc("invalid_count"), "table_name", "column_name")
 
 
 def with_missing_rate(column_profile: DataFrame) -> DataFrame:
@@ -270,5 +270,26 @@ def with_missing_rate(column_profile: DataFrame) -> DataFrame:
 def rank_missingness(column_profile: DataFrame, top: int = TOP_MISSING_COLUMNS) -> DataFrame:
     """The `top` columns by `missing_rate` among those with anything missing, with `position`."""
     incomplete = with_missing_rate(column_profile).where("missing_rate > 0")
-    order = ["missing_rate DESC", "table_name", "column_name"]
-    return numbered(incomplete, order).where(f"position <= {top}")
+    ranking = numbered(incomplete, F.desc("missing_rate"), "table_name", "column_name")
+    return ranking.where(f"position <= {top}")
+
+
+def profile_missing_together(tables: Tables) -> DataFrame:
+    """Per table, each combination of `missing_columns` (null or blank) with its `row_count`.
+
+    Complete rows have an empty combination. Columns that are always missing together point to one
+    cause, which their separate missing rates cannot show.
+    """
+
+    def gaps(name: str) -> DataFrame:
+        missing = [
+            f"IF({populated_sql(quoted(column))}, NULL, {literal(column)})"
+            for column in source_columns(tables[name])
+        ]
+        return tables[name].selectExpr(
+            f"{literal(name)} AS table_name",
+            f"concat_ws(',', {', '.join(missing)}) AS missing_columns",
+        )
+
+    combinations = union_all(map(gaps, tables)).groupBy("table_name", "missing_columns")
+    return combinations.agg(F.count("*").alias("row_count"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.marketplace.schema import KEYS, OPTIONAL_LINKS, REQUIRED_LINKS, TYPED_COLUMNS
+from tallyhouse.marketplace.schema import KEYS, LINKS, TYPED_COLUMNS
 from tallyhouse.operators import formats, keys, profiling, sketches
 from tallyhouse.operators.cells import all_columns
 from tallyhouse.sources.warehouse import read_raw, read_raw_with
@@ -23,6 +23,17 @@ JOIN_COLUMNS = [
     ("customers", "customer_zip_code_prefix"),
     ("geolocation", "geolocation_zip_code_prefix"),
 ]
+# A table, a column, and another column whose value should follow from it.
+EXPECTED_DEPENDENCIES = [
+    ("customers", "customer_id", "customer_unique_id"),
+    ("customers", "customer_zip_code_prefix", "customer_state"),
+    ("geolocation", "geolocation_zip_code_prefix", "geolocation_city"),
+    ("geolocation", "geolocation_zip_code_prefix", "geolocation_state"),
+    ("order_items", "product_id", "seller_id"),
+    ("order_reviews", "review_id", "review_score"),
+    ("orders", "order_id", "customer_id"),
+    ("products", "product_id", "product_category_name"),
+]
 IDENTIFIER_SUFFIXES = ("_id", "_zip_code_prefix")
 
 
@@ -63,6 +74,11 @@ def missingness_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rank_missingness(counts).drop("row_count")
 
 
+def missing_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of each raw table are missing together, and in how many rows."""
+    return profiling.profile_missing_together(read_raw(spark, data_dir))
+
+
 def value_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text formats found in each typed column, and how many values of each format parse."""
     return formats.profile_patterns(read_raw_with(spark, data_dir, TYPED_COLUMNS), TYPED_COLUMNS)
@@ -80,7 +96,18 @@ def duplicate_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a join along each foreign key would keep, lose and multiply."""
-    return keys.profile_fanout(read_raw(spark, data_dir, *KEYS), [*REQUIRED_LINKS, *OPTIONAL_LINKS])
+    return keys.profile_fanout(read_raw(spark, data_dir, *KEYS), LINKS)
+
+
+def orphan_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphaned ids that are only padded or in another case, with the parent that was meant."""
+    return keys.suggest_repairs(read_raw(spark, data_dir, *KEYS), LINKS)
+
+
+def dependency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a column disagrees with one it should follow from, as a state does from a zip."""
+    tables = read_raw(spark, data_dir, *(table for table, _, _ in EXPECTED_DEPENDENCIES))
+    return keys.measure_dependencies(tables, EXPECTED_DEPENDENCIES)
 
 
 def key_overlap_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Create a Spark session and run independent Spark jobs side by side in it."""
+"""Create a Spark session, run independent jobs side by side in it, and explain their errors."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,15 @@ def concurrently[T, R](
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]
+
+
+def error_summary(error: Exception) -> str:
+    """What went wrong, in one line. For a failed Spark job that is its causes without the stack."""
+    if not isinstance(error, Py4JJavaError):
+        return " ".join(str(error).split()) or type(error).__name__
+    messages = []
+    cause = error.java_exception
+    while cause is not None:
+        messages.append((cause.getMessage() or cause.toString()).partition("\n")[0])
+        cause = cause.getCause()
+    return " ".join(dict.fromkeys(messages))

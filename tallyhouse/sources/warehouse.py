@@ -28,7 +28,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The warehouse at `root`, or a new one that lasts until the application ends."""
-        return cls(spark, str(root) if root else scratch_folder(spark, "warehouse"))
+        return cls(spark, str(root).rstrip("/") if root else scratch_folder(spark, "warehouse"))
 
     @property
     def raw(self) -> SnapshotStore:

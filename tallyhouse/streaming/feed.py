@@ -1,8 +1,9 @@
 """Read tables as streams, and start a stream with its checkpoint beside its output."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,21 +56,33 @@ class Feed:
         """The stream of a marketplace source's raw rows."""
         return self.table(RAW_PREFIX + source, raw_schema(source))
 
-    def start(self, writer: DataStreamWriter, output_folder: str) -> StreamingQuery:
-        """Start a stream, or resume it from the checkpoint in its output folder."""
+    def start(
+        self, writer: DataStreamWriter, output_folder: str, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start a stream, or resume it from the checkpoint in its output folder.
+
+        Its state has as many partitions as the session's shuffles, unless told otherwise.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _default_state_settings(self.spark):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _while_starting(self.spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{output_folder}/checkpoint")
 
 
 @contextmanager
-def _default_state_settings(spark: SparkSession) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need only last that long."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -35,6 +35,7 @@ class StreamJob(ABC):
     """A stream that maintains tables in its own folder of a warehouse."""
 
     name: ClassVar[str]
+    state_partitions: ClassVar[int | None] = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
@@ -51,7 +52,7 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        return feed.start(self.writer(feed), self.folder)
+        return feed.start(self.writer(feed), self.folder, self.state_partitions)
 
     def catch_up(self, feed: Feed) -> DataFrame:
         """Process everything that a feed without an interval has so far, and return the result."""
@@ -151,6 +152,8 @@ class DailyOrderChecks(StreamJob):
     """Count each purchase day's order rows, and those that lack a key or go back in time."""
 
     name = "daily_order_checks"
+    # The state has a row per day, however many orders there are.
+    state_partitions = 8
     _counts = StreamTable("counts", ("purchase_date",))
     _steps = ("early_approval_rows", "early_handoff_rows", "early_delivery_rows")
 

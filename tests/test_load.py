@@ -9,7 +9,7 @@ from tallyhouse.cli import main
 from tallyhouse.jobs import refresh
 from tallyhouse.jobs.history import History
 from tallyhouse.jobs.load import LoadError, load_sources
-from tallyhouse.jobs.manifest import manifest_folder, write_manifest
+from tallyhouse.jobs.manifest import manifest_folder, verify_manifest, write_manifest
 from tallyhouse.jobs.stage import read_model
 from tallyhouse.marketplace.schema import COLUMNS, SOURCES, source_stem
 from tallyhouse.operators.profiling import control_totals
@@ -72,7 +72,7 @@ def test_a_reload_replaces_all_tables_and_a_failed_one_none(warehouse, tmp_path)
         return load_sources(warehouse, folder, FEW_SOURCES)
 
     first = load("first")
-    with pytest.raises(LoadError, match="marketing_qualified_leads"):
+    with pytest.raises(LoadError, match=r"\A.*marketing_qualified_leads.*1,second,surplus.*\Z"):
         load("second", marketing_qualified_leads="id,value\n1,second,surplus\n")
     assert visible_values(warehouse) == {(("first",),)}
     assert warehouse.raw.superseded() == []
@@ -159,3 +159,16 @@ def test_the_manifest_of_a_folder_is_in_byte_order_and_replaces_the_last(warehou
     parts = sorted(Path(manifest_folder(warehouse)).glob("part-*"))
     text = "".join(part.read_text() for part in parts)
     assert text == "".join(f"{digest}  {path}\n" for path, digest in digests)
+
+
+def test_verification_finds_what_changed_since_the_manifest(warehouse, hashed_folder):
+    folder, _ = hashed_folder
+    assert main(["manifest", folder, warehouse.root], warehouse.spark) == 0
+    assert main(["verify", folder, warehouse.root], warehouse.spark) == 0
+    Path(folder, "B.csv").rename(Path(folder, "two  spaces.csv"))
+    Path(folder, "a b/empty.csv").write_text("filled")
+    assert rows_of(verify_manifest(warehouse, folder)) == [
+        ("B.csv", "removed"),
+        ("a b/empty.csv", "changed"),
+        ("two  spaces.csv", "added"),
+    ]
