@@ -1,36 +1,72 @@
 """Keep profiles up to date from new loads alone, by storing small summaries that can be merged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import Tables
+from tallyhouse.functions.lineage import LOADED_AT
 from tallyhouse.operators.cells import ColumnRef
 from tallyhouse.operators.monitoring import profile_months, profile_to_date
 from tallyhouse.operators.sketches import distinct_to_date, sketch_months
+from tallyhouse.sources.snapshots import SnapshotStore
 from tallyhouse.sources.warehouse import Warehouse
 
+_SUMMARIES = "summaries"
 
-def update_column_profile(warehouse: Warehouse, batch_id: str, batch: Tables) -> DataFrame:
-    """Add a batch of new rows, and return every column's profile up to the end of each month."""
-    return profile_to_date(_add_once(warehouse, "column_months", batch_id, profile_months(batch)))
 
+@dataclass(frozen=True)
+class RunningProfile:
+    """A profile of all the batches of rows added so far, none of which is ever read again.
 
-def update_distinct_counts(
-    warehouse: Warehouse, batch_id: str, batch: Tables, columns: Sequence[ColumnRef]
-) -> DataFrame:
-    """Add a batch of new rows, and return the columns' distinct counts per month and to date."""
-    sketches = sketch_months(batch, columns)
-    return distinct_to_date(_add_once(warehouse, "distinct_months", batch_id, sketches))
+    `summarise` reduces a batch to a few rows that include `table_name` and `last_loaded_at`.
+    `merge` turns the stored rows of all batches into the profile.
+    """
 
+    store: SnapshotStore
+    summarise: Callable[[Tables], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
 
-def _add_once(warehouse: Warehouse, name: str, batch_id: str, summary: DataFrame) -> DataFrame:
-    """Append a batch's summary unless its id was seen before, and return all stored summaries."""
-    store = warehouse.store(f"summaries/{name}")
-    stored = store.latest()
-    applied = stored.properties["batches"] if stored else []
-    if batch_id not in applied:
-        with store.publishing(append=True) as stored:
-            stored.write(name, summary)
-            stored.properties["batches"] = [*applied, batch_id]
-    return stored.read(name)
+    def add(self, batch_id: str, batch: Tables) -> None:
+        """Add a batch, unless one with that id was added before."""
+        stored = self.store.latest()
+        if stored is None or batch_id not in stored.properties["batches"]:
+            self._append(batch, batch_id)
+
+    def add_new_loads(self, tables: Tables) -> None:
+        """From tables that loads append to, add the rows that are newer than any added before."""
+        seen_until = self._seen_until()
+        batch = dict(tables)
+        for name in seen_until.keys() & batch.keys():
+            batch[name] = batch[name].where(f"{LOADED_AT} > timestamp_micros({seen_until[name]})")
+        self._append(batch)
+
+    def read(self) -> DataFrame:
+        """The profile."""
+        return self.merge(self.store.current().read(_SUMMARIES))
+
+    def _append(self, batch: Tables, *batch_ids: str) -> None:
+        with self.store.publishing(append=True) as draft:
+            draft.write(_SUMMARIES, self.summarise(batch))
+            draft.properties["batches"] = [*draft.properties.get("batches", []), *batch_ids]
+
+    def _seen_until(self) -> dict[str, int]:
+        stored = self.store.latest()
+        if stored is None:
+            return {}
+        newest = F.unix_micros(F.max("last_loaded_at"))
+        return dict(stored.read(_SUMMARIES).groupBy("table_name").agg(newest).collect())
+
+
+def monthly_column_profile(warehouse: Warehouse) -> RunningProfile:
+    """Every column's profile up to the end of each load month."""
+    return RunningProfile(warehouse.store("column_months"), profile_months, profile_to_date)
+
+
+def monthly_distinct_counts(warehouse: Warehouse, columns: Sequence[ColumnRef]) -> RunningProfile:
+    """The estimated distinct values of some columns, in each load month and up to its end."""
+    sketch = partial(sketch_months, columns=columns)
+    return RunningProfile(warehouse.store("distinct_months"), sketch, distinct_to_date)

@@ -196,6 +196,7 @@ def trace_defects(
 def profile_months(tables: Tables) -> DataFrame:
     """A mergeable profile per column and `load_month`, in one pass per table."""
     figures = {name: COLUMN_FIGURES[name] for name in _MERGEABLE_FIGURES}
+    figures["last_loaded_at"] = "max({loaded_at})"
     return union_all(
         scan(
             table.withColumn("load_month", load_month()),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions.text import literal
-from tallyhouse.jobs.summaries import update_column_profile, update_distinct_counts
+from tallyhouse.jobs.summaries import monthly_column_profile, monthly_distinct_counts
 from tallyhouse.marketplace.schema import (
     BASELINE_END,
     DELIVERY_SOURCES,
@@ -16,7 +16,7 @@ from tallyhouse.marketplace.schema import (
 )
 from tallyhouse.operators import monitoring
 from tallyhouse.operators.records import changes_since
-from tallyhouse.sources.warehouse import Warehouse, as_of, read_raw, read_raw_with, since
+from tallyhouse.sources.warehouse import Warehouse, as_of, read_raw, read_raw_with
 
 NIGHTLY_SOURCES = ("customers", *DELIVERY_SOURCES)
 EVENT_TIMES = {
@@ -82,11 +82,15 @@ def incremental_column_profile(
     warehouse_dir: str | None = None,
     baseline_end: datetime = BASELINE_END,
 ) -> DataFrame:
-    """Month-end column profiles, built up from the baseline and then from the later rows alone."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    """Month-end column profiles. The baseline is stored first, and later loads are added to it.
+
+    Given the same `warehouse_dir` again, only the loads that came since are read.
+    """
     tables = read_raw(spark, data_dir, "orders", "order_items", "geolocation")
-    update_column_profile(warehouse, f"before {baseline_end}", as_of(tables, baseline_end))
-    return update_column_profile(warehouse, f"from {baseline_end}", since(tables, baseline_end))
+    profile = monthly_column_profile(Warehouse.at(spark, warehouse_dir))
+    profile.add_new_loads(as_of(tables, baseline_end))
+    profile.add_new_loads(tables)
+    return profile.read()
 
 
 def cumulative_distinct_counts(
@@ -94,8 +98,8 @@ def cumulative_distinct_counts(
 ) -> DataFrame:
     """Estimated distinct people, orders, products and sellers per load month and to date.
 
-    The tables at `data_dir` are one batch. Batches from other folders add to the same warehouse.
+    Given the same `warehouse_dir` again, only the loads that came since are read.
     """
-    batch = read_raw_with(spark, data_dir, TRACKED_KEYS)
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    return update_distinct_counts(warehouse, str(data_dir), batch, TRACKED_KEYS)
+    counts = monthly_distinct_counts(Warehouse.at(spark, warehouse_dir), TRACKED_KEYS)
+    counts.add_new_loads(read_raw_with(spark, data_dir, TRACKED_KEYS))
+    return counts.read()

@@ -97,9 +97,3 @@ def as_of(tables: Tables, instant: datetime) -> Tables:
     """The raw tables as they stood just before an instant."""
     condition = loaded_before(instant)
     return {name: table.where(condition) for name, table in tables.items()}
-
-
-def since(tables: Tables, instant: datetime) -> Tables:
-    """The rows of the raw tables that were loaded at or after an instant."""
-    condition = ~loaded_before(instant)
-    return {name: table.where(condition) for name, table in tables.items()}

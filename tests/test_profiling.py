@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.functions.parsing import DOUBLE, INTEGER
-from tallyhouse.jobs.summaries import update_column_profile, update_distinct_counts
+from tallyhouse.jobs.summaries import monthly_column_profile, monthly_distinct_counts
 from tallyhouse.operators import formats, keys, profiling, sketches
 from tallyhouse.operators.cells import all_columns
 from tallyhouse.plans import monitoring, profiles, sql
-from tallyhouse.sources.warehouse import as_of, read_raw, since
+from tallyhouse.sources.warehouse import as_of, read_raw
 from tests.support import assert_same_rows, duckdb_over, night, rows_of, text_table
 
 
@@ -163,14 +163,18 @@ def test_distinct_counts_per_month_and_to_date_are_close(spark, folder, cells):
         assert to_date == pytest.approx(len(values_of(so_far)), rel=0.04)
 
 
-def test_summaries_count_a_batch_once_wherever_batches_are_split(spark, dirty_dir, warehouse):
+def test_a_batch_counts_once_wherever_batches_are_split(spark, dirty_dir, warehouse):
+    tables = read_raw(spark, dirty_dir, "orders", "order_items", "geolocation")
+    profile = monthly_column_profile(warehouse)
+    for half in ("hash(*) < 0", "hash(*) >= 0", "hash(*) < 0"):
+        profile.add(half, {name: table.where(half) for name, table in tables.items()})
+    expected = duckdb_over(dirty_dir).sql(sql.definition("incremental_column_profile"))
+    assert_same_rows(profile.read(), expected.to_arrow_table())
+
+
+def test_only_new_loads_are_added(spark, dirty_dir, warehouse):
     tables = read_raw(spark, dirty_dir)
-    batches = {"one": as_of(tables, night(1.5)), "two": since(tables, night(1.5))}
-    for name in ("two", "one", "two"):
-        profiled = {
-            table: batches[name][table] for table in ("orders", "order_items", "geolocation")
-        }
-        profile = update_column_profile(warehouse, name, profiled)
-        counts = update_distinct_counts(warehouse, name, batches[name], monitoring.TRACKED_KEYS)
-    assert_same_rows(profile, monitoring.incremental_column_profile(spark, dirty_dir))
-    assert_same_rows(counts, monitoring.cumulative_distinct_counts(spark, dirty_dir))
+    counts = monthly_distinct_counts(warehouse, monitoring.TRACKED_KEYS)
+    for day in (1.5, 1.5, 999):
+        counts.add_new_loads(as_of(tables, night(day)))
+    assert_same_rows(counts.read(), monitoring.cumulative_distinct_counts(spark, dirty_dir))
