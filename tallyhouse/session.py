@@ -1,13 +1,15 @@
 """Create a Spark session, run independent jobs side by side in it, and explain their errors."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 12
+_CANCEL_EVERY_SECONDS = 0.25
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,14 +43,27 @@ def concurrently[T, R](
 ) -> list[R]:
     """Apply `action` to every item, overlapping the Spark jobs that the calls start.
 
-    A small table then does not leave the cluster idle while a large one waits its turn. Every
-    call ends before the first error is raised, so nothing is still writing when a caller cleans up.
+    A small table then does not leave the cluster idle while a large one waits its turn. The first
+    error cancels the jobs of the other calls, and is raised once all of them have ended.
     """
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
+    context, tag = spark.sparkContext, f"tallyhouse-{uuid4().hex}"
+
+    def tagged(item: T) -> R:
+        context.addJobTag(tag)
+        return action(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        ended, running = wait(calls, return_when=FIRST_EXCEPTION)
+        failed = [call for call in ended if isinstance(call.exception(), Exception)]
+        while failed and running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, _CANCEL_EVERY_SECONDS).not_done
+    if failed:
+        raise failed[0].exception()
     return [call.result() for call in calls]
 
 

@@ -21,6 +21,8 @@ from tallyhouse.sources import filesystem
 from tallyhouse.sources.scratch import materialize
 
 _MAX_HEADER_LINES = 32
+_LINES_PER_SEGMENT = 2**16
+_SEGMENT = ["segment", "file", "block"]
 _NOT_EMPTY = r"line NOT IN ('', '\r')"
 _WITHOUT_CR = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
@@ -139,11 +141,35 @@ def _fail_sql(problem: str) -> str:
 
 
 def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join the lines that lie inside quotes, giving `file`, `is_header` and the record as `line`.
+    """Join the lines that lie inside quotes. Gives `file`, `is_header` and the record, `line`."""
+    # Given the quotes that other lines open and close for it, each line must be sound by itself.
+    opening = """IF(toggles % 2 = toggle, '', '"')"""
+    closing = r"""IF(toggles % 2 = 0, '\n', '"')"""
+    well_quoted = dialect.well_quoted_sql(f"concat({opening}, line, {closing})")
+    sound = f"is_valid_utf8(line) AND {well_quoted}"
+    checked = f"IF({sound}, line, {_fail_sql('a stray quote or invalid UTF-8')})"
+    placed = _count_toggles(lines).withColumn("line", F.expr(checked))
 
-    A line with an odd number of quotes toggles between outside and inside. Toggles are summed per
-    block of a file and then within each block, so no task sees more than one block. The lines are
-    stored first because Spark may cut the blocks differently each time it plans a scan.
+    stands_alone = "toggle = 0 AND toggles % 2 = 0"
+    single_lines = placed.where(stands_alone).select("file", "is_header", "line")
+    joined_lines = (
+        placed.where(f"NOT ({stands_alone})")
+        .groupBy("file", F.expr("(toggles + 1) DIV 2"))
+        .agg(
+            F.expr("bool_or(is_header) AS is_header"),
+            F.expr("sort_array(collect_list(struct(block, number, line))) AS parts"),
+        )
+        .selectExpr("file", "is_header", r"array_join(parts.line, '\n') AS line")
+    )
+    return single_lines.unionByName(joined_lines)
+
+
+def _count_toggles(lines: DataFrame) -> DataFrame:
+    """Add each line's `number`, `toggle`, the file's `toggles` up to it, and `is_header`.
+
+    A line with an odd number of quotes toggles between outside and inside a field. Toggles are
+    summed per segment of a file and then within each segment, so no task needs a whole file. The
+    lines are stored first, because Spark may cut a file differently each time it plans a scan.
     """
     numbered = materialize(
         lines.selectExpr(
@@ -151,11 +177,11 @@ def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
             "monotonically_increasing_id() AS number",
             """(octet_length(line) - octet_length(replace(line, '"'))) % 2 AS toggle""",
         )
-    )
+    ).selectExpr("*", f"number DIV {_LINES_PER_SEGMENT} AS segment")
     whole_file = Window.partitionBy("file")
-    earlier_blocks = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        numbered.groupBy("file", "block")
+    earlier = whole_file.orderBy("block", "segment").rowsBetween(Window.unboundedPreceding, -1)
+    segments = (
+        numbered.groupBy(_SEGMENT)
         .agg(
             F.expr("sum(toggle) AS toggles"),
             F.expr(f"min(number) FILTER (WHERE {_NOT_EMPTY}) AS first_number"),
@@ -163,46 +189,24 @@ def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
         .withColumns(
             {
                 "in_file": F.sum("toggles").over(whole_file),
-                "before": F.sum("toggles").over(earlier_blocks),
-                "started": F.count("first_number").over(earlier_blocks),
+                "before": F.sum("toggles").over(earlier),
+                "started": F.count("first_number").over(earlier),
             }
         )
         .selectExpr(
-            "file",
-            "block",
+            *_SEGMENT,
             f"IF(in_file % 2 = 0, nvl(before, 0), {_fail_sql('an unclosed quote')}) AS before",
             "IF(started = 0, first_number, NULL) AS header_number",
         )
     )
-    # With the quotes supplied that other lines hold, each line must be well quoted by itself.
-    completed = (
-        """IF((toggles - toggle) % 2 = 1, '"', '') || line || IF(toggles % 2 = 1, '"', '\\n')"""
+    in_segment = Window.partitionBy(_SEGMENT).orderBy("number")
+    so_far = in_segment.rowsBetween(Window.unboundedPreceding, 0)
+    return numbered.join(segments, _SEGMENT).withColumns(
+        {
+            "is_header": F.expr("number <=> header_number"),
+            "toggles": F.col("before") + F.sum("toggle").over(so_far),
+        }
     )
-    sound = f"is_valid_utf8(line) AND {dialect.well_quoted_sql(f'({completed})')}"
-    placed = (
-        numbered.join(blocks, ["file", "block"])
-        .selectExpr(
-            "*",
-            "number <=> header_number AS is_header",
-            "before + sum(toggle) OVER (PARTITION BY file, block ORDER BY number "
-            "ROWS UNBOUNDED PRECEDING) AS toggles",
-        )
-        .withColumn(
-            "line", F.expr(f"IF({sound}, line, {_fail_sql('a stray quote or invalid UTF-8')})")
-        )
-    )
-    stands_alone = "toggle = 0 AND toggles % 2 = 0"
-    single_lines = placed.where(stands_alone).select("file", "is_header", "line")
-    joined_lines = (
-        placed.where(f"NOT ({stands_alone})")
-        .groupBy("file", F.expr("(toggles + 1) DIV 2"))
-        .agg(
-            F.expr("bool_or(is_header) AS is_header"),
-            F.expr("sort_array(collect_list(struct(block, number, line))) AS parts"),
-        )
-        .selectExpr("file", "is_header", r"array_join(parts.line, '\n') AS line")
-    )
-    return single_lines.unionByName(joined_lines)
 
 
 def _split_records(records: DataFrame, header: list[str], dialect: Dialect) -> DataFrame:

@@ -65,6 +65,11 @@ def test_one_file_with_multi_line_records_is_read_in_many_blocks(spark, tmp_path
     assert_same_rows(read_csv(session, str(tmp_path), ["table/*.csv"]).drop("_source_file"), table)
 
 
+def test_records_stay_whole_across_the_segments_of_a_block(spark, tmp_path):
+    table = read(spark, tmp_path, b"a\n" + b'"x\n\n\ny"\n' * 40_000)
+    assert rows_of(table.groupBy("a").count()) == [("x\n\n\ny", 40_000)]
+
+
 def test_source_file_is_relative_whatever_the_folder_is_called(spark, tmp_path):
     folder = tmp_path / "in [box] 100%+é"
     (folder / "t").mkdir(parents=True)
