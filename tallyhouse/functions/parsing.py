@@ -64,14 +64,29 @@ def _date(text: str) -> str:
     return f"CAST({_timestamp(text)} AS DATE)"
 
 
+def _as_text(value: str) -> str:
+    return f"STRING({value})"
+
+
+def _double_as_text(value: str) -> str:
+    # Spark alone would switch to an exponent from ten million on.
+    plain = rf"regexp_replace(STRING(CAST({value} AS DECIMAL(38,21))), r'(?<!\.)0+\z', '')"
+    return f"IF(abs({value}) >= 1e-4 AND abs({value}) < 1e16, {plain}, STRING({value}))"
+
+
 @dataclass(frozen=True)
 class TargetType:
-    """A type that raw text can be parsed as."""
+    """A type that raw text can be parsed as.
+
+    Text that matches the pattern `clean_form` needs only a cast. `any_form` gives the SQL that
+    parses all other text, and `text_sql` the SQL that shows a parsed value as text again.
+    """
 
     name: str
     spark_type: str
     clean_form: str
     any_form: Callable[[str], str]
+    text_sql: Callable[[str], str] = _as_text
 
     def sql(self, text: str, *, trim: bool = False) -> str:
         """SQL that parses `text`, or gives null. `trim` first strips space separators."""
@@ -86,7 +101,7 @@ class TargetType:
 
 INTEGER = TargetType("INTEGER", "INT", r"\d{1,9}", _integer)
 DECIMAL = TargetType("DECIMAL(18,2)", "DECIMAL(18,2)", r"\d{1,15}\.\d*+", _decimal)
-DOUBLE = TargetType("DOUBLE", "DOUBLE", r"-?\d{1,15}(?:\.\d++)?", _double)
+DOUBLE = TargetType("DOUBLE", "DOUBLE", r"-?\d{1,15}(?:\.\d++)?", _double, _double_as_text)
 BOOLEAN = TargetType("BOOLEAN", "BOOLEAN", "[Tt]rue|[Ff]alse", _boolean)
 DATE = TargetType("DATE", "DATE", r"[12]\d{3}-\d\d-\d\d(?: 00:00:00)?", _date)
 TIMESTAMP = TargetType(

@@ -40,7 +40,7 @@ def load_drops(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         if LOADED_DROPS in draft.tables:
             files = lookup(files, draft.read(LOADED_DROPS), "drop_id", "left_anti")
         # Refused drops are judged afresh each time, as their missing files may have come since.
-        draft.tables.pop(REFUSED_DROPS, None)
+        draft.clear(REFUSED_DROPS)
         verdicts = _judge_drops(files)
         draft.write_split(
             verdicts,

@@ -27,8 +27,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 RUN_LOG = "profile_runs"
 RUN_LOG_SCHEMA = (
-    "run_id STRING, run_number INT, started_at TIMESTAMP, completed_at TIMESTAMP, status STRING, "
-    "source_schema STRING, load_id STRING, error_message STRING"
+    "run_id STRING, run_number INT, started_at TIMESTAMP_LTZ, completed_at TIMESTAMP_LTZ, "
+    "status STRING, source_schema STRING, load_id STRING, error_message STRING"
 )
 # Each also has `run_id` and `run_number`.
 METRIC_SCHEMAS = {

@@ -158,7 +158,7 @@ def read_rejects(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def count_written_rows(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """The `staged_rows` and `rejected_rows` that a reader finds in each published `model`."""
+    """Per published `model`: its `source_rows`, and the staged and rejected rows on storage."""
 
     def written(name: str) -> DataFrame:
         snapshot = warehouse.staged(name).current()
@@ -168,6 +168,7 @@ def count_written_rows(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         ]
         return union_all(rows).selectExpr(
             f"{literal(name)} AS model",
+            f"{snapshot.properties['source_rows']}L AS source_rows",
             "count_if(staged) AS staged_rows",
             "count_if(NOT staged) AS rejected_rows",
         )

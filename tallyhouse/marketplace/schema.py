@@ -180,7 +180,7 @@ SOURCES = [_source(table) for table in COLUMNS]
 def raw_schema(table: str) -> str:
     """The declared schema of a raw table: text columns, then lineage."""
     texts = ", ".join(f"{name} STRING" for name in (*COLUMNS[table], SOURCE_FILE))
-    return f"{texts}, {LOADED_AT} TIMESTAMP"
+    return f"{texts}, {LOADED_AT} TIMESTAMP_LTZ"
 
 
 def current(tables: Tables, table: str, *columns: str) -> DataFrame:

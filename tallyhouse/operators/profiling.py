@@ -45,8 +45,6 @@ _TYPE_FIGURES = {
     "populated_count": "count({text}) - count_if({blank})",
     "valid_count": "count({parsed})",
     "invalid_count": "count({text}) - count_if({blank}) - count({parsed})",
-    "minimum_parsed": "STRING(min({parsed}))",
-    "maximum_parsed": "STRING(max({parsed}))",
 }
 
 TYPE_PROFILE_SCHEMA = (
@@ -113,16 +111,12 @@ def column_measure(
 
 def profile_tables(tables: Tables) -> DataFrame:
     """`table_name`, `row_count` and `column_count` of each table."""
-    measures = [
-        (
-            {"table_name": name},
-            RowMeasure(
-                name, [], {"row_count": "count(*)", "column_count": str(len(source_columns(table)))}
-            ),
-        )
-        for name, table in tables.items()
-    ]
-    return evaluate(tables, measures)
+
+    def size(name: str) -> Labelled[RowMeasure]:
+        figures = {"row_count": "count(*)", "column_count": str(len(source_columns(tables[name])))}
+        return {"table_name": name}, RowMeasure(name, [], figures)
+
+    return evaluate(tables, map(size, tables))
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -190,8 +184,8 @@ def type_profile_of(profile: DataFrame) -> DataFrame:
         "populated_count",
         "valid_count",
         "invalid_count",
-        "minimum_parsed AS minimum_value",
-        "maximum_parsed AS maximum_value",
+        "lowest AS minimum_value",
+        "highest AS maximum_value",
     )
 
 
@@ -208,9 +202,15 @@ def present_candidates(tables: Tables, candidates: Candidates) -> Candidates:
 
 
 def _type_figures(target: TargetType | None) -> dict[str, str]:
+    """An untyped column gets the same figures as nulls, so that all columns fit one table."""
     if target is None:
-        return dict.fromkeys(("target_type", *_TYPE_FIGURES), "NULL")
-    return {"target_type": literal(target.name)} | _TYPE_FIGURES
+        return dict.fromkeys(["target_type", "lowest", "highest", *_TYPE_FIGURES], "NULL")
+    return {
+        "target_type": literal(target.name),
+        "lowest": target.text_sql("min({parsed})"),
+        "highest": target.text_sql("max({parsed})"),
+        **_TYPE_FIGURES,
+    }
 
 
 def profile_values(

@@ -106,10 +106,7 @@ def staging_build(
             F.expr("INT(count_if(status = 'fail')) AS failed_tests"),
         )
     )
-    written = stage.count_written_rows(warehouse, list(MODELS)).selectExpr(
-        "model", "staged_rows + rejected_rows AS source_rows", "staged_rows", "rejected_rows"
-    )
-    return written.join(tests, "model")
+    return stage.count_written_rows(warehouse, list(MODELS)).join(tests, "model")
 
 
 def staging_build_strict(

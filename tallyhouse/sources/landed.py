@@ -15,7 +15,8 @@ from tallyhouse.sources.warehouse import read_table
 
 LANDED_FILES = "landed_files"
 LANDED_FILES_SCHEMA = (
-    "file_path STRING, drop_id BIGINT, source_name STRING, delivered_at TIMESTAMP, file_text STRING"
+    "file_path STRING, drop_id BIGINT, source_name STRING, delivered_at TIMESTAMP_LTZ, "
+    "file_text STRING"
 )
 
 _BYTE_ORDER_MARK = "\ufeff"

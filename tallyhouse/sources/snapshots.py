@@ -92,13 +92,21 @@ class Draft(Snapshot):
             folders = [f"{parent}/{child}" for child in written if child == f"{_ROUTE}={name}"]
             self._add(name, folders, StructType([frame.schema[column] for column in names]))
 
-    def rewrite(self, name: str, frame: DataFrame, *, keep_folders: int) -> None:
-        """Replace all but the oldest folders of a table by the frame's rows."""
-        child = f"{name}.merged"
+    def replace(self, name: str, frame: DataFrame, *, keep_folders: int = 0) -> DataFrame:
+        """Put the frame's rows in place of a table's, and return the table as stored.
+
+        The frame may read the table. With `keep_folders`, the rows of its oldest folders stay.
+        """
+        child = f"{name}.new"
         frame.write.parquet(f"{self.folder.path}/{child}")
-        table = self.tables[name]
-        self.tables[name] = replace(table, folders=table.folders[:keep_folders])
+        self.clear(name, keep_folders=keep_folders)
         self._add(name, [child], frame.schema)
+        return self.read(name)
+
+    def clear(self, name: str, *, keep_folders: int = 0) -> None:
+        """Leave a table's rows out of this snapshot. No file is removed."""
+        if table := self.tables.get(name):
+            self.tables[name] = replace(table, folders=table.folders[:keep_folders])
 
     def _add(
         self, name: str, children: list[str], schema: StructType, file_format: str = "parquet"

@@ -200,51 +200,50 @@ class Reconciliation(StreamJob):
 class OrphanItems(StreamJob):
     """Report the items whose order was not loaded within `GRACE_HOURS` after them, or not at all.
 
-    A stream-stream join would need a watermark and so lose late rows. Instead each batch adds its
-    row counts per order and load to a table of arrivals, and judges again the orders it touched.
+    A stream-stream join would need a watermark and so lose late rows. Instead the state holds each
+    order's first load time and its number of items per load. That time can only move back, so
+    items that are in time stay so, and a batch need only look again at those still overdue.
     """
 
     name = "orphan_items"
-    _arrivals = StreamTable("arrivals")
-    _findings = StreamTable("findings", ("order_id",))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        items = feed.raw("order_items").selectExpr("order_id", LOADED_AT, "true AS is_item")
-        orders = feed.raw("orders").selectExpr("order_id", LOADED_AT, "false AS is_item")
-        rows = items.unionByName(orders).where(is_populated("order_id"))
-        return publish_batches(rows, self.store, self._write)
+        # An item also touches the state of its order, which makes the batch report that state too.
+        items = feed.raw("order_items").selectExpr(
+            "order_id", f"explode(array({LOADED_AT}, NULL)) AS item_load"
+        )
+        orders = feed.raw("orders").selectExpr("order_id", f"{LOADED_AT} AS order_load")
+        state = (
+            items.unionByName(orders, allowMissingColumns=True)
+            .where(is_populated("order_id"))
+            .groupBy("order_id", "item_load")
+            .agg(F.count("item_load").alias("items"), F.min("order_load").alias("order_load"))
+        )
+        return publish_batches(state, self.store, self._write)
 
     def result(self) -> DataFrame:
-        return self._findings.read(self.store.current()).where("overdue_rows > 0")
+        return self.store.current().read("findings")
 
     def _write(self, draft: Draft, batch: DataFrame) -> None:
-        arrived = batch.groupBy("order_id", LOADED_AT).agg(
-            F.expr("count_if(is_item) AS items"), F.expr("count_if(NOT is_item) AS orders")
-        )
-        self._arrivals.write(draft, arrived)
-        older_folders = len(draft.paths(self._arrivals.name)) - 1
-        touched = draft.read(self._arrivals.name, skip_folders=older_folders)
-        arrivals = lookup(
-            self._arrivals.read(draft), touched.select("order_id").distinct(), "order_id", "inner"
-        )
-        self._findings.write(draft, self._judge(arrivals if older_folders else touched))
-
-    @staticmethod
-    def _judge(arrivals: DataFrame) -> DataFrame:
-        """A row for every order that has items. One without overdue rows withdraws a finding."""
-        first_loads = (
-            arrivals.where("orders > 0")
-            .groupBy("order_id")
-            .agg(F.min(LOADED_AT).alias("first_order"))
-        )
-        hours_waited = f"(unix_micros(first_order) - unix_micros({LOADED_AT})) / 3600e6"
-        return (
-            lookup(arrivals.where("items > 0"), first_loads, "order_id")
-            .selectExpr("*", f"IF({hours_waited} <= {GRACE_HOURS}, 0, items) AS overdue")
-            .groupBy("order_id")
-            .agg(
-                F.expr("sum(overdue) AS overdue_rows"),
-                F.expr(f"min({LOADED_AT}) FILTER (WHERE overdue > 0) AS first_item_loaded_at"),
-                F.expr("min(first_order) AS first_order_loaded_at"),
+        updates = draft.replace("updates", batch)
+        items = updates.where("item_load IS NOT NULL")
+        if "overdue" in draft.tables:
+            items = (
+                items.unionByName(draft.read("overdue"))
+                .groupBy("order_id", "item_load")
+                .agg(F.max("items").alias("items"), F.min("order_load").alias("order_load"))
             )
+        orders = updates.where("item_load IS NULL").selectExpr("order_id", "order_load AS updated")
+        hours_waited = "(unix_micros(order_load) - unix_micros(item_load)) / 3600e6"
+        overdue = draft.replace(
+            "overdue",
+            lookup(items, orders, "order_id")
+            .selectExpr("order_id", "item_load", "items", "nvl(updated, order_load) AS order_load")
+            .where(f"order_load IS NULL OR {hours_waited} > {GRACE_HOURS}"),
+        )
+        findings = overdue.groupBy("order_id").agg(
+            F.sum("items").alias("overdue_rows"),
+            F.min("item_load").alias("first_item_loaded_at"),
+            F.min("order_load").alias("first_order_loaded_at"),
         )
+        draft.replace("findings", findings)

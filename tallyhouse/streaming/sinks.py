@@ -63,7 +63,7 @@ class StreamTable:
             outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
             keep = next(outweighed, len(sizes) - 2)
             merged = self._latest(draft.read(self.name, skip_folders=keep))
-            draft.rewrite(self.name, merged, keep_folders=keep)
+            draft.replace(self.name, merged, keep_folders=keep)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The table as of a snapshot."""

@@ -75,6 +75,12 @@ def test_type_ranges_follow_the_type_and_absent_candidates_are_left_out(spark):
     assert profiling.profile_types(tables, {}).isEmpty()
 
 
+@pytest.mark.parametrize("ends", [("-0.00012345678901234567", "3000000000.0"), ("0.0", "100.1")])
+def test_ranges_of_doubles_are_written_out_with_the_fewest_digits(spark, ends):
+    profile = profiling.profile_types({"t": text_table(spark, a=ends)}, {("t", "a"): DOUBLE})
+    assert rows_of(profile, "minimum_value", "maximum_value") == [ends]
+
+
 def test_a_suggested_type_loses_nothing(spark):
     columns = {
         "BOOLEAN": ["1", "0"] * 10,

@@ -45,13 +45,14 @@ def test_a_strict_failure_keeps_the_earlier_version_and_spares_other_models(spar
 
     assert [model.name for model in failure.value.built] == [SELLERS.name]
     written = stage.count_written_rows(warehouse, [PAYMENTS.name, SELLERS.name])
-    assert rows_of(written) == [(PAYMENTS.name, 1, 0), (SELLERS.name, 1, 0)]
+    assert rows_of(written) == [(PAYMENTS.name, 1, 1, 0), (SELLERS.name, 1, 1, 0)]
 
 
 def test_a_rebuild_replaces_rows_and_rejects_together(spark, warehouse):
     for rows in ([GOOD, BAD], [GOOD]):
         stage.build_models(warehouse, [PAYMENTS], tables=raw(spark, order_payments=rows))
-    assert rows_of(stage.count_written_rows(warehouse, [PAYMENTS.name])) == [(PAYMENTS.name, 1, 0)]
+    written = stage.count_written_rows(warehouse, [PAYMENTS.name])
+    assert rows_of(written) == [(PAYMENTS.name, 1, 1, 0)]
 
 
 def test_a_source_that_lacks_columns_fails_its_model(spark, warehouse):
