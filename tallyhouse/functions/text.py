@@ -65,8 +65,9 @@ def if_populated(column: str) -> Column:
 
 
 def trimmed(column: str) -> Column:
-    """The column without space separators at either end."""
-    return F.expr(trim_sql(quoted(column)))
+    """The column without space separators at either end. ASCII text takes a much faster trim."""
+    text = quoted(column)
+    return F.expr(f"IF({_is_ascii_sql(text)}, trim({text}), {trim_sql(text)})")
 
 
 def folded(column: str) -> Column:
@@ -80,7 +81,7 @@ def folded(column: str) -> Column:
     decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {lowered}, false)"
     return F.expr(
         rf"""CASE WHEN NOT {populated_sql(text)} THEN NULL
-            WHEN length({text}) = octet_length({text}) THEN {lowered}
+            WHEN {_is_ascii_sql(text)} THEN lower(trim({text}))
             ELSE regexp_replace({decomposed}, r'\p{{M}}+', '') END"""
     )
 
@@ -88,3 +89,7 @@ def folded(column: str) -> Column:
 def shape(column: str) -> Column:
     """The format of a value: `A` for each run of ASCII letters and `9` for each run of digits."""
     return F.regexp_replace(F.regexp_replace(quoted(column), "[0-9]+", "9"), "[A-Za-z]+", "A")
+
+
+def _is_ascii_sql(text: str) -> str:
+    return f"length({text}) = octet_length({text})"

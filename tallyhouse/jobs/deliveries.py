@@ -51,7 +51,7 @@ def load_drops(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     stored_rows = (
         union_all(draft.read(name).selectExpr(f"{DROP_ID} AS drop_id") for name in DELIVERY_SOURCES)
         .groupBy("drop_id")
-        .agg(F.expr("count(*) AS loaded_rows"))
+        .agg(F.count("*").alias("loaded_rows"))
     )
     drops = draft.read(LOADED_DROPS).unionByName(draft.read(REFUSED_DROPS))
     return drops.join(stored_rows, "drop_id", "left").fillna({"loaded_rows": 0})

@@ -146,9 +146,9 @@ class History:
             union_all([sizes, columns, checks], allow_missing=True)
             .groupBy("run_id")
             .agg(
-                F.expr("sum(row_count) AS profiled_rows"),
-                F.expr("count(column_name) AS profiled_columns"),
-                F.expr("count(status) AS stored_checks"),
+                F.sum("row_count").alias("profiled_rows"),
+                F.count("column_name").alias("profiled_columns"),
+                F.count("status").alias("stored_checks"),
                 F.expr("count_if(status = 'failed') AS failed_checks"),
             )
         )
@@ -189,10 +189,10 @@ class History:
             union_all(profiles, allow_missing=True)
             .groupBy("table_name")
             .agg(
-                F.expr("max(row_count) AS row_count"),
+                F.max("row_count").alias("row_count"),
                 F.expr("INT(count(row_count)) AS column_count"),
-                F.expr("sum(null_count) AS null_cells"),
-                F.expr("sum(empty_count) AS blank_cells"),
+                F.sum("null_count").alias("null_cells"),
+                F.sum("empty_count").alias("blank_cells"),
                 F.expr("coalesce(sum(invalid_count), 0) AS invalid_cells"),
             )
         )
@@ -205,7 +205,7 @@ class History:
     def status_counts(self, *run_ids: str) -> DataFrame:
         """Per completed run, the `check_count` of each status that occurs."""
         results = self.read("check_results", *run_ids)
-        return results.groupBy("run_number", "status").agg(F.expr("count(*) AS check_count"))
+        return results.groupBy("run_number", "status").agg(F.count("*").alias("check_count"))
 
     def check_trends(self, previous_id: str, run_id: str) -> DataFrame:
         """Each check of a run beside its result in a previous run, with a `trend`.

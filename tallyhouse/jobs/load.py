@@ -64,7 +64,7 @@ def load_sources(
             try:
                 rows = read_csv(spark, source_folder, patterns[source.table], source.dialect)
                 stamped = rows.withColumn(LOADED_AT, loaded_at)
-                draft.write(source.table, stamped.observe(written, F.expr("count(*) AS rows")))
+                draft.write(source.table, stamped.observe(written, F.count("*").alias("rows")))
             except Exception as error:
                 raise LoadError(f"Could not load {source.table}: {error_summary(error)}") from error
             return source.table, written.get["rows"]

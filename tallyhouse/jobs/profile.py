@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import call
 
 from tallyhouse.frames import Tables, computed
 from tallyhouse.jobs.history import History, Run
@@ -59,7 +60,7 @@ def profile_warehouse(
             lambda: _store_profiles(run, tables, candidates),
             lambda: run.store("check_results", run_checks(tables, checks)),
         ]
-        concurrently(warehouse.spark, lambda step: step(), steps)
+        concurrently(warehouse.spark, call, steps)
         run.mark("completed")
         summary = write_report(history, run.run_id, report_path)
     return ProfileResult(run.run_id, report_path, summary.table_count, summary.failed_check_count)

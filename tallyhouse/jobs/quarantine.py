@@ -66,9 +66,9 @@ def flag_orders(tables: Tables) -> DataFrame:
         union_all(child_rows, allow_missing=True)
         .groupBy("order_id")
         .agg(
-            F.expr("count(*) AS children"),
-            F.expr("bool_or(unknown) AS unknown"),
-            F.expr("bool_or(negative) AS negative"),
+            F.count("*").alias("children"),
+            F.bool_or("unknown").alias("unknown"),
+            F.bool_or("negative").alias("negative"),
         )
     )
     orders = current_rows(tables["orders"], KEYS["orders"])

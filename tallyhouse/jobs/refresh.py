@@ -1,6 +1,7 @@
 """Go from CSV files to tested staging models, picking up wherever an earlier attempt stopped."""
 
 from dataclasses import dataclass
+from operator import call
 
 from tallyhouse.frames import Tables
 from tallyhouse.functions.text import literal
@@ -39,7 +40,7 @@ def refresh_warehouse(
         lambda: _profile_once(warehouse, tables, load.load_id, report_path),
         lambda: _stage_once(warehouse, tables, load.load_id),
     ]
-    return RefreshResult(load, *concurrently(warehouse.spark, lambda stage: stage(), stages))
+    return RefreshResult(load, *concurrently(warehouse.spark, call, stages))
 
 
 def _profile_once(

@@ -33,10 +33,10 @@ def order_balances(items: DataFrame, payments: DataFrame) -> DataFrame:
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            F.expr("bool_or(is_item) AS has_items"),
+            F.bool_or("is_item").alias("has_items"),
             F.expr("bool_or(NOT is_item) AS has_payments"),
             F.expr("sum(price) + sum(freight) AS item_value"),
-            F.expr("sum(paid) AS payment_value"),
+            F.sum("paid").alias("payment_value"),
         )
         .selectExpr("order_id", finding, "item_value", "payment_value", f"{gap} AS gap")
     )

@@ -37,6 +37,6 @@ def rough_centres(geolocation: DataFrame) -> DataFrame:
         .groupBy(ZIP, F.floor("lat"), F.floor("lng"))
         .agg(F.expr(f"struct(count(*) AS points, {', '.join(centre)}) AS square"))
         .groupBy(ZIP)
-        .agg(F.expr("max(square) AS square"))
+        .agg(F.max("square").alias("square"))
         .selectExpr(ZIP, "square.lat", "square.lng")
     )

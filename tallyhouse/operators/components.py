@@ -65,7 +65,7 @@ def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.expr("min(root) AS least"))
+    return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

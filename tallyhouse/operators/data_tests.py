@@ -54,7 +54,7 @@ class DataTest(ABC):
         return " OR ".join(f"{quoted(name)} {condition}" for name in self.columns)
 
     def _occurrences(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*map(quoted, self.columns)).agg(F.expr("count(*) AS occurrences"))
+        return rows.groupBy(*map(quoted, self.columns)).agg(F.count("*").alias("occurrences"))
 
 
 class _RowTest(DataTest):

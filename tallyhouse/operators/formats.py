@@ -13,7 +13,7 @@ from tallyhouse.functions.parsing import (
     TIMESTAMP,
     decimal_places_sql,
 )
-from tallyhouse.functions.text import literal, populated_sql, shape, trim_sql
+from tallyhouse.functions.text import is_populated, literal, shape, trimmed
 from tallyhouse.operators.cells import Cells, all_columns
 from tallyhouse.operators.profiling import Candidates, present_candidates
 
@@ -35,9 +35,9 @@ def profile_patterns(tables: Tables, candidates: Candidates) -> DataFrame:
         .withColumns({"pattern": shape("value"), "valid": F.expr(f"CASE {' '.join(parses)} END")})
         .groupBy("column_id", "pattern")
         .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("count_if(valid) AS valid_count"),
-            F.expr("min(value) AS example"),
+            F.count("*").alias("value_count"),
+            F.count_if("valid").alias("valid_count"),
+            F.min("value").alias("example"),
         )
     )
 
@@ -63,9 +63,7 @@ def suggest_types(tables: Tables, min_percent: int = MIN_FITTING_PERCENT) -> Dat
     # One empty cell per column keeps the columns of empty tables in the result.
     placeholders = cells.frame.sparkSession.range(0, len(cells.columns), numPartitions=1)
     counts = (
-        cells.frame.selectExpr(
-            "column_id", f"IF({populated_sql('value')}, {trim_sql('value')}, NULL) AS text"
-        )
+        cells.frame.withColumn("text", F.when(is_populated("value"), trimmed("value")))
         .selectExpr(
             "*",
             f"({maybe_boolean}) AND {BOOLEAN.sql('text')} IS NOT NULL AS is_boolean",
@@ -75,7 +73,7 @@ def suggest_types(tables: Tables, min_percent: int = MIN_FITTING_PERCENT) -> Dat
         .unionByName(placeholders.selectExpr("INT(id) AS column_id"), allowMissingColumns=True)
         .groupBy("column_id")
         .agg(
-            F.expr("count(text) AS populated_count"),
+            F.count("text").alias("populated_count"),
             F.array(
                 *(
                     F.expr(f"struct({literal(name)} AS name, count_if({test}) AS fitting)")

@@ -45,7 +45,7 @@ def ranked(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (
     up_to_slice = whole_group.orderBy("_slice")
     slices = (
         in_order.groupBy(*slice_key)
-        .agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last_row"))
+        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
         .select(
             *slice_key,
             (F.sum("_rows").over(up_to_slice) - F.col("_last_row")).alias("_shift"),
@@ -67,7 +67,7 @@ def distinct_medians(
     distinct = rows.select(group, *columns).distinct()
     small, large = split_by_group_size(distinct, group, max_group_rows)
     medians = [F.median(name).alias(name) for name in columns]
-    in_tasks = small.groupBy(group).agg(F.expr("count(*) AS distinct_rows"), *medians)
+    in_tasks = small.groupBy(group).agg(F.count("*").alias("distinct_rows"), *medians)
     if large is None:
         return in_tasks
     return in_tasks.unionByName(_medians_by_rank(large, group, columns))
@@ -84,7 +84,7 @@ def _medians_by_rank(rows: DataFrame, group: str, columns: Sequence[str]) -> Dat
         ranked(values, ["col", "tie"], [group, "pos"])
         .where("2 * position BETWEEN group_size AND group_size + 2")
         .groupBy(group)
-        .agg(F.expr("max(group_size) AS distinct_rows"), *means)
+        .agg(F.max("group_size").alias("distinct_rows"), *means)
     )
 
 

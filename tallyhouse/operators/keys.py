@@ -74,11 +74,11 @@ def profile_duplicates(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Dat
         .groupBy("table_id", "keyed", "key", "high", "low")
         .count()
         .groupBy("table_id", "keyed", "key")
-        .agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS variants"))
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
         .groupBy("table_id")
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(variants) AS distinct_rows"),
+            F.sum("copies").alias("row_count"),
+            F.sum("variants").alias("distinct_rows"),
             F.expr("count_if(keyed AND copies > 1) AS repeated"),
             F.expr("count_if(keyed AND variants > 1) AS conflicting"),
         )
@@ -158,8 +158,8 @@ def measure_dependencies(tables: Tables, rules: Sequence[tuple[str, str, str]])
         .agg(F.sum("count").alias("seen"), F.max("count").alias("agreeing"))
         .groupBy("rule")
         .agg(
-            F.expr("sum(seen) AS row_count"),
-            F.expr("count(*) AS value_count"),
+            F.sum("seen").alias("row_count"),
+            F.count("*").alias("value_count"),
             F.expr("count_if(agreeing < seen) AS ambiguous_values"),
             F.expr("sum(seen - agreeing) AS dissenting_rows"),
         )
@@ -198,7 +198,7 @@ def measure_containment(tables: Tables, columns: Sequence[ColumnRef]) -> DataFra
         .selectExpr("count", "members", "explode(members) AS child")
         .selectExpr("count", "child", "explode(members) AS parent")
         .groupBy("child", "parent")
-        .agg(F.expr("sum(count) AS shared"))
+        .agg(F.sum("count").alias("shared"))
         .groupBy("child")
         .agg(F.expr("map_from_entries(collect_list(struct(parent, shared))) AS shared"))
     )

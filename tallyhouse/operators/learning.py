@@ -141,7 +141,7 @@ def classify_by_words(
     counts = materialize(
         training.selectExpr(label, f"explode(array_append({words}, -1)) AS bucket")
         .groupBy("bucket")
-        .agg(F.expr(f"count_if({label}) AS yes"), F.expr(f"count_if(NOT {label}) AS no"))
+        .agg(F.count_if(label).alias("yes"), F.expr(f"count_if(NOT {label}) AS no"))
     )
     yes_texts, no_texts, yes_words, no_words = counts.selectExpr(
         "sum(yes) FILTER (WHERE bucket < 0)",

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def evaluate(tables: Tables, measures: Iterable[Labelled[Measure]]) -> DataFrame
         for batch in batched(members, MAX_MEASURES_PER_SCAN):
             passes.append(partial(scan, tables[table], batch))
     passes += [partial(_ledger, tables, members) for members in _sharing_a_key(keyed)]
-    return union_all(concurrently(session_of(tables), lambda plan: plan(), passes))
+    return union_all(concurrently(session_of(tables), call, passes))
 
 
 def scan(

@@ -98,7 +98,7 @@ def measure_lateness(
             load_month().alias("load_month"),
             F.datediff(load_date(), "event_date").alias("lag"),
         )
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(event_date) AS dated"))
+        .agg(F.count("*").alias("row_count"), F.count("event_date").alias("dated"))
         .withColumns(
             {
                 "up_to": F.sum("dated").over(month.orderBy("lag")),
@@ -107,12 +107,12 @@ def measure_lateness(
         )
     )
     return histogram.groupBy("table_name", "load_month").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(dated) AS dated_rows"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("dated").alias("dated_rows"),
         F.expr(f"sum(IF(lag > {on_time_days}, dated, 0)) AS late_rows"),
         F.expr("min(lag) FILTER (WHERE up_to * 100 >= in_month * 50) AS median_lag"),
         F.expr("min(lag) FILTER (WHERE up_to * 100 >= in_month * 99) AS p99_lag"),
-        F.expr("max(lag) AS max_lag"),
+        F.max("lag").alias("max_lag"),
     )
 
 
@@ -124,7 +124,7 @@ def measure_drift(tables: Tables, columns: Sequence[ColumnRef], cutoff: datetime
     """
     cells = Cells(tables, columns, carried=[LOADED_AT])
     sided = cells.frame.withColumn("is_earlier", loaded_before(cutoff))
-    sides = [F.expr("count_if(is_earlier) AS earlier"), F.expr("count_if(NOT is_earlier) AS later")]
+    sides = [F.count_if("is_earlier").alias("earlier"), F.expr("count_if(NOT is_earlier) AS later")]
     # One row per column, so it can be broadcast; a window would put all its values in one task.
     totals = sided.groupBy("column_id").agg(*sides).toDF("column_id", "earlier_rows", "later_rows")
     gap = "abs(try_divide(earlier, earlier_rows) - try_divide(later, later_rows))"
@@ -185,10 +185,10 @@ def trace_defects(
         union_all(flags(name) for name in tables if keys.get(name))
         .groupBy("table_name", SOURCE_FILE)
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(missing_key) AS missing_key_rows"),
-            F.expr("count_if(invalid) AS invalid_rows"),
-            F.expr(f"max({LOADED_AT}) AS last_loaded_at"),
+            F.count("*").alias("row_count"),
+            F.count_if("missing_key").alias("missing_key_rows"),
+            F.count_if("invalid").alias("invalid_rows"),
+            F.max(LOADED_AT).alias("last_loaded_at"),
         )
     )
 

@@ -61,7 +61,7 @@ def _settle_in_passes(points: DataFrame) -> DataFrame:
     points = materialize(points)
     reach = f"{SPREAD_FACTOR} * (var_pop(x) + var_pop(y))"
     summary = [
-        F.expr("count(*) AS kept_count"),
+        F.count("*").alias("kept_count"),
         F.expr(f"struct(avg(x) AS x, avg(y) AS y, {reach} AS reach) AS circle"),
     ]
     groups = (

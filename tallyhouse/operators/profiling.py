@@ -192,7 +192,7 @@ def type_profile_of(profile: DataFrame) -> DataFrame:
 def table_profile_of(profile: DataFrame) -> DataFrame:
     """The table sizes that follow from a profile of all columns."""
     return profile.groupBy("table_name").agg(
-        F.expr("max(row_count) AS row_count"), F.expr("INT(count(*)) AS column_count")
+        F.max("row_count").alias("row_count"), F.expr("INT(count(*)) AS column_count")
     )
 
 

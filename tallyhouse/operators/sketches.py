@@ -58,12 +58,12 @@ def find_heavy_values(
         .groupBy("column_id", "merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"),
-            F.expr("count(*) AS non_null_rows"),
+            F.count("*").alias("non_null_rows"),
         )
         .groupBy("column_id")
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-            F.expr("sum(non_null_rows) AS non_null_rows"),
+            F.sum("non_null_rows").alias("non_null_rows"),
         )
     )
     leaders = f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)}))"
@@ -78,8 +78,8 @@ def sketch_months(tables: Tables, columns: Sequence[ColumnRef]) -> DataFrame:
     cells = Cells(tables, columns, carried=[LOADED_AT])
     return cells.named(
         cells.frame.groupBy("column_id", load_month().alias("load_month")).agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"max({LOADED_AT}) AS last_loaded_at"),
+            F.count("*").alias("row_count"),
+            F.max(LOADED_AT).alias("last_loaded_at"),
             F.expr(f"hll_sketch_agg({hashed_sql('value')}, {_DISTINCT_SKETCH_BITS}) AS sketch"),
         )
     )
@@ -90,7 +90,7 @@ def distinct_to_date(sketches: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("table_name", "column_name").orderBy("load_month")
     return (
         sketches.groupBy("table_name", "column_name", "load_month")
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr("hll_union_agg(sketch) AS sketch"))
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
         .withColumns(
             {
                 "month_distinct": F.hll_sketch_estimate("sketch"),

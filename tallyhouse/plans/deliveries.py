@@ -81,7 +81,7 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
         digests.groupBy(content)
         .agg(
             F.expr("min(struct(delivered_at, file_path)).file_path AS original_path"),
-            F.expr("count(*) AS copies"),
+            F.count("*").alias("copies"),
         )
         .where("copies > 1")
     )

@@ -27,7 +27,7 @@ def zip_locations(
         .count()
         .groupBy(ZIP)
         .agg(
-            F.expr("sum(count) AS observation_count"),
+            F.sum("count").alias("observation_count"),
             F.expr(f"{commonest_sql('state', 'count')} AS state"),
         )
     )
@@ -84,7 +84,7 @@ def _usual_names(geolocation: DataFrame) -> DataFrame:
         )
         .withColumn("name", folded("name"))
         .groupBy(ZIP, "is_city", "name")
-        .agg(F.expr("sum(count) AS count"))
+        .agg(F.sum("count").alias("count"))
         .groupBy(ZIP)
         .agg(
             F.expr("true AS observed"),

@@ -123,8 +123,8 @@ def category_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(per_order, months, "order_id")
         .groupBy("purchase_month", "category")
         .agg(
-            F.expr("sum(items) AS item_count"),
-            F.expr("count(*) AS order_count"),
+            F.sum("items").alias("item_count"),
+            F.count("*").alias("order_count"),
             F.expr("coalesce(sum(revenue), 0) AS revenue"),
         )
     )

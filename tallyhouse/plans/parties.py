@@ -18,9 +18,9 @@ def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("purchased_at", TIMESTAMP.parse("order_purchase_timestamp"))
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS order_count"),
-            F.expr("min(purchased_at) AS first_purchased_at"),
-            F.expr("max(purchased_at) AS last_purchased_at"),
+            F.count("*").alias("order_count"),
+            F.min("purchased_at").alias("first_purchased_at"),
+            F.max("purchased_at").alias("last_purchased_at"),
         )
     )
     return (
@@ -29,10 +29,10 @@ def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(orders, "customer_id")
         .groupBy("customer_unique_id")
         .agg(
-            F.expr("sum(order_count) AS order_count"),
+            F.sum("order_count").alias("order_count"),
             F.count_distinct(if_populated("customer_zip_code_prefix")).alias("zip_count"),
-            F.expr("min(first_purchased_at) AS first_purchased_at"),
-            F.expr("max(last_purchased_at) AS last_purchased_at"),
+            F.min("first_purchased_at").alias("first_purchased_at"),
+            F.max("last_purchased_at").alias("last_purchased_at"),
         )
         .where("order_count >= 2")
     )
@@ -75,10 +75,10 @@ def seller_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(credited, allowMissingColumns=True)
         .groupBy("channel")
         .agg(
-            F.expr("count(mql_id) AS lead_count"),
-            F.expr("count(won) AS deal_count"),
-            F.expr("count(seller_id) AS credited_sellers"),
-            F.expr("count(items) AS active_sellers"),
+            F.count("mql_id").alias("lead_count"),
+            F.count("won").alias("deal_count"),
+            F.count("seller_id").alias("credited_sellers"),
+            F.count("items").alias("active_sellers"),
             F.expr("coalesce(sum(sold), 0) AS revenue"),
         )
     )

@@ -156,7 +156,7 @@ def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
         placed.where(f"NOT ({stands_alone})")
         .groupBy("file", F.expr("(toggles + 1) DIV 2"))
         .agg(
-            F.expr("bool_or(is_header) AS is_header"),
+            F.bool_or("is_header").alias("is_header"),
             F.expr("sort_array(collect_list(struct(block, number, line))) AS parts"),
         )
         .selectExpr("file", "is_header", r"array_join(parts.line, '\n') AS line")
@@ -183,7 +183,7 @@ def _count_toggles(lines: DataFrame) -> DataFrame:
     segments = (
         numbered.groupBy(_SEGMENT)
         .agg(
-            F.expr("sum(toggle) AS toggles"),
+            F.sum("toggle").alias("toggles"),
             F.expr(f"min(number) FILTER (WHERE {_NOT_EMPTY}) AS first_number"),
         )
         .withColumns(

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.marketplace.schema import raw_schema
+from tallyhouse.session import is_local
 from tallyhouse.sources.filesystem import escape_glob
 from tallyhouse.sources.warehouse import RAW_PREFIX, TABLE_SUFFIX
 
 # By default Spark ignores a new file whose modification time is a week behind the newest.
 _ANY_AGE = "36500d"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State grows with the number of keys, so it belongs on disk and is checkpointed as changes.
 _STATE_SETTINGS = {
@@ -61,12 +63,16 @@ class Feed:
     ) -> StreamingQuery:
         """Start a stream, or resume it from the checkpoint in its output folder.
 
-        Its state has as many partitions as the session's shuffles, unless told otherwise.
+        By default its state has as many partitions as the session's shuffles. On one machine where
+        that number was never set, it has one per core rather than Spark's two hundred.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            settings[_PARTITIONS] = str(state_partitions)
+        elif is_local(self.spark):
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            settings[_PARTITIONS] = self.spark.conf.get(_PARTITIONS, cores)
         with _while_starting(self.spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{output_folder}/checkpoint")
 

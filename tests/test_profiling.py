@@ -66,6 +66,15 @@ def test_the_exact_number_of_values_decides_whether_a_column_is_listed(spark):
     assert listed == [("fifty", value) for value in values[:10]]
 
 
+def test_ties_in_missingness_are_cut_by_name(spark):
+    names = [f"c{number:02d}" for number in range(31)]
+    table = text_table(spark, full=["x", "y"], **{name: ["x", None] for name in reversed(names)})
+    ranking = profiling.rank_missingness(profiling.profile_columns({"t": table}))
+    assert [(row.position, row.column_name) for row in ranking.collect()] == list(
+        enumerate(names[:30], 1)
+    )
+
+
 def test_type_ranges_follow_the_type_and_absent_candidates_are_left_out(spark):
     tables = {"t": text_table(spark, a=["\u00a09 ", "10", "1.0", "x", "", None])}
     candidates = dict.fromkeys([("t", "a"), ("t", "absent"), ("absent", "a")], INTEGER)

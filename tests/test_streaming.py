@@ -122,3 +122,9 @@ def test_merging_folders_keeps_the_latest_row_of_each_key(spark, warehouse):
     stored = rows_of(table.read(store.current()))
     assert dict(stored) == expected and len(stored) == len(expected)
     assert len(draft.paths("t")) == 2 and draft.paths("t")[0] == first_folder
+
+
+def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, warehouse, empty_dir):
+    before = spark.conf.getAll
+    jobs.DailyOrderChecks(warehouse).catch_up(Feed(spark, empty_dir))
+    assert spark.conf.getAll == before
