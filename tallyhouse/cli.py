@@ -21,13 +21,14 @@ from tallyhouse.marketplace.models import MODELS
 from tallyhouse.operators.profiling import NotTextError
 from tallyhouse.operators.staging import Model
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import MissingSourcesError
+from tallyhouse.sources.csv_files import MalformedCsvError, MissingSourcesError
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import NotPublishedError
 from tallyhouse.sources.warehouse import Warehouse
 
 _JOB_ERRORS = (
     LoadError,
+    MalformedCsvError,
     MissingSourcesError,
     NoRawTablesError,
     NotPublishedError,

@@ -45,9 +45,10 @@ def load_sources(
     """Replace all raw tables by the content of their source files.
 
     Every row gets its file's path below `source_folder`, and one load time shared by all tables.
-    Missing sources raise `MissingSourcesError` before anything is written, and a malformed file
-    raises `LoadError`; either way readers go on seeing the previous load. With `skip_unchanged`,
-    the current load is returned if it was made from the very same files.
+    Missing sources and empty files raise `MissingSourcesError` and `MalformedCsvError` before
+    anything is written, and any other bad file raises `LoadError`. Readers then go on seeing the
+    previous load. With `skip_unchanged`, the current load is returned if it was made from the very
+    same files.
     """
     spark = warehouse.spark
     patterns = locate(spark, source_folder, sources)

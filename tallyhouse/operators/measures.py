@@ -18,6 +18,7 @@ from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.frames import Tables, has_columns, session_of, union_all
 from tallyhouse.functions.text import as_text_sql, literal, populated_sql, quoted
@@ -67,6 +68,7 @@ class KeyMeasure:
 
     `figures` are SQL aggregates. They may use `{name}` for each of the `tallies`, and the flags
     `key_present` (no part of the key is null) and `key_populated` (no part is null or blank).
+    They must ignore keys whose tallies are all null, which other measures may have brought in.
     """
 
     tallies: Mapping[str, Tally]
@@ -134,8 +136,9 @@ def scan(
 def _ledger(tables: Tables, measures: Sequence[Labelled[KeyMeasure]]) -> DataFrame:
     aliases = _aliases("tally", (t for _, measure in measures for t in measure.tallies.values()))
     sides = list(dict.fromkeys(tally.side for tally in aliases))
-    key_types = {tuple(tables[table].schema[part].dataType for part in key) for table, key in sides}
-    part_sql = quoted if len(key_types) == 1 else as_text_sql
+    # Met with a number, a text key would be cast and could fail. So the number becomes text.
+    key_types = [tables[table].schema[part].dataType for table, key in sides for part in key]
+    part_sql = as_text_sql if StringType() in key_types else quoted
     parts = [f"key_{index}" for index in range(len(sides[0][1]))]
 
     def entries(table: str, key: tuple[str, ...]) -> DataFrame:

@@ -9,6 +9,7 @@ lines, also in parallel, and the lines of each record are put back together by c
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,10 +67,18 @@ def locate(spark: SparkSession, folder: str, sources: Sequence[CsvSource]) -> di
 
 
 def fingerprint(spark: SparkSession, folder: str, patterns: Sequence[str]) -> str:
-    """A value, from the listing alone, that changes when a file is added, removed or rewritten."""
+    """A value, from the listing alone, that changes when a file is added, removed or rewritten.
+
+    Raises `MalformedCsvError` for files of zero bytes, which every Spark scan would pass over.
+    """
     files = spark.read.load(_globs(folder, patterns), format="binaryFile")
     total = "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(20)))"
-    return str(files.selectExpr(total).collect()[0][0])
+    [(digest, scanned)] = files.selectExpr(total, "count(DISTINCT path)").collect()
+    listed = {unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()}
+    if scanned < len(listed):
+        empty = listed.difference(row.path for row in files.select("path").toLocalIterator())
+        raise MalformedCsvError(f"Source files are empty: {', '.join(sorted(empty))}")
+    return str(digest)
 
 
 def relative_path_sql(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:

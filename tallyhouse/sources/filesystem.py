@@ -38,7 +38,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    # Joined in the JVM, a long listing comes back in one call instead of several per entry.
+    paths = _hadoop_class(spark, "fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
     return sorted(name for name in names if not name.startswith("."))
 
 

@@ -51,6 +51,12 @@ def test_a_text_key_can_be_checked_against_a_typed_one(spark):
     assert outcome(check, c=text_table(spark, k=["1", "x"]), p=spark.range(3)) == ("failed", 1, 2)
 
 
+def test_numeric_keys_of_different_types_match_by_value(spark):
+    child = spark.range(2, 4).selectExpr("DOUBLE(id) AS id")
+    check = checks.references(ForeignKey("c", "id", "p"))
+    assert outcome(check, c=child, p=spark.range(3)) == ("failed", 1, 2)
+
+
 def test_time_order_judges_only_rows_where_both_times_parse(spark):
     later = ["2024-01-03", "2024-01-02 00:00", "2024-01-01", "soon", None]
     table = text_table(spark, a=["2024-01-02"] * 5, b=later)

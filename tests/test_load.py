@@ -14,7 +14,7 @@ from tallyhouse.jobs.stage import read_model
 from tallyhouse.marketplace.schema import COLUMNS, SOURCES, source_stem
 from tallyhouse.operators.profiling import control_totals
 from tallyhouse.plans.profiles import table_profile
-from tallyhouse.sources.csv_files import MissingSourcesError
+from tallyhouse.sources.csv_files import MalformedCsvError, MissingSourcesError
 from tallyhouse.sources.digests import digest_folder
 from tests.support import rows_of
 
@@ -66,6 +66,14 @@ def test_one_error_names_all_missing_sources_before_any_write(warehouse, tmp_pat
     assert not Path(warehouse.root).exists()
 
 
+def test_an_empty_file_among_good_ones_fails_the_load(warehouse, tmp_path):
+    folder = write_sources(tmp_path / "in box")
+    Path(folder, "ecommerce/customers").mkdir()
+    Path(folder, "ecommerce/customers/cut off.csv").touch()
+    with pytest.raises(MalformedCsvError, match=r"empty: [^,]*/cut off\.csv\Z"):
+        load_sources(warehouse, folder)
+
+
 def test_a_reload_replaces_all_tables_and_a_failed_one_none(warehouse, tmp_path):
     def load(value: str, **texts: str):
         folder = write_sources(tmp_path / "in", f"id,value\n1,{value}\n", **texts)
