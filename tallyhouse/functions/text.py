@@ -15,7 +15,9 @@ SPACE_SEPARATORS = (
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier. Names come from file headers and may hold anything."""
-    return "`" + name.replace("`", "``") + "`"
+    identifier = "`" + name.replace("`", "``") + "`"
+    # Even between backticks, Spark would expand ${...} from its settings and the environment.
+    return f"IDENTIFIER({literal(identifier)})" if "${" in name else identifier
 
 
 def literal(value: str | int | bool) -> str:

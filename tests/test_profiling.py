@@ -38,6 +38,13 @@ def test_ranges_are_of_untrimmed_text(spark):
     assert rows_of(profiling.profile_columns(tables)) == [("t", "a.`b`", 4, 1, 1, " ", "9", 1, 2)]
 
 
+def test_column_names_are_never_read_as_sql(spark):
+    names = sorted(["${env:HOME}", "it's {x}", "*", "select", "a`) --"])
+    table = text_table(spark, **{name: [name] for name in names})
+    profile = profiling.profile_columns({"t": table})
+    assert rows_of(profile, "column_name", "minimum_value") == [(name, name) for name in names]
+
+
 def test_a_table_wider_than_one_pass_is_profiled_whole(spark):
     table = text_table(spark, **{f"c{number}": [str(number)] for number in range(100)})
     profile = profiling.profile_columns({"t": table})
