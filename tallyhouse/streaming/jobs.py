@@ -60,19 +60,11 @@ class StreamJob(ABC):
         return self.result()
 
 
-class _AppendingJob(StreamJob):
-    """Appends text rows through Spark's own file sink, whose log makes each batch count once."""
+class ItemFileIngest(StreamJob):
+    """Load the records of delivered item files, and quarantine the files that cannot be read.
 
-    def _append(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
-
-    def _appended(self, columns: list[str]) -> DataFrame:
-        schema = ", ".join(f"{name} STRING" for name in columns)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
-
-
-class ItemFileIngest(_AppendingJob):
-    """Load the records of delivered item files, and quarantine the files that cannot be read."""
+    Both go through Spark's own file sink, whose log makes each batch count once.
+    """
 
     name = "item_files"
     _columns = list(COLUMNS["order_items"])
@@ -87,7 +79,8 @@ class ItemFileIngest(_AppendingJob):
             "IF(problem IS NULL, 'loaded', 'quarantined') AS outcome",
             keep_unreadable=True,
         )
-        return self._append(rows).partitionBy("outcome")
+        sink = rows.writeStream.format("parquet").partitionBy("outcome")
+        return sink.option("path", f"{self.folder}/rows")
 
     def result(self) -> DataFrame:
         return self._with_outcome("loaded", [*self._columns, SOURCE_FILE])
@@ -97,20 +90,36 @@ class ItemFileIngest(_AppendingJob):
         return self._with_outcome("quarantined", [SOURCE_FILE, "problem"])
 
     def _with_outcome(self, outcome: str, columns: list[str]) -> DataFrame:
-        return self._appended([*columns, "outcome"]).where(f"outcome = '{outcome}'").drop("outcome")
+        schema = ", ".join(f"{name} STRING" for name in [*columns, "outcome"])
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+        return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
-class PaymentDeduplication(_AppendingJob):
-    """Pass on each distinct payment row once, however long after it a copy arrives."""
+class PaymentDeduplication(StreamJob):
+    """Pass on each distinct payment row once, however long after it a copy arrives.
+
+    A stream's `dropDuplicates` would shuffle every copy of a row to the same task. An aggregate
+    merges copies before the shuffle; a row is new if the only batch that has held it is this one.
+    """
 
     name = "distinct_payments"
-    _columns = list(COLUMNS["order_payments"])
+    _payments = StreamTable("payments")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        return self._append(feed.raw("order_payments").select(self._columns).dropDuplicates())
+        columns = list(COLUMNS["order_payments"])
+        first_sightings = (
+            feed.raw("order_payments")
+            # In a stream this is the time of the batch, and stays the same when it is replayed.
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(columns)
+            .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+            .where("is_new")
+            .select(columns)
+        )
+        return publish_batches(first_sightings, self.store, self._payments.write)
 
     def result(self) -> DataFrame:
-        return self._appended(self._columns)
+        return self._payments.read(self.store.current())
 
 
 class OrderUpsert(StreamJob):
