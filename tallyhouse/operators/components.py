@@ -24,9 +24,11 @@ def connected_components(edges: DataFrame, batch_edges: int = MAX_EDGES_PER_BATC
 
     `edges` has two non-null columns of the same type.
     """
-    links = _downward(edges.toDF("a", "b"), "a", "b").distinct()
+    links = materialize(_downward(edges.toDF("a", "b"), "a", "b").distinct())
+    # A batch collapses more the fuller it is, so the edges are not spread thinner than need be.
+    tasks = links.count() // batch_edges + 1
     while True:
-        links = materialize(_collapse_batches(links, batch_edges))
+        links = materialize(_collapse_batches(links.coalesce(tasks), batch_edges))
         if _is_settled(links):
             return links
         links = _small_star(_large_star(links))

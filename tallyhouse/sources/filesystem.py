@@ -68,7 +68,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
-    """Write a small UTF-8 file under a hidden name and rename it, so no reader sees half of it.
+    """Write a small UTF-8 file, as `write_bytes` does."""
+    write_bytes(spark, path, text.encode("utf-8"), replace=replace)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
+    """Write a small file under a hidden name and rename it, so no reader sees half of it.
 
     Raises `FileExistsError` if the file exists, unless `replace` is set.
     """
@@ -76,7 +81,7 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
     pending = _hadoop_class(spark, "fs.Path")(target.getParent(), f".pending-{uuid4().hex}")
     stream = filesystem.create(pending, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if not filesystem.exists(target) and filesystem.rename(pending, target):
