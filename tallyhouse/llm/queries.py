@@ -11,17 +11,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import BytePairCodec
+from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
+from tallyhouse.llm.html_extraction import default_extractor
+from tallyhouse.llm.language import LanguageModel, fit_language_model
 from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.llm.packing import pack_sequences
 from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tallyhouse.llm.simhash import near_duplicate_groups
-from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.token_counts import TokenCounter, count_tokens
+from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from tallyhouse.sources.warehouse import read_table
 
 CONTEXT_TOKENS = 2_048
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+# The documents whose labels a model never sees, so that it can be measured on them.
+_HELD_OUT_FROM_TOXICITY = "crc32(string(doc_id)) % 3 <=> 1"
+_HELD_OUT_FROM_LANGUAGES = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a tokenizer file."""
@@ -31,6 +40,51 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A toxicity model of the documents, learned from the two thirds that are not held out."""
+    return fit_toxicity_model(docs, labels.where(f"NOT ({_HELD_OUT_FROM_TOXICITY})"))
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """A model of the documents' languages, learned from the three quarters not held out."""
+    return fit_language_model(docs.where(f"NOT ({_HELD_OUT_FROM_LANGUAGES})"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into contexts by their token counts.
+
+    Texts that the tokenizer cannot tell apart by their spacing or case form a duplicate cluster.
+    """
+    counter, text = TokenCounter(tokenizer_path(WORD_TOKENIZER, tokenizer_dir)), whole_text("text")
+    sized = docs.select(
+        "doc_id",
+        "source",
+        F.xxhash64(counter.normalised(text)).alias("cluster_id"),
+        counter.count(text).alias("n_tokens"),
+    )
+    return pack_sequences(sized, CONTEXT_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, whether that is 0.7 or more, and the evidence."""
+    docs = read_table(spark, data_dir, "documents")
+    verdict = toxicity_model(docs, read_table(spark, data_dir, "labels")).judge()
+    return docs.select("doc_id", verdict.alias("verdict")).selectExpr(
+        "doc_id",
+        f"{_HELD_OUT_FROM_TOXICITY} AS held_out",
+        "verdict.score",
+        f"int(verdict.score >= {THRESHOLD}D) AS predicted",
+        "verdict.evidence",
+    )
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document goes, in sequences that hold no source or text twice."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of each whose vec_id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -62,6 +116,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    text = default_extractor(spark).main_text().alias("text")
+    texts = read_table(spark, data_dir, "pages").select("page_id", "url", text)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +143,17 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and its score; `und` if it has no letter."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", language_model(docs).predict().alias("prediction")).selectExpr(
+        "doc_id",
+        f"{_HELD_OUT_FROM_LANGUAGES} AS held_out",
+        "prediction.lang AS lang_pred",
+        "prediction.score",
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -128,15 +128,21 @@ def redact_secrets(
     *,
     rules: Sequence[Rule] = RULES,
     placeholder: str = PLACEHOLDER,
+    length: str | None = None,
 ) -> DataFrame:
     """All rows and columns of `docs`, with each secret in the text replaced by the placeholder.
 
     Overlapping secrets become one placeholder. Texts without secrets, and null, stay as they are.
+    `length` may name a column of text lengths, which is corrected where the text changes.
     """
     spans = free_name(docs, "secrets")
     scanned = find_secrets(docs, key, text, rules=rules, output=spans)
-    redacted = F.when(F.size(spans) > 0, _without(named(text), F.col(spans), placeholder))
-    return scanned.withColumn(text, redacted.otherwise(named(text))).drop(spans)
+    changes = {text: _without(named(text), F.col(spans), placeholder)}
+    if length:
+        changes[length] = F.length(named(text))
+    for name, value in changes.items():
+        scanned = scanned.withColumn(name, F.when(F.size(spans) > 0, value).otherwise(named(name)))
+    return scanned.drop(spans)
 
 
 def _candidates(
