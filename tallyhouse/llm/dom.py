@@ -56,6 +56,7 @@ _KIND_OF_TAG = {tag: _KIND[name] for name, tags in _KINDS.items() for tag in tag
 _HINT = {name: 1 << number for number, name in enumerate(_HINTS)}
 _HINT_OF_WORD = {word: _HINT[name] for name, words in _HINTS.items() for word in words.split()}
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
+_TAG_START = re.compile("<[A-Za-z/!]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -134,7 +135,7 @@ class Forest:
 class _TreeBuilder(HTMLParser):
     """Appends (text, parent, depth, kind, hints, linked characters, tags) for each node of a page.
 
-    Missing end tags are implied and stray ones ignored, so any text is some tree.
+    Missing end tags are implied, and stray or cut-off tags ignored, so any text is some tree.
     """
 
     def __init__(self, nodes: list[tuple]) -> None:
@@ -149,7 +150,9 @@ class _TreeBuilder(HTMLParser):
 
     def read(self, html: str) -> None:
         # The standard parser rejects some marked sections, which to a browser are comments.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!_"))
+        html = html.removeprefix("\ufeff").replace("<![", "<!_")
+        cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+        self.feed(html[: cut_off.start()] if cut_off else html)
         self.close()
         self._end_text()
 
@@ -161,12 +164,12 @@ class _TreeBuilder(HTMLParser):
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 unseen = tag not in ("html", "body")
         kind = _KIND_OF_TAG.get(tag)
-        if kind and not self._open[-1][2]:
-            self._end_text()
+        if kind and (not self._open[-1][2] or self._open[-1][0] in _KIND_OF_TAG):
             self._end_implied(tag)
         _, block, inside_unseen = self._open[-1]
         unseen |= inside_unseen
         if kind and not unseen:
+            self._end_text()
             self._nodes.append(("", block, self._nodes[block][2] + 1, kind, hints, 0, 1))
             block = len(self._nodes) - 1
         elif not unseen:
