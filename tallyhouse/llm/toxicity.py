@@ -36,7 +36,7 @@ _OTHER_WORDS = "<other>"
 # The likelihood-ratio statistic that a term must reach; 10.83 is a chance of one in a thousand.
 _MIN_EVIDENCE = 10.83
 # How many times as common a term must be in toxic texts as in clean ones.
-_MIN_LIFT = 8
+_MIN_LIFT = 25
 _NEAREST_DISTANCE = 0.02
 _VERDICT = "score double, evidence array<struct<example: long, cosine: double, toxic: double>>"
 _EVIDENCE = pa.struct({"example": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()})
