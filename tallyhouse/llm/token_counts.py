@@ -108,18 +108,18 @@ class TokenCounter:
         return lambda text: tokenizer.encode(text, add_special_tokens=False)
 
     def _count_batch(self, texts: pa.Array) -> pa.Array:
-        """Where counts add up over words, a worker encodes a word once and remembers its count."""
+        """Where counts add up over words, a worker remembers those of the words it meets first."""
         encode, known = self._encode, self._word_counts
         if not self._by_word:
             return pa.array([len(encode(text)) for text in texts.to_pylist()], pa.int64())
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         counts = []
         for word in words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False):
             if (tokens := known.get(word)) is None:
-                tokens = known[word] = len(encode(word.decode()))
+                tokens = len(encode(word.decode()))
+                if len(known) < _MAX_REMEMBERED_WORDS:
+                    known[word] = tokens
             counts.append(tokens)
         running = offsets_of(np.array(counts, np.int64)[words.indices.to_numpy()])
         return pa.array(np.diff(running[offsets_of(split.value_lengths().to_numpy())]))
