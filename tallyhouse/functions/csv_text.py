@@ -6,6 +6,7 @@ is null whether quoted or not. Every quantifier is possessive, so matching takes
 constant stack however long the text is.
 """
 
+import re
 from dataclasses import dataclass
 
 from tallyhouse.functions.text import literal
@@ -55,5 +56,31 @@ class Dialect:
             f"""THEN replace(substr({field}, 2, length({field}) - 2), '""', '"') ELSE {field} END"""
         )
 
+    def first_record(self, lines: str) -> list[str] | None:
+        """The values of the first record in some whole lines.
+
+        None if the record goes on beyond them, and no values if it has a misplaced quote.
+        """
+        field = rf'{_QUOTED_FIELD}|(?:[^"{self._separator}\r\n]|{_LONE_CR})*+'
+        leading = rf"(?:(?:{field}){self._separator})*+"
+        text = re.sub(r"\A(?:\r?\n)+", "", lines)
+        if record := re.match(rf"({leading}(?:{field}))\r?\n", text):
+            fields = re.findall(rf"({field}){self._separator}", record[1] + self.delimiter)
+            return [one[1:-1].replace('""', '"') if one[:1] == '"' else one for one in fields]
+        return None if not text or re.fullmatch(rf'{leading}"(?:[^"]++|"")*+', text) else []
+
+    def first_line_pattern(self, values: list[str]) -> str:
+        """A pattern for the first line of a record of exactly these values, quoted or not."""
+        fields = []
+        for value in values:
+            line, goes_on, _ = value.partition("\n")
+            spelt = "".join(rf"\x{{{ord(one):x}}}" for one in line.replace('"', '""'))
+            if goes_on:
+                fields.append(f'"{spelt}')
+                break
+            needs_quotes = '"' in value or self.delimiter in value
+            fields.append(f'"{spelt}"' if needs_quotes else f'(?:{spelt}|"{spelt}")')
+        return rf"\A{self._separator.join(fields)}\r?\z"
+
 
 COMMA = Dialect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lineage import LOADED_AT
 from tallyhouse.marketplace.schema import SOURCES
 from tallyhouse.session import concurrently, error_summary
-from tallyhouse.sources.csv_files import CsvSource, fingerprint, locate, read_csv
+from tallyhouse.sources.csv_files import CsvSource, fingerprint, locate, read_files
 from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -45,14 +45,14 @@ def load_sources(
     """Replace all raw tables by the content of their source files.
 
     Every row gets its file's path below `source_folder`, and one load time shared by all tables.
-    Missing sources and empty files raise `MissingSourcesError` and `MalformedCsvError` before
-    anything is written, and any other bad file raises `LoadError`. Readers then go on seeing the
-    previous load. With `skip_unchanged`, the current load is returned if it was made from the very
-    same files.
+    Every matching file is loaded or named in an error. Missing or ambiguous sources and empty or
+    hidden files are refused before anything is written, and any other bad file raises `LoadError`.
+    Readers then go on seeing the previous load. With `skip_unchanged`, the current load is returned
+    if it was made from the very same files.
     """
     spark = warehouse.spark
-    patterns = locate(spark, source_folder, sources)
-    files = fingerprint(spark, source_folder, list(chain.from_iterable(patterns.values())))
+    listed = locate(spark, source_folder, sources)
+    files = fingerprint(spark, source_folder, chain.from_iterable(listed.values()))
     previous = warehouse.raw.latest() if skip_unchanged else None
     if previous and previous.properties.get("files") == files:
         return Load.of(previous)
@@ -63,7 +63,7 @@ def load_sources(
         def load_table(source: CsvSource) -> tuple[str, int]:
             written = Observation()
             try:
-                rows = read_csv(spark, source_folder, patterns[source.table], source.dialect)
+                rows = read_files(spark, source_folder, listed[source.table], source.dialect)
                 stamped = rows.withColumn(LOADED_AT, loaded_at)
                 draft.write(source.table, stamped.observe(written, F.count("*").alias("rows")))
             except Exception as error:

@@ -1,14 +1,28 @@
 """Keep a checksum manifest of the delivered CSV files, in the format that `sha256sum` reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import ranked
 from tallyhouse.sources.digests import digest_folder
+from tallyhouse.sources.filesystem import escape_glob, exists
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 MANIFEST = "manifest"
 
+# As in `sha256sum`, a line whose path holds a line feed starts with a backslash and is escaped.
+_LINE = r"""IF(contains(file_path, '\n'),
+    '\\' || sha256 || '  ' || replace(replace(file_path, '\\', '\\\\'), '\n', '\\n'),
+    sha256 || '  ' || file_path)"""
+_LISTED_PATH = r"""IF(startswith(value, '\\'),
+    array_join(transform(split(substr(value, 68), r'\\\\'), s -> replace(s, '\\n', '\n')), '\\'),
+    substr(value, 67))"""
+
+
+class BadManifestError(ValueError):
+    """A manifest is absent, or is not a list of distinct files with their digests."""
+
 
 def write_manifest(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
     """Replace the manifest, and return its `position`, `file_path` and `sha256`.
@@ -18,10 +32,10 @@ def write_manifest(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
     order of their names.
     """
     # Sorting samples its input first, which would hash every file twice.
-    digests = materialize(_digests(warehouse, files))
+    digests = materialize(_digests(warehouse.spark, files))
     entries = ranked(digests, ["file_path"]).select("position", "file_path", "sha256")
     with warehouse.store(MANIFEST).publishing() as draft:
-        lines = entries.orderBy("position").selectExpr("sha256 || '  ' || file_path AS value")
+        lines = entries.orderBy("position").selectExpr(f"{_LINE} AS value")
         draft.write(MANIFEST, lines, "text")
     return entries
 
@@ -32,23 +46,39 @@ def manifest_folder(warehouse: Warehouse) -> str:
     return folder
 
 
-def verify_manifest(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
-    """Each `file_path` whose `change` since the manifest is `added`, `removed` or `changed`."""
-    lines = warehouse.store(MANIFEST).current().read(MANIFEST)
-    listed = lines.selectExpr("split(value, '  ', 2) AS parts").selectExpr(
-        "parts[1] AS file_path", "parts[0] AS listed"
+def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
+    """The `file_path` and `sha256` of each line of a manifest's text file or folder of parts."""
+    if not exists(spark, manifest):
+        raise BadManifestError(f"There is no manifest at {manifest}")
+    entries = spark.read.text(escape_glob(manifest), lineSep="\n").selectExpr(
+        f"{_LISTED_PATH} AS file_path",
+        r"regexp_extract(value, r'(?s)\A\\?([0-9a-f]{64})  .', 1) AS sha256",
+        "value",
     )
-    change = """CASE WHEN listed IS NULL THEN 'added' WHEN sha256 IS NULL THEN 'removed'
-        ELSE 'changed' END"""
+    repeated = entries.groupBy("file_path").count().where("count > 1").select("file_path")
+    if fault := entries.where("sha256 = ''").select("value").union(repeated).first():
+        raise BadManifestError(f"{manifest} has a malformed or repeated entry: {fault[0]!r}")
+    return entries.drop("value")
+
+
+def verify_manifest(spark: SparkSession, manifest: str, files: DataFrame | str) -> DataFrame:
+    """Each `file_path` whose `change` since the manifest is `added`, `removed` or `changed`.
+
+    `expected_sha256` and `actual_sha256` are null on the side that lacks the file.
+    """
+    listed = read_manifest(spark, manifest).toDF("file_path", "expected_sha256")
+    found = _digests(spark, files).toDF("file_path", "actual_sha256")
+    change = """CASE WHEN expected_sha256 IS NULL THEN 'added'
+        WHEN actual_sha256 IS NULL THEN 'removed' ELSE 'changed' END AS change"""
     return (
-        listed.join(_digests(warehouse, files), "file_path", "full")
-        .where("listed IS DISTINCT FROM sha256")
-        .selectExpr("file_path", f"{change} AS change")
+        listed.join(found, "file_path", "full")
+        .where("expected_sha256 IS DISTINCT FROM actual_sha256")
+        .select("file_path", F.expr(change), "expected_sha256", "actual_sha256")
     )
 
 
-def _digests(warehouse: Warehouse, files: DataFrame | str) -> DataFrame:
+def _digests(spark: SparkSession, files: DataFrame | str) -> DataFrame:
     if not isinstance(files, DataFrame):
-        return digest_folder(warehouse.spark, files, "*.csv")
+        return digest_folder(spark, files, ".csv")
     csv_files = files.where("endswith(file_path, '.csv')")
     return csv_files.selectExpr("file_path", "sha2(file_text, 256) AS sha256")

@@ -171,7 +171,7 @@ def source_stem(table: str) -> str:
 def _source(table: str) -> CsvSource:
     stem = source_stem(table)
     exported = f"{stem.removesuffix(table)}*_{table}_dataset.csv"
-    return CsvSource(table, (f"{stem}.csv", f"{stem}/*.csv", exported))
+    return CsvSource(table, (f"{stem}.csv", f"{stem}/*.csv", exported), one_place=True)
 
 
 SOURCES = [_source(table) for table in COLUMNS]

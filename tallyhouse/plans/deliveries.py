@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lineage import LINEAGE, LOADED_AT, SOURCE_FILE, source_columns
 from tallyhouse.functions.text import literal
 from tallyhouse.jobs.deliveries import MERGED_ORDERS, SKIPPED_FILES, load_drops, merge_order_files
-from tallyhouse.jobs.manifest import write_manifest
+from tallyhouse.jobs.manifest import manifest_folder, verify_manifest, write_manifest
 from tallyhouse.marketplace.schema import COLUMNS, DELIVERY_SOURCES, current
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.landed import explode_records, parse_files, read_landed
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse, read_raw
+from tallyhouse.sources.warehouse import Warehouse, read_raw, read_table
 
 DELIVERED_REVIEWS = "delivered_reviews"
 
@@ -25,6 +25,17 @@ def source_manifest(
     return write_manifest(Warehouse.at(spark, warehouse_dir), read_landed(spark, data_dir))
 
 
+def manifest_verification(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the manifest of the delivered files, and publish how a later scan of them differs."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    write_manifest(warehouse, read_landed(spark, data_dir))
+    rescanned = read_table(spark, data_dir, "rescanned_files")
+    changes = verify_manifest(spark, manifest_folder(warehouse), rescanned)
+    return warehouse.publish("manifest_changes", changes)
+
+
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file that feeds a source can be read, with its size or the reason why not."""
     return parse_files(read_landed(spark, data_dir).where("source_name IS NOT NULL")).selectExpr(

@@ -1,7 +1,9 @@
 """Create a Spark session, run independent jobs side by side in it, and explain their errors."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 12
 _CANCEL_EVERY_SECONDS = 0.25
+_DEFAULTS_LOCK = Lock()
+_defaults_in_use: list[tuple[int, str]] = []
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,6 +44,33 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which they can be changed without affecting others."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, a setting that the caller has not made has this value.
+
+    Blocks may overlap in different threads; the setting is withdrawn when the last one ends.
+    """
+    key = id(spark), name
+    with _DEFAULTS_LOCK:
+        applies = key in _defaults_in_use or spark.conf.get(name, None) is None
+        if applies:
+            spark.conf.set(name, value)
+            _defaults_in_use.append(key)
+    try:
+        yield
+    finally:
+        with _DEFAULTS_LOCK:
+            if applies:
+                _defaults_in_use.remove(key)
+                if key not in _defaults_in_use:
+                    spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

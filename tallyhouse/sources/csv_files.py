@@ -2,26 +2,29 @@
 
 Spark's CSV reader can split a file only when records are single lines. In multi-line mode it
 reads each file in one task, turns quoted CRLF into LF and lets an unclosed quote swallow the rest
-of the file. So it is given the files whose lines are all plain records. Other files are read as
-lines, also in parallel, and the lines of each record are put back together by counting quotes.
+of the file. So it is given the files whose lines are all plain records, as found by the pass that
+checks every file's header. Other files are read as lines, also in parallel, and the lines of each
+record are put back together by counting quotes.
 """
 
-import csv
-from collections.abc import Sequence
+import hashlib
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.csv_text import COMMA, Dialect
 from tallyhouse.functions.lineage import LINEAGE, SOURCE_FILE
 from tallyhouse.functions.text import literal
 from tallyhouse.sources import filesystem
+from tallyhouse.sources.filesystem import ListedFile
 from tallyhouse.sources.scratch import materialize
 
-_MAX_HEADER_LINES = 32
 _LINES_PER_SEGMENT = 2**16
 _SEGMENT = ["segment", "file", "block"]
 _NOT_EMPTY = r"line NOT IN ('', '\r')"
@@ -32,53 +35,67 @@ class MissingSourcesError(FileNotFoundError):
     """One or more sources have no file."""
 
 
+class AmbiguousSourcesError(ValueError):
+    """A source was found in more than one of the places where it may be."""
+
+
 class MalformedCsvError(ValueError):
-    """A file has no usable header."""
+    """A file has no usable header, or a name under which it cannot be read."""
 
 
 @dataclass(frozen=True)
 class CsvSource:
-    """The files that feed one table: all that match any of the glob patterns, below a folder."""
+    """The files that feed one table: all that match any of the glob patterns, below a folder.
+
+    With `one_place` the patterns are alternatives. What they match must then be a single file, or
+    the content of a single folder that is named after the table.
+    """
 
     table: str
     patterns: tuple[str, ...]
     dialect: Dialect = COMMA
-
-
-def locate(spark: SparkSession, folder: str, sources: Sequence[CsvSource]) -> dict[str, list[str]]:
-    """The patterns that match files, per table. One error names all sources that have none."""
-    root = filesystem.escape_glob(folder)
-    found = {
-        source.table: [
-            pattern
-            for pattern in source.patterns
-            if filesystem.has_match(spark, f"{root}/{pattern}")
-        ]
-        for source in sources
-    }
-    absent = [
-        f"{source.table} ({' or '.join(source.patterns)})"
-        for source in sources
-        if not found[source.table]
-    ]
+    one_place: bool = False
+
+
+def locate(
+    spark: SparkSession, folder: str, sources: Sequence[CsvSource]
+) -> dict[str, list[ListedFile]]:
+    """The files of each table. One error names all sources that have none, or are ambiguous."""
+    found = {source.table: list_files(spark, folder, source.patterns) for source in sources}
+    absent, ambiguous = [], []
+    for source in sources:
+        paths = [PurePosixPath(file.path) for file in found[source.table]]
+        places = {str(path.parent if path.parent.name == source.table else path) for path in paths}
+        if not places:
+            absent.append(f"{source.table} ({' or '.join(source.patterns)})")
+        elif source.one_place and len(places) > 1:
+            ambiguous.append(f"{source.table} ({' and '.join(sorted(places))})")
     if absent:
         raise MissingSourcesError(f"{folder} has no file for: {'; '.join(absent)}")
+    if ambiguous:
+        raise AmbiguousSourcesError(f"{folder} has rival files for: {'; '.join(ambiguous)}")
     return found
 
 
-def fingerprint(spark: SparkSession, folder: str, patterns: Sequence[str]) -> str:
-    """A value, from the listing alone, that changes when a file is added, removed or rewritten.
+def list_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> list[ListedFile]:
+    """The files that match any of the patterns, in order of path.
 
-    Raises `MalformedCsvError` for files of zero bytes, which every Spark scan would pass over.
+    Raises `MalformedCsvError` for files that a Spark scan would pass over without a word: those of
+    zero bytes, and those whose name starts with a dot or an underscore.
     """
-    files = spark.read.load(_globs(folder, patterns), format="binaryFile")
-    total = "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(20)))"
-    [(digest, scanned)] = files.selectExpr(total, "count(DISTINCT path)").collect()
-    listed = {unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()}
-    if scanned < len(listed):
-        empty = listed.difference(row.path for row in files.select("path").toLocalIterator())
-        raise MalformedCsvError(f"Source files are empty: {', '.join(sorted(empty))}")
-    return str(digest)
+    matches = (filesystem.match_files(spark, folder, pattern) for pattern in patterns)
+    files = sorted(set().union(*matches))
+    if empty := [file.path for file in files if not file.size]:
+        raise MalformedCsvError(f"Source files are empty: {', '.join(empty)}")
+    if hidden := [file.path for file in files if file.is_hidden]:
+        raise MalformedCsvError(f"Rename or move the hidden source files: {', '.join(hidden)}")
+    return files
+
+
+def fingerprint(spark: SparkSession, folder: str, files: Iterable[ListedFile]) -> str:
+    """A value that changes when a file is added, removed or rewritten."""
+    listing = [filesystem.qualified(spark, folder), *sorted(map(tuple, files))]
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 
 def relative_path_sql(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
@@ -91,42 +108,85 @@ def relative_path_sql(spark: SparkSession, folder: str, uri: str = "_metadata.fi
 def read_csv(
     spark: SparkSession, folder: str, patterns: Sequence[str], dialect: Dialect = COMMA
 ) -> DataFrame:
-    """The records of the matching files: a text column per header name, and `_source_file`.
+    """The records of the files that match any of the patterns; see `read_files`."""
+    return read_files(spark, folder, list_files(spark, folder, patterns), dialect)
+
+
+def read_files(
+    spark: SparkSession, folder: str, files: Sequence[ListedFile], dialect: Dialect = COMMA
+) -> DataFrame:
+    """The records of listed files: a text column per header name, and `_source_file`.
 
-    All files must have the same header. A bad header raises here; a record with misplaced quotes
-    or the wrong number of fields raises when the rows are computed.
+    Every file must start with exactly the header of the first, or `MalformedCsvError` names it. A
+    record with misplaced quotes or the wrong number of fields raises, at the latest, when the rows
+    are computed.
     """
-    globs = _globs(folder, patterns)
-    source_file = relative_path_sql(spark, folder)
-    lines = spark.read.text(globs, lineSep="\n").selectExpr(
-        f"{source_file} AS file", "_metadata.file_block_start AS block", "value AS line"
-    )
-    header = _read_header(lines, dialect, ", ".join(patterns))
-    if lines.where(f"NOT ({_plain_record_sql(dialect)})").isEmpty():
+    paths = [file.path for file in files]
+    if not paths:
+        raise MissingSourcesError(f"{folder} has no matching file")
+    header = _read_header(_lines(spark, folder, paths[:1]), dialect, paths[0])
+    routes = _choose_parsers(_lines(spark, folder, paths), header, dialect)
+    if refused := [path for path in paths if routes.get(path) is None]:
+        raise MalformedCsvError(f"These files lack the header {header}: {', '.join(refused)}")
+
+    parts = []
+    if plain := [path for path in paths if routes[path] == "plain"]:
         records = spark.read.csv(
-            globs,
+            _globs(folder, plain),
             schema=StructType([StructField(name, StringType()) for name in header]),
             sep=dialect.delimiter,
             escape='"',
             header=True,
-            enforceSchema=False,
             mode="FAILFAST",
         )
-        return records.selectExpr("*", f"{source_file} AS {SOURCE_FILE}")
-    return _split_records(_assemble_records(lines, dialect), header, dialect)
+        source_file = f"{relative_path_sql(spark, folder)} AS {SOURCE_FILE}"
+        parts.append(records.selectExpr("*", source_file))
+    if others := [path for path in paths if routes[path] == "lines"]:
+        records = _assemble_records(_lines(spark, folder, others), dialect)
+        parts.append(_split_records(records, header, dialect))
+    return union_all(parts)
 
 
-def _globs(folder: str, patterns: Sequence[str]) -> list[str]:
-    return [f"{filesystem.escape_glob(folder)}/{pattern}" for pattern in patterns]
+def _globs(folder: str, paths: Sequence[str]) -> list[str]:
+    return [filesystem.escape_glob(f"{folder}/{path}") for path in paths]
+
+
+def _lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(_globs(folder, paths), lineSep="\n").selectExpr(
+        f"{relative_path_sql(spark, folder)} AS file",
+        "_metadata.file_block_start AS block",
+        "value AS line",
+    )
+
+
+def _choose_parsers(lines: DataFrame, header: list[str], dialect: Dialect) -> dict[str, str | None]:
+    """For each file with a record: `plain` or `lines`, or None if its header is another.
+
+    Of a header that spans lines only the first is seen here; `_split_records` compares the rest.
+    """
+    starts_header = literal(dialect.first_line_pattern(header))
+    blocks = (
+        lines.where(_NOT_EMPTY)
+        .selectExpr("*", "monotonically_increasing_id() AS number")
+        .groupBy("file", "block")
+        .agg(
+            F.expr(f"bool_and({_plain_record_sql(dialect)}) AS plain"),
+            F.expr(f"min(number) <=> min(IF(line RLIKE {starts_header}, number, NULL)) AS headed"),
+        )
+    )
+    route = "IF(min_by(headed, block), IF(bool_and(plain), 'plain', 'lines'), NULL)"
+    return dict(blocks.groupBy("file").agg(F.expr(route)).collect())
 
 
 def _read_header(lines: DataFrame, dialect: Dialect, source: str) -> list[str]:
-    head = lines.where(f"block = 0 AND {_NOT_EMPTY}").selectExpr("line").head(_MAX_HEADER_LINES)
-    reader = csv.reader((row.line + "\n" for row in head), delimiter=dialect.delimiter, strict=True)
-    try:
-        header = next(reader)
-    except (StopIteration, csv.Error) as error:
-        raise MalformedCsvError(f"{source} does not start with a readable header") from error
+    """The names in the first record of one file, read until its quotes balance."""
+    wanted, header = 8, None
+    while header is None:
+        head = [row.line for row in lines.select("line").head(wanted)]
+        header = dialect.first_record("".join(f"{line}\n" for line in head))
+        if header == [] or header is None and len(head) < wanted:
+            raise MalformedCsvError(f"{source} does not start with a readable header")
+        wanted *= 16
     # Spark cannot store two columns whose names differ only in case.
     names = [name.lower() for name in (*header, *LINEAGE)]
     if "" in names or len(set(names)) < len(names):
@@ -135,13 +195,13 @@ def _read_header(lines: DataFrame, dialect: Dialect, source: str) -> list[str]:
 
 
 def _plain_record_sql(dialect: Dialect) -> str:
-    """Whether a line is empty, or a whole record that Spark's line-based reader gets right.
+    """Whether a line is a whole record that Spark's line-based reader gets right.
 
     That reader ends a record at a lone CR, skips lines of white space and gives NUL a meaning.
     """
     return (
-        rf"NOT {_NOT_EMPTY} OR (line RLIKE r'\A[\t-\f ]*+[^\x00- ][^\x00\r]*+\r?\z' "
-        f"AND is_valid_utf8(line) AND {dialect.well_quoted_sql(_WITHOUT_CR)})"
+        r"line RLIKE r'\A[\t-\f ]*+[^\x00- ][^\x00\r]*+\r?\z' "
+        f"AND is_valid_utf8(line) AND {dialect.well_quoted_sql(_WITHOUT_CR)}"
     )
 
 
@@ -157,10 +217,11 @@ def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     well_quoted = dialect.well_quoted_sql(f"concat({opening}, line, {closing})")
     sound = f"is_valid_utf8(line) AND {well_quoted}"
     checked = f"IF({sound}, line, {_fail_sql('a stray quote or invalid UTF-8')})"
-    placed = _count_toggles(lines).withColumn("line", F.expr(checked))
+    whole, tangled = (part.withColumn("line", F.expr(checked)) for part in _count_toggles(lines))
+    placed = materialize(tangled)
 
     stands_alone = "toggle = 0 AND toggles % 2 = 0"
-    single_lines = placed.where(stands_alone).select("file", "is_header", "line")
+    single_lines = whole.unionByName(placed.where(stands_alone)).select("file", "is_header", "line")
     joined_lines = (
         placed.where(f"NOT ({stands_alone})")
         .groupBy("file", F.expr("(toggles + 1) DIV 2"))
@@ -173,12 +234,14 @@ def _assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return single_lines.unionByName(joined_lines)
 
 
-def _count_toggles(lines: DataFrame) -> DataFrame:
+def _count_toggles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add each line's `number`, `toggle`, the file's `toggles` up to it, and `is_header`.
 
     A line with an odd number of quotes toggles between outside and inside a field. Toggles are
     summed per segment of a file and then within each segment, so no task needs a whole file. The
     lines are stored first, because Spark may cut a file differently each time it plans a scan.
+
+    Gives the segments in which every line is a whole record, which need no sorting, and the rest.
     """
     numbered = materialize(
         lines.selectExpr(
@@ -205,16 +268,18 @@ def _count_toggles(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *_SEGMENT,
             f"IF(in_file % 2 = 0, nvl(before, 0), {_fail_sql('an unclosed quote')}) AS before",
+            "toggles > 0 OR nvl(before, 0) % 2 = 1 AS tangled",
             "IF(started = 0, first_number, NULL) AS header_number",
         )
     )
     in_segment = Window.partitionBy(_SEGMENT).orderBy("number")
     so_far = in_segment.rowsBetween(Window.unboundedPreceding, 0)
-    return numbered.join(segments, _SEGMENT).withColumns(
-        {
-            "is_header": F.expr("number <=> header_number"),
-            "toggles": F.col("before") + F.sum("toggle").over(so_far),
-        }
+    placed = numbered.join(materialize(segments), _SEGMENT)
+    placed = placed.withColumn("is_header", F.expr("number <=> header_number"))
+    toggles = F.col("before") + F.sum("toggle").over(so_far)
+    return (
+        placed.where("NOT tangled").withColumn("toggles", F.col("before")),
+        placed.where("tangled").withColumn("toggles", toggles),
     )
 
 

@@ -1,61 +1,94 @@
-"""SHA-256 digests of the files in a folder."""
+"""SHA-256 digests of the files in a folder.
+
+Every file is read through the session's own storage settings, so its size and name decide only
+where it is hashed, never whether it can be.
+"""
 
 import hashlib
+from codecs import BOM_UTF8
 from collections.abc import Iterator
-from string import punctuation
-from urllib.parse import quote
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.frames import literal_rows
+from tallyhouse.frames import literal_rows, union_all
+from tallyhouse.session import concurrently, copy_session
 from tallyhouse.sources.csv_files import relative_path_sql
-from tallyhouse.sources.filesystem import escape_glob
+from tallyhouse.sources.filesystem import escape_glob, file_digest, match_files
+from tallyhouse.sources.scratch import materialize
 
 MAX_BYTES_IN_MEMORY = 64 * 2**20
+
 _DIGEST_OF_NOTHING = hashlib.sha256().hexdigest()
+_SCHEMA = "file_path STRING, sha256 STRING"
+_LARGER_THAN_ANY_FILE = 2**50
 
 
 def digest_folder(
-    spark: SparkSession, folder: str, name_glob: str, max_bytes_in_memory: int = MAX_BYTES_IN_MEMORY
+    spark: SparkSession, folder: str, suffix: str, max_bytes_in_memory: int = MAX_BYTES_IN_MEMORY
 ) -> DataFrame:
-    """`file_path` below the folder and `sha256` of each file whose name matches, at any depth.
+    """`file_path` below the folder and `sha256` of each file with the suffix, at any depth.
 
-    Small files are hashed as Spark values and larger ones as streams, so size is no limit. As in
-    every Spark listing, names that start with a dot or an underscore are hidden.
+    Small files are hashed as Spark values, and larger ones as streams in a task each. No Spark
+    reader opens an empty file or a name that starts with a dot or an underscore, so those are
+    taken from the listing, and hashed by the calling process.
     """
-    files = spark.read.load(
-        escape_glob(folder), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob
-    )
+    empty, hidden, roots = [], [], {escape_glob(folder)}
+    for file in match_files(spark, folder):
+        if not file.path.endswith(suffix):
+            continue
+        if not file.size:
+            empty.append((file.path, _DIGEST_OF_NOTHING))
+        elif file.is_hidden:
+            hidden.append(file.path)
+        elif any(name.startswith(("_", ".")) for name in file.path.split("/")):
+            # Spark does not enter a hidden folder, but reads a file in it if given the path.
+            roots.add(escape_glob(f"{folder}/{file.path}"))
+    digests = concurrently(spark, lambda path: file_digest(spark, f"{folder}/{path}"), hidden)
+
+    listing = {"recursiveFileLookup": True, "pathGlobFilter": f"*{escape_glob(suffix)}"}
     file_path = f"{relative_path_sql(spark, folder)} AS file_path"
-    small = files.where(f"length <= {max_bytes_in_memory}")
-    large = files.where(f"length > {max_bytes_in_memory}")
-    digests = small.selectExpr(file_path, "sha2(content, 256) AS sha256").unionByName(
-        _digest_streams(large.selectExpr(file_path, "_metadata.file_path AS uri"))
-    )
-    # A scan skips files of zero bytes, but the listing behind it has them.
-    uris = [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    listing = literal_rows(spark, uris, "uri STRING")
-    return (
-        listing.selectExpr(f"{relative_path_sql(spark, folder, 'uri')} AS file_path")
-        .join(digests, "file_path", "left")
-        .fillna({"sha256": _DIGEST_OF_NOTHING})
-    )
-
-
-def _digest_streams(files: DataFrame) -> DataFrame:
+    small = spark.read.load(sorted(roots), format="binaryFile", **listing)
+    small = small.where(f"length BETWEEN 1 AND {max_bytes_in_memory}")
+    large = _without_splitting(spark).read.text(sorted(roots), lineSep="\n", **listing)
+    large = large.where(f"_metadata.file_size > {max_bytes_in_memory}")
+    parts = [
+        literal_rows(spark, [*empty, *zip(hidden, digests, strict=True)], _SCHEMA),
+        small.selectExpr(file_path, "sha2(content, 256) AS sha256"),
+        _digest_lines(large.selectExpr(file_path, "_metadata.file_size", "binary(value)")),
+    ]
+    return union_all(parts).distinct()
+
+
+def _without_splitting(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with all its settings, in which each file is read by one task."""
+    session = copy_session(spark)
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", _LARGER_THAN_ANY_FILE)
+    return session
+
+
+def _digest_lines(lines: DataFrame) -> DataFrame:
+    """Hash files that arrive line by line, as their path, their size and the line's bytes.
+
+    The text reader drops a byte order mark and does not say whether the last line was ended. So
+    each file is hashed with and without the mark, and its size then tells which it was.
+    """
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        for batch in batches:
-            for file in batch.to_pylist():
-                uri = quote(file["uri"], safe=punctuation).replace("s3a://", "s3://", 1)
-                storage, path = FileSystem.from_uri(uri)
-                state = hashlib.sha256()
-                with storage.open_input_stream(path, compression=None) as stream:
-                    while chunk := stream.read(2**22):
-                        state.update(chunk)
-                row = {"file_path": file["file_path"], "sha256": state.hexdigest()}
-                yield pa.RecordBatch.from_pylist([row])
-
-    return files.mapInArrow(digest, "file_path STRING, sha256 STRING")
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for (path, size), file in groupby(rows, itemgetter(0, 1)):
+            states, separator = (hashlib.sha256(), hashlib.sha256(BOM_UTF8)), b""
+            for *_, line in file:
+                size -= len(separator) + len(line)
+                for state in states:
+                    state.update(separator + line)
+                separator = b"\n"
+            marked, ended = divmod(size, len(BOM_UTF8))
+            states[marked].update(b"\n" * ended)
+            yield pa.record_batch({"file_path": [path], "sha256": [states[marked].hexdigest()]})
+
+    # Storing the digests runs the scan in the session that does not split files.
+    return materialize(lines.mapInArrow(digest, _SCHEMA))

@@ -1,12 +1,27 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from typing import ClassVar, NamedTuple, Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """A file by its path below some folder, its size, and when it was last written."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over the file, even when they are given its path."""
+        return self.path.rpartition("/")[2].startswith(("_", "."))
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 
@@ -27,10 +42,38 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a glob pattern."""
-    filesystem, location = _resolve(spark, pattern)
-    return bool(filesystem.globStatus(location))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def match_files(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[ListedFile]:
+    """Whatever their names, the files that match a glob below a folder or lie below a match."""
+    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+
+    def walk(entries: JavaObject) -> Iterator[ListedFile]:
+        for entry in entries:
+            path = entry.getPath()
+            if entry.isDirectory():
+                yield from walk(filesystem.listStatus(path))
+            else:
+                name = path.toString().removeprefix(prefix)
+                yield ListedFile(name, entry.getLen(), entry.getModificationTime())
+
+    if matches := filesystem.globStatus(location):
+        yield from walk(matches)
+
+
+def file_digest(spark: SparkSession, path: str) -> str:
+    """The SHA-256 in hex of a file of any size, read as a stream by this process."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -108,15 +151,24 @@ def _rename_over(
 class OwnFolder:
     """A new folder with a unique name. These are the only folders that the library ever removes."""
 
+    _made: ClassVar[dict[str, Self]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid4().hex}"
         self.path = f"{parent}/{self.name}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
+        self._made[self.path] = self
+
+    @classmethod
+    def made_at(cls, path: str) -> Self | None:
+        """The folder that this process has made at a path, if it made one and still has it."""
+        return cls._made.get(path)
 
     def discard(self) -> None:
         """Remove the folder and what was written into it."""
         self._filesystem.delete(self._location, True)
+        self._made.pop(self.path, None)
 
     def discard_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

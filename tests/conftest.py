@@ -3,12 +3,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.dirty_tables import dirty_rows
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +51,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -58,6 +58,8 @@ def write_tables(folder: Path, **rows: Iterable[Mapping[str, object]]) -> str:
     for source in COLUMNS:
         pq.write_table(raw_arrow(source, rows.get(source, [])), folder / f"raw_{source}.parquet")
     pq.write_table(landed_arrow(rows.get("landed_files", [])), folder / "landed_files.parquet")
+    rescanned = landed_arrow(rows.get("rescanned_files", [])).select(["file_path", "file_text"])
+    pq.write_table(rescanned, folder / "rescanned_files.parquet")
     return str(folder)
 
 
@@ -69,6 +71,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would start a frame with, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in sorted order with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.functions.csv_text import Dialect
 from tallyhouse.sources.csv_files import MalformedCsvError, read_csv, write_csv
-from tests.support import assert_same_rows, rows_of, text_table
+from tests.support import assert_same_rows, physical_plan, rows_of, text_table
 
 
 def read(spark, folder, content: bytes, **options):
@@ -103,8 +103,29 @@ def test_bad_records_fail_the_read_and_name_the_file(spark, tmp_path, records):
 
 
 @pytest.mark.parametrize("value", ["2", '"2\n"'])
-def test_files_of_one_source_must_agree_on_the_header(spark, tmp_path, value):
+@pytest.mark.parametrize("other", ["b,a\n3,4\n", "A,B\n3,4\n", 'A,B\n3,"\n"', "\n", "\ufeff"])
+def test_every_file_must_have_exactly_the_header_whichever_parser_reads_it(
+    spark, tmp_path, value, other
+):
     (tmp_path / "one.csv").write_text(f"a,b\n1,{value}\n")
-    (tmp_path / "two.csv").write_text("b,a\n3,4\n")
-    with pytest.raises(Exception, match=r"two\.csv|one\.csv"):
-        read_csv(spark, str(tmp_path), ["*.csv"]).collect()
+    (tmp_path / "two.csv").write_text(other)
+    with pytest.raises(MalformedCsvError, match=r": two\.csv\Z"):
+        read_csv(spark, str(tmp_path), ["*.csv"])
+
+
+def test_a_header_may_span_any_number_of_lines(spark, tmp_path):
+    name = "line\n\n" * 200
+    assert read(spark, tmp_path, f'a,"{name}"\n1,2'.encode()).columns == ["a", name]
+
+
+def test_only_files_with_multi_line_records_are_stored_and_windowed(spark, tmp_path, stored_plans):
+    (tmp_path / "broken-up.csv").write_text('a,b\n1,"x\ny"\n')
+    (tmp_path / "plain.csv").write_text('"a",b\n2,z\n')
+    table = read_csv(spark, str(tmp_path), ["*.csv"])
+    assert rows_of(table) == [("1", "x\ny", "broken-up.csv"), ("2", "z", "plain.csv")]
+
+    assert [file for file in table.inputFiles() if file.endswith(".csv")] == [
+        (tmp_path / "plain.csv").as_uri()
+    ]
+    assert "(1 paths)" in stored_plans[0]
+    assert "".join([*stored_plans, physical_plan(table)]).count("Window [sum(toggle#") == 1

@@ -9,12 +9,21 @@ from tallyhouse.cli import main
 from tallyhouse.jobs import refresh
 from tallyhouse.jobs.history import History
 from tallyhouse.jobs.load import LoadError, load_sources
-from tallyhouse.jobs.manifest import manifest_folder, verify_manifest, write_manifest
+from tallyhouse.jobs.manifest import (
+    BadManifestError,
+    manifest_folder,
+    verify_manifest,
+    write_manifest,
+)
 from tallyhouse.jobs.stage import read_model
 from tallyhouse.marketplace.schema import COLUMNS, SOURCES, source_stem
 from tallyhouse.operators.profiling import control_totals
 from tallyhouse.plans.profiles import table_profile
-from tallyhouse.sources.csv_files import MalformedCsvError, MissingSourcesError
+from tallyhouse.sources.csv_files import (
+    AmbiguousSourcesError,
+    MalformedCsvError,
+    MissingSourcesError,
+)
 from tallyhouse.sources.digests import digest_folder
 from tests.support import rows_of
 
@@ -70,10 +79,28 @@ def test_an_empty_file_among_good_ones_fails_the_load(warehouse, tmp_path):
     folder = write_sources(tmp_path / "in box")
     Path(folder, "ecommerce/customers").mkdir()
     Path(folder, "ecommerce/customers/cut off.csv").touch()
-    with pytest.raises(MalformedCsvError, match=r"empty: [^,]*/cut off\.csv\Z"):
+    with pytest.raises(MalformedCsvError, match=r"empty: ecommerce/customers/cut off\.csv\Z"):
         load_sources(warehouse, folder)
 
 
+@pytest.mark.parametrize(
+    ("names", "error"),
+    [
+        (["customers/a.csv", "customers/_b.csv"], MalformedCsvError),
+        (["customers/a.csv", "customers/.c.csv"], MalformedCsvError),
+        (["customers.csv", "old_customers_dataset.csv"], AmbiguousSourcesError),
+        (["shop_customers_dataset.csv", "lost_customers_dataset.csv"], AmbiguousSourcesError),
+        (["customers/a.csv", "customers.csv"], AmbiguousSourcesError),
+    ],
+)
+def test_a_matching_file_that_is_not_loaded_is_named(warehouse, tmp_path, names, error):
+    (tmp_path / "ecommerce/customers").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "ecommerce" / name).write_text("id\n1\n")
+    with pytest.raises(error, match=names[-1]):
+        load_sources(warehouse, str(tmp_path), SOURCES[:1])
+
+
 def test_a_reload_replaces_all_tables_and_a_failed_one_none(warehouse, tmp_path):
     def load(value: str, **texts: str):
         folder = write_sources(tmp_path / "in", f"id,value\n1,{value}\n", **texts)
@@ -145,7 +172,17 @@ def test_the_command_line_reports_failures_in_its_exit_code(warehouse, tmp_path,
 
 @pytest.fixture
 def hashed_folder(tmp_path) -> tuple[str, list[tuple[str, str]]]:
-    contents = {"B.csv": b"\xff\x00", "a b/empty.csv": b"", "a/deep/é.csv": b"x" * 100}
+    contents = {
+        ".c.csv": b"hidden",
+        "B.csv": b"\xff\x00",
+        "_b.csv": b"hidden and longer",
+        "_day=1/f.csv": b"f",
+        "_late/d.csv": b"\xef\xbb\xbfmarked\r\nand ended\n\n",
+        "a b/empty.csv": b"",
+        "a/[1] 100%.csv": b"\xef\xbb\xbfmarked\n\xff\rand open",
+        "a/deep/é.csv": b"x" * 100,
+        "a/two\nlines.csv": b"many\n" * 2_000,
+    }
     for path, content in (contents | {"notes.txt": b"1", "LOUD.CSV": b"2"}).items():
         (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / path).write_bytes(content)
@@ -155,7 +192,16 @@ def hashed_folder(tmp_path) -> tuple[str, list[tuple[str, str]]]:
 
 def test_large_files_are_hashed_as_streams(spark, hashed_folder):
     folder, digests = hashed_folder
-    assert rows_of(digest_folder(spark, folder, "*.csv", max_bytes_in_memory=10)) == digests
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    assert rows_of(digest_folder(session, folder, ".csv", max_bytes_in_memory=10)) == digests
+
+
+def test_files_of_any_size_are_hashed_through_a_mount_that_only_spark_knows(spark, hashed_folder):
+    folder, digests = hashed_folder
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", f"file://{folder}")
+    mounted = digest_folder(spark, "viewfs://test/in", ".csv", max_bytes_in_memory=10)
+    assert rows_of(mounted) == digests
 
 
 def test_the_manifest_of_a_folder_is_in_byte_order_and_replaces_the_last(warehouse, hashed_folder):
@@ -166,7 +212,9 @@ def test_the_manifest_of_a_folder_is_in_byte_order_and_replaces_the_last(warehou
     assert rows_of(entries) == [(position, *entry) for position, entry in enumerate(digests, 1)]
     parts = sorted(Path(manifest_folder(warehouse)).glob("part-*"))
     text = "".join(part.read_text() for part in parts)
-    assert text == "".join(f"{digest}  {path}\n" for path, digest in digests)
+    *plain, (_, last) = digests
+    lines = [f"{digest}  {path}" for path, digest in plain] + [rf"\{last}  a/two\nlines.csv", ""]
+    assert text.split("\n") == lines
 
 
 def test_verification_finds_what_changed_since_the_manifest(warehouse, hashed_folder):
@@ -175,8 +223,20 @@ def test_verification_finds_what_changed_since_the_manifest(warehouse, hashed_fo
     assert main(["verify", folder, warehouse.root], warehouse.spark) == 0
     Path(folder, "B.csv").rename(Path(folder, "two  spaces.csv"))
     Path(folder, "a b/empty.csv").write_text("filled")
-    assert rows_of(verify_manifest(warehouse, folder)) == [
+    Path(folder, "_b.csv").write_text("edited")
+    output = f"{warehouse.root}/changes"
+    assert main(["verify", folder, warehouse.root, "--output", output], warehouse.spark) == 1
+    assert rows_of(warehouse.spark.read.parquet(output), "file_path", "change") == [
         ("B.csv", "removed"),
+        ("_b.csv", "changed"),
         ("a b/empty.csv", "changed"),
         ("two  spaces.csv", "added"),
     ]
+
+
+@pytest.mark.parametrize("text", [None, "abc  a.csv", f"{'0' * 64} a.csv", f"{'0' * 64}  a\n" * 2])
+def test_an_absent_or_malformed_manifest_is_refused(spark, tmp_path, text):
+    if text:
+        (tmp_path / "sums").write_text(text)
+    with pytest.raises(BadManifestError):
+        verify_manifest(spark, str(tmp_path / "sums"), str(tmp_path))
