@@ -2,28 +2,33 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import Tables
-from tallyhouse.functions.lineage import LOADED_AT
+from tallyhouse.frames import Tables, literal_rows, session_of
+from tallyhouse.functions.lineage import loaded_before
 from tallyhouse.operators.cells import ColumnRef
 from tallyhouse.operators.monitoring import profile_months, profile_to_date
 from tallyhouse.operators.sketches import distinct_to_date, sketch_months
+from tallyhouse.sources.filesystem import escape_glob
 from tallyhouse.sources.snapshots import SnapshotStore
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, as_of
 
 _SUMMARIES = "summaries"
+_FILES = "files"
 
 
 @dataclass(frozen=True)
 class RunningProfile:
     """A profile of all the batches of rows added so far, none of which is ever read again.
 
-    `summarise` reduces a batch to a few rows that include `table_name` and `last_loaded_at`.
-    `merge` turns the stored rows of all batches into the profile.
+    `summarise` reduces a batch to a few rows, and `merge` turns the stored rows of all batches into
+    the profile. Batches are either named by the caller, with `add`, or found by `follow`. What
+    identifies a batch is published together with its summaries, so it counts once.
     """
 
     store: SnapshotStore
@@ -33,32 +38,60 @@ class RunningProfile:
     def add(self, batch_id: str, batch: Tables) -> None:
         """Add a batch, unless one with that id was added before."""
         stored = self.store.latest()
-        if stored is None or batch_id not in stored.properties["batches"]:
-            self._append(batch, batch_id)
-
-    def add_new_loads(self, tables: Tables) -> None:
-        """From tables that loads append to, add the rows that are newer than any added before."""
-        seen_until = self._seen_until()
-        batch = dict(tables)
-        for name in seen_until.keys() & batch.keys():
-            batch[name] = batch[name].where(f"{LOADED_AT} > timestamp_micros({seen_until[name]})")
-        self._append(batch)
+        added = stored.properties.get("batches", []) if stored else []
+        if batch_id not in added:
+            with self.store.publishing(append=True) as draft:
+                draft.write(_SUMMARIES, self.summarise(batch))
+                draft.properties["batches"] = [*added, batch_id]
+
+    def backfill(self, tables: Tables, until: datetime) -> None:
+        """Start a new profile with the rows loaded before an instant; `follow` adds the rest."""
+        if self.store.latest() is None:
+            with self.store.publishing() as draft:
+                draft.write(_SUMMARIES, self.summarise(as_of(tables, until)))
+                draft.write(_FILES, _files_of(tables))
+                draft.properties["until"] = until.isoformat()
+
+    def follow(self, tables: Tables) -> None:
+        """Bring the profile level with stored tables, reading only files that it has not seen.
+
+        Load times play no part, so late rows count. If a file that was seen is gone or has changed,
+        as after a reload, the profile starts again.
+        """
+        present, stored = _files_of(tables), self.store.latest()
+        seen = stored.read(_FILES) if stored and _FILES in stored.tables else None
+        resumes = seen is not None and seen.exceptAll(present).isEmpty()
+        if resumes:
+            present = present.exceptAll(seen)
+            paths = [file.file_path for file in present.collect()]
+            unread = F.col("_metadata.file_path").isin(paths)
+            if until := stored.properties.get("until"):
+                unread |= ~loaded_before(datetime.fromisoformat(until))
+            elif not paths:
+                return
+            tables = {
+                name: table.where(unread) if table.inputFiles() else table
+                for name, table in tables.items()
+            }
+        with self.store.publishing(append=resumes) as draft:
+            draft.write(_SUMMARIES, self.summarise(tables))
+            draft.write(_FILES, present)
+            draft.properties["until"] = None
 
     def read(self) -> DataFrame:
         """The profile."""
         return self.merge(self.store.current().read(_SUMMARIES))
 
-    def _append(self, batch: Tables, *batch_ids: str) -> None:
-        with self.store.publishing(append=True) as draft:
-            draft.write(_SUMMARIES, self.summarise(batch))
-            draft.properties["batches"] = [*draft.properties.get("batches", []), *batch_ids]
 
-    def _seen_until(self) -> dict[str, int]:
-        stored = self.store.latest()
-        if stored is None:
-            return {}
-        newest = F.unix_micros(F.max("last_loaded_at"))
-        return dict(stored.read(_SUMMARIES).groupBy("table_name").agg(newest).collect())
+def _files_of(tables: Tables) -> DataFrame:
+    """The path, size and time of writing of each file behind the tables, from the listing alone."""
+    spark = session_of(tables)
+    paths = [escape_glob(unquote(uri)) for table in tables.values() for uri in table.inputFiles()]
+    if not paths:
+        return literal_rows(spark, [], "file_path STRING, size BIGINT, written BIGINT")
+    return spark.read.load(paths, format="binaryFile").selectExpr(
+        "_metadata.file_path", "length AS size", "unix_millis(modificationTime) AS written"
+    )
 
 
 def monthly_column_profile(warehouse: Warehouse) -> RunningProfile:

@@ -79,7 +79,6 @@ def sketch_months(tables: Tables, columns: Sequence[ColumnRef]) -> DataFrame:
     return cells.named(
         cells.frame.groupBy("column_id", load_month().alias("load_month")).agg(
             F.count("*").alias("row_count"),
-            F.max(LOADED_AT).alias("last_loaded_at"),
             F.expr(f"hll_sketch_agg({hashed_sql('value')}, {_DISTINCT_SKETCH_BITS}) AS sketch"),
         )
     )

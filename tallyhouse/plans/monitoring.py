@@ -16,7 +16,7 @@ from tallyhouse.marketplace.schema import (
 )
 from tallyhouse.operators import monitoring
 from tallyhouse.operators.records import changes_since
-from tallyhouse.sources.warehouse import Warehouse, as_of, read_raw, read_raw_with
+from tallyhouse.sources.warehouse import Warehouse, read_raw, read_raw_with
 
 NIGHTLY_SOURCES = ("customers", *DELIVERY_SOURCES)
 EVENT_TIMES = {
@@ -84,12 +84,12 @@ def incremental_column_profile(
 ) -> DataFrame:
     """Month-end column profiles. The baseline is stored first, and later loads are added to it.
 
-    Given the same `warehouse_dir` again, only the loads that came since are read.
+    Given the same `warehouse_dir` again, only new files are read, unless a reload replaced the old.
     """
     tables = read_raw(spark, data_dir, "orders", "order_items", "geolocation")
     profile = monthly_column_profile(Warehouse.at(spark, warehouse_dir))
-    profile.add_new_loads(as_of(tables, baseline_end))
-    profile.add_new_loads(tables)
+    profile.backfill(tables, baseline_end)
+    profile.follow(tables)
     return profile.read()
 
 
@@ -98,8 +98,8 @@ def cumulative_distinct_counts(
 ) -> DataFrame:
     """Estimated distinct people, orders, products and sellers per load month and to date.
 
-    Given the same `warehouse_dir` again, only the loads that came since are read.
+    Given the same `warehouse_dir` again, only new files are read, unless a reload replaced the old.
     """
     counts = monthly_distinct_counts(Warehouse.at(spark, warehouse_dir), TRACKED_KEYS)
-    counts.add_new_loads(read_raw_with(spark, data_dir, TRACKED_KEYS))
+    counts.follow(read_raw_with(spark, data_dir, TRACKED_KEYS))
     return counts.read()

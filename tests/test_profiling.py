@@ -1,17 +1,28 @@
 """Profiles of a few hand-counted rows, and estimates against exact answers."""
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.functions.parsing import DOUBLE, INTEGER
-from tallyhouse.jobs.summaries import monthly_column_profile, monthly_distinct_counts
+from tallyhouse.jobs.summaries import monthly_column_profile
 from tallyhouse.operators import formats, keys, profiling, sketches
 from tallyhouse.operators.cells import all_columns
 from tallyhouse.plans import monitoring, profiles, sql
-from tallyhouse.sources.warehouse import as_of, read_raw
-from tests.support import assert_same_rows, duckdb_over, night, rows_of, text_table
+from tallyhouse.sources.warehouse import read_raw
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    night,
+    raw_arrow,
+    rows_of,
+    text_table,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module", params=["data_dir", "dirty_dir", "empty_dir"])
@@ -194,9 +205,39 @@ def test_a_batch_counts_once_wherever_batches_are_split(spark, dirty_dir, wareho
     assert_same_rows(profile.read(), expected.to_arrow_table())
 
 
-def test_only_new_loads_are_added(spark, dirty_dir, warehouse):
-    tables = read_raw(spark, dirty_dir)
-    counts = monthly_distinct_counts(warehouse, monitoring.TRACKED_KEYS)
-    for day in (1.5, 1.5, 999):
-        counts.add_new_loads(as_of(tables, night(day)))
-    assert_same_rows(counts.read(), monitoring.cumulative_distinct_counts(spark, dirty_dir))
+RESUMABLE = [monitoring.incremental_column_profile, monitoring.cumulative_distinct_counts]
+
+
+@pytest.mark.parametrize("query", RESUMABLE)
+def test_a_resumed_profile_counts_late_files_and_does_not_read_old_ones(
+    spark, warehouse, tmp_path, query
+):
+    folder = write_tables(tmp_path / "in box+é")
+    items = Path(folder, "raw_order_items.parquet")
+    items.unlink()
+    items.mkdir()
+
+    def resumed_after(file: str, *days: int):
+        rows = [{"order_id": file, "_loaded_at": night(day)} for day in days]
+        pq.write_table(raw_arrow("order_items", rows), items / file)
+        return query(spark, folder, warehouse.root).toArrow()
+
+    resumed_after("first", 1, 300)
+    resumed_after("same time", 300)
+    resumed = resumed_after("older", 0, 299)
+    assert_same_rows(resumed, query(spark, folder))
+
+    # Garbled behind the listing's back, a file can only count if it is not read again.
+    before = (items / "same time").stat()
+    (items / "same time").write_bytes(b"?" * before.st_size)
+    os.utime(items / "same time", ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert resumed_after("newer", 400).num_rows > resumed.num_rows
+
+
+@pytest.mark.parametrize("query", RESUMABLE)
+def test_a_resumed_profile_starts_again_after_a_reload(spark, warehouse, query):
+    for rows in (2, 2, 1):
+        with warehouse.raw.publishing() as draft:
+            for name in ("customers", "order_items"):
+                draft.write(name, spark.createDataFrame(raw_arrow(name, [{}] * rows)).coalesce(1))
+        assert set(rows_of(query(spark, warehouse.root, warehouse.root), "row_count")) == {(rows,)}
