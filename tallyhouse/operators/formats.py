@@ -15,6 +15,7 @@ from tallyhouse.functions.parsing import (
 )
 from tallyhouse.functions.text import is_populated, literal, shape, trimmed
 from tallyhouse.operators.cells import Cells, all_columns
+from tallyhouse.operators.groups import least_text_sql
 from tallyhouse.operators.profiling import Candidates, present_candidates
 
 MIN_FITTING_PERCENT = 95
@@ -37,7 +38,7 @@ def profile_patterns(tables: Tables, candidates: Candidates) -> DataFrame:
         .agg(
             F.count("*").alias("value_count"),
             F.count_if("valid").alias("valid_count"),
-            F.min("value").alias("example"),
+            F.expr(least_text_sql("value")).alias("example"),
         )
     )
 

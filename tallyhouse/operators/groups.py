@@ -88,6 +88,15 @@ def _medians_by_rank(rows: DataFrame, group: str, columns: Sequence[str]) -> Dat
     )
 
 
+def least_text_sql(text: str) -> str:
+    """An aggregate equal to `min(text)`, which does not make Spark sort the rows by group.
+
+    Spark keeps text in a hash table only beside an aggregate that holds objects, as this list,
+    which stays empty, does.
+    """
+    return f"coalesce(min({text}), get(collect_list(STRING(NULL)), 0))"
+
+
 def commonest_sql(value: str, count: str, where: str = "true") -> str:
     """An aggregate that picks the commonest of counted non-null values, the least on a tie."""
     ranking = f"struct(-{count} AS rarity, {value} AS value)"

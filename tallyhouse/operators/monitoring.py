@@ -22,6 +22,7 @@ from tallyhouse.functions.lineage import (
 from tallyhouse.functions.parsing import TIMESTAMP
 from tallyhouse.functions.text import literal, populated_sql, quoted
 from tallyhouse.operators.cells import Cells, ColumnRef
+from tallyhouse.operators.groups import least_text_sql
 from tallyhouse.operators.measures import scan
 from tallyhouse.operators.profiling import COLUMN_FIGURES, Candidates, column_measure
 
@@ -196,7 +197,7 @@ def trace_defects(
 def profile_months(tables: Tables) -> DataFrame:
     """A mergeable profile per column and `load_month`, in one pass per table."""
     figures = {name: COLUMN_FIGURES[name] for name in _MERGEABLE_FIGURES}
-    figures["last_loaded_at"] = "max({loaded_at})"
+    figures["minimum_value"] = least_text_sql("{text}")
     return union_all(
         scan(
             table.withColumn("load_month", load_month()),

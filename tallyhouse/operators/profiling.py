@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.frames import Tables, has_columns, literal_rows, session_of, union_all
-from tallyhouse.functions.lineage import LINEAGE, LOADED_AT, source_columns
+from tallyhouse.functions.lineage import LINEAGE, source_columns
 from tallyhouse.functions.parsing import TargetType
 from tallyhouse.functions.text import as_text_sql, blank_sql, literal, populated_sql, quoted
 from tallyhouse.operators.cells import Cells, ColumnRef, all_columns
@@ -92,8 +92,8 @@ def column_measure(
 ) -> Labelled[RowMeasure]:
     """A measure of one column, labelled with `table_name` and `column_name`.
 
-    Figures may use the column's `{text}`, `{blank}`, `{length}` and `{hash}`, the row's
-    `{loaded_at}`, and `{parsed}`, which is the trimmed text as the `target` type.
+    Figures may use the column's `{text}`, `{blank}`, `{length}` and `{hash}`, and `{parsed}`,
+    which is the trimmed text as the `target` type.
     """
     table, name = column
     text = quoted(name)
@@ -102,7 +102,6 @@ def column_measure(
         "blank": blank_sql(text),
         "length": f"length({text})",
         "hash": hashed_sql(text),
-        "loaded_at": LOADED_AT,
         "parsed": target.sql(text, trim=True) if target else "BOOLEAN(NULL)",
     }
     used = {key: sql for key, sql in inputs.items() if f"{{{key}}}" in "".join(figures.values())}
