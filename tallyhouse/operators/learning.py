@@ -15,14 +15,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 MAX_CLASSES_PER_PASS = 500
-WORD_BUCKETS = 2**20
 
 _DIGITS = 6
 _MIN_VARIANCE = 1e-6
 _RIDGE = 1e-4
+# Beyond this, the exponential of a number is not a positive, finite double.
+_MAX_EXPONENT = 708
 _WORD_OR_EMOJI = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
@@ -102,8 +104,8 @@ def predict_amount(
 ) -> DataFrame:
     """Add a `prediction` of a positive amount, by ridge regression on its logarithm.
 
-    On that scale a few tenfold slips barely move the fit. Null features take the training mean,
-    and predictions stay within the amounts seen in training. They are null without training rows.
+    On that scale a few tenfold slips barely move the fit. Null features take the training mean.
+    Predictions are positive and finite, or null without training rows.
     """
     seen = training.selectExpr(
         f"DOUBLE(min({amount})) AS _lowest",
@@ -122,44 +124,40 @@ def predict_amount(
         f"{weight:.{_DIGITS}f}D * nvl({name}, {fill[name]}D)"
         for name, weight in zip(features, model.coefficients, strict=True)
     ]
-    fitted = f"exp({model.intercept:.{_DIGITS}f}D + {' + '.join(terms)})"
-    return rows.selectExpr("*", f"least(greatest({fitted}, {lowest}D), {highest}D) AS prediction")
+    fitted = f"{model.intercept:.{_DIGITS}f}D + {' + '.join(terms)}"
+    representable = f"least(greatest({fitted}, -{_MAX_EXPONENT}), {_MAX_EXPONENT})"
+    return rows.selectExpr("*", f"exp({representable}) AS prediction")
 
 
-def classify_by_words(
-    training: DataFrame, rows: DataFrame, label: str, text: str, buckets: int = WORD_BUCKETS
-) -> DataFrame:
+def classify_by_words(training: DataFrame, rows: DataFrame, label: str, text: str) -> DataFrame:
     """Replace `text` by the `probability` of a true label, by naive Bayes on its words.
 
     The other columns of `rows` must identify a row. Case is ignored, a word counts once per text
     and unseen words are no evidence. The probability is null unless training has both labels.
-    Words are hashed into `buckets`, which bounds the broadcast model whatever the vocabulary.
     """
-    tokens = f"regexp_extract_all(lower({text}), r'{_WORD_OR_EMOJI}', 0)"
-    words = f"array_distinct(transform({tokens}, word -> pmod(hash(word), {buckets})))"
-    # Bucket -1 is in every text, so its counts are the numbers of texts.
+    words = f"array_distinct(regexp_extract_all(lower({text}), r'{_WORD_OR_EMOJI}', 0))"
+    # The empty word is added to every text, so its counts are the numbers of texts.
     counts = materialize(
-        training.selectExpr(label, f"explode(array_append({words}, -1)) AS bucket")
-        .groupBy("bucket")
+        training.selectExpr(label, f"explode(array_append({words}, '')) AS word")
+        .groupBy("word")
         .agg(F.count_if(label).alias("yes"), F.expr(f"count_if(NOT {label}) AS no"))
     )
     yes_texts, no_texts, yes_words, no_words = counts.selectExpr(
-        "sum(yes) FILTER (WHERE bucket < 0)",
-        "sum(no) FILTER (WHERE bucket < 0)",
-        "nvl(sum(yes + 1) FILTER (WHERE bucket >= 0), 1)",
-        "nvl(sum(no + 1) FILTER (WHERE bucket >= 0), 1)",
+        "sum(yes) FILTER (WHERE word = '')",
+        "sum(no) FILTER (WHERE word = '')",
+        "nvl(sum(yes + 1) FILTER (WHERE word <> ''), 1)",
+        "nvl(sum(no + 1) FILTER (WHERE word <> ''), 1)",
     ).first()
     identity = [name for name in rows.columns if name != text]
     if not yes_texts or not no_texts:
         return rows.selectExpr(*identity, "DOUBLE(NULL) AS probability")
-    weights = counts.where("bucket >= 0").selectExpr(
-        "bucket",
+    weights = counts.where("word <> ''").selectExpr(
+        "word",
         f"CAST(ln((yes + 1) / {yes_words}) - ln((no + 1) / {no_words}) AS DECIMAL(8,6)) AS weight",
     )
     log_odds = f"ln({yes_texts} / {no_texts}) + nvl(sum(weight), 0)"
     return (
-        rows.selectExpr(*identity, f"explode_outer({words}) AS bucket")
-        .join(F.broadcast(weights), "bucket", "left")
+        lookup(rows.selectExpr(*identity, f"explode_outer({words}) AS word"), weights, "word")
         .groupBy(*identity)
         .agg(F.expr(f"1 / (1 + exp(-({log_odds}))) AS probability"))
     )

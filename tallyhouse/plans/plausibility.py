@@ -35,7 +35,7 @@ def product_category_imputation(
             "product_id",
             if_populated("product_category_name").alias("known_category"),
             (is_populated("product_category_name") & loaded_before(training_end)).alias("trains"),
-            *(F.expr(f"ln({_measure_sql(name)}) AS {name}") for name in _MEASURES),
+            *(F.expr(f"{_log_measure_sql(name)} AS {name}") for name in _MEASURES),
         )
     )
     suggestions = classify_by_measures(
@@ -51,13 +51,14 @@ def freight_anomaly_model(
 ) -> DataFrame:
     """Flag later items charged over three times the freight expected for their bulk and route."""
     names = ("order_items", "products", "orders", "customers", "sellers", "geolocation")
+    weight = _log_of_one_more_sql("log_kg")
     features = {
-        "weight": "ln(1 + kg)",
-        "bulk": "ln(1 + billed_kg)",
+        "weight": weight,
+        "bulk": _log_of_one_more_sql("log_billed_kg"),
         "distance": "ln(1 + degrees)",
-        "weight_squared": "pow(ln(1 + kg), 2)",
+        "weight_squared": f"pow({weight}, 2)",
         "distance_squared": "pow(ln(1 + degrees), 2)",
-        "weight_by_distance": "ln(1 + kg) * ln(1 + degrees)",
+        "weight_by_distance": f"{weight} * ln(1 + degrees)",
     }
     shipments = materialize(_shipments(read_raw(spark, data_dir, *names))).withColumns(
         {name: F.expr(sql) for name, sql in features.items()}
@@ -105,13 +106,18 @@ def review_score_mismatch(
     )
 
 
-def _measure_sql(name: str) -> str:
-    """A product measure, null unless it is positive. Absurd values are capped to stay finite."""
-    return f"nullif(least(greatest(DOUBLE({COLUMNS['products'][name].sql(name)}), 0), 1e9), 0)"
+def _log_measure_sql(name: str) -> str:
+    """The logarithm of a product measure, which no value overflows; null unless it is positive."""
+    return f"ln({COLUMNS['products'][name].sql(name)})"
+
+
+def _log_of_one_more_sql(logarithm: str) -> str:
+    """ln(1 + x) from ln(x), without forming x."""
+    return f"(greatest({logarithm}, 0) + log1p(exp(-abs({logarithm}))))"
 
 
 def _shipments(tables: Tables) -> DataFrame:
-    """The current items with positive freight, their `kg`, `billed_kg` and `degrees` travelled."""
+    """The current items of positive freight, with `log_kg`, `log_billed_kg` and `degrees`."""
     centres = rough_centres(tables["geolocation"])
 
     def placed(party: str) -> DataFrame:
@@ -119,10 +125,11 @@ def _shipments(tables: Tables) -> DataFrame:
         addresses = current(tables, f"{party}s", f"{party}_{ZIP}").toDF(key, ZIP)
         return lookup(addresses, centres, ZIP).selectExpr(key, f"struct(lat, lng) AS {party}")
 
+    log_volume = " + ".join(map(_log_measure_sql, _SIDES))
     sizes = current(tables, "products", "product_weight_g", *_SIDES).selectExpr(
         "product_id",
-        f"{_measure_sql('product_weight_g')} / 1000 AS kg",
-        f"{' * '.join(map(_measure_sql, _SIDES))} / {_CUBIC_CM_PER_BILLED_KG} AS billed_kg",
+        f"{_log_measure_sql('product_weight_g')} - ln(1000) AS log_kg",
+        f"{log_volume} - ln({_CUBIC_CM_PER_BILLED_KG}) AS log_billed_kg",
     )
     orders = lookup(current(tables, "orders", "customer_id"), placed("customer"), "customer_id")
     items = (
@@ -137,7 +144,7 @@ def _shipments(tables: Tables) -> DataFrame:
         "order_item_id",
         "freight_value",
         LOADED_AT,
-        "kg",
-        "billed_kg",
+        "log_kg",
+        "log_billed_kg",
         "hypot(seller.lat - customer.lat, seller.lng - customer.lng) AS degrees",
     )

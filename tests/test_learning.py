@@ -93,12 +93,15 @@ def test_classes_can_be_scored_a_few_at_a_time(spark):
     assert_same_rows(classify_by_measures(training, rows, "kind", ["size"], 2), at_once)
 
 
-def test_predicted_amounts_stay_within_those_seen(spark):
+def test_predicted_amounts_extrapolate_and_stay_finite(spark):
     examples = [(float(x), None, math.exp(x)) for x in range(5)]
     training = literal_rows(spark, examples, "x DOUBLE, unknown DOUBLE, amount DOUBLE")
-    rows = literal_rows(spark, [(None, 1.0), (3.0, None), (1e9, None)], "x DOUBLE, unknown DOUBLE")
+    cases = [(None, 1.0), (3.0, None), (30.0, None), (1e9, None), (-1e9, None)]
+    rows = literal_rows(spark, cases, "x DOUBLE, unknown DOUBLE")
     predicted = rows_of(predict_amount(training, rows, "amount", ["x", "unknown"]), "prediction")
-    assert [math.log(amount) for (amount,) in predicted] == pytest.approx([2, 3, 4], abs=0.01)
+    lowest, *ordinary, highest = (math.log(amount) for (amount,) in predicted)
+    assert ordinary == pytest.approx([2, 3, 30], abs=0.01)
+    assert math.isfinite(lowest) and math.isfinite(highest)
 
 
 def test_words_count_in_any_case_and_at_any_depth(spark):
