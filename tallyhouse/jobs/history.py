@@ -8,8 +8,9 @@ or is stopped half way therefore shows nothing, and needs no cleanup.
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ from tallyhouse.sources.warehouse import Warehouse
 RUN_LOG = "profile_runs"
 RUN_LOG_SCHEMA = (
     "run_id STRING, run_number INT, started_at TIMESTAMP_LTZ, completed_at TIMESTAMP_LTZ, "
-    "status STRING, source_schema STRING, load_id STRING, error_message STRING"
+    "status STRING, source_schema STRING, load_id STRING, error_message STRING, "
+    "metrics ARRAY<STRING>"
 )
 # Each also has `run_id` and `run_number`.
 METRIC_SCHEMAS = {
@@ -47,6 +49,10 @@ METRIC_SCHEMAS = {
 _STATUSES = ("running", "completed", "failed")
 
 
+class UnknownRunError(LookupError):
+    """The history has no run with a given id."""
+
+
 @dataclass
 class Run:
     """A run that is storing its metrics."""
@@ -57,12 +63,13 @@ class Run:
     started_at: datetime
     load_id: str | None
     status: str | None = None
+    metrics: list[str] = field(default_factory=list)
 
     def store(self, table: str, metrics: DataFrame) -> None:
         """Write the run's rows of one history table. A run can do so only once per table."""
         rows = metrics.to(StructType.fromDDL(METRIC_SCHEMAS[table]))
-        partition = f"run_number={self.run_number}/run_id={self.run_id}"
-        rows.repartition(1).write.parquet(f"{self.history.root}/{table}/{partition}")
+        rows.coalesce(1).write.parquet(self.history.folder(table, self.run_number, self.run_id))
+        self.metrics.append(table)
 
     def mark(self, status: str, error_message: str | None = None) -> None:
         """Log a new status. `completed` makes all the run's metrics visible at once."""
@@ -78,6 +85,7 @@ class Run:
             "source_schema": "raw",
             "load_id": self.load_id,
             "error_message": error_message,
+            "metrics": sorted(self.metrics) if status == "completed" else [],
         }
         path = self.history.log_entry(self.run_id, status)
         filesystem.write_text(self.history.spark, path, json.dumps(entry))
@@ -110,6 +118,17 @@ class History:
         """The path of the file that records one status of a run."""
         return f"{self.root}/{RUN_LOG}/{run_id}.{status}.json"
 
+    def folder(self, table: str, run_number: int, run_id: str) -> str:
+        """The folder that holds one run's rows of a history table."""
+        return f"{self.root}/{table}/run_number={run_number}/run_id={run_id}"
+
+    def entry(self, run_id: str) -> dict[str, Any]:
+        """What the log says of one run now. Raises `UnknownRunError` if it says nothing."""
+        for status in reversed(_STATUSES):
+            if filesystem.exists(self.spark, path := self.log_entry(run_id, status)):
+                return json.loads(filesystem.read_text(self.spark, path))
+        raise UnknownRunError(f"The history has no run {run_id}")
+
     def statuses(self) -> dict[str, str]:
         """The present status of every run, by run id."""
         names = filesystem.list_names(self.spark, f"{self.root}/{RUN_LOG}")
@@ -123,19 +142,24 @@ class History:
 
     def run_summary(self, run_id: str) -> DataFrame:
         """The start, end and present status of one run."""
-        return self.runs().where(f"run_id = {literal(run_id)}")
+        path = self.log_entry(run_id, self.entry(run_id)["status"])
+        return self.spark.read.json(filesystem.escape_glob(path), RUN_LOG_SCHEMA)
 
     def read(self, table: str, *run_ids: str) -> DataFrame:
-        """The stored metrics of completed runs; with `run_ids`, only of those."""
-        visible = [
-            run_id
-            for run_id, status in self.statuses().items()
-            if status == "completed" and (not run_ids or run_id in run_ids)
+        """The stored metrics of completed runs. With `run_ids`, only their folders are opened."""
+        whole = f"{self.root}/{table}"
+        reader = self.spark.read.schema(f"{METRIC_SCHEMAS[table]}, run_number INT, run_id STRING")
+        if not run_ids:
+            visible = [run for run, status in self.statuses().items() if status == "completed"]
+            paths = [filesystem.escape_glob(whole)] if visible else []
+            return reader.parquet(*paths).where(F.col("run_id").isin(visible))
+        folders = [
+            self.folder(table, entry["run_number"], entry["run_id"])
+            for entry in map(self.entry, set(run_ids))
+            if entry["status"] == "completed"
         ]
-        paths = [filesystem.escape_glob(f"{self.root}/{table}")] if visible else []
-        schema = f"{METRIC_SCHEMAS[table]}, run_number INT, run_id STRING"
-        stored = self.spark.read.schema(schema).parquet(*paths)
-        return stored.where(stored["run_id"].isin(visible))
+        written = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        return reader.option("basePath", whole).parquet(*map(filesystem.escape_glob, written))
 
     def overview(self) -> DataFrame:
         """Every run with how much readers see of it, which is nothing unless it completed."""
@@ -165,10 +189,11 @@ class History:
     def row_count_drift(self, run_id: str) -> DataFrame:
         """A run's table sizes, with `previous_row_count` and `row_change`.
 
-        They are compared with the other completed run that ended last, and are null for a table
-        that it did not have.
+        They are compared with the other completed run that ended last, of those that stored table
+        sizes, and are null for a table that it did not have.
         """
-        previous_id = self.latest_completed(f"run_id <> {literal(run_id)}")
+        has_sizes = "array_contains(metrics, 'table_profiles') IS NOT FALSE"
+        previous_id = self.latest_completed(f"run_id <> {literal(run_id)} AND {has_sizes}")
         is_current = f"run_id = {literal(run_id)}"
         return (
             self.read("table_profiles", run_id, previous_id or run_id)
@@ -197,6 +222,27 @@ class History:
             )
         )
 
+    def run_figures(self, run_id: str) -> DataFrame:
+        """A run's status and check counts beside the size, gaps and drift of each of its tables.
+
+        A run that shows no tables, as a failed one, has one row with nulls in their place.
+        """
+        checks = dict(self.status_counts(run_id).select("status", "check_count").collect())
+        drift = self.row_count_drift(run_id).drop("row_count").withColumn("run_id", F.lit(run_id))
+        tables = self.cell_counts(run_id).join(drift, "table_name")
+        run = self.run_summary(run_id).select("run_number", "run_id", "status")
+        return run.join(tables, "run_id", "left").selectExpr(
+            *run.columns,
+            f"{checks.get('failed', 0)}L AS failed_checks",
+            f"{checks.get('observed', 0)}L AS observed_checks",
+            "table_name",
+            "row_count",
+            "null_cells + blank_cells AS missing_cells",
+            "invalid_cells",
+            "previous_row_count",
+            "row_change",
+        )
+
     def findings(self, run_id: str) -> DataFrame:
         """A run's failed and observed checks, numbered by category and then name."""
         results = self.read("check_results", run_id).where("status IN ('failed', 'observed')")

@@ -74,14 +74,15 @@ def report_lines(history: History, run_id: str) -> DataFrame:
 
 
 def write_report(history: History, run_id: str, path: str) -> ReportSummary:
-    """Write the report of a stored run as one UTF-8 file, in place of any earlier one."""
+    """Write the report of a stored run as one UTF-8 file, in place of any earlier one.
+
+    Only the history is read. An unknown run raises `UnknownRunError`, and nothing is written.
+    """
     runs, counts, lines = concurrently(
         history.spark,
         lambda query: query(history, run_id).collect(),
         [_run_times, History.status_counts, report_lines],
     )
-    if not runs:
-        raise LookupError(f"The history has no run {run_id}")
     by_section = defaultdict(list)
     for row in sorted(lines, key=lambda row: row.position):
         by_section[row.section].append(row.line)

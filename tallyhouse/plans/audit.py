@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import Tables, computed
 from tallyhouse.jobs.history import History
-from tallyhouse.jobs.profile import profile_warehouse
-from tallyhouse.jobs.report import report_lines
+from tallyhouse.jobs.profile import default_report_path, profile_warehouse
+from tallyhouse.jobs.report import report_lines, write_report
 from tallyhouse.marketplace.checks import RAW_CHECKS
 from tallyhouse.marketplace.schema import BASELINE_END, KEYS
 from tallyhouse.operators import profiling
@@ -45,28 +45,39 @@ def profile_report(
     data_dir: str,
     warehouse_dir: str | None = None,
     report_path: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole profiling job, and give the data lines of its Markdown report."""
+    """Write the Markdown report of a stored run, by default a new one, and give its data lines."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    result = profile_warehouse(warehouse, report_path, tables=read_raw(spark, data_dir))
-    return report_lines(History(warehouse), result.run_id)
+    if run_id:
+        write_report(History(warehouse), run_id, report_path or default_report_path(warehouse))
+    else:
+        run_id = profile_warehouse(warehouse, report_path, tables=read_raw(spark, data_dir)).run_id
+    return report_lines(History(warehouse), run_id)
 
 
-def run_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the whole profiling job, and give its entry in the run log: start, end and status."""
+def run_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The log entry of a stored profiling run, by default a new one: start, end and status."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    result = profile_warehouse(warehouse, tables=read_raw(spark, data_dir))
-    return History(warehouse).run_summary(result.run_id)
+    run_id = run_id or profile_warehouse(warehouse, tables=read_raw(spark, data_dir)).run_id
+    return History(warehouse).run_summary(run_id).drop("metrics")
 
 
 def check_findings(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Store a run of the standard checks, and list its failed and observed ones in report order."""
+    """The failed and observed checks of a stored run, in report order.
+
+    Without `run_id`, the standard checks are run and stored first.
+    """
     history = History(Warehouse.at(spark, warehouse_dir))
-    with history.recording() as run:
-        run.store("check_results", _standard_checks(read_raw(spark, data_dir, *KEYS)))
-    return history.findings(run.run_id).drop("total_rows", "run_number", "run_id")
+    if not run_id:
+        with history.recording() as run:
+            run.store("check_results", _standard_checks(read_raw(spark, data_dir, *KEYS)))
+        run_id = run.run_id
+    return history.findings(run_id).drop("total_rows", "run_number", "run_id")
 
 
 def check_status_counts(

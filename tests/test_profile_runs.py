@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyhouse.cli import main
 from tallyhouse.functions.markdown import change_sql, percent_sql, table_row_sql
-from tallyhouse.jobs.history import METRIC_SCHEMAS, History
+from tallyhouse.jobs.history import METRIC_SCHEMAS, History, UnknownRunError
 from tallyhouse.jobs.profile import NoRawTablesError, profile_warehouse
 from tallyhouse.operators.profiling import NotTextError, profile_tables
+from tallyhouse.plans import audit
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import rows_of, text_table
 
@@ -150,3 +152,38 @@ def test_cells_are_formatted_and_escaped(spark):
     cells = [change_sql("-1200"), change_sql("0"), percent_sql("1D / 800"), r"'a|b\r\nc'", "NULL"]
     line = spark.range(1).selectExpr(table_row_sql(*cells)).first()[0]
     assert line == r"| -1,200 | +0 | 0.12% | a\|b c | — |"
+
+
+def test_drift_skips_runs_that_stored_no_table_sizes(spark, warehouse, empty_dir):
+    history = History(warehouse)
+
+    def record_sizes(*values: str) -> str:
+        with history.recording() as run:
+            run.store("table_profiles", profile_tables({"t": text_table(spark, a=values)}))
+        return run.run_id
+
+    record_sizes("1")
+    audit.check_findings(spark, empty_dir, warehouse.root)
+    last = record_sizes("1", "2", "3")
+    assert rows_of(history.row_count_drift(last), "previous_row_count", "row_change") == [(1, 2)]
+    (opened,) = history.read("table_profiles", last).inputFiles()
+    assert last in opened
+
+
+def test_a_stored_run_is_read_without_raw_tables_or_a_new_run(spark, first_run, tmp_path, capsys):
+    history, result = first_run
+    root, report = str(Path(history.root).parent), tmp_path / "again.md"
+    stored = {"data_dir": str(tmp_path / "gone"), "warehouse_dir": root, "run_id": result.run_id}
+
+    assert rows_of(audit.run_summary(spark, **stored), "status") == [("completed",)]
+    assert audit.check_findings(spark, **stored).where("status = 'failed'").count() == 3
+    lines = audit.profile_report(spark, report_path=str(report), **stored)
+    assert lines.where("section = 'inventory'").count() == 2
+    assert report.read_text() == Path(result.report_path).read_text()
+    assert main(["report", root, result.run_id, str(report)], spark) == 0
+    assert "failed customers_customer_id_unique: 1" in capsys.readouterr().out
+    assert list(history.statuses()) == [result.run_id]
+
+    with pytest.raises(UnknownRunError):
+        audit.profile_report(spark, "", root, str(tmp_path / "none.md"), "unknown")
+    assert not (tmp_path / "none.md").exists()
