@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
@@ -13,6 +13,7 @@ from tallyhouse.functions.text import literal, populated_sql
 from tallyhouse.marketplace.schema import COLUMNS, DELIVERY_SOURCES
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.landed import explode_records, of_sources, parse_files
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import Draft, Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -21,6 +22,7 @@ LOADED_DROPS = "loaded_drops"
 REFUSED_DROPS = "refused_drops"
 DROP_ID = "_drop_id"
 OTHER_COLUMNS = "_other_columns"
+_MAX_LISTED_DROPS = 1_000
 
 MERGED_ORDERS = "merged_orders"
 SKIPPED_FILES = "skipped_files"
@@ -37,17 +39,25 @@ def load_drops(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     and the `loaded_rows` now in the tables.
     """
     with warehouse.store(DELIVERIES).publishing(append=True) as draft:
+        drops = files.select("drop_id").distinct()
         if LOADED_DROPS in draft.tables:
-            files = lookup(files, draft.read(LOADED_DROPS), "drop_id", "left_anti")
+            drops = materialize(drops.join(draft.read(LOADED_DROPS), "drop_id", "left_anti"))
+            files = files.where(_covering(drops))
+        records = materialize(_parse_drops(files))
         # Refused drops are judged afresh each time, as their missing files may have come since.
         draft.clear(REFUSED_DROPS)
-        verdicts = _judge_drops(files)
+        verdicts = materialize(_judge_drops(drops, files, records))
         draft.write_split(
             verdicts,
             F.expr(f"IF(status = 'loaded', '{LOADED_DROPS}', '{REFUSED_DROPS}')"),
             dict.fromkeys([LOADED_DROPS, REFUSED_DROPS], verdicts.columns),
         )
-        _append_records(draft, lookup(files, draft.read(REFUSED_DROPS), "drop_id", "left_anti"))
+        accepted = verdicts.where("status = 'loaded'").selectExpr(f"drop_id AS {DROP_ID}")
+        draft.write_split(
+            lookup(records, accepted, DROP_ID, "left_semi"),
+            F.col("source_name"),
+            {name: [*COLUMNS[name], OTHER_COLUMNS, DROP_ID, *LINEAGE] for name in DELIVERY_SOURCES},
+        )
     stored_rows = (
         union_all(draft.read(name).selectExpr(f"{DROP_ID} AS drop_id") for name in DELIVERY_SOURCES)
         .groupBy("drop_id")
@@ -57,21 +67,30 @@ def load_drops(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return drops.join(stored_rows, "drop_id", "left").fillna({"loaded_rows": 0})
 
 
-def _judge_drops(files: DataFrame) -> DataFrame:
-    expected = f"source_name IN ({', '.join(map(literal, DELIVERY_SOURCES))})"
+def _covering(drops: DataFrame) -> Column:
+    """A condition for the scan, which all the drops meet and, if they are few, no other."""
+    listed = [row.drop_id for row in drops.take(_MAX_LISTED_DROPS + 1)]
+    if len(listed) <= _MAX_LISTED_DROPS:
+        return F.col("drop_id").isin(listed)
+    return F.col("drop_id").between(*drops.selectExpr("min(drop_id)", "max(drop_id)").first())
+
+
+def _judge_drops(drops: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
     absent = [
         f"IF(count_if(source_name = {literal(name)}) = 0, {literal(name)}, NULL)"
         for name in DELIVERY_SOURCES
     ]
     status = """CASE WHEN missing_sources <> '' THEN 'incomplete' WHEN bad_files > 0 THEN 'rejected'
         ELSE 'loaded' END"""
+    faults = records.where("problem IS NOT NULL").selectExpr(f"{DROP_ID} AS drop_id", "problem")
     return (
-        parse_files(files.withColumn("file_text", F.expr(f"IF({expected}, file_text, '')")))
+        union_all([files.select("drop_id", "source_name"), faults], allow_missing=True)
         .groupBy("drop_id")
         .agg(
             F.expr(f"concat_ws(',', {', '.join(absent)}) AS missing_sources"),
-            F.expr(f"count_if({expected} AND status <> 'ok') AS bad_files"),
+            F.count("problem").alias("bad_files"),
         )
+        .join(drops, "drop_id")
         .selectExpr(
             "drop_id",
             f"{status} AS status",
@@ -81,7 +100,8 @@ def _judge_drops(files: DataFrame) -> DataFrame:
     )
 
 
-def _append_records(draft: Draft, files: DataFrame) -> None:
+def _parse_drops(files: DataFrame) -> DataFrame:
+    """The records of the delivery sources' files, and a row with the `problem` of each bad file."""
     known = " ".join(
         f"WHEN {literal(name)} THEN array({', '.join(map(literal, COLUMNS[name]))})"
         for name in DELIVERY_SOURCES
@@ -94,12 +114,10 @@ def _append_records(draft: Draft, files: DataFrame) -> None:
         "source_name",
         f"drop_id AS {DROP_ID}",
         f"map_from_arrays(unknown, transform(unknown, name -> {value})) AS {OTHER_COLUMNS}",
+        "problem",
+        keep_unreadable=True,
     )
-    draft.write_split(
-        records.withColumn(LOADED_AT, F.lit(datetime.now(UTC))),
-        F.col("source_name"),
-        {name: [*COLUMNS[name], OTHER_COLUMNS, DROP_ID, *LINEAGE] for name in DELIVERY_SOURCES},
-    )
+    return records.withColumn(LOADED_AT, F.lit(datetime.now(UTC)))
 
 
 def merge_order_files(warehouse: Warehouse, orders: DataFrame, files: DataFrame) -> Snapshot:

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from tallyhouse.operators.measures import (
     evaluate,
     total_sql,
 )
+from tallyhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -192,32 +194,35 @@ def trace_nulls(models: Tables, tests: Sequence[NotNull]) -> DataFrame:
     return union_all(traces).where("column_name IS NOT NULL")
 
 
-def trace_orphans(models: Tables, tests: Sequence[Relationship]) -> DataFrame:
-    """Where relationships are broken, in one pass per child and parent and a single join.
+def trace_orphans(
+    models: Tables, tests: Sequence[Relationship], unparsed: Tables | None = None
+) -> DataFrame:
+    """Where relationships are broken.
 
     Gives `model`, `column_name`, `parent_model`, the unmatched `value` as text, `record_id` (the
-    row's first column) and `_source_file`.
+    row's first column) and `_source_file`. Only the distinct values of each child meet its parent.
+    The orphaned ones are stored, so that Spark knows whether rows must be shuffled to meet them.
+    `unparsed` may hold tables that have all of each child's values and are cheaper to read.
     """
-    targets = list(dict.fromkeys((test.parent, test.parent_column) for test in tests))
-    parents = union_all(
-        models[parent].selectExpr(f"{target} AS target", f"{as_text_sql(column)} AS value")
-        for target, (parent, column) in enumerate(targets)
-    )
+
+    def unmatched(number: int, test: Relationship) -> DataFrame:
+        child = (unparsed or models)[test.model]
+        values = child.selectExpr(f"{as_text_sql(*test.columns)} AS value").dropna()
+        parents = models[test.parent].selectExpr(f"{as_text_sql(test.parent_column)} AS value")
+        absent = values.distinct().join(parents.distinct(), "value", "left_anti")
+        return absent.selectExpr(f"{number} AS test", "value")
 
     def link(test: Relationship) -> str:
-        return (
-            f"struct({tests.index(test)} AS test, "
-            f"{targets.index((test.parent, test.parent_column))} AS target, "
-            f"{as_text_sql(*test.columns)} AS value)"
-        )
+        return f"struct({tests.index(test)} AS test, {as_text_sql(*test.columns)} AS value)"
 
+    orphans = materialize(union_all(starmap(unmatched, enumerate(tests))))
     children = union_all(
         models[model].selectExpr(
             f"inline(array({', '.join(map(link, members))}))", *_origin(models[model])
         )
         for model, members in _by_model(tests).items()
-    ).where("value IS NOT NULL")
-    return lookup(children, parents.distinct(), ["target", "value"], "left_anti").selectExpr(
+    )
+    return lookup(children, orphans, ["test", "value"], "inner").selectExpr(
         f"{choice_sql('test', (test.model for test in tests))} AS model",
         f"{choice_sql('test', (test.columns[0] for test in tests))} AS column_name",
         f"{choice_sql('test', (test.parent for test in tests))} AS parent_model",

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import computed
 from tallyhouse.functions.text import quoted
+from tallyhouse.sources.scratch import materialize
 
-# With more partitions than this, Spark reports average block sizes, in which a hot key is lost.
+# With more partitions than this, Spark reports average block sizes, in which a hot key is lost,
+# unless it is told to report the sizes of outstanding blocks exactly.
+_EXACT_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 _MAX_MEASURED_PARTITIONS = 2_000
 _BUCKETS_PER_PARTITION = 16
 
@@ -25,7 +29,8 @@ def lookup(
     result, and gives the join shuffles of its own that can be split.
 
     Where adaptive execution is off or cannot see skew, hot keys are counted and salted instead,
-    at the price of one more pass over the keys of `rows`.
+    at the price of one more pass over the keys of `rows`. Rows that themselves come out of a
+    shuffle are stored first, so that a chain of lookups computes each step once.
     """
     key = [on] if isinstance(on, str) else list(on)
     own = [quoted(name) for name in key]
@@ -50,7 +55,13 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 def _splits_skew_adaptively(spark: SparkSession) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     switched_on = all(spark.conf.get(switch).lower() == "true" for switch in switches)
-    return switched_on and _shuffle_partitions(spark) <= _MAX_MEASURED_PARTITIONS
+    exact = float(spark.sparkContext.getConf().get(_EXACT_SKEWED_BLOCKS, "-1")) > 0
+    return switched_on and (exact or _shuffle_partitions(spark) <= _MAX_MEASURED_PARTITIONS)
+
+
+def _needs_a_shuffle(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return bool(re.search(r"(?m)^\W*(Aggregate|Deduplicate|Join|Window)\b", plan))
 
 
 def _salted(
@@ -61,6 +72,8 @@ def _salted(
     A row takes its salt from the partition that it is in, so identical rows spread out too, and a
     task that runs again makes the same choice. Dimension rows are repeated for every salt.
     """
+    if _needs_a_shuffle(rows):
+        rows = materialize(rows)
     partitions = _shuffle_partitions(rows.sparkSession)
     buckets = partitions * _BUCKETS_PER_PARTITION
     shares = f"INT(ceil(count / sum(count) OVER (PARTITION BY 0) * {partitions}))"

@@ -16,12 +16,16 @@ from tallyhouse.operators.staging import Model
 from tallyhouse.sources.warehouse import read_raw
 
 
-def _staged(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> Tables:
+def _sources(spark: SparkSession, data_dir: str, tests: Sequence[DataTest]) -> Tables:
     needed = {models.MODELS[name] for test in tests for name, _ in test.measure.needs}
     tables = read_raw(spark, data_dir, *(model.source for model in needed))
+    return {model.name: tables[model.source] for model in needed}
+
+
+def _staged(raw: Tables, tests: Sequence[DataTest]) -> Tables:
     return {
-        model.name: model.accepted(tables[model.source].where(_suspects_sql(model, tests)))
-        for model in needed
+        model.name: model.accepted(raw[model.name].where(_suspects_sql(model, tests)))
+        for model in map(models.MODELS.get, raw)
     }
 
 
@@ -44,7 +48,7 @@ def _listed(
     columns: Callable[[DataTest], list[str]],
 ) -> DataFrame:
     """The violations of several tests in one table: `model`, then the `columns` of each test."""
-    staged = _staged(spark, data_dir, tests)
+    staged = _staged(_sources(spark, data_dir, tests), tests)
     return union_all(
         (
             test.violations(staged).selectExpr(f"{literal(test.model)} AS model", *columns(test))
@@ -66,13 +70,14 @@ def _key_parts(test: DataTest) -> list[str]:
 def violations_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required value that a staged row lacks, with the row's id and file."""
     tests = models.NOT_NULL_TESTS
-    return trace_nulls(_staged(spark, data_dir, tests), tests)
+    return trace_nulls(_staged(_sources(spark, data_dir, tests), tests), tests)
 
 
 def violations_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged child row that names a parent which was not staged, with its id and file."""
     tests = models.RELATIONSHIP_TESTS
-    return trace_orphans(_staged(spark, data_dir, tests), tests)
+    raw = _sources(spark, data_dir, tests)
+    return trace_orphans(_staged(raw, tests), tests, unparsed=raw)
 
 
 def violations_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.monitoring import profile_months
 from tallyhouse.plans import checks, deliveries, locations, orders, parties, profiles, violations
+from tallyhouse.sources.warehouse import read_raw
 
 
 @pytest.fixture
@@ -46,7 +49,14 @@ def test_a_lookup_splits_a_hot_key_over_many_tasks(spark, how, adaptive):
 
 
 @pytest.mark.parametrize(
-    "query", [profiles.column_profile, profiles.type_compatibility, profiles.type_suggestions]
+    "query",
+    [
+        profiles.column_profile,
+        profiles.type_compatibility,
+        profiles.type_suggestions,
+        profiles.value_pattern_profile,
+        lambda spark, folder: profile_months(read_raw(spark, folder, "orders", "geolocation")),
+    ],
 )
 def test_profiles_scan_each_table_once_and_sort_nothing(spark, data_dir, plan_of, query):
     plan = plan_of(query(spark, data_dir), "formatted")
@@ -82,3 +92,36 @@ def test_delivered_files_are_parsed_once_without_a_shuffle(spark, data_dir, plan
 def test_joins_force_no_broadcast_and_gather_no_group(unusual_spark, data_dir, plan_of, query):
     plan = plan_of(query(unusual_spark, data_dir))
     assert not re.search("Broadcast|Cartesian|Window|collect_|Python", plan)
+
+
+def test_many_partitions_cost_a_lookup_no_extra_pass(spark, data_dir, stored_plans, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    monkeypatch.setattr(joins, "computed", pytest.fail)
+    orders.category_revenue_monthly(session, data_dir)
+    assert not stored_plans
+
+
+def test_salted_lookups_compute_each_table_once(spark, data_dir, plan_of, stored_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    final = plan_of(orders.category_revenue_monthly(session, data_dir))
+    assert len(re.findall("FileScan.*order_item_id", "\n".join([*stored_plans, final]))) == 1
+
+
+def test_only_distinct_child_values_meet_their_own_parent(unusual_spark, data_dir, stored_plans):
+    violations.violations_relationships(unusual_spark, data_dir)
+    (plan,) = stored_plans
+    assert plan.count("LeftAnti") == 6 and plan.count("Union") == 1
+    assert "_source_file" not in plan
+
+
+def test_drops_are_parsed_once_and_their_text_is_never_shuffled(
+    unusual_spark, dirty_dir, tmp_path, stored_plans
+):
+    for _ in range(2):
+        stored_plans.clear()
+        deliveries.drop_load_atomic(unusual_spark, dirty_dir, str(tmp_path))
+        (parsing,) = [plan for plan in stored_plans if "file_text" in plan]
+        assert "Exchange" not in parsing
+    assert re.search(r"DataFilters: \[drop_id#\d+L IN", parsing)
