@@ -211,10 +211,12 @@ class OrphanItems(StreamJob):
 
     A stream-stream join would need a watermark and so lose late rows. Instead the state holds each
     order's first load time and its number of items per load. That time can only move back, so
-    items that are in time stay so, and a batch need only look again at those still overdue.
+    items that are in time stay so, and a batch looks again only at the overdue items of its orders.
     """
 
     name = "orphan_items"
+    _overdue = StreamTable("overdue", ("order_id", "item_load"))
+    _findings = StreamTable("findings", ("order_id",))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         # An item also touches the state of its order, which makes the batch report that state too.
@@ -231,28 +233,33 @@ class OrphanItems(StreamJob):
         return publish_batches(state, self.store, self._write)
 
     def result(self) -> DataFrame:
-        return self.store.current().read("findings")
+        return self._findings.read(self.store.current()).where("overdue_rows > 0")
 
     def _write(self, draft: Draft, batch: DataFrame) -> None:
+        """Upsert the rows of the orders in the batch. A count of zero withdraws an earlier row."""
         updates = draft.replace("updates", batch)
-        items = updates.where("item_load IS NOT NULL")
-        if "overdue" in draft.tables:
+        orders = updates.where("item_load IS NULL").select("order_id", "order_load")
+        items = updates.where("item_load IS NOT NULL").selectExpr(
+            "order_id", "item_load", "items", "false AS reported"
+        )
+        if self._overdue.name in draft.tables:
+            reported = self._overdue.read(draft, among=orders.select("order_id")).where("items > 0")
             items = (
-                items.unionByName(draft.read("overdue"))
+                items.unionByName(reported.withColumn("reported", F.lit(True)))
                 .groupBy("order_id", "item_load")
-                .agg(F.max("items").alias("items"), F.min("order_load").alias("order_load"))
+                .agg(F.max("items").alias("items"), F.bool_or("reported").alias("reported"))
             )
-        orders = updates.where("item_load IS NULL").selectExpr("order_id", "order_load AS updated")
         hours_waited = "(unix_micros(order_load) - unix_micros(item_load)) / 3600e6"
-        overdue = draft.replace(
-            "overdue",
+        changes = draft.replace(
+            "changes",
             lookup(items, orders, "order_id")
-            .selectExpr("order_id", "item_load", "items", "nvl(updated, order_load) AS order_load")
-            .where(f"order_load IS NULL OR {hours_waited} > {GRACE_HOURS}"),
+            .withColumn("items", F.expr(f"IF({hours_waited} <= {GRACE_HOURS}, 0, items)"))
+            .where("items > 0 OR reported"),
         )
-        findings = overdue.groupBy("order_id").agg(
+        findings = changes.groupBy("order_id").agg(
             F.sum("items").alias("overdue_rows"),
-            F.min("item_load").alias("first_item_loaded_at"),
+            F.expr("min(item_load) FILTER (WHERE items > 0) AS first_item_loaded_at"),
             F.min("order_load").alias("first_order_loaded_at"),
         )
-        draft.replace("findings", findings)
+        outputs = {self._overdue: changes.drop("order_load", "reported"), self._findings: findings}
+        concurrently(self.spark, lambda table: table.write(draft, outputs[table]), outputs)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.filesystem import size_in_bytes
 from tallyhouse.sources.snapshots import Draft, Snapshot, SnapshotStore
 
@@ -65,9 +66,11 @@ class StreamTable:
             merged = self._latest(draft.read(self.name, skip_folders=keep))
             draft.replace(self.name, merged, keep_folders=keep)
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The table as of a snapshot."""
+    def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The table as of a snapshot; with `among`, only for its distinct values of key columns."""
         rows = snapshot.read(self.name)
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi")
         return (self._latest(rows) if len(snapshot.paths(self.name)) > 1 else rows).drop(VERSION)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def deliver(feed_folder: Path, table_name: str, part: int, rows) -> None:
 def deliver_third(tables_folder: str, feed_folder: Path, part: int) -> None:
     """Deliver one of three parts of every table, into which its rows are dealt at random."""
     for path in Path(tables_folder).iterdir():
-        table = pq.read_table(path)
+        if not (table := pq.read_table(path)):
+            continue
         shuffled = Random(0).sample(range(table.num_rows), table.num_rows)
         deliver(feed_folder, path.name, part, table.take(shuffled[part::3]))
 
@@ -84,6 +85,20 @@ def test_a_running_stream_withdraws_a_finding_when_the_order_comes_in_time(wareh
         stream.stop()
 
 
+def test_a_batch_writes_only_the_findings_of_its_own_orders(spark, warehouse, tmp_path):
+    job, feed = jobs.OrphanItems(warehouse), Feed(spark, str(tmp_path))
+    deliver(tmp_path, "raw_orders.parquet", 0, raw_arrow("orders", []))
+    for part, names in enumerate([range(50), [7]]):
+        items = raw_arrow("order_items", [{"order_id": str(name)} for name in names])
+        deliver(tmp_path, "raw_order_items.parquet", part, items)
+        findings = dict(rows_of(job.catch_up(feed), "order_id", "overdue_rows"))
+    assert findings == {str(name): 1 for name in range(50)} | {"7": 2}
+
+    (folder,) = job.store.current().folders - job.store.version(1).folders
+    written = Path(job.store.root, folder).rglob("*.parquet")
+    assert {name for file in written for name in pq.read_table(file)["order_id"].to_pylist()} == {"7"}
+
+
 def test_what_cannot_be_used_is_kept_with_the_reason(spark, warehouse, tmp_path):
     # The bad time and the broken file are made up for the test.
     folder = write_tables(
