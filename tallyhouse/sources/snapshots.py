@@ -7,20 +7,23 @@ time; a second one fails when it finds its number taken.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import literal_rows
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, default_setting
 from tallyhouse.sources import filesystem
 
 _COMMITS = "_commits"
 _ROUTE = "_table"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class NotPublishedError(LookupError):
@@ -45,6 +48,12 @@ class Snapshot:
     version: int
     tables: dict[str, StoredTable]
     properties: dict[str, Any]
+    published_at: datetime | None
+
+    @property
+    def folders(self) -> set[str]:
+        """The folders of the store, each written by one job, that hold any of the tables."""
+        return {folder.split("/")[0] for table in self.tables.values() for folder in table.folders}
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table, oldest first."""
@@ -86,7 +95,9 @@ class Draft(Snapshot):
         path = f"{self.folder.path}/{parent}"
         routed = frame.withColumn(_ROUTE, route)
         unused = set(frame.columns).difference(*columns.values())
-        routed.drop(*unused).write.partitionBy(_ROUTE).parquet(path)
+        # With a file open for every table, Spark need not sort the rows by table first.
+        with default_setting(frame.sparkSession, _OPEN_FILES, str(len(columns) + 1)):
+            routed.drop(*unused).write.partitionBy(_ROUTE).parquet(path)
         written = filesystem.list_names(self.spark, path)
         for name, names in columns.items():
             folders = [f"{parent}/{child}" for child in written if child == f"{_ROUTE}={name}"]
@@ -124,14 +135,26 @@ class SnapshotStore:
     root: str
 
     def latest(self) -> Snapshot | None:
-        """The snapshot that readers see now, if any."""
-        commits = filesystem.list_names(self.spark, f"{self.root}/{_COMMITS}")
-        if not commits:
-            return None
-        text = filesystem.read_text(self.spark, f"{self.root}/{_COMMITS}/{commits[-1]}")
-        commit = json.loads(text)
+        """The snapshot that readers see now, if any.
+
+        Versions have no gaps, so a few probes find the last one however many there are.
+        """
+
+        def is_free(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_path(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        last = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return self.version(last) if last else None
+
+    def version(self, number: int) -> Snapshot:
+        """A snapshot by its number. Its tables can be read until it expires."""
+        commit = json.loads(filesystem.read_text(self.spark, self._commit_path(number)))
         tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
-        return Snapshot(self.spark, self.root, commit["version"], tables, commit["properties"])
+        at = datetime.fromisoformat(commit["published_at"]) if "published_at" in commit else None
+        return Snapshot(self.spark, self.root, number, tables, commit["properties"], at)
 
     def current(self) -> Snapshot:
         """The snapshot that readers see now. Raises `NotPublishedError` if there is none."""
@@ -141,10 +164,11 @@ class SnapshotStore:
         return snapshot
 
     @contextmanager
-    def publishing(self, *, append: bool = False) -> Iterator[Draft]:
+    def publishing(self, *, append: bool = False, at: datetime | None = None) -> Iterator[Draft]:
         """Write the next snapshot, which becomes visible only if the block ends without an error.
 
-        The draft starts empty, or with `append` as a copy of the current snapshot.
+        The draft starts empty, or with `append` as a copy of the current snapshot. It counts as
+        published when the block ends or, for a backfill, `at` a given time.
         """
         previous = self.latest()
         base = previous if append else None
@@ -154,6 +178,7 @@ class SnapshotStore:
             version=previous.version + 1 if previous else 1,
             tables=dict(base.tables) if base else {},
             properties=dict(base.properties) if base else {},
+            published_at=None,
             folder=filesystem.OwnFolder(self.spark, self.root, "data"),
         )
         try:
@@ -161,13 +186,14 @@ class SnapshotStore:
         except Exception:
             draft.folder.discard()
             raise
+        draft.published_at = at or datetime.now(UTC)
         commit = {
             "version": draft.version,
+            "published_at": draft.published_at.isoformat(),
             "tables": {name: asdict(draft.tables[name]) for name in sorted(draft.tables)},
             "properties": draft.properties,
         }
-        path = f"{self.root}/{_COMMITS}/{draft.version:012d}.json"
-        filesystem.write_text(self.spark, path, json.dumps(commit))
+        filesystem.write_text(self.spark, self._commit_path(draft.version), json.dumps(commit))
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the store's content by one table, and return that table as stored."""
@@ -181,7 +207,9 @@ class SnapshotStore:
         They are never removed here, since a reader or an unfinished writer may be using them.
         """
         snapshot = self.latest()
-        tables = snapshot.tables.values() if snapshot else ()
-        used = {_COMMITS, *(folder.split("/")[0] for table in tables for folder in table.folders)}
+        used = {_COMMITS, *(snapshot.folders if snapshot else ())}
         names = filesystem.list_names(self.spark, self.root)
         return [f"{self.root}/{name}" for name in names if name not in used]
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/{_COMMITS}/{version:012d}.json"

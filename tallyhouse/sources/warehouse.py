@@ -48,6 +48,15 @@ class Warehouse:
         """A named set of tables that are published together."""
         return SnapshotStore(self.spark, f"{self.root}/{name}")
 
+    def stores(self) -> list[SnapshotStore]:
+        """Every set of tables that has been published: raw, stand-alone, staged or of a stream."""
+        names = [
+            pattern.format(name)
+            for pattern in ("{}", "staging/{}", "streams/{}/tables")
+            for name in list_names(self.spark, f"{self.root}/{pattern.partition('{')[0]}")
+        ]
+        return [store for store in map(self.store, names) if store.latest()]
+
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a stand-alone table, and return it as stored."""
         return self.store(name).publish(name, frame)

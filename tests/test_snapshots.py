@@ -1,13 +1,16 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.filesystem import read_text, write_text
+from tallyhouse.cli import main
+from tallyhouse.jobs.expiry import expire_versions
+from tallyhouse.sources.filesystem import OwnFolder, read_text, write_text
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.snapshots import NotPublishedError
-from tests.support import rows_of
+from tests.support import night, rows_of
 
 
 @pytest.fixture
@@ -52,6 +55,56 @@ def test_a_split_write_gives_each_table_its_own_columns(spark, store):
     assert tables == {"even": [(0,), (2,)], "odd": [(10, 1)], "none": []}
 
 
+def test_a_split_write_does_not_sort_and_leaves_the_settings_alone(spark, store):
+    before = spark.conf.getAll
+    route, columns = F.expr("IF(id % 2 = 0, 'even', 'odd')"), {"even": ["id"], "odd": ["id"]}
+    with store.publishing() as draft:
+        draft.write_split(spark.range(9), route, columns)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == before
+
+
+def test_the_latest_version_is_found_among_any_number(store):
+    for version in range(1, 19):
+        with store.publishing():
+            pass
+        assert store.current().version == version
+
+
+@pytest.mark.parametrize("name", ["raw", "staging/stg_orders", "streams/balances/tables"])
+def test_expiry_frees_only_what_was_replaced_long_enough_ago(spark, warehouse, name):
+    store, folders, week = warehouse.store(name), [], timedelta(days=7)
+    for day, append in [(0, False), (100, False), (101, True), (110, False)]:
+        with store.publishing(append=append, at=night(day)) as draft:
+            draft.write("a", spark.range(1))
+        folders.append(draft.folder.path)
+    Path(store.root, "data-foreign").mkdir()
+    unfinished = OwnFolder(spark, store.root, "data")
+
+    def removed(day: float) -> set[str]:
+        return {one.path for one in expire_versions(warehouse, week, night(day)) if one.removed}
+
+    assert removed(107) == set()
+    assert removed(109) == {folders[0]}
+    assert store.version(3).read("a").count() == 2
+    assert removed(999) == set(folders[1:3])
+    assert removed(999) == set()
+    assert set(store.superseded()) == {f"{store.root}/data-foreign", unfinished.path}
+    assert store.current().read("a").count() == 1
+
+
+def test_expiry_only_lists_the_folders_of_other_processes(spark, warehouse, monkeypatch, capsys):
+    for _ in range(2):
+        warehouse.publish("a", spark.range(1))
+    monkeypatch.setattr(OwnFolder, "_made", {})
+    assert main(["expire", warehouse.root, "0"], spark) == 0
+    state, _, path = capsys.readouterr().out.split()
+    assert (state, [path]) == ("due", warehouse.store("a").superseded())
+
+
 def test_of_two_overlapping_writers_the_second_to_finish_fails(spark, store):
     with pytest.raises(FileExistsError), store.publishing() as slow:
         slow.write("a", spark.range(5))
