@@ -5,34 +5,41 @@ import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse import plans
-from tallyhouse.jobs import stage
-from tallyhouse.jobs.history import History
+from tallyhouse.jobs import manifest, stage
+from tallyhouse.jobs.catalog import write_catalog
+from tallyhouse.jobs.expiry import expire_versions
+from tallyhouse.jobs.history import History, UnknownRunError
 from tallyhouse.jobs.load import Load, LoadError, load_sources
-from tallyhouse.jobs.manifest import manifest_folder, verify_manifest, write_manifest
 from tallyhouse.jobs.profile import NoRawTablesError, ProfileResult, profile_warehouse
 from tallyhouse.jobs.refresh import refresh_warehouse
+from tallyhouse.jobs.replay import replay_rejects
+from tallyhouse.jobs.report import write_report
 from tallyhouse.jobs.views import register_views
 from tallyhouse.marketplace.models import MODELS
 from tallyhouse.operators.profiling import NotTextError
 from tallyhouse.operators.staging import Model
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import MalformedCsvError, MissingSourcesError
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import NotPublishedError
 from tallyhouse.sources.warehouse import Warehouse
 
 _JOB_ERRORS = (
     LoadError,
-    MalformedCsvError,
-    MissingSourcesError,
     NoRawTablesError,
     NotPublishedError,
     NotTextError,
+    UnknownRunError,
+    csv_files.AmbiguousSourcesError,
+    csv_files.MalformedCsvError,
+    csv_files.MissingSourcesError,
+    manifest.BadManifestError,
     stage.StagingError,
 )
 
@@ -67,6 +74,12 @@ def _parser() -> ArgumentParser:
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "data": {"help": "a loaded warehouse or a folder of tables"},
         "statement": {"help": "a query over the raw_*, stg_* and audit_* views"},
+        "run_id": {"help": "the id of a stored profiling run"},
+        "report": {"help": "where to write the Markdown report"},
+        "days": {"type": float, "help": "how long a replaced version is kept"},
+        "--as-of": {"type": _instant, "help": "the time to judge by, in ISO form; by default now"},
+        "--run-id": {"help": "read this stored run instead of making a new one"},
+        "--manifest": {"help": "a manifest to use instead of the warehouse's own"},
         "--warehouse": {"help": "where a query that stores tables should keep them"},
         "--report": {"help": "where to write the Markdown report"},
         "--model": {"choices": list(MODELS), "help": "only this model"},
@@ -80,10 +93,14 @@ def _parser() -> ArgumentParser:
         "test": (_test, ["warehouse", "--model"]),
         "refresh": (_refresh, ["sources", "warehouse", "--report"]),
         "manifest": (_manifest, ["sources", "warehouse"]),
-        "verify": (_verify, ["sources", "warehouse"]),
-        "runs": (_runs, ["warehouse"]),
+        "verify": (_verify, ["sources", "warehouse", "--manifest", "--output"]),
+        "replay": (_replay, ["warehouse", "--model"]),
+        "catalog": (_catalog, ["warehouse", "--output"]),
+        "expire": (_expire, ["warehouse", "days", "--as-of"]),
+        "runs": (_runs, ["warehouse", "--output"]),
+        "report": (_report, ["warehouse", "run_id", "report"]),
         "sql": (_sql, ["warehouse", "statement", "--output"]),
-        "query": (_query, ["name", "data", "--warehouse", "--output"]),
+        "query": (_query, ["name", "data", "--warehouse", "--run-id", "--output"]),
     }
     parser = ArgumentParser("tallyhouse", description=__doc__)
     choices = parser.add_subparsers(required=True)
@@ -125,30 +142,59 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> bool:
 
 def _manifest(warehouse: Warehouse, options: Namespace) -> None:
     """Write the checksums of the source files."""
-    write_manifest(warehouse, options.sources)
-    print(f"Wrote the manifest to {manifest_folder(warehouse)}")
+    manifest.write_manifest(warehouse, options.sources)
+    print(f"Wrote the manifest to {manifest.manifest_folder(warehouse)}")
 
 
 def _verify(warehouse: Warehouse, options: Namespace) -> bool:
     """Show the source files that no longer match the manifest, and fail if there are any."""
-    changes = materialize(verify_manifest(warehouse, options.sources))
-    if changes.isEmpty():
-        print("All files match the manifest")
-        return False
-    changes.orderBy("file_path").show(100, truncate=False)
-    return True
+    listed = options.manifest or manifest.manifest_folder(warehouse)
+    changes = materialize(manifest.verify_manifest(warehouse.spark, listed, options.sources))
+    _deliver(changes.orderBy("file_path"), options)
+    print(f"{(count := changes.count()):,} files differ from the manifest")
+    return count > 0
+
+
+def _replay(warehouse: Warehouse, options: Namespace) -> None:
+    """Repair known formats in rejected rows, and add the recovered rows to their models."""
+    for model in _models(options):
+        print(f"Recovered {replay_rejects(warehouse, model):>15,} rows of {model.name}")
+
+
+def _catalog(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the data dictionary of the staged models."""
+    _deliver(write_catalog(warehouse).orderBy("model", "position"), options)
+
+
+def _expire(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders of expired table versions, which are safe to remove, with their bytes."""
+    for folder in expire_versions(warehouse, timedelta(days=options.days), options.as_of):
+        print("removed" if folder.removed else "due", folder.size_in_bytes, folder.path, sep="\t")
 
 
 def _runs(warehouse: Warehouse, options: Namespace) -> None:
-    """Show the latest profiling runs."""
-    History(warehouse).overview().orderBy("run_number", ascending=False).show(truncate=60)
+    """Show the latest profiling runs, or write out all of them."""
+    _deliver(History(warehouse).overview().orderBy("run_number", ascending=False), options)
+
+
+def _report(warehouse: Warehouse, options: Namespace) -> None:
+    """Write the report of a stored run, and show its log entry and its findings."""
+    history = History(warehouse)
+    write_report(history, options.run_id, options.report)
+    history.run_summary(options.run_id).show(vertical=True, truncate=False)
+    for check in history.findings(options.run_id).collect():
+        print(f"{check.status} {check.check_name}: {check.affected_rows:,}")
 
 
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write it out."""
     query = named_queries()[options.name]
-    stores = "warehouse_dir" in inspect.signature(query).parameters
-    _deliver(query(warehouse.spark, options.data, *([warehouse.root] if stores else [])), options)
+    accepted = inspect.signature(query).parameters
+    if options.run_id and "run_id" not in accepted:
+        raise UnknownRunError(f"{options.name} does not read a stored run")
+    offered = {"warehouse_dir": warehouse.root, "run_id": options.run_id}
+    arguments = {name: value for name, value in offered.items() if name in accepted}
+    _deliver(query(warehouse.spark, options.data, **arguments), options)
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
@@ -164,6 +210,11 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(100, truncate=60)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _models(options: Namespace) -> Sequence[Model]:
     return [MODELS[options.model]] if options.model else stage.ALL_MODELS
 

@@ -15,7 +15,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Warehouse
 
 ALL_MODELS = tuple(MODELS.values())
-_REJECTS = "rejects"
+REJECTS = "rejects"
 
 
 class BadCellsError(ValueError):
@@ -81,9 +81,9 @@ def build_model(
     counts = ["count(*)", f"count({REASON})", *(f"count_if({field.is_bad_sql})" for field in typed)]
     rows = model.cast(raw).observe(seen, F.expr(f"array({', '.join(counts)}) AS counts"))
     rows = rows.withColumn(RAW_ROW, F.expr(f"IF({REASON} IS NULL, NULL, {RAW_ROW})"))
-    route = F.expr(f"IF({REASON} IS NULL, '{model.name}', '{_REJECTS}')")
+    route = F.expr(f"IF({REASON} IS NULL, '{model.name}', '{REJECTS}')")
     with warehouse.staged(model.name).publishing() as draft:
-        draft.write_split(rows, route, {model.name: model.columns, _REJECTS: [RAW_ROW, REASON]})
+        draft.write_split(rows, route, {model.name: model.columns, REJECTS: [RAW_ROW, REASON]})
         source_rows, rejected_rows, *bad_cells = seen.get["counts"]
         if strict and rejected_rows:
             bad = [field.source for field, cells in zip(typed, bad_cells, strict=True) if cells]
@@ -154,7 +154,7 @@ def read_models(warehouse: Warehouse, names: Sequence[str]) -> Tables:
 
 def read_rejects(warehouse: Warehouse, name: str) -> DataFrame:
     """The raw rows that a published model set aside, unchanged, with their `_reject_reason`."""
-    return warehouse.staged(name).current().read(_REJECTS).selectExpr(f"{RAW_ROW}.*", REASON)
+    return warehouse.staged(name).current().read(REJECTS).selectExpr(f"{RAW_ROW}.*", REASON)
 
 
 def count_written_rows(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
@@ -164,7 +164,7 @@ def count_written_rows(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         snapshot = warehouse.staged(name).current()
         rows = [
             snapshot.read(table).selectExpr(f"{table == name} AS staged")
-            for table in (name, _REJECTS)
+            for table in (name, REJECTS)
         ]
         return union_all(rows).selectExpr(
             f"{literal(name)} AS model",

@@ -1,6 +1,7 @@
 """The nine staging models of the marketplace and their 44 data tests."""
 
-from tallyhouse.functions.parsing import DATE
+from tallyhouse.functions.parsing import DATE, TargetType
+from tallyhouse.marketplace.glossary import COLUMN_MEANINGS, ROW_MEANINGS
 from tallyhouse.marketplace.schema import COLUMNS, FUNNEL_SOURCES, KEYS, REQUIRED_LINKS
 from tallyhouse.operators.data_tests import (
     AcceptedValues,
@@ -55,17 +56,19 @@ _REQUIRED = {
 }
 
 
+def _field(column: str, target: TargetType | None) -> Field:
+    name = _STAGED_NAMES.get(column, column)
+    return Field(name, column, _STAGED_TYPES.get(column, target), COLUMN_MEANINGS[name])
+
+
 def _model(source: str) -> Model:
-    fields = tuple(
-        Field(_STAGED_NAMES.get(column, column), column, _STAGED_TYPES.get(column, target))
-        for column, target in COLUMNS[source].items()
-    )
-    return Model(f"stg_{source}", source, fields)
+    fields = tuple(_field(column, target) for column, target in COLUMNS[source].items())
+    return Model(f"stg_{source}", source, fields, KEYS.get(source, ()), ROW_MEANINGS[source])
 
 
 MODELS = {f"stg_{source}": _model(source) for source in COLUMNS if source not in FUNNEL_SOURCES}
 
-_MODEL_KEYS = {name: KEYS.get(model.source, ()) for name, model in MODELS.items()}
+_MODEL_KEYS = {name: model.grain for name, model in MODELS.items()}
 
 NOT_NULL_TESTS = [
     NotNull(model, (column,))

@@ -31,6 +31,7 @@ class Field:
     name: str
     source: str
     target: TargetType | None = None
+    description: str = ""
 
     @property
     def value_sql(self) -> str:
@@ -45,11 +46,13 @@ class Field:
 
 @dataclass(frozen=True)
 class Model:
-    """The listed fields of one raw table, followed by lineage."""
+    """The listed fields of one raw table, followed by lineage. `grain` identifies a row."""
 
     name: str
     source: str
     fields: tuple[Field, ...]
+    grain: tuple[str, ...] = ()
+    description: str = ""
 
     @property
     def columns(self) -> list[str]:

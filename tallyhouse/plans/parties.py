@@ -7,6 +7,7 @@ from tallyhouse.functions.parsing import TIMESTAMP, money
 from tallyhouse.functions.text import if_populated, is_populated, trimmed
 from tallyhouse.marketplace.schema import FUNNEL_SOURCES, current
 from tallyhouse.operators.components import cluster_members
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.warehouse import read_raw
 
 
@@ -82,3 +83,51 @@ def seller_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("coalesce(sum(sold), 0) AS revenue"),
         )
     )
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller, its orders, how many were handed over or delivered late, and the median days.
+
+    An order's deadline is the earliest of that seller's items in it. The median is exact, and is
+    read off the seller's counts per number of days, so a dominant seller is never sorted.
+    """
+    tables = read_raw(spark, data_dir, "orders", "order_items")
+    times = {
+        "purchased": "order_purchase_timestamp",
+        "handed_over": "order_delivered_carrier_date",
+        "delivered": "order_delivered_customer_date",
+        "promised": "order_estimated_delivery_date",
+    }
+    orders = current(tables, "orders", *times.values()).select(
+        "order_id", *(TIMESTAMP.parse(column).alias(name) for name, column in times.items())
+    )
+    deadlines = (
+        current(tables, "order_items", "seller_id", "shipping_limit_date")
+        .where(is_populated("seller_id"))
+        .groupBy("order_id", "seller_id")
+        .agg(F.min(TIMESTAMP.parse("shipping_limit_date")).alias("deadline"))
+    )
+    counts = {
+        "order_count": "count(*)",
+        "timed_handoffs": "count(handed_over, deadline)",
+        "late_handoffs": "count_if(handed_over > deadline)",
+        "timed_deliveries": "count(delivered, promised)",
+        "late_deliveries": "count_if(DATE(delivered) > DATE(promised))",
+    }
+    days, timed = "datediff(delivered, purchased)", "IF(days IS NULL, 0, order_count)"
+    in_the_middle = "2 * reached >= timed AND 2 * (reached - order_count) <= timed"
+    return (
+        lookup(deadlines, orders, "order_id", "inner")
+        .groupBy("seller_id", F.expr(f"IF({days} >= 0, {days}, NULL) AS days"))
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+        .selectExpr(
+            "*",
+            f"sum({timed}) OVER (PARTITION BY seller_id ORDER BY days) AS reached",
+            f"sum({timed}) OVER (PARTITION BY seller_id) AS timed",
+        )
+        .groupBy("seller_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr(f"avg(days) FILTER (WHERE {in_the_middle}) AS median_delivery_days"),
+        )
+    )

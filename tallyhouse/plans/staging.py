@@ -4,12 +4,18 @@ Each `stg_` query publishes its model with the rejected rows beside it, and retu
 stored. With `strict`, a single rejected row fails the model and nothing is published.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import count_rows, literal_rows, union_all
 from tallyhouse.jobs import stage
+from tallyhouse.jobs.catalog import write_catalog
+from tallyhouse.jobs.replay import repair_outcomes, replay_rejects
 from tallyhouse.marketplace.models import MODELS
+from tallyhouse.operators.staging import Model
+from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Warehouse, read_raw
 
 _SOURCES = [model.source for model in MODELS.values()]
@@ -135,9 +141,37 @@ def staging_test_suite(
 ) -> DataFrame:
     """The result of each of the 44 data tests. Only models that the warehouse lacks are built."""
     warehouse = Warehouse.at(spark, warehouse_dir)
+    _build_absent(warehouse, data_dir, stage.ALL_MODELS)
+    return stage.run_model_tests(warehouse)
+
+
+def model_catalog(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish the data dictionary of all models. Only models that the warehouse lacks are built."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    _build_absent(warehouse, data_dir, stage.ALL_MODELS)
+    return write_catalog(warehouse)
+
+
+def rejected_rows_replay(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Repair and replay rejected rows: each bad cell's outcome, and its model's rows afterwards."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    models = [model for model in MODELS.values() if model.typed_fields]
+    _build_absent(warehouse, data_dir, models)
+
+    def replay(model: Model) -> DataFrame:
+        replay_rejects(warehouse, model)
+        rows = stage.read_model(warehouse, model.name).count()
+        return repair_outcomes(warehouse, model).selectExpr("*", f"{rows}L AS model_rows")
+
+    return union_all(concurrently(spark, replay, models))
+
+
+def _build_absent(warehouse: Warehouse, data_dir: str, models: Sequence[Model]) -> None:
     published = warehouse.staged_models()
-    absent = [model for model in MODELS.values() if model.name not in published]
-    if absent:
-        tables = read_raw(spark, data_dir, *(model.source for model in absent))
+    if absent := [model for model in models if model.name not in published]:
+        tables = read_raw(warehouse.spark, data_dir, *(model.source for model in absent))
         stage.build_models(warehouse, absent, tables=tables)
-    return stage.run_model_tests(warehouse)
