@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and
-`sf_dir` is the folder of tables. All but the last return the columns that they were given.
+`sf_dir` is the folder of tables from which its models learn. All but the last return the columns
+that they were given, extra ones included, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from tallyhouse.sources.warehouse import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language of the corpus."""
-    return docs.where(queries.language_model(docs).accepts())
+    model = queries.language_model(read_table(spark, sf_dir, "documents"))
+    return docs.where(model.accepts())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity is 0.7 or more. Without labels, all of them stay."""
-    return docs.where(queries.toxicity_model(docs, read_table(spark, sf_dir, "labels")).accepts())
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return docs.where(queries.toxicity_model(corpus, labels).accepts())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
