@@ -4,7 +4,7 @@ import io
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
-from weakref import WeakSet
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -20,7 +20,8 @@ from tallyhouse.sources.scratch import scratch_folder
 BATCH_SIZE = 1 << 21
 _ROW_OVERHEAD = 256
 _PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = WeakSet()
+_ARCHIVE = f"{_PACKAGE.name}-modules.zip"
+_SHIPPING = Lock()
 
 
 def named(name: str) -> Column:
@@ -44,16 +45,16 @@ def free_name(frame: DataFrame, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in tasks, whether or not the executors have it installed."""
     context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-modules.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(qualified(spark, path))
-    _supplied_contexts.add(context)
+    with _SHIPPING:
+        if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for file in _PACKAGE.rglob("*.py"):
+                archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(qualified(spark, path))
 
 
 def bounded_slices(values: pa.Array, size: int = BATCH_SIZE) -> Iterator[pa.Array]:
