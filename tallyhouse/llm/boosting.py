@@ -9,6 +9,8 @@ from typing import NamedTuple, Self
 import numpy as np
 
 _BINS = 32
+# Cases that are predicted this well take no part in choosing splits, though they do in leaves.
+_SETTLED = 0.01
 
 
 class BoostedTrees(NamedTuple):
@@ -23,7 +25,7 @@ class BoostedTrees(NamedTuple):
         cls,
         columns: np.ndarray,
         labels: np.ndarray,
-        trees: int = 50,
+        trees: int = 80,
         depth: int = 6,
         learning_rate: float = 0.4,
         ridge: float = 1.0,
@@ -31,7 +33,7 @@ class BoostedTrees(NamedTuple):
         """Minimise the logistic loss by Newton steps. `columns` has a row for each feature."""
         levels = np.arange(_BINS - 1) / (_BINS - 1)
         cuts = np.quantile(columns, levels, axis=1, method="lower").T
-        binned = [cut.searchsorted(column) for cut, column in zip(cuts, columns, strict=True)]
+        binned = np.array(list(map(np.searchsorted, cuts, columns)), np.uint8)
         model = cls(
             np.zeros((trees, depth), int),
             np.zeros((trees, depth), columns.dtype),
@@ -42,9 +44,11 @@ class BoostedTrees(NamedTuple):
             chance = 0.5 + 0.5 * np.tanh(odds / 2)
             moments = labels - chance, chance * (1 - chance)
             leaf = np.zeros(len(labels), np.int64)
+            unsettled = np.flatnonzero(abs(labels - chance) > _SETTLED)
+            cases, pulls = binned.take(unsettled, axis=1), np.take(moments, unsettled, axis=1)
             for level in range(depth):
-                cell = leaf * _BINS
-                gains = np.array([_gains(cell + bins, 1 << level, moments, ridge) for bins in binned])
+                cell = leaf[unsettled] * _BINS
+                gains = np.array([_gains(cell + bins, 1 << level, pulls, ridge) for bins in cases])
                 feature, cut = np.unravel_index(gains.argmax(), gains.shape)
                 model.features[tree, level] = feature
                 model.thresholds[tree, level] = cuts[feature, cut]
@@ -65,9 +69,7 @@ class BoostedTrees(NamedTuple):
         return odds
 
 
-def _gains(
-    cells: np.ndarray, leaves: int, moments: tuple[np.ndarray, np.ndarray], ridge: float
-) -> np.ndarray:
+def _gains(cells: np.ndarray, leaves: int, moments: np.ndarray, ridge: float) -> np.ndarray:
     """How much the loss falls if all leaves are split after each bin of one feature."""
     slope, curve = (
         np.bincount(cells, moment, leaves * _BINS).reshape(leaves, _BINS).cumsum(axis=1)

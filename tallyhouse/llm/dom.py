@@ -113,11 +113,18 @@ class Forest:
         before[in_order[1:][adjacent]] = in_order[:-1][adjacent]
         after[in_order[:-1][adjacent]] = in_order[1:][adjacent]
         siblings = [children[parent], prose / np.maximum(prose[parent], 1)]
-        siblings += [values[side] for values in (link_share, paragraphs) for side in (before, after)]
+        siblings += [row[side] for row in (link_share, paragraphs) for side in (before, after)]
 
         above = [values[parent] for values in (link_share, page_share, headlines)]
         above += [link_share[parent[parent]], kind["headline"][parent], mains, mains[root]]
+        # Whether the page's first headline, or one among its siblings, has come before a node.
+        earlier = np.cumsum(kind["headline"]) - kind["headline"]
+        above += [earlier - earlier[root], earlier - earlier[parent], headlines[root]]
+        # The element of each page whose own paragraphs hold the most prose.
+        held, most = np.bincount(parent, prose * kind["paragraph"], len(node)), np.zeros(len(node))
+        np.maximum.at(most, root, held)
         for marked in (
+            (held == most[root]) & (held > 0),
             named_main,
             hint["content"],
             (headlines > 0) & (paragraphs > 0),

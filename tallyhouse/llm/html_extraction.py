@@ -30,8 +30,8 @@ from tallyhouse.llm.columns import (
 from tallyhouse.llm.dom import Forest
 from tallyhouse.llm.layouts import composed_pages
 
-COMPOSED_PAGES = 600
-MAX_NODES = 30_000
+COMPOSED_PAGES = 1_200
+MAX_NODES = 60_000
 
 _BATCH_BYTES = 1 << 20
 

@@ -107,7 +107,8 @@ class _Page:
             case 3:
                 return f"<blockquote>{self.content('p', self.wordiness)}</blockquote>"
             case 4:
-                return f"<table><tr>{self.repeated(2, 4, lambda: self.content('td', 2))}</tr></table>"
+                cells = self.repeated(2, 4, lambda: self.content("td", 2))
+                return f"<table><tr>{cells}</tr></table>"
             case 5:
                 return f"<figure><img>{self.content('figcaption', 6)}</figure>"
             case 6 | 7:

@@ -25,6 +25,7 @@ SECOND = "Fishing crews said that the new berths were deeper, and that unloading
 STORY = f"<h1>Harbour reopens</h1><p>{FIRST}</p>{{}}<p>{SECOND}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
 CHATTER = "<p>I remember when the harbour was half this size and nobody complained about it.</p>"
+MARKUP = "<p> </p> <li> </b> <b> <a> <svg> </svg> <td> </div> <div> </body> <body> < & x".split()
 LAYOUTS = [
     f"<header><h1>The Gazette</h1><nav>{LINKS}</nav></header><main><article>"
     + STORY.format('<div class="ad-slot">Buy a boat today and save</div>')
@@ -67,7 +68,7 @@ def test_markup_becomes_text_blocks(page, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> </b> <b> <a> <svg> <td> </div> <div> < & x".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_has_finite_features(pieces):
     assert np.isfinite(Forest(["".join(pieces), ""]).features()).all()
 
@@ -113,7 +114,8 @@ def test_most_unseen_composed_pages_are_exact(spark, extractor):
 
 def test_labelled_pages_decide_what_main_text_is(spark):
     rows = [(f"<aside>note {n}</aside><article>{FIRST}</article>", f"note {n}") for n in range(40)]
-    pages = literal_rows(spark, [*rows, (None, ""), ("<p>a", None)], "html string, main_text string")
+    rows += [(None, ""), ("<p>a", None)]
+    pages = literal_rows(spark, rows, "html string, main_text string")
     assert extracted(spark, fit_extractor(pages), [rows[0][0]]) == ["note 0"]
     with pytest.raises(ValueError, match="no labelled pages"):
         fit_extractor(pages.limit(0))
