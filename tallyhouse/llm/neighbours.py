@@ -6,8 +6,9 @@ random projections. A query centres a window on itself in every array and widens
 step, which stands in for hashing again with wider buckets. A vector that falls into enough
 windows has its true cosine computed.
 
-Vectors are hashed by key into shards, so that copies of one vector spread evenly. Each shard is
-searched by each block of queries, and only its best few per query are shuffled and merged.
+Vectors are hashed with their keys into shards, so that copies of one vector spread evenly, and each
+shard is searched by each block of queries. Shards are taken in waves of growing size. What a query
+has found so far limits the radius in later waves, where most shards then report nothing for it.
 """
 
 import math
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import named, ship_package
 from tallyhouse.llm.vectors import Vectors, has_direction
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 # Half a window as a multiple of the radius. It best tells near vectors from slightly farther ones.
 _HALF_WINDOW = 1.2
 _FIRST_RADIUS = 0.125
 _RADIUS_GROWTH = 1.3
+_WAVE_GROWTH = 8
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -70,44 +74,59 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(queries.sparkSession)
-    shards = candidates.count() // search.shard_rows + 1
-    blocks = queries.count() // search.query_block_rows + 1
-
-    def dealt(frame: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        rows = frame.select(named(key).cast("long").alias("key"), named(vector).alias("vector"))
-        return rows.where(F.isnotnull("key") & has_direction(F.col("vector"))).selectExpr(
-            "*",
-            "size(vector) AS dimension",
-            f"int(pmod(xxhash64(key, vector), {parts})) AS {own}",
-            f"explode(sequence(0, {copies - 1})) AS {other}",
-        )
+    asked, blocks = _in_parts(queries, key, vector, search.query_block_rows)
+    indexed, shards = _in_parts(candidates, key, vector, search.shard_rows)
 
-    def search_tile(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(asked) or not len(shard):
+    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(block) or not len(shard):
             return _MATCHES.empty_table()
-        return _ShardIndex(shard, search).matches(asked, k)
-
-    tile = ("dimension", "shard", "block")
-    columns = named(key), named(vector)
-    asked = dealt(queries.select(*columns).distinct(), "block", blocks, "shard", shards)
-    indexed = dealt(candidates.select(*columns).distinct(), "shard", shards, "block", blocks)
-    found = (
-        asked.groupBy(*tile)
-        .cogroup(indexed.groupBy(*tile))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-    )
+        return _ShardIndex(shard, search).matches(block, k)
+
+    def search_shards(bounded: DataFrame, first: int, end: int) -> DataFrame:
+        by_shard = bounded.selectExpr("*", f"explode(sequence({first}, {end - 1})) AS shard")
+        by_block = indexed.where(f"part >= {first} AND part < {end}").selectExpr(
+            "key AS vec_id",
+            "vector AS candidate",
+            "dimension AS size",
+            "part AS shard",
+            f"explode(sequence(0, {blocks - 1})) AS block",
+        )
+        return (
+            by_shard.groupBy("dimension", "shard", "part")
+            .cogroup(by_block.groupBy("size", "shard", "block"))
+            .applyInArrow(search_tile, "query_id long, vec_id long, score double")
+        )
+
+    best, done = _top(search_shards(asked.withColumn("floor", F.lit(-math.inf)), 0, 1), k), 1
+    while done < shards:
+        best, end = materialize(best), min(shards, done * _WAVE_GROWTH)
+        floors = best.where(f"rank = {k}").selectExpr("query_id AS key", "score AS floor")
+        bounded = lookup(asked, floors, "key").fillna({"floor": -math.inf})
+        best, done = _top(best.drop("rank").union(search_shards(bounded, done, end)), k), end
+    return best
+
+
+def _in_parts(frame: DataFrame, key: str, vector: str, part_rows: int) -> tuple[DataFrame, int]:
+    """A stored table of the distinct usable rows, each hashed into a `part`, and how many parts."""
+    parts = frame.count() // part_rows + 1
+    rows = frame.select(named(key).cast("long").alias("key"), named(vector).alias("vector"))
+    usable = rows.where(F.isnotnull("key") & has_direction(F.col("vector"))).distinct()
+    part = f"int(pmod(xxhash64(key, vector), {parts})) AS part"
+    return materialize(usable.selectExpr("*", "size(vector) AS dimension", part)), parts
+
+
+def _top(matches: DataFrame, k: int) -> DataFrame:
+    items = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    return items.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
 class _ShardIndex:
     """The vectors of one shard, sorted along each projection."""
 
     def __init__(self, shard: pa.Table, search: CollisionSearch) -> None:
-        self.keys = shard["key"].to_numpy()
-        self.vectors = Vectors.of(shard["vector"])
+        self.keys = shard["vec_id"].to_numpy()
+        self.vectors = Vectors.of(shard["candidate"])
         self.threshold = search.collision_threshold
         shape = search.projections, self.vectors.rows.shape[1]
         self.directions = np.random.default_rng(search.seed).standard_normal(shape)
@@ -120,9 +139,10 @@ class _ShardIndex:
         self.members = order.ravel()
 
     def matches(self, asked: pa.Table, k: int) -> pa.Table:
-        """The k nearest vectors found for each query."""
+        """The k nearest vectors found for each query, of those that reach its `floor`."""
         queries, keys = Vectors.of(asked["vector"]), asked["key"].to_numpy()
-        found, scores = zip(*(self._nearest(queries, row, key, k) for row, key in enumerate(keys)))
+        tasks = zip(range(len(keys)), keys, asked["floor"].to_numpy(), strict=True)
+        found, scores = zip(*(self._nearest(queries, *task, k) for task in tasks))
         askers = np.repeat(keys, [len(some) for some in found])
         return pa.table([askers, np.concatenate(found), np.concatenate(scores)], schema=_MATCHES)
 
@@ -131,9 +151,9 @@ class _ShardIndex:
         return self.positions.searchsorted(clipped + self.origins).tolist()
 
     def _nearest(
-        self, queries: Vectors, row: int, key: int, k: int
+        self, queries: Vectors, row: int, key: int, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the windows until k verified vectors lie within the radius, or all are verified."""
+        """Widen the windows until the radius reaches the k-th verified vector, or the floor."""
         centre = self.directions @ queries.rows[row] / queries.lengths[row]
         starts = ends = self._edges(centre)
         collisions = np.zeros(len(self.keys), np.int64)
@@ -151,11 +171,13 @@ class _ShardIndex:
             waiting[frequent] = False
             found = np.append(found, self.keys[frequent])
             scores = np.append(scores, queries.cosines(row, self.vectors, frequent))
+            found, scores = found[scores >= floor], scores[scores >= floor]
             ranked = np.lexsort((found, -scores))
             best = ranked[np.sort(np.unique(found[ranked], return_index=True)[1])[:k]]
             found, scores = found[best], scores[best]
 
-            farthest = math.sqrt(max(0, 2 - 2 * scores[-1])) if len(found) == k else math.inf
+            floor = scores[-1] if len(found) == k else floor
+            farthest = math.sqrt(max(0, 2 - 2 * floor))
             if farthest <= radius:
                 break
             radius = min(radius * _RADIUS_GROWTH, farthest)

@@ -21,7 +21,7 @@ WITHOUT_DIRECTION = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
 def recall(found, exact) -> float:
     scores = {(query, key): score for query, _, key, score in rows_of(found)}
     wanted = rows_of(exact)
-    hits = [(scores[query, key], score) for query, _, key, score in wanted if (query, key) in scores]
+    hits = [(scores[query, key], true) for query, _, key, true in wanted if (query, key) in scores]
     assert len(scores) == len(wanted)
     assert all(mine == pytest.approx(true, abs=1e-12) for mine, true in hits)
     return len(hits) / len(wanted)
@@ -48,13 +48,20 @@ def test_recall_holds_without_clusters_over_shards_and_query_blocks(spark, shard
 
 
 def test_ties_go_to_the_smaller_key_and_odd_vectors_take_no_part(unusual_spark):
-    rows = [(0, [1.0, 0.0]), (9, [2.0, 0.0]), (4, [1e300, 0.0]), (4, [1e300, 0.0]), (7, [-1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (9, [2.0, 0.0]), *[(4, [1e300, 0.0])] * 2, (7, [-1.0, 0.0])]
     rows += [(None, [1.0, 0.0]), (8, [1.0, 0.0, 0.0]), *enumerate(WITHOUT_DIRECTION, 10)]
     table = embeddings(unusual_spark, rows)
     found = nearest_neighbours(table.where("vec_id NOT IN (4, 7, 9)"), table, 5)
     assert rows_of(found) == [(0, 1, 4, 1.0), (0, 2, 9, 1.0), (0, 3, 7, -1.0)]
 
 
+def test_copies_of_one_vector_in_many_shards_are_ranked_by_key(spark):
+    table = embeddings(spark, [(key, [1.0, float(key % 3)]) for key in range(300)])
+    search = CollisionSearch(shard_rows=20)
+    found = nearest_neighbours(table.where("vec_id = 6"), table, 4, search=search)
+    assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 3), (3, 9), (4, 12)]
+
+
 def test_groups_equal_comparing_all_pairs_near_the_threshold(unusual_spark):
     random = np.random.default_rng(2)
     vectors = list(random.standard_normal((60, 8)))
@@ -63,7 +70,8 @@ def test_groups_equal_comparing_all_pairs_near_the_threshold(unusual_spark):
         noise = random.choice([0, 0.02, 0.12, 0.12, 0.2]) * random.standard_normal(8)
         vectors.append(parent + noise * np.linalg.norm(parent))
     table = embeddings(unusual_spark, enumerate(vector.tolist() for vector in vectors))
-    assert_same_rows(embedding_duplicates(table, block_rows=30), by_sql(EMBEDDING_GROUPS_SQL, table))
+    groups = embedding_duplicates(table, block_rows=30)
+    assert_same_rows(groups, by_sql(EMBEDDING_GROUPS_SQL, table))
 
 
 def test_the_groups_query_matches_its_definition(spark, data_dir):
