@@ -56,7 +56,8 @@ class BlockMaxIndex:
             read = slot[blocks] >= 0
             postings, scale = _expand(self._first_posting, runs[read], factors[read])
             block, place = np.divmod(self._owners[postings], BLOCK_EXAMPLES)
-            sums = np.bincount(slot[block] * BLOCK_EXAMPLES + place, scale * self._weights[postings])
+            products = scale * self._weights[postings]
+            sums = np.bincount(slot[block] * BLOCK_EXAMPLES + place, products)
             hits = np.flatnonzero(sums >= scores[-1] if len(best) == k else sums)
             best = np.append(
                 best, opened[hits // BLOCK_EXAMPLES] * BLOCK_EXAMPLES + hits % BLOCK_EXAMPLES

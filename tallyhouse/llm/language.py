@@ -164,7 +164,9 @@ def _inverse_roots(texts: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([max(1, len(grams)) ** -0.5 for grams in texts])
 
 
-def _presence_product(texts: Sequence[np.ndarray], column_of: np.ndarray, rows: _Rows) -> np.ndarray:
+def _presence_product(
+    texts: Sequence[np.ndarray], column_of: np.ndarray, rows: _Rows
+) -> np.ndarray:
     """The texts' presence vectors, at length one, times the matrix that `rows` gives rows of.
 
     Each batch is made dense over only the n-grams that occur in it.

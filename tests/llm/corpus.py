@@ -1,7 +1,7 @@
 """Small tables for the tests of the corpus operators. All their text is made up."""
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return with_clashing_columns(frame).coalesce(2)
 
 
-def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, Sequence | None]]) -> DataFrame:
+def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, list | None]]) -> DataFrame:
     """A table of (vec_id, embedding), with clashing extra columns."""
     frame = literal_rows(spark, rows, "vec_id long, embedding array<double>")
     return with_clashing_columns(frame).coalesce(2)

@@ -28,7 +28,7 @@ def test_each_stage_removes_only_what_it_should(spark, tmp_path):
     clean = {key: prose(random, 60) for key in range(200)}
     # The insult and the password are made up for the test.
     toxic = {key: f"{prose(random, 60)} grxbl grxbl" for key in range(200, 240)}
-    others = {240: None, 241: "12 34", 242: clean[0].upper(), 243: "kalo passwd=madeup123 mine suta"}
+    others = {240: None, 241: "12 34", 242: clean[0].upper(), 243: "kalo passwd=madeup123 mine"}
     rows = [*(clean | toxic | others).items(), (1, clean[1])]
     docs = write_corpus(spark, tmp_path, rows, [(key, int(key >= 200)) for key in range(230)])
 
@@ -40,7 +40,7 @@ def test_each_stage_removes_only_what_it_should(spark, tmp_path):
         removed.append([key for (key,) in rows_of(gone)])
         docs = kept
     assert removed == [[240, 241], list(toxic), [1, 242], []]
-    assert rows_of(docs.where("doc_id = 243"), "text", "n_chars") == [("kalo [REDACTED] mine suta", 25)]
+    assert rows_of(docs.where("doc_id = 243"), "text", "n_chars") == [("kalo [REDACTED] mine", 20)]
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert rows_of(packed.where("bin_id IS NOT NULL"), "doc_id") == rows_of(docs, "doc_id")

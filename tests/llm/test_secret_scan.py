@@ -66,7 +66,7 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.builds("{}{}".format, inner, inner),
         st.builds("({}|{})".format, inner, inner),
-        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{1,4}", "{4}"])),
+        st.builds("(?:{}){}".format, inner, st.sampled_from("? * + {2} {1,4} {4}".split())),
     ),
     max_leaves=6,
 )

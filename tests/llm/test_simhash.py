@@ -71,7 +71,9 @@ def test_odd_rows_keep_their_row_and_get_a_group(spark):
     rows = [(1, None), (2, ""), (3, " \t\x0b"), (4, "One\x0cTWO"), (4, "one two"), (5, "É a")]
     rows += [(6, "é a"), (7, "a b c d"), (None, "ONE two"), (None, "alone"), (8, long), (8, long)]
     names = [1, 1, 1, 4, 4, 5, 6, 7, 4, None, 8, 8]
-    expected = [(key, signed(plain_fingerprint(text)), name) for (key, text), name in zip(rows, names)]
+    expected = [
+        (key, signed(plain_fingerprint(text)), name) for (key, text), name in zip(rows, names)
+    ]
     found = rows_of(near_duplicate_groups(documents(spark, rows)))
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 

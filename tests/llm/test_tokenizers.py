@@ -76,7 +76,8 @@ def test_any_ids_decode_as_in_the_library(spark, codec):
     random, library = Random(5), Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     lists = [random.choices([*range(256), 50_256, 60_000], k=12) for _ in range(300)]
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists] + [None, "", "a"]
-    table = literal_rows(spark, enumerate([*lists, None, [], [None, -1, 64]]), "n int, ids array<int>")
+    lists += [None, [], [None, -1, 64]]
+    table = literal_rows(spark, enumerate(lists), "n int, ids array<int>")
     assert rows_of(table.select("n", codec.decode(F.col("ids")))) == list(enumerate(expected))
 
 
