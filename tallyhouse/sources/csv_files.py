@@ -8,7 +8,6 @@ record are put back together by counting quotes.
 """
 
 import hashlib
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath

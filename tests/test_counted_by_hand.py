@@ -253,7 +253,7 @@ def test_value_pattern_profile(run):
 
 
 def test_duplicate_row_profile(run):
-    sellers = [("copy", None), ("copy", None), ("clash", None), ("clash", ""), (" ", "1"), (" ", "2")]
+    sellers = [("copy", None)] * 2 + [("clash", None), ("clash", ""), (" ", "1"), (" ", "2")]
     assert run(
         "duplicate_row_profile",
         *(row("sellers", *values, day=day) for day, values in enumerate(sellers)),
@@ -362,7 +362,7 @@ def test_rejected_rows_replay(spark, run, warehouse):
     found = run(
         "rejected_rows_replay",
         row("order_items", "good", "1"),
-        row("order_items", "saved", " ", "p", "s", "31/01/2024 10:00", "$ 1,5", "2", day=3),
+        row("order_items", "saved", " ", "p", "s", "31/01/2024 9:00", "$ 1,5", "2", day=3),
         row("order_items", "lost", "1", price="2,5", freight_value="1,000.00"),
         warehouse_dir=warehouse.root,
     )
@@ -371,7 +371,7 @@ def test_rejected_rows_replay(spark, run, warehouse):
         ("order_item_id", "saved", " ", "nulled", None, True, 2),
         ("price", "lost", "2,5", "repaired", "2.5", False, 2),
         ("price", "saved", "$ 1,5", "repaired", "1.5", True, 2),
-        ("shipping_limit_date", "saved", "31/01/2024 10:00", "repaired", "2024-01-31 10:00", True, 2),
+        ("shipping_limit_date", "saved", "31/01/2024 9:00", "repaired", "2024-01-31 9:00", True, 2),
     ]
     assert main(["replay", warehouse.root, "--model", "stg_order_items"], spark) == 0
     staged = read_model(warehouse, "stg_order_items")
@@ -383,7 +383,7 @@ def test_rejected_rows_replay(spark, run, warehouse):
 
 
 def test_model_catalog(run):
-    items = [row("order_items", " ", "1"), row("order_items", None, "2"), row("order_items", "a", "?")]
+    items = [row("order_items", *key) for key in [(" ", "1"), (None, "2"), ("a", "?")]]
     catalog = run("model_catalog", *items)
     entries = {entry[:2]: entry[2:9] for entry in catalog}
     grain, tests = "order_id,order_item_id", "not_null,relationships,unique_grain"

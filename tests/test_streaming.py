@@ -96,7 +96,7 @@ def test_a_batch_writes_only_the_findings_of_its_own_orders(spark, warehouse, tm
 
     (folder,) = job.store.current().folders - job.store.version(1).folders
     written = Path(job.store.root, folder).rglob("*.parquet")
-    assert {name for file in written for name in pq.read_table(file)["order_id"].to_pylist()} == {"7"}
+    assert {row for file in written for row in rows_of(pq.read_table(file), "order_id")} == {("7",)}
 
 
 def test_what_cannot_be_used_is_kept_with_the_reason(spark, warehouse, tmp_path):
