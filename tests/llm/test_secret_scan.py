@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.definitions import SECRET_COUNTS_SQL
 from tallyhouse.llm.secret_scan import RULES, Rule, find_secrets, redact_secrets, trigram_postings
 from tallyhouse.llm.trigram_queries import ANY_TEXT, trigram_query
@@ -114,7 +115,8 @@ def test_the_query_lists_and_digests_spans(spark, tmp_path):
     text = f"é secret:{HEX} {ACCESS} xoxb-0000000000"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     base = "assign:2:41,hex:9:41,access:42:58"
-    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+    main(["secret_findings", str(tmp_path), str(tmp_path / "findings")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "findings"))) == [
         (1, 1, 1, 1, digest(base), f"{base},slack_token:59:74"),
         (2, 0, 0, 0, digest(""), ""),
     ]
