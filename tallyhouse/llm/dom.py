@@ -123,16 +123,20 @@ class Forest:
         # The element of each page whose own paragraphs hold the most prose.
         held, most = np.bincount(parent, prose * kind["paragraph"], len(node)), np.zeros(len(node))
         np.maximum.at(most, root, held)
+        # The innermost elements that hold a headline and some other prose.
+        titled = (headlines > 0) & (self.subtree_sums(own > 2 * self.linked) > headlines)
         for marked in (
+            titled & (self.subtree_sums(titled) == 1),
             (held == most[root]) & (held > 0),
             named_main,
             hint["content"],
             (headlines > 0) & (paragraphs > 0),
             kind["header"] | hint["header"],
-            kind["margin"] | kind["form"] | hint["margin"] | hint["insert"] | hint["comment"],
+            kind["form"] | hint["margin"],
+            kind["margin"] | hint["insert"] | hint["comment"],
         ):
             holder = self.nearest(marked)
-            inside = holder != root
+            inside = marked[holder]
             above += [inside / (1 + depth - depth[holder]), inside * page_share[holder]]
             above += [inside & (headlines[holder] == 0)]
         tokens = [*kind.values(), *hint.values()]

@@ -31,7 +31,7 @@ from tallyhouse.llm.dom import Forest
 from tallyhouse.llm.layouts import composed_pages
 
 COMPOSED_PAGES = 1_200
-MAX_NODES = 60_000
+MAX_NODES = 80_000
 
 _BATCH_BYTES = 1 << 20
 

@@ -5,7 +5,7 @@ text is known. Pages differ in whether tags, class names or nothing at all tell
 which makes a model learn from structure and density as well as from names.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,25 +42,43 @@ class _Page:
         self.random = random
         self.semantic, self.named = random.choice([(1, 0), (1, 1), (0, 1), (0.5, 0.7), (0, 0.2)])
         self.wordiness = random.choice([4, 15, 40, 120])
+        self.paragraph = self.random.choice(["p", "p", "p", "div"])
         self.blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
         centre = self.some(0.2, self.advert, self.menu) + self.article()
         centre += self.some(0.35, self.related, self.comments, self.advert)
-        if self.chance(0.5):
+        if self.chance(0.4):
             centre = self.part("main", centre)
-        centre = self.some(0.2, self.sidebar) + centre + self.some(0.35, self.sidebar)
+        columns = [self.some(0.2, self.sidebar), centre, self.some(0.35, self.sidebar)]
         top = self.some(0.6, self.header, self.menu) + self.some(0.3, self.notice, self.advert)
-        bottom = self.some(0.15, self.form, self.notice) + self.some(0.85, self.footer)
-        body = self.wrapped(top + self.wrapped(centre) + bottom)
+        bottom = self.some(0.15, self.comments, self.form, self.notice)
+        bottom += self.some(0.8, self.footer)
+        if self.chance(0.12):
+            ends = self.random.choice([(top, bottom), (self.links(1), self.words(10))])
+            margin = self.some(0.5, lambda: self.links(1))
+            body = self.grid([ends[:1], [margin, *columns], ends[1:]])
+        else:
+            body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
         if self.chance(0.04):
             body = f"<form>{body}</form>"
         elif self.chance(0.08):
             self.blocks.clear()
             body = self.some(0.5, self.headline) + self.repeated(1, 4, self.passage)
-            body = self.some(0.3, self.menu) + self.wrapped(body) + self.some(0.3, self.footer)
+            body = self.some(0.3, self.menu) + self.wrapped(body) + self.insert(0.3, self.footer)
         return f"<html><body>{body}</body></html>", "\n".join(self.blocks)
 
+    def grid(self, rows: Iterable[Iterable[str]]) -> str:
+        """A table that only serves to place the parts of the page."""
+        cells = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows)
+        return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
+
+    def insert(self, probability: float, *makers: Callable[[], str]) -> str:
+        """Parts amid the main text. They are always named, as nothing else could set them apart."""
+        named, self.named = self.named, 1
+        inserted, self.named = self.some(probability, *makers), named
+        return inserted
+
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
@@ -76,10 +94,11 @@ class _Page:
 
     def part(self, name: str, inner: str) -> str:
         tag, classes = _PARTS[name]
-        tag = tag if self.chance(self.semantic) else "div"
+        tag = tag if self.chance(0.5 if name == "body" else self.semantic) else "div"
         # What has no tag of its own is given a name even on sites that otherwise rely on tags.
         unmarked = tag in ("div", "section") and name not in ("body", "wrapper")
         named = self.chance(max(self.named, self.semantic * unmarked))
+        named &= name != "body" or self.chance(0.5)
         attribute = f' class="{self.random.choice(classes.split())}"' if named else ""
         return f"<{tag}{attribute}>{inner}</{tag}>"
 
@@ -99,7 +118,7 @@ class _Page:
         return self.content("h1" if self.chance(0.9) else "h2", 6)
 
     def passage(self) -> str:
-        match self.random.randrange(20):
+        match self.random.randrange(30):
             case 0 | 1:
                 return self.content("h2", 4) + self.content("p", self.wordiness)
             case 2:
@@ -115,20 +134,27 @@ class _Page:
                 return self.content("div", self.wordiness)
             case 8:
                 return self.content("span", self.wordiness) + "<hr>"
-        return self.content("p", self.wordiness)
+        return self.content(self.paragraph, self.wordiness)
+
+    def passages(self, most: int) -> str:
+        inserts = (self.advert, self.related, self.notice, self.form)
+        return self.repeated(1, most, lambda: self.passage() + self.insert(0.03, *inserts))
 
     def article(self) -> str:
         title = self.some(0.9, self.headline)
         if title and self.chance(0.25):
-            title = self.part("title", title + self.some(0.3, self.notice))
-        inserts = (self.advert, self.related, self.notice, self.form)
-        most = self.random.choice([2, 6, 14])
-        body = self.repeated(1, most, lambda: self.passage() + self.some(0.03, *inserts))
+            title = self.part("title", title + self.insert(0.3, self.notice))
+        if self.chance(0.25):
+            body = self.repeated(2, 6, lambda: self.part("body", self.passages(3)))
+        else:
+            body = self.passages(self.random.choice([2, 6, 14, 30]))
         if self.chance(0.3):
             body = self.part("body", body)
-        body += self.some(0.1, self.footer, self.comments)
-        if self.chance(0.1):
+        body += self.insert(0.1, self.footer, self.comments)
+        if self.chance(0.08):
             return title + self.part("article", body)
+        if self.chance(0.15 * max(self.named, self.semantic)):
+            return title + body
         return self.part("article", title + body)
 
     def line(self, typical: float) -> str:
@@ -140,7 +166,8 @@ class _Page:
 
     def links(self, typical: float) -> str:
         if self.chance(0.4):
-            return self.repeated(2, 7, lambda: self.link(typical))
+            separator = self.random.choice(["", "| "])
+            return self.repeated(2, 7, lambda: self.link(typical) + separator)
         return f"<ul>{self.repeated(1, 6, lambda: f'<li>{self.link(typical)}</li>')}</ul>"
 
     def caption(self) -> str:
@@ -178,8 +205,9 @@ class _Page:
         return self.part("sidebar", self.caption() + self.some(0.55, *makers))
 
     def comment(self) -> str:
-        author = self.some(0.7, lambda: f"<div>{self.link()}</div>")
+        author = self.random.choice(["", f"<div>{self.link()}</div>", f"<b>{self.words(1)}</b> "])
         return self.part("comment", author + self.line(40))
 
     def comments(self) -> str:
-        return self.part("comments", self.caption() + self.repeated(1, 5, self.comment))
+        comment = self.comment if self.chance(0.7) else lambda: self.line(40)
+        return self.part("comments", self.caption() + self.repeated(1, 6, comment))

@@ -38,6 +38,8 @@ LAYOUTS = [
     f"<table><tr><td class=menu>{LINKS}<td>{STORY.format('')}<tr><td class=footer>Imprint</table>",
     f"<article>{STORY.format('<form><p>Get our newsletter</p><input></form>')}"
     f'<div class="comment-list">{CHATTER}</div></article>',
+    f"<div>{LINKS}</div><div><h1>Harbour reopens</h1><section><div>{FIRST}</div></section>"
+    f"<section><div>{SECOND}</div></section></div><div><div><b>Ann</b>{CHATTER}</div></div>",
     STORY.format(""),
 ]
 
@@ -109,7 +111,7 @@ def test_odd_pages_have_a_defined_text_and_nothing_is_cut(spark, extractor):
 
 def test_most_unseen_composed_pages_are_exact(spark, extractor):
     exact = (extractor.main_text() == F.col("main_text")).cast("int")
-    assert composed_pages(spark, 300, seed=1).select(F.avg(exact)).first()[0] > 0.75
+    assert composed_pages(spark, 300, seed=1).select(F.avg(exact)).first()[0] > 0.85
 
 
 def test_labelled_pages_decide_what_main_text_is(spark):

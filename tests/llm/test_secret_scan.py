@@ -16,6 +16,7 @@ from tallyhouse.llm.trigram_queries import ANY_TEXT, trigram_query
 from tests.llm.corpus import digest, documents
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
+# These keys and the fragments below are made up for the tests.
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP" * 2
 FRAGMENTS = [
