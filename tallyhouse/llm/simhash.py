@@ -163,9 +163,7 @@ def _links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
         for index, mask in enumerate(_lane_masks(cell_bits, max_distance))
     ]
     table = nodes.selectExpr("node", f"array({', '.join(map(_distance, _PIVOTS))}) AS distances")
-    members = table.selectExpr(
-        "*", f"explode(array({', '.join(cells)})) AS cell", "false AS visitor"
-    )
+    members = table.selectExpr("*", f"explode(array({', '.join(cells)})) AS cell")
     groups = total * len(cells) // _GROUP_ROWS + 1
     bundles = (
         deal_into_tiles(members, block_rows)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 TILE = ("cell", "low", "high")
 
@@ -12,21 +13,26 @@ TILE = ("cell", "low", "high")
 def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Copy the members of each `cell` into tiles, so that every two that must meet do so once.
 
-    A member has a distinct `node` and may be a `visitor`, which must meet the residents of the
-    cell but no other visitor. Members are hashed into a `block` of about `block_rows`, and a tile
-    holds the blocks `low` and `high` of one cell. A crowded cell thus becomes many tiles.
+    A member has a distinct `node`. If there is a column `visitor`, those that it marks must meet
+    the residents of the cell but not each other. Members are hashed into a `block` of about
+    `block_rows`, and a tile holds the blocks `low` and `high` of one cell. A crowded cell thus
+    becomes many tiles. Only those cells are stored, and they are usually few enough to broadcast.
     """
-    sizes = (
+    has_visitors = "visitor" in members.columns
+    if not has_visitors:
+        members = members.withColumn("visitor", F.lit(False))
+    crowded = materialize(
         members.groupBy("cell")
-        .agg(F.count_if("visitor").alias("visitors"), F.count("*").alias("total"))
-        .where("total > greatest(1, visitors)")
-        .selectExpr(
-            "cell",
-            f"int(ceil((total - visitors) / {block_rows})) AS resident_blocks",
-            f"int(ceil(visitors / {block_rows})) AS visitor_blocks",
+        .agg(
+            F.expr(f"int(ceil(count_if(NOT visitor) / {block_rows})) AS resident_blocks"),
+            F.expr(f"int(ceil(count_if(visitor) / {block_rows})) AS visitor_blocks"),
         )
+        .where("greatest(resident_blocks, visitor_blocks) > 1")
     )
-    placed = lookup(members, sizes, "cell", "inner").selectExpr(
+    sized = lookup(members, crowded, "cell").fillna(
+        {"resident_blocks": 1, "visitor_blocks": int(has_visitors)}
+    )
+    placed = sized.where("resident_blocks > 0").selectExpr(
         "* EXCEPT (visitor, resident_blocks, visitor_blocks)",
         "int(IF(visitor, resident_blocks + pmod(xxhash64(node), visitor_blocks),"
         " pmod(xxhash64(node), resident_blocks))) AS block",
