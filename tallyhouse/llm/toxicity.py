@@ -12,6 +12,7 @@ examples that had no part in the terms or index that judged them, turns a vote i
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,11 @@ THRESHOLD = 0.7
 _FOLDS = 5
 _STEM_LETTERS = 5
 _OTHER_WORDS = "<other>"
-# The likelihood-ratio statistic that a term must reach; 10.83 is a chance of one in a thousand.
-_MIN_EVIDENCE = 10.83
-# How many times as common a term must be in toxic texts as in clean ones.
-_MIN_LIFT = 25
+# What a term may have to reach: how many times as common it is in toxic texts as in clean ones,
+# and its likelihood-ratio statistic, here for chances of 1 in 1,000, 10,000 and 100,000. The next
+# choice is tried while held-out folds leave over a set share of the labels' variance unexplained.
+_TERM_FILTERS = ((25, 10.83), (8, 15.14), (2, 19.51))
+_GOOD_FIT = 0.1
 _NEAREST_DISTANCE = 0.02
 _VERDICT = "score double, evidence array<struct<example: long, cosine: double, toxic: double>>"
 _EVIDENCE = pa.struct({"example": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()})
@@ -101,7 +103,7 @@ def fit_toxicity_model(
         .agg(F.min("item").alias("example"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     )
-    terms, admitted = _select_terms(examples, max_terms)
+    terms, merits = _select_terms(examples, max_terms)
     vocabulary = pa.array(terms)
     counts = map_batches(
         F.col("text"),
@@ -112,12 +114,14 @@ def fit_toxicity_model(
     known = examples.select("example", "label", "weight", "fold", counts).toArrow()
     known = known.sort_by([("example", "ascending"), ("label", "ascending")])
 
-    folds, votes = known["fold"].to_numpy(), np.zeros(len(known))
-    for fold in range(_FOLDS):
-        jury = Jury(known.filter(folds != fold), idf * admitted[:, fold], neighbours)
-        votes[folds == fold] = jury.hear(_vectors(known["counts"].filter(folds == fold)))[0]
-    calibration = _calibrate(votes, known["label"].to_numpy(), known["weight"].to_numpy())
-    jury = Jury(known, idf * admitted[:, _FOLDS], neighbours)
+    trials = []
+    for least in _TERM_FILTERS:
+        weights = idf * (merits >= least).all(axis=2).T
+        trials.append((*_cross_validate(known, weights, neighbours), weights[_FOLDS]))
+        if trials[-1][0] <= _GOOD_FIT:
+            break
+    _, calibration, weights = min(trials, key=itemgetter(0))
+    jury = Jury(known, weights, neighbours)
     return ToxicityModel(terms, calibration, corpus.sparkSession.sparkContext.broadcast(jury))
 
 
@@ -216,7 +220,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 
 def _select_terms(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...], np.ndarray]:
-    """The telling terms, and whether each still tells without each fold and, lastly, with all."""
+    """The telling terms, with their lift and evidence without each fold and, lastly, with all."""
 
     def tallies(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -228,33 +232,54 @@ def _select_terms(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...],
         )
 
     totals = tallies(examples).first()
-    evidence = [
-        _likelihood_ratio(*((f"n_{label}_{fold}", totals[f"n_{label}_{fold}"]) for label in (0, 1)))
+    samples = [
+        [(name, totals[name]) for name in (f"n_0_{fold}", f"n_1_{fold}")]
         for fold in range(_FOLDS + 1)
     ]
+    figures = [f"array({_lift_sql(*sample)}, {_evidence_sql(*sample)})" for sample in samples]
+    passes = [f"merit[0] >= {lift} AND merit[1] >= {evidence}" for lift, evidence in _TERM_FILTERS]
     held = F.explode(map_batches(F.col("text"), _distinct_terms, "array<string>")).alias("term")
     chosen = (
         tallies(examples.select("label", "fold", held), "term")
-        .selectExpr("term", f"array({', '.join(evidence)}) AS evidence")
-        .where(F.array_max("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.col("evidence")[_FOLDS].desc(), "term")
+        .selectExpr("term", f"array({', '.join(figures)}) AS merits")
+        .where(f"exists(merits, merit -> {' OR '.join(passes)})")
+        .orderBy(F.col("merits")[_FOLDS][1].desc(), "term")
         .take(max_terms)
     )
-    admitted = np.array([[np.inf] * (_FOLDS + 1), *(row.evidence for row in chosen)])
-    return (_OTHER_WORDS, *(row.term for row in chosen)), admitted >= _MIN_EVIDENCE
+    merits = np.array([np.full((_FOLDS + 1, 2), np.inf), *(row.merits for row in chosen)])
+    return (_OTHER_WORDS, *(row.term for row in chosen)), merits
 
 
-def _likelihood_ratio(clean: tuple[str, int], toxic: tuple[str, int]) -> str:
-    """SQL for the G statistic, from each class's (texts with the term, texts); 0 unless toxic."""
+def _evidence_sql(clean: tuple[str, int], toxic: tuple[str, int]) -> str:
+    """The likelihood-ratio statistic, from each class's (texts with the term, texts)."""
 
     def likelihood(hits: str, total: int) -> str:
         counts = hits, f"({total} - {hits})"
         return " + ".join(f"IF({n} > 0, {n} * ln(try_divide({n}, {total})), 0)" for n in counts)
 
     pooled = likelihood(f"({clean[0]} + {toxic[0]})", clean[1] + toxic[1])
-    statistic = f"2 * ({likelihood(*clean)} + {likelihood(*toxic)} - ({pooled}))"
-    lifted = f"{toxic[0]} * {clean[1]} > {_MIN_LIFT} * {clean[0]} * {toxic[1]}"
-    return f"IF({lifted}, {statistic}, 0)"
+    return f"2 * ({likelihood(*clean)} + {likelihood(*toxic)} - ({pooled}))"
+
+
+def _lift_sql(clean: tuple[str, int], toxic: tuple[str, int]) -> str:
+    return f"nvl(try_divide({toxic[0]} * {clean[1]}, {clean[0]} * {toxic[1]}), double('inf'))"
+
+
+def _cross_validate(
+    examples: pa.Table, idf: np.ndarray, neighbours: int
+) -> tuple[float, tuple[float, float]]:
+    """Judge each fold by the others: the unexplained share of variance, and the calibration."""
+    folds, labels, weights = (examples[name].to_numpy() for name in ("fold", "label", "weight"))
+    votes = np.zeros(len(examples))
+    for fold in range(_FOLDS):
+        jury = Jury(examples.filter(folds != fold), idf[fold], neighbours)
+        votes[folds == fold] = jury.hear(_vectors(examples["counts"].filter(folds == fold)))[0]
+    slope, intercept = _calibrate(votes, labels, weights)
+    if labels.all() or not labels.any():
+        return 0.0, (slope, intercept)
+    errors = labels - _logistic(slope * votes + intercept)
+    deviations = labels - np.average(labels, weights=weights)
+    return weights @ errors**2 / (weights @ deviations**2), (slope, intercept)
 
 
 def _inverse_frequencies(counts: DataFrame, term_count: int) -> np.ndarray:

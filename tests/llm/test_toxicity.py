@@ -87,6 +87,18 @@ def test_evidence_has_the_exact_cosines_with_frequencies_of_the_whole_corpus(spa
         assert (cosine, toxic) == (pytest.approx(cosines[example]), example % 5 == 0)
 
 
+def test_words_that_clean_texts_also_use_count_by_how_many_there_are(spark):
+    random = Random(12)
+    harsh = [f"zq{letter}x" for letter in "abcdefgh"]
+    uses = [8 if key % 4 == 0 else random.randint(0, 1) for key in range(800)]
+    # The filler has no rare words, which could side with one label by accident.
+    rows = [" ".join([prose(random, 50, "ka lo"), *random.choices(harsh, k=n)]) for n in uses]
+    docs = documents(spark, enumerate(rows))
+    model = fit_toxicity_model(docs, labelled(spark, [(key, uses[key] // 8) for key in range(600)]))
+    rejected = docs.where("doc_id >= 600").where(~model.accepts())
+    assert rows_of(rejected, "doc_id") == [(key,) for key in range(600, 800, 4)]
+
+
 def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
     long = prose(Random(10), 400_000)
     rows = [None, "", "?! ...", long, f"{long} {'GRXBL, zzwfq! ' * 20}"]
