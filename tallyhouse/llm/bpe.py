@@ -12,8 +12,8 @@ import json
 import math
 import re
 import struct
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, cached_property, lru_cache
 from itertools import chain, count
 from pathlib import Path
 
@@ -25,9 +25,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.columns import lists_of, map_batches, whole_text
 
+_BATCH_BYTES = 1 << 20
 _MAX_REMEMBERED_WORDS = 600_000
-_WORD_END = -1
-_NOT_A_TOKEN = -1
+_MAX_REMEMBERED_PAIRS = 200_000
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
@@ -48,7 +49,9 @@ class BytePairCodec:
         The string of a special token inside a text becomes that token.
         """
         shared = self._vocabulary
-        return map_batches(whole_text(text), lambda texts: shared.value.encode(texts), "array<int>")
+        return map_batches(
+            whole_text(text), lambda texts: shared.value.encode(texts), "array<int>", _BATCH_BYTES
+        )
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids, special tokens included; null for a null list.
@@ -58,6 +61,39 @@ class BytePairCodec:
         shared = self._vocabulary
         return map_batches(ids, lambda lists: shared.value.decode(lists), "string")
 
+    def round_trip(self, text: str = "text") -> Column:
+        """A struct of each text's `ids` and the text `decoded` from them, made in one worker."""
+        shared = self._vocabulary
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+        return map_batches(whole_text(text), both, "ids array<int>, decoded string", _BATCH_BYTES)
+
+
+class Trie:
+    """A trie of the bytes of distinct words, laid out in depth-first order.
+
+    Inserting the words in sorted order adds one branch each: the depth of the node where it forks
+    off the path before it, the bytes of its new nodes, and the word that ends at the last of them.
+    """
+
+    def __init__(self, words: Iterable[str]) -> None:
+        self.branches: list[tuple[int, bytes, str]] = []
+        self._last_path = b""
+        for word in sorted(words):
+            self._insert(word)
+
+    def _insert(self, word: str) -> None:
+        path, fork = word.encode(), 0
+        for existing, byte in zip(self._last_path, path):
+            if existing != byte:
+                break
+            fork += 1
+        self.branches.append((fork, path[fork:], word))
+        self._last_path = path
+
 
 class Vocabulary:
     """The tokens and merges of a tokenizer file, and the words that a worker has encoded."""
@@ -85,22 +121,25 @@ class Vocabulary:
                 self._origins[ids[head + tail]] = rank, left, right
             self._ranks[left, right] = rank
 
-        tokens = {spellings[token]: token for token in self._origins}
-        stems = (spelling[:end] for spelling in tokens for end in range(1, len(spelling)))
-        self._stems = dict.fromkeys(stems, _NOT_A_TOKEN) | tokens
-        self._specials = {name: self._packed[token] for name, token in added.items()}
+        tokens = {spellings[token]: (len(spellings[token]), token) for token in self._origins}
+        # Every beginning of a token, with the length and id of each token that ends it.
+        self._stems = {
+            stem: tuple(tokens[stem[at:]] for at in range(len(stem)) if stem[at:] in tokens)
+            for stem in {one[: end + 1] for one in tokens for end in range(len(one))}
+        }
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._word_pattern = _word_pattern()
-        self._known = dict(self._specials)
+        self._known = {name: self._packed[token] for name, token in added.items()}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known = dict(self._specials)
         known, split = self._known, [self._words(text) for text in texts.to_pylist()]
-        known.update(self._walk(_trie(set(chain.from_iterable(split)).difference(known))))
+        known.update(self._walk(Trie(set(chain.from_iterable(split)).difference(known))))
         packed = [b"".join(map(known.__getitem__, words)) for words in split]
+        # The words that turn up last are the rarest, so those are the ones to forget.
+        for _ in range(len(known) - _MAX_REMEMBERED_WORDS):
+            known.popitem()
         return lists_of([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), "<i4"))
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -145,46 +184,36 @@ class Vocabulary:
                 return True
         return False
 
-    def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
+    @cached_property
+    def _stay_apart_remembered(self) -> Callable[[int, int], bool]:
+        return lru_cache(_MAX_REMEMBERED_PAIRS)(self._stay_apart)
+
+    def _walk(self, trie: Trie) -> Iterator[tuple[str, bytes]]:
         """Each word of a trie with its packed ids, depth first.
 
-        The state of a node is its last token and the state where that token starts. `tail` is
-        the longest end of the node's prefix that a token begins with; no last token is longer.
+        `path` holds the state of every node from the root down: its last token, the state where
+        that token starts, and the longest end of its prefix that a token begins with.
         """
-        stems, stay_apart, packed = self._stems, self._stay_apart, self._packed
-        single = [bytes([byte]) for byte in range(256)]
-        states = [None]
-        pending = [(1, single[byte], child) for byte, child in trie.items()]
-        while pending:
-            depth, tail, node = pending.pop()
-            while tail not in stems:
-                tail = tail[1:]
-            for length in range(len(tail), 0, -1):
-                token = stems.get(tail[-length:], _NOT_A_TOKEN)
-                if token != _NOT_A_TOKEN:
-                    before = states[depth - length]
-                    if before is None or stay_apart(before[0], token):
+        stems, stay_apart, packed = self._stems, self._stay_apart_remembered, self._packed
+        root = None, None, b""
+        path = [root]
+        for fork, nodes, word in trie.branches:
+            del path[fork + 1 :]
+            tail = path[-1][2]
+            for byte in nodes:
+                tail += _SINGLE_BYTES[byte]
+                while (endings := stems.get(tail)) is None:
+                    tail = tail[1:]
+                for length, token in endings:
+                    before = path[-length]
+                    if before is root or stay_apart(before[0], token):
                         break
-            states[depth:] = [(token, before)]
-            for byte, child in node.items():
-                if byte != _WORD_END:
-                    pending.append((depth + 1, tail + single[byte], child))
-                    continue
-                ids, state = [], states[depth]
-                while state:
-                    token, state = state
-                    ids.append(packed[token])
-                yield child, b"".join(reversed(ids))
-
-
-def _trie(words: Iterable[str]) -> dict:
-    root = {}
-    for word in words:
-        node = root
-        for byte in word.encode():
-            node = node.get(byte) or node.setdefault(byte, {})
-        node[_WORD_END] = word
-    return root
+                path.append((token, before, tail))
+            ids, state = [], path[-1]
+            while state is not root:
+                token, state, _ = state
+                ids.append(packed[token])
+            yield word, b"".join(reversed(ids))
 
 
 def _byte_alphabet() -> dict[str, int]:

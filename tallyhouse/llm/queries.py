@@ -159,10 +159,10 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode().alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", codec.round_trip().alias("trip")).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(array_join(CAST(trip.ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
