@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and
 `sf_dir` is the folder of tables from which its models learn. All but the last return the columns
 that they were given, extra ones included, and an empty table stays empty.
+
+Texts are judged whole, however long. A null in any other column drops no row: a null doc_id ranks
+last among near duplicates, and a null source conflicts with nothing. Repeated rows share their fate
+until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +25,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity is 0.7 or more. Without labels, all of them stay."""
+    """Drop the documents whose toxicity is 0.7 or more.
+
+    Null and empty texts get the score of a clean vote. Without labels, all documents stay.
+    """
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return docs.where(queries.toxicity_model(corpus, labels).accepts())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, repeated rows included, keep one with the least doc_id."""
+    """Of each group of near duplicates, keep one row with the least doc_id.
+
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a placeholder and n_chars to match."""
+    """Keep every document, with its secrets replaced by a placeholder and n_chars to match.
+
+    Null, empty and clean texts are left as they are.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences that hold no source and no text twice; a row for each piece."""
+    """Place all tokens in sequences that hold no source and no text twice; a row for each piece.
+
+    A text longer than a sequence is cut into pieces. A null or empty one gets a row without a bin.
+    """
     return queries.pack_documents(docs)
 
 
