@@ -13,7 +13,7 @@ from tests.support import rows_of
 
 def write_corpus(spark, folder, rows, labels):
     described = {
-        "lang": F.lit("aa"),
+        "lang": F.expr("IF(doc_id % 9 > 0, 'aa', NULL)"),
         "source": F.expr("string(doc_id % 7)"),
         "n_chars": F.length("text").cast("long"),
     }
@@ -29,7 +29,7 @@ def test_each_stage_removes_only_what_it_should(spark, tmp_path):
     # The insult and the password are made up for the test.
     toxic = {key: f"{prose(random, 60)} grxbl grxbl" for key in range(200, 240)}
     others = {240: None, 241: "12 34", 242: clean[0].upper(), 243: "kalo passwd=madeup123 mine"}
-    rows = [*(clean | toxic | others).items(), (1, clean[1])]
+    rows = [*(clean | toxic | others).items(), (1, clean[1]), (None, prose(random, 30_000))]
     docs = write_corpus(spark, tmp_path, rows, [(key, int(key >= 200)) for key in range(230)])
 
     removed, columns = [], docs.dtypes
@@ -43,7 +43,9 @@ def test_each_stage_removes_only_what_it_should(spark, tmp_path):
     assert rows_of(docs.where("doc_id = 243"), "text", "n_chars") == [("kalo [REDACTED] mine", 20)]
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert rows_of(packed.where("bin_id IS NOT NULL"), "doc_id") == rows_of(docs, "doc_id")
+    placed = rows_of(packed.where("bin_id IS NOT NULL"), "doc_id", "piece")
+    assert [(key,) for key, piece in placed if piece == 0] == rows_of(docs, "doc_id")
+    assert {key for key, piece in placed if piece > 0} == {None}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
