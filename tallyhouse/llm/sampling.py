@@ -16,7 +16,7 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     chosen by its `draw`, from a hash of the item, so partitioning and order make no difference.
     Its `weight` is the number of rows that it stands for. Rows with a null are left out.
     """
-    labelled = labelled.where("item IS NOT NULL AND label IS NOT NULL")
+    labelled = labelled.where("label IS NOT NULL")
     sizes = labelled.groupBy("label").agg(F.count("*").cast("double").alias("weight"))
     classes = sizes.orderBy("weight", "label").take(MAX_CLASSES + 1)
     if len(classes) > MAX_CLASSES:
@@ -29,7 +29,7 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     sample = materialize(
         labelled.join(F.broadcast(literal_rows(sizes.sparkSession, weights, sizes.schema)), "label")
         .withColumn("draw", F.expr("(xxhash64('sample', item) >>> 11) / pow(2, 53) * weight"))
-        .where("draw < 1")
+        .where("draw < 1 AND item IS NOT NULL")
         .distinct()
     )
     first_excess = sample.select("draw").orderBy("draw").offset(max_rows).first()
