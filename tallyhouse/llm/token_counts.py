@@ -7,7 +7,7 @@ new counts are appended. A run over a corpus that has mostly been seen shuffles
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sized
 from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
@@ -65,9 +65,9 @@ class TokenCounter:
         self._specials = [token["content"] for token in settings.get("added_tokens", [])]
         self._by_word = (
             first in _SPACE_DROPPING_SPLITS
-            and all(step["type"] == "ByteLevel" for step in later)
+            and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
             and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-            and all(special.split() == [special] for special in self._specials)
+            and all(one.split() == [one] and not one.isalpha() for one in self._specials)
         )
         self._ignores_case = {"type": "Lowercase"} in normalizers
         self._word_counts: dict[bytes, int] = {}
@@ -99,13 +99,21 @@ class TokenCounter:
         return map_batches(text, lambda texts: shared.value._count_batch(texts), "long")
 
     @cached_property
-    def _encode(self) -> Callable[[str], object]:
+    def _encode(self) -> Callable[[str], Sized]:
         if self._library == "sentencepiece":
             return SentencePieceProcessor(model_proto=self._content).encode
         tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False)
+        tokenize = tokenizer.model.tokenize
+
+        def encode(text: str) -> Sized:
+            # The steps before the model can change nothing but the case of a run of ASCII letters.
+            if self._by_word and text.isascii() and text.isalpha():
+                return tokenize(text.lower() if self._ignores_case else text)
+            return tokenizer.encode(text, add_special_tokens=False)
+
+        return encode
 
     def _count_batch(self, texts: pa.Array) -> pa.Array:
         """Where counts add up over words, a worker remembers those of the words it meets first."""
