@@ -2,7 +2,7 @@
 
 The cache is a Parquet table of (digest, n_tokens), in a folder for each tokenizer version. Texts
 are reduced to digests and joined to it. One row of each digest that is missing is encoded, and the
-new counts are appended. A run over a corpus that has mostly been seen shuffles little but digests.
+new counts are appended. Sieves pick those rows, so that texts are encoded where they are read.
 """
 
 import hashlib
@@ -21,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.columns import map_batches, named, offsets_of, whole_text
+from tallyhouse.llm.sieves import one_row_each
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.filesystem import ensure_folder, escape_glob
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -161,9 +162,14 @@ def count_tokens(
 
     # Texts are fetched by row rather than by digest, so the copies of one text never gather.
     firsts = digests.groupBy("digest").agg(F.min("row").alias("row"))
-    misses = materialize(firsts.join(stored(), "digest", "left_anti").select("row"))
-    if not misses.isEmpty():
-        unseen = lookup(texts.select("row", "text"), misses, "row", "left_semi")
+    misses = firsts.join(stored(), "digest", "left_anti").selectExpr("row", "true AS missing")
+    verdicts = materialize(
+        misses.union(digests.selectExpr("row", "false"))
+        .groupBy("row")
+        .agg(F.expr("bool_or(missing) AS wanted"), F.expr("count_if(NOT missing) AS copies"))
+    )
+    if not verdicts.where("wanted").isEmpty():
+        unseen = one_row_each(texts.select("row", "text"), verdicts, "row")
         counted = unseen.select(digest, counter.count(F.col("text")).alias("n_tokens"))
         counted.write.mode("append").parquet(folder)
 

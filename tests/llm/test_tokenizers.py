@@ -64,6 +64,13 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert run(BYTE_TOKENIZER, "a cat", "A \n Cat ") == ([2, 5], 5)
 
 
+def test_repeated_rows_are_encoded_once(unusual_spark, tmp_path):
+    docs = documents(unusual_spark, [(None, "a cat"), (1, "a red dog")] * 50)
+    counts = count_tokens(docs, tokenizer_path(WORD_TOKENIZER), str(tmp_path))
+    assert rows_of(counts) == [(None, 5, 2)] * 50 + [(1, 9, 3)] * 50
+    assert unusual_spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, codec):
     encode, texts = library_encoder(BYTE_TOKENIZER), odd_texts()
     encoded = documents(spark, enumerate(texts)).select("doc_id", codec.encode().alias("ids"))
