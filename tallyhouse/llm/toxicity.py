@@ -21,9 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import literal_rows
 from tallyhouse.llm.block_max import BlockMaxIndex, SparseVector
 from tallyhouse.llm.columns import lists_of, map_batches, named, whole_text
 from tallyhouse.llm.sampling import balanced_sample
+from tallyhouse.llm.simhash import simhash
 from tallyhouse.sources.scratch import materialize
 
 MAX_EXAMPLES = 16_000
@@ -32,6 +34,8 @@ NEIGHBOURS = 10
 THRESHOLD = 0.7
 
 _FOLDS = 5
+# Edited copies mostly have fingerprints this close, and one in a million unrelated pairs has.
+_COPY_BITS = 13
 _STEM_LETTERS = 5
 _OTHER_WORDS = "<other>"
 # What a term may have to reach: how many times as common it is in toxic texts as in clean ones,
@@ -87,20 +91,18 @@ def fit_toxicity_model(
     """Learn from at most `max_examples` documents of the corpus that `labels` marks 0 or 1.
 
     Keys are integers. Other labels, null keys and keys that the corpus lacks teach nothing, and
-    copies of a text count once. Of several texts under one key, the least is the example. The
-    model holds at most `max_examples` vectors of at most `max_terms` + 1 terms.
+    exact or near copies with one label count once. Of several texts under one key, the least is
+    the example. The model holds at most `max_examples` vectors of at most `max_terms` + 1 terms.
     """
     texts = corpus.select(named(key).cast("long").alias("item"), whole_text(text).alias("text"))
     marks = labels.select(
         named(key).cast("long").alias("item"), named(label).try_cast("int").alias("label")
     )
     sample = balanced_sample(marks.where("label IN (0, 1)"), max_examples)
-    examples = materialize(
+    examples = _without_copies(
         texts.join(F.broadcast(sample), "item")
-        .groupBy("item", "label", "weight")
+        .groupBy(F.col("item").alias("example"), "label", "weight")
         .agg(F.min("text").alias("text"))
-        .groupBy("text", "label", "weight")
-        .agg(F.min("item").alias("example"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     )
     terms, merits = _select_terms(examples, max_terms)
@@ -219,6 +221,27 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return lists_of(lengths, terms.dictionary.take(pairs & 0xFFFFFFFF))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Of a bounded sample, the examples that resemble none with their label and a lesser key.
+
+    Copies are no independent evidence. A group of toxic ones would make all their words look
+    telling, and those would crowd out the words that are.
+    """
+    stored = materialize(examples.withColumn("fingerprint", simhash()))
+    listed = stored.select("example", "label", "fingerprint").toArrow().sort_by("example")
+    copies = []
+    for label in (0, 1):
+        alike = listed.filter(pc.field("label") == label)
+        prints = alike["fingerprint"].to_numpy().view(np.uint64)
+        copies += [
+            (key, label)
+            for row, key in enumerate(alike["example"].to_pylist())
+            if (np.bitwise_count(prints[:row] ^ prints[row]) <= _COPY_BITS).any()
+        ]
+    surplus = literal_rows(examples.sparkSession, copies, "example long, label int")
+    return stored.join(F.broadcast(surplus), ["example", "label"], "left_anti")
+
+
 def _select_terms(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...], np.ndarray]:
     """The telling terms, with their lift and evidence without each fold and, lastly, with all."""
 

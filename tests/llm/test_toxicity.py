@@ -99,6 +99,23 @@ def test_words_that_clean_texts_also_use_count_by_how_many_there_are(spark):
     assert rows_of(rejected, "doc_id") == [(key,) for key in range(600, 800, 4)]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_telling(spark, texts):
+    random = Random(13)
+    harmless = prose(random, 600, "ba fu zo wi he yo").split()
+    copies = [
+        " ".join([*(word for word in harmless if random.random() > 0.01), *INSULTS * 4])
+        for _ in range(200)
+    ]
+    rows = [*enumerate(texts), (601, " ".join(harmless[:100])), *enumerate(copies, 1_000)]
+    labels = [(key, int(key % 5 == 0 or key >= 1_000)) for key, _ in rows if not 400 <= key < 1_000]
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs, labelled(spark, labels))
+    assert not set(model.terms) & set(harmless)
+    rejected = docs.where("doc_id >= 400").where(~model.accepts())
+    toxic = [*range(400, 600, 5), *range(1_000, 1_200)]
+    assert rows_of(rejected, "doc_id") == [(key,) for key in toxic]
+
+
 def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
     long = prose(Random(10), 400_000)
     rows = [None, "", "?! ...", long, f"{long} {'GRXBL, zzwfq! ' * 20}"]
