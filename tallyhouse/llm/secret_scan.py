@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import free_name, named, whole_text
+from tallyhouse.llm.sieves import sparse_lookup
 from tallyhouse.llm.trigram_queries import ANY_TEXT, Query, trigram_query
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
@@ -107,9 +107,8 @@ def find_secrets(
         trigrams = sorted({one for query in queries.values() for some in query for one in some})
         if postings is None:
             postings = trigram_postings(docs, key, text, trigrams)
-        # Once stored, the candidates have a known size, and the texts move only if they are many.
         candidates = materialize(_candidates(postings, trigrams, queries))
-        rows = lookup(rows, candidates.toDF(document, suspected), document)
+        rows = sparse_lookup(rows, candidates.toDF(document, suspected), document)
 
     content = named(text).cast("string")
     found = []

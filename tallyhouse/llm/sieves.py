@@ -24,6 +24,8 @@ def sparse_lookup(
     rows: DataFrame, dimension: DataFrame, on: str, max_words: int = MAX_WORDS
 ) -> DataFrame:
     """Left-join `rows` to a stored `dimension` that has a row for only few of their keys."""
+    if _is_broadcast(dimension):
+        return lookup(rows, dimension, on)
     possible, unmatched = _sift(rows, dimension, on, max_words)
     return lookup(possible, dimension, on).unionByName(unmatched, allowMissingColumns=True)
 
@@ -42,6 +44,13 @@ def one_row_each(
     return certain.unionByName(doubtful.dropDuplicates([on]).join(wanted, on, "left_semi"))
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts the table by itself, so that a sieve would only add a scan."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _sift(rows: DataFrame, keys: DataFrame, on: str, max_words: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among `keys`, and those whose key is not."""
     count = keys.count()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sieves import MAX_WORDS, _sift, one_row_each, sparse_lookup
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 # Sieves that are roomy, crowded, and too full to be used.
 SIZES = [MAX_WORDS, 12, 1]
@@ -30,6 +30,14 @@ def test_a_sparse_lookup_keeps_every_row_and_finds_every_match(unusual_spark, ma
     assert rows_of(found) == [(key, "w", 7, None if key % 3 else -key) for key in keys]
 
 
+def test_only_a_dimension_too_large_to_broadcast_is_sieved(spark, unusual_spark):
+    def is_sieved(session) -> bool:
+        found = sparse_lookup(keyed(session, 1_000), session.range(10).toDF("key"), "key")
+        return "bit_or" in physical_plan(found)
+
+    assert is_sieved(unusual_spark) and not is_sieved(spark)
+
+
 def test_few_rows_without_a_match_are_joined(spark):
     possible, _ = _sift(spark.range(50_000), spark.range(5_000), "id", MAX_WORDS)
     assert 5_000 <= possible.count() < 5_000 + 0.02 * 45_000
