@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.columns import free_name, map_batches, map_groups, named, whole_text
+from tallyhouse.llm.sieves import one_row_each
 from tallyhouse.llm.tiles import TILE, deal_into_tiles, join_trees
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -97,17 +98,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(
         rows, row, text, shingle_words=shingle_words, max_distance=max_distance
     )
-    surplus = materialize(
-        groups.groupBy(row, (F.col(row) == F.col("component_id")).alias("leads"))
-        .count()
-        .where("count > 1 OR NOT leads")
-    )
-    kept = lookup(rows, surplus.select(row), row, "left_anti")
-    repeated_leaders = surplus.where("leads").select(row)
-    if not repeated_leaders.isEmpty():
-        once = lookup(rows, repeated_leaders, row, "left_semi").dropDuplicates([row])
-        kept = kept.unionByName(once)
-    return kept.drop(row)
+    leads = (F.col(row) == F.col("component_id")).alias("wanted")
+    verdicts = materialize(groups.groupBy(row, leads).agg(F.count("*").alias("copies")))
+    return one_row_each(rows, verdicts, row).drop(row)
 
 
 def group_fingerprints(
