@@ -29,7 +29,6 @@ from tallyhouse.llm.simhash import simhash
 from tallyhouse.sources.scratch import materialize
 
 MAX_EXAMPLES = 16_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 10
 THRESHOLD = 0.7
 
@@ -85,14 +84,13 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents of the corpus that `labels` marks 0 or 1.
 
     Keys are integers. Other labels, null keys and keys that the corpus lacks teach nothing, and
     exact or near copies with one label count once. Of several texts under one key, the least is
-    the example. The model holds at most `max_examples` vectors of at most `max_terms` + 1 terms.
+    the example. The model holds every telling term of the examples, so their texts bound its size.
     """
     texts = corpus.select(named(key).cast("long").alias("item"), whole_text(text).alias("text"))
     marks = labels.select(
@@ -105,7 +103,7 @@ def fit_toxicity_model(
         .agg(F.min("text").alias("text"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     )
-    terms, merits = _select_terms(examples, max_terms)
+    terms, merits = _select_terms(examples)
     vocabulary = pa.array(terms)
     counts = map_batches(
         F.col("text"),
@@ -225,7 +223,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """Of a bounded sample, the examples that resemble none with their label and a lesser key.
 
     Copies are no independent evidence. A group of toxic ones would make all their words look
-    telling, and those would crowd out the words that are.
+    telling, and those would outweigh the words that are.
     """
     stored = materialize(examples.withColumn("fingerprint", simhash()))
     listed = stored.select("example", "label", "fingerprint").toArrow().sort_by("example")
@@ -242,8 +240,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(surplus), ["example", "label"], "left_anti")
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...], np.ndarray]:
-    """The telling terms, with their lift and evidence without each fold and, lastly, with all."""
+def _select_terms(examples: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
+    """All telling terms, with their lift and evidence without each fold and, lastly, with all."""
 
     def tallies(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -266,11 +264,13 @@ def _select_terms(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...],
         tallies(examples.select("label", "fold", held), "term")
         .selectExpr("term", f"array({', '.join(figures)}) AS merits")
         .where(f"exists(merits, merit -> {' OR '.join(passes)})")
-        .orderBy(F.col("merits")[_FOLDS][1].desc(), "term")
-        .take(max_terms)
+        .withColumn("evidence", F.col("merits")[_FOLDS][1])
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    merits = np.array([np.full((_FOLDS + 1, 2), np.inf), *(row.merits for row in chosen)])
-    return (_OTHER_WORDS, *(row.term for row in chosen)), merits
+    found = pc.list_flatten(chosen["merits"], recursive=True).to_numpy()
+    merits = np.append(np.full((_FOLDS + 1, 2), np.inf), found).reshape(-1, _FOLDS + 1, 2)
+    return (_OTHER_WORDS, *chosen["term"].to_pylist()), merits
 
 
 def _evidence_sql(clean: tuple[str, int], toxic: tuple[str, int]) -> str:

@@ -116,6 +116,24 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_telling(spar
     assert rows_of(rejected, "doc_id") == [(key,) for key in toxic]
 
 
+def test_rare_insults_stay_telling_beside_thousands_of_words_from_shared_passages(spark):
+    random = Random(14)
+    # Made-up passages of 3,000 distinct words, each commoner in toxic examples than any insult.
+    passages = [" ".join(f"w{number}" for number in range(first, 3_000, 30)) for first in range(30)]
+    insults = [f"zq{letter}x" for letter in "abcdefghijklmnopqrst"]
+    rows = [prose(random, 30, "ka lo") for _ in range(1_040)]
+    for key in range(300):
+        rows[key] = " ".join([rows[key], insults[key % 20], *random.sample(passages, 4)])
+    for key, insult in enumerate(insults, 1_000):
+        rows[key] += f" {insult}"
+    docs = documents(spark, enumerate(rows))
+    labels = labelled(spark, [(key, int(key < 300)) for key in range(1_000)])
+    model = fit_toxicity_model(docs, labels)
+    rejected = docs.where("doc_id >= 1000").where(~model.accepts())
+    assert rows_of(rejected, "doc_id") == [(key,) for key in range(1_000, 1_020)]
+    assert set(model.terms) >= {*insults, *" ".join(passages).split()}
+
+
 def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
     long = prose(Random(10), 400_000)
     rows = [None, "", "?! ...", long, f"{long} {'GRXBL, zzwfq! ' * 20}"]
