@@ -18,9 +18,10 @@ from tallyhouse.llm.language import LanguageModel, fit_language_model
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.packing import pack_sequences
 from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
-from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.simhash import group_fingerprints, near_duplicate_groups, simhash
 from tallyhouse.llm.token_counts import TokenCounter, count_tokens
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import read_table
 
 CONTEXT_TOKENS = 2_048
@@ -53,16 +54,16 @@ def language_model(docs: DataFrame) -> LanguageModel:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into contexts by their token counts.
 
-    Texts that the tokenizer cannot tell apart by their spacing or case form a duplicate cluster.
+    A duplicate cluster is a SimHash group of exact and near copies. It is named by its least
+    fingerprint, so that null or repeated doc_ids neither split nor join clusters.
     """
     counter, text = TokenCounter(tokenizer_path(WORD_TOKENIZER, tokenizer_dir)), whole_text("text")
     sized = docs.select(
-        "doc_id",
-        "source",
-        F.xxhash64(counter.normalised(text)).alias("cluster_id"),
-        counter.count(text).alias("n_tokens"),
+        simhash().alias("node"), "doc_id", "source", counter.count(text).alias("n_tokens")
     )
-    return pack_sequences(sized, CONTEXT_TOKENS)
+    prints = materialize(sized).select(F.struct(*sized.columns).alias("key"), "node")
+    clustered = group_fingerprints(prints).selectExpr("key.*", "component_id.node AS cluster_id")
+    return pack_sequences(clustered, CONTEXT_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document goes, in sequences that hold no source or text twice."""
+    """Where each piece of each document goes; no sequence holds a source or near copy twice."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 

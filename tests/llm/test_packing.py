@@ -1,6 +1,7 @@
 """Packing places every token once, keeps conflicts apart and takes the tightest bin."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 from hypothesis import given
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from tallyhouse.frames import literal_rows
 from tallyhouse.llm import queries
 from tallyhouse.llm.packing import best_fit, pack_sequences
-from tests.llm.corpus import with_clashing_columns
+from tallyhouse.llm.simhash import simhash
+from tests.llm.corpus import least_reachable, prose, with_clashing_columns
 from tests.support import rows_of
 
 BITS = st.sampled_from([0, 1, 2, 4, 1 << 70])
@@ -81,6 +83,24 @@ def test_the_query_packs_every_token_tightly(spark, data_dir):
     assert sum(tokens for _, tokens in counts) > 0.97 * 2_048 * len(sound_bins(packed, 2_048))
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark):
+    random = Random(15)
+    original = prose(random, 300)
+    texts = [f"{original} x{number}" for number in range(12)] + [prose(random, 50)]
+    rows = [(number % 3 or None, str(number), text) for number, text in enumerate(texts)]
+    schema = "doc_id long, source string, text string"
+    docs = with_clashing_columns(literal_rows(spark, rows, schema))
+    prints = [bits % 2**64 for _, bits in rows_of(docs.select(docs.source.cast("int"), simhash()))]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 3]
+    groups = least_reachable(len(texts), links)
+    packed = sound_bins(queries.pack_documents(docs), 2_048)
+    bins = [[groups[int(piece["source"])] for piece in held] for held in packed]
+    assert links and all(len(set(held)) == len(held) for held in bins)
+    assert sorted(group for held in bins for group in held) == sorted(groups)
+    assert len(bins) == max(Counter(groups).values())
+
+
 def test_nothing_to_pack_gives_no_bins(spark):
     assert pack_sequences(sized(spark, []), 10).isEmpty()
     assert rows_of(pack_sequences(sized(spark, [(1, 0, None, None)]), 10), "bin_id") == [(None,)]
