@@ -6,7 +6,9 @@ A piece starts at the first bin with enough room and moves on to the next until
 clashes, which is the tightest compatible bin. If there is none, it opens a bin.
 
 Pieces are hashed into shards of a few thousand, which are packed independently. A shard has the
-same mix as the whole corpus, so a dominant source or cluster overloads no task.
+same mix as the whole corpus, so a dominant source or cluster overloads no task. Bins that still
+have room for a piece are then dealt into new shards and packed again, until they all meet in one
+shard or a pass frees less than a bin per shard. No pass adds a bin.
 """
 
 from bisect import bisect_left, insort
@@ -18,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.llm.columns import map_groups, named
 from tallyhouse.sources.scratch import materialize
 
 SHARD_PIECES = 4_096
 
-_PLACED = ("key", "source", "cluster", "piece", "start", "length")
+_PLACED = ("key", "source", "cluster", "piece", "start", "length", "draw")
+_PLACE = "bin_id long, offset long, room long"
 
 
 def pack_sequences(
@@ -65,10 +69,11 @@ def pack_sequences(
         .withColumn("start", F.col("piece").cast("long") * capacity)
         .withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity)))
         .withColumn("draw", F.xxhash64("key", "source", "cluster", "size", "copy", "piece"))
-        .select(*_PLACED, "draw", F.pmod("draw", F.lit(shards)).alias("shard"))
+        .select(*_PLACED, F.pmod("draw", F.lit(shards)).alias("shard"))
     )
-    schema = f"{pieces.select(*_PLACED).schema.toNullable().toDDL()}, bin_id long, offset long"
+    schema = f"{pieces.select(*_PLACED).schema.toNullable().toDDL()}, {_PLACE}"
     packed = map_groups(pieces.groupBy("shard"), partial(_pack_shard, capacity), schema)
+    packed = _repack_across_shards(packed, capacity, shards, shard_pieces).drop("draw", "room")
     return packed.toDF(key, source, cluster, *packed.columns[3:])
 
 
@@ -98,6 +103,32 @@ def _one_row_per_copy(items: DataFrame, run: int) -> DataFrame:
     )
 
 
+def _repack_across_shards(
+    packed: DataFrame, capacity: int, shards: int, shard_pieces: int
+) -> DataFrame:
+    """Let part-filled bins of different shards meet. Each pass has shard numbers of its own."""
+    schema, settled, first_shard, bins_before = packed.schema.toDDL(), [], 0, np.inf
+    while shards > 1:
+        packed = materialize(packed)
+        bins, shortest = packed.selectExpr("count_if(offset = 0)", "min(nullif(length, 0))").first()
+        if not bins or bins_before - bins < shards:
+            break
+        settled.append(packed.where(F.col("room") < shortest))
+        roomy = packed.where(F.col("room") >= shortest)
+        bins_before, pieces = roomy.selectExpr("count_if(offset = 0)", "count(*)").first()
+        first_shard, shards = first_shard + shards, pieces // shard_pieces + 1
+        shard = F.expr(f"{first_shard} + pmod(xxhash64(bin_id, {first_shard}), {shards})")
+        dealt = roomy.withColumn("shard", shard).groupBy("shard")
+        packed = map_groups(dealt, partial(_repack_shard, capacity), schema)
+    return union_all([*settled, packed])
+
+
+def _repack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
+    """The pieces of whole bins packed anew, or left as they are if that takes fewer bins."""
+    choices = _pack_shard(capacity, pieces), pieces.drop_columns("shard")
+    return min(choices, key=lambda packed: len(packed["bin_id"].unique()))
+
+
 def _pack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
     """Pack the commonest source first, as each of its pieces needs a bin; then longest first."""
     pieces = pieces.sort_by("draw")
@@ -116,8 +147,10 @@ def _pack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
     placed = best_fit(zip(length[order].tolist(), bits(source), bits(cluster)), capacity)
     places[order] = np.reshape(list(placed), (-1, 2))
     bins = pieces["shard"].to_numpy() << 32 | places[:, 0]
+    room = capacity - np.bincount(places[:, 0], length).astype(np.int64)[places[:, 0]]
     return (
         pieces.select(_PLACED)
         .append_column("bin_id", pa.array(bins, mask=length == 0))
         .append_column("offset", pa.array(places[:, 1], mask=length == 0))
+        .append_column("room", pa.array(room * (length > 0)))
     )

@@ -67,6 +67,13 @@ def test_a_hot_source_cluster_and_row_are_spread_and_wholly_packed(unusual_spark
     assert rows_of(pack_sequences(docs.repartition(5), 100, shard_pieces=300)) == rows_of(packed)
 
 
+def test_part_filled_bins_of_different_shards_are_packed_together(spark):
+    rows = [(key, 10, None, None) for key in range(600)] + [(600, 0, None, None)]
+    packed = pack_sequences(sized(spark, rows), 100, shard_pieces=50)
+    assert len(sound_bins(packed, 100)) == 60
+    assert rows_of(packed, "doc_id", "length") == [row[:2] for row in rows]
+
+
 def test_odd_rows_have_a_defined_place(spark):
     rows = [(1, None, "a", 1), (2, 0, "a", 1), (3, -4, None, None), (4, 25, "a", 2)]
     rows += [(None, 2, None, None), (None, 2, None, None), (5, 1, "b", 2)]
