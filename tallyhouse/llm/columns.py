@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.session import default_setting
 from tallyhouse.sources.filesystem import qualified, write_bytes
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -79,6 +81,25 @@ def map_batches(
     return F.arrow_udf(apply, result)(column)
 
 
+def map_to_longs(column: Column, function: Callable[[pa.Array], pa.Array]) -> Column:
+    """Like `map_batches`, for a function that gives one long for each value.
+
+    Spark starts a Python worker in each task for every column of `map_batches`, which streams its
+    results. These columns share one worker, and an input that they have in common is sent once.
+    """
+    ship_package(SparkSession.active())
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.chunked_array(map(function, bounded_slices(batch)), pa.int64()).combine_chunks()
+
+    return F.arrow_udf(apply, "long")(column)
+
+
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark sends its Python workers about one slice at a time."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_SIZE))
+
+
 def map_groups(
     groups: GroupedData, function: Callable[[pa.Table], pa.Table], result: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import BytePairCodec
-from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.columns import small_transfers, whole_text
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
 from tallyhouse.llm.html_extraction import default_extractor
 from tallyhouse.llm.language import LanguageModel, fit_language_model
@@ -61,7 +61,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     sized = docs.select(
         simhash().alias("node"), "doc_id", "source", counter.count(text).alias("n_tokens")
     )
-    prints = materialize(sized).select(F.struct(*sized.columns).alias("key"), "node")
+    with small_transfers(docs.sparkSession):
+        sized = materialize(sized)
+    prints = sized.select(F.struct(*sized.columns).alias("key"), "node")
     clustered = group_fingerprints(prints).selectExpr("key.*", "component_id.node AS cluster_id")
     return pack_sequences(clustered, CONTEXT_TOKENS)
 

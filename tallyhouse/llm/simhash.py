@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.columns import free_name, map_batches, map_groups, named, whole_text
+from tallyhouse.llm.columns import free_name, map_groups, map_to_longs, named, whole_text
 from tallyhouse.llm.sieves import one_row_each
 from tallyhouse.llm.tiles import TILE, deal_into_tiles, join_trees
 from tallyhouse.operators.components import connected_components
@@ -52,9 +52,10 @@ def simhash(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
         raise ValueError("A shingle has at least one word")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(one, shingle_words) for one in texts.to_pylist()], pa.int64())
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([_fingerprint(one, shingle_words) for one in encoded], pa.int64())
 
-    return map_batches(whole_text(text).cast("binary"), fingerprints, "long")
+    return map_to_longs(whole_text(text), fingerprints)
 
 
 def near_duplicate_groups(

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.columns import map_batches, named, offsets_of, whole_text
+from tallyhouse.llm.columns import map_to_longs, named, offsets_of, whole_text
 from tallyhouse.llm.sieves import one_row_each
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.filesystem import ensure_folder, escape_glob
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+# Room for about a million ordinary words. In scripts without spaces, a word can be a whole text.
+_MAX_REMEMBERED_BYTES = 88 << 20
+_WORD_OVERHEAD = 80
 # Part of every tokenizer version. It must change whenever `TokenCounter.normalised` does.
 _NORMALISATION = "spaces-and-ascii-case"
 
@@ -72,6 +74,7 @@ class TokenCounter:
         )
         self._ignores_case = {"type": "Lowercase"} in normalizers
         self._word_counts: dict[bytes, int] = {}
+        self._room = _MAX_REMEMBERED_BYTES
 
     @property
     def version(self) -> str:
@@ -97,7 +100,7 @@ class TokenCounter:
     def count(self, text: Column) -> Column:
         """The number of tokens of each text, none of them null, without the stored cache."""
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_batches(text, lambda texts: shared.value._count_batch(texts), "long")
+        return map_to_longs(text, lambda texts: shared.value._count_batch(texts))
 
     @cached_property
     def _encode(self) -> Callable[[str], Sized]:
@@ -127,8 +130,9 @@ class TokenCounter:
         for word in words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False):
             if (tokens := known.get(word)) is None:
                 tokens = len(encode(word.decode()))
-                if len(known) < _MAX_REMEMBERED_WORDS:
+                if (size := len(word) + _WORD_OVERHEAD) <= self._room:
                     known[word] = tokens
+                    self._room -= size
             counts.append(tokens)
         running = offsets_of(np.array(counts, np.int64)[words.indices.to_numpy()])
         return pa.array(np.diff(running[offsets_of(split.value_lengths().to_numpy())]))

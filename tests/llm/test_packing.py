@@ -4,11 +4,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import literal_rows
 from tallyhouse.llm import queries
+from tallyhouse.llm.columns import BATCH_SIZE, small_transfers
 from tallyhouse.llm.packing import best_fit, pack_sequences
 from tallyhouse.llm.simhash import simhash
 from tests.llm.corpus import least_reachable, prose, with_clashing_columns
@@ -108,6 +111,23 @@ def test_near_copies_from_different_sources_share_no_sequence(spark):
     assert len(bins) == max(Counter(groups).values())
 
 
+def test_one_python_worker_counts_and_fingerprints_a_text(spark, stored_plans):
+    docs = literal_rows(spark, [(1, "web", "a cat")], "doc_id long, source string, text string")
+    assert rows_of(queries.pack_documents(docs), "length") == [(2,)]
+    assert stored_plans[0].count("ArrowEvalPython") == 1
+
+
+def test_small_transfers_bound_what_a_worker_is_sent(spark):
+    @F.arrow_udf("long")
+    def sent(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    sizes = spark.range(1_000, numPartitions=1).select(sent(F.expr("rpad(string(id), 10000, 'x')")))
+    with small_transfers(spark):
+        rows = rows_of(sizes)
+    assert len(rows) == 1_000 and max(rows)[0] < 1.1 * BATCH_SIZE
+
+
 def test_nothing_to_pack_gives_no_bins(spark):
     assert pack_sequences(sized(spark, []), 10).isEmpty()
     assert rows_of(pack_sequences(sized(spark, [(1, 0, None, None)]), 10), "bin_id") == [(None,)]

@@ -1,7 +1,9 @@
 """Token counts and BPE ids equal those of the tokenizers' own libraries."""
 
+import tracemalloc
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -11,7 +13,7 @@ from tallyhouse.frames import literal_rows
 from tallyhouse.llm import queries
 from tallyhouse.llm.bpe import BytePairCodec
 from tallyhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.token_counts import TokenCounter, count_tokens
 from tallyhouse.sources.warehouse import read_table
 from tests.llm.corpus import digest, documents, prose
 from tests.support import rows_of
@@ -71,6 +73,21 @@ def test_repeated_rows_are_encoded_once(unusual_spark, tmp_path):
     assert unusual_spark.read.parquet(str(tmp_path)).count() == 2
 
 
+def test_long_words_cannot_fill_a_workers_memory(monkeypatch):
+    counter = TokenCounter(tokenizer_path(WORD_TOKENIZER))
+    # A token for each character keeps 200 MB of made-up words quick to count.
+    monkeypatch.setattr(counter, "_encode", str)
+    tracemalloc.start()
+    try:
+        for number in range(200):
+            word = f"{number:x>1000000}"
+            assert counter._count_batch(pa.array([word])).to_pylist() == [len(word)]
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 100 << 20
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, codec):
     encode, texts = library_encoder(BYTE_TOKENIZER), odd_texts()
     encoded = documents(spark, enumerate(texts)).select("doc_id", codec.encode().alias("ids"))
