@@ -79,8 +79,9 @@ def build_model(
     typed = model.typed_fields
     seen = Observation()
     counts = ["count(*)", f"count({REASON})", *(f"count_if({field.is_bad_sql})" for field in typed)]
-    rows = model.cast(raw).observe(seen, F.expr(f"array({', '.join(counts)}) AS counts"))
-    rows = rows.withColumn(RAW_ROW, F.expr(f"IF({REASON} IS NULL, NULL, {RAW_ROW})"))
+    # Observing copies every row, so the sound ones shed their raw text first.
+    rows = model.cast(raw).withColumn(RAW_ROW, F.expr(f"IF({REASON} IS NULL, NULL, {RAW_ROW})"))
+    rows = rows.observe(seen, F.expr(f"array({', '.join(counts)}) AS counts"))
     route = F.expr(f"IF({REASON} IS NULL, '{model.name}', '{REJECTS}')")
     with warehouse.staged(model.name).publishing() as draft:
         draft.write_split(rows, route, {model.name: model.columns, REJECTS: [RAW_ROW, REASON]})

@@ -101,7 +101,8 @@ def relative_path_sql(spark: SparkSession, folder: str, uri: str = "_metadata.fi
     """SQL for the path below `folder` of a file that Spark names by its URI."""
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
     decoded = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
-    return f"substr({decoded}, {len(prefix) + 1})"
+    # Cut as text, the URI would have its characters counted twice for every row.
+    return f"STRING(substr(BINARY({decoded}), {len(prefix.encode()) + 1}))"
 
 
 def read_csv(
@@ -124,7 +125,7 @@ def read_files(
     if not paths:
         raise MissingSourcesError(f"{folder} has no matching file")
     header = _read_header(_lines(spark, folder, paths[:1]), dialect, paths[0])
-    routes = _choose_parsers(_lines(spark, folder, paths), header, dialect)
+    routes = _choose_parsers(_lines(spark, folder, paths), folder, header, dialect)
     if refused := [path for path in paths if routes.get(path) is None]:
         raise MalformedCsvError(f"These files lack the header {header}: {', '.join(refused)}")
 
@@ -141,7 +142,7 @@ def read_files(
         source_file = f"{relative_path_sql(spark, folder)} AS {SOURCE_FILE}"
         parts.append(records.selectExpr("*", source_file))
     if others := [path for path in paths if routes[path] == "lines"]:
-        records = _assemble_records(_lines(spark, folder, others), dialect)
+        records = _assemble_records(_below(folder, _lines(spark, folder, others)), dialect)
         parts.append(_split_records(records, header, dialect))
     return union_all(parts)
 
@@ -152,29 +153,38 @@ def _globs(folder: str, paths: Sequence[str]) -> list[str]:
 
 def _lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(_globs(folder, paths), lineSep="\n").selectExpr(
-        f"{relative_path_sql(spark, folder)} AS file",
-        "_metadata.file_block_start AS block",
-        "value AS line",
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
-def _choose_parsers(lines: DataFrame, header: list[str], dialect: Dialect) -> dict[str, str | None]:
+def _below(folder: str, rows: DataFrame) -> DataFrame:
+    """Turn the URI in `file` into the path below the folder."""
+    return rows.withColumn("file", F.expr(relative_path_sql(rows.sparkSession, folder, "file")))
+
+
+def _choose_parsers(
+    lines: DataFrame, folder: str, header: list[str], dialect: Dialect
+) -> dict[str, str | None]:
     """For each file with a record: `plain` or `lines`, or None if its header is another.
 
     Of a header that spans lines only the first is seen here; `_split_records` compares the rest.
     """
-    starts_header = literal(dialect.first_line_pattern(header))
+    opening = literal(header[0].partition("\n")[0].partition('"')[0])
+    starts_header = (
+        f"""(startswith(line, {opening}) OR startswith(line, '"' || {opening})) """
+        f"AND line RLIKE {literal(dialect.first_line_pattern(header))}"
+    )
     blocks = (
         lines.where(_NOT_EMPTY)
         .selectExpr("*", "monotonically_increasing_id() AS number")
         .groupBy("file", "block")
         .agg(
             F.expr(f"bool_and({_plain_record_sql(dialect)}) AS plain"),
-            F.expr(f"min(number) <=> min(IF(line RLIKE {starts_header}, number, NULL)) AS headed"),
+            F.expr(f"min(number) <=> min(IF({starts_header}, number, NULL)) AS headed"),
         )
     )
     route = "IF(min_by(headed, block), IF(bool_and(plain), 'plain', 'lines'), NULL)"
-    return dict(blocks.groupBy("file").agg(F.expr(route)).collect())
+    return dict(_below(folder, blocks).groupBy("file").agg(F.expr(route)).collect())
 
 
 def _read_header(lines: DataFrame, dialect: Dialect, source: str) -> list[str]:
@@ -197,9 +207,11 @@ def _plain_record_sql(dialect: Dialect) -> str:
     """Whether a line is a whole record that Spark's line-based reader gets right.
 
     That reader ends a record at a lone CR, skips lines of white space and gives NUL a meaning.
+    A line that starts with a visible character and has no quote is judged without any pattern.
     """
     return (
-        r"line RLIKE r'\A[\t-\f ]*+[^\x00- ][^\x00\r]*+\r?\z' "
+        r"(line >= '!' OR line RLIKE r'\A[\t-\f ]*+[^\x00- ]') "
+        rf"AND NOT contains(line, '\u0000') AND NOT contains({_WITHOUT_CR}, '\r') "
         f"AND is_valid_utf8(line) AND {dialect.well_quoted_sql(_WITHOUT_CR)}"
     )
 

@@ -129,3 +129,25 @@ def test_only_files_with_multi_line_records_are_stored_and_windowed(spark, tmp_p
     ]
     assert "(1 paths)" in stored_plans[0]
     assert "".join([*stored_plans, physical_plan(table)]).count("Window [sum(toggle#") == 1
+
+
+def test_choosing_a_parser_does_not_decode_a_path_for_every_line(spark, tmp_path, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    collect = frames.collect
+
+    def record(frame):
+        plans.append(physical_plan(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(frames, "collect", record)
+    read(spark, tmp_path, b"a,b\n1,2\n")
+    (plan,) = [plan for plan in plans if "partial_" in plan]
+    assert "decode" not in plan.rpartition("partial_")[2]
+
+
+@pytest.mark.parametrize("name", ['"a', 'a"b', "é'\\", "a,b"])
+def test_the_first_name_of_a_header_may_hold_any_character(spark, tmp_path, name):
+    header = '"' + name.replace('"', '""') + '",c'
+    table = read(spark, tmp_path, f"{header}\n\t1,2\r\né,3\n".encode())
+    assert table.columns == [name, "c"]
+    assert rows_of(table.toDF("a", "c")) == [("\t1", "2"), ("é", "3")]

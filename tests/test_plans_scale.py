@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.jobs.stage import build_model
+from tallyhouse.marketplace.models import MODELS
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.monitoring import profile_months
@@ -125,3 +127,11 @@ def test_drops_are_parsed_once_and_their_text_is_never_shuffled(
         (parsing,) = [plan for plan in stored_plans if "file_text" in plan]
         assert "Exchange" not in parsing
     assert re.search(r"DataFilters: \[drop_id#\d+L IN", parsing)
+
+
+def test_sound_rows_shed_their_raw_text_before_they_are_counted(warehouse, dirty_dir, stored_plans):
+    raw = read_raw(warehouse.spark, dirty_dir, "geolocation")["geolocation"]
+    build_model(warehouse, MODELS["stg_geolocation"], raw)
+    (plan,) = stored_plans
+    after, before = plan.split("CollectMetrics")
+    assert "AS _raw_row" in before and "AS _raw_row" not in after
